@@ -15,9 +15,9 @@ import numpy as np
 from hingeline.operators.vector_maps import MatrixFunction
 from hingeline.training.blocks import Block, RowBlocks
 
-# The fit stops once it is provably within this share of the optimum, or this close to it.
+# The fit stops once it is provably within this share of the optimum, kept within this range.
 RELATIVE_TOLERANCE = 1e-2
-ABSOLUTE_TOLERANCE = 1e-3
+TOLERANCE_RANGE = (1e-6, 1e-3)
 
 _FIRST_SMOOTHING = 0.25
 _SHARPENING = 8.0
@@ -51,13 +51,14 @@ def minimise_hinge(
         # The loss's slopes are a dual solution, so this gap bounds the distance to the optimum.
         gap = loss.smoothing_error + (gradient[penalised] ** 2 / penalties[penalised]).sum() / 2
         objective = loss.hinge + penalties @ weights**2 / 2
-        if max(gap, expected_gain) < min(RELATIVE_TOLERANCE * objective + 1e-6, ABSOLUTE_TOLERANCE):
+        tolerance = np.clip(RELATIVE_TOLERANCE * objective, *TOLERANCE_RANGE)
+        if max(gap, expected_gain) < tolerance:
             break
 
         trials = weights + np.outer(STEP_LENGTHS, direction)
         objectives = _smooth_losses(blocks, basis, trials, smoothing) + trials**2 @ penalties / 2
         weights = trials[np.nanargmin(objectives)]
-        if expected_gain < loss.smoothing_error:
+        if loss.smoothing_error > max(expected_gain, tolerance / 2):
             smoothing /= _SHARPENING
     return weights
 
