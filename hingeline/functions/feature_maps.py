@@ -2,52 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hingeline.functions.vectors import Vector, coordinates, total
-
-# The terms of each map, in the order of a model's weights. They work on columns and on NumPy
-# arrays alike. The cubic map has no pure squares.
+from hingeline.functions.vectors import Vector, total
+
+# Every term that some map uses. They work on columns and on NumPy arrays alike.
+TERMS = {
+    "a": lambda a, b: a,
+    "b": lambda a, b: b,
+    "ab": lambda a, b: a * b,
+    "a²": lambda a, b: a * a,
+    "b²": lambda a, b: b * b,
+    "a²b": lambda a, b: a * a * b,
+    "ab²": lambda a, b: a * b * b,
+    "a³": lambda a, b: a * a * a,
+    "b³": lambda a, b: b * b * b,
+    "a²+b²": lambda a, b: a * a + b * b,
+}
+# The terms of each map, in the order of a model's weights. The bias follows them.
 FEATURE_MAPS = {
-    "linear": lambda a, b: [a, b],
-    "quadratic": lambda a, b: [a, b, a * b, a * a, b * b],
-    "cubic": lambda a, b: [a, b, a * b, a * a * b, a * b * b, a * a * a, b * b * b],
-    "radial": lambda a, b: [a, b, a * a + b * b],
+    "linear": ("a", "b"),
+    "quadratic": ("a", "b", "ab", "a²", "b²"),
+    "cubic": ("a", "b", "ab", "a²b", "ab²", "a³", "b³"),
+    "radial": ("a", "b", "a²+b²"),
 }
-TERM_COUNTS = {name: len(terms(0, 0)) for name, terms in FEATURE_MAPS.items()}
-MAX_WEIGHTS = max(TERM_COUNTS.values()) + 1
+MAX_WEIGHTS = max(map(len, FEATURE_MAPS.values())) + 1
+
+_SLOTS = [*TERMS, "bias"]
 
 
-def map_terms(name: str, point: Vector) -> list[Column]:
-    """The terms of one named map."""
+def map_terms(name: str, a, b) -> list:
+    """The terms of one named map, from two columns or two arrays."""
     if name not in FEATURE_MAPS:
         raise ValueError(f"unknown feature map {name!r}; choose from {list(FEATURE_MAPS)}")
-    return FEATURE_MAPS[name](*coordinates(point, range(2)))
+    return [TERMS[term](a, b) for term in FEATURE_MAPS[name]]
+
+
+def all_terms(a: Column, b: Column) -> list[Column]:
+    """One slot per term of any map, then 1 for the bias.
+
+    Rows whose maps differ can share one short formula over these slots, with no branch per map.
+    """
+    return [*(term(a, b) for term in TERMS.values()), F.lit(1.0)]
 
 
 def weight_count(feature_map: Column) -> Column:
     """How many weights, bias included, a model of the map has; null for an unknown name."""
-    return _by_name(feature_map, lambda name: F.lit(TERM_COUNTS[name] + 1))
+    return F.array_size(_slots_of(feature_map))
 
 
-def model_input(feature_map: Column, point: Vector) -> Column:
-    """A point's terms under the map that its row names, then 1 for the bias."""
-    return _by_name(feature_map, lambda name: F.array(*map_terms(name, point), F.lit(1.0)))
+def to_slots(feature_map: Column, weights: Vector) -> Column:
+    """A model's weights spread over the slots, with null for each term that its map lacks."""
+    by_slot = F.map_from_arrays(_slots_of(feature_map), weights)
+    every_slot = F.sequence(F.lit(0), F.lit(len(_SLOTS) - 1))
+    return F.transform(every_slot, lambda slot: F.try_element_at(by_slot, slot))
 
 
-def model_score(feature_map: Column, weights: Vector, point: Vector) -> Column:
-    """A point's decision value under the map and the weights, bias last, that its row holds."""
-    weight = coordinates(weights, range(MAX_WEIGHTS))
+def from_slots(feature_map: Column, slots: Vector) -> Column:
+    """The values of a map's own terms, in the map's order, and then that of the bias."""
+    return F.transform(_slots_of(feature_map), lambda slot: F.get(slots, slot))
 
-    def score(name: str) -> Column:
-        terms = map_terms(name, point)
-        return total(term * w for term, w in zip(terms, weight)) + weight[len(terms)]
 
-    return _by_name(feature_map, score)
+def slot_score(slot_weights: Vector, a: Column, b: Column) -> Column:
+    """A point's decision value under weights spread over the slots; null without weights."""
+    *terms, _ = all_terms(a, b)
+    weighted = (F.zeroifnull(term * F.get(slot_weights, slot)) for slot, term in enumerate(terms))
+    return total(weighted) + F.get(slot_weights, len(terms))
 
 
-def _by_name(feature_map: Column, build: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(feature_map == name, build(name)) for name in FEATURE_MAPS))
+def _slots_of(feature_map: Column) -> Column:
+    entries = (
+        f"'{name}', array{tuple(map(_SLOTS.index, (*terms, 'bias')))}"
+        for name, terms in FEATURE_MAPS.items()
+    )
+    return F.try_element_at(F.expr(f"map({', '.join(entries)})"), feature_map)

@@ -19,6 +19,11 @@ from hingeline.matrices import row_products, squared_distances
 
 ColumnKernel = Callable[[Column, Column], Column]
 
+# Below this, exp is under 1e-307 and many times slower to compute; matrices hold 0 instead.
+_VANISHING_EXPONENT = -707.0
+# Expanding d² as x² + z² - 2xz cancels terms; up to this size, eleven digits remain.
+_MAX_CANCELLED = 1e4
+
 
 @dataclass(frozen=True)
 class Gaussian:
@@ -47,9 +52,23 @@ class Gaussian:
         return math.sqrt(-math.log(floor) / self.gamma)
 
     def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        exponents = squared_distances(left, right)
-        exponents *= -self.gamma
-        return np.exp(exponents, out=exponents)
+        exponents = self._exponents(left, right)
+        vanishing = exponents < _VANISHING_EXPONENT
+        values = np.exp(np.clip(exponents, _VANISHING_EXPONENT, 0, out=exponents), out=exponents)
+        return np.multiply(values, ~vanishing, out=values) if vanishing.any() else values
+
+    def _exponents(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``-gamma d²``, as one matrix product wherever that keeps enough digits."""
+        if right.size:
+            centre, unit = right[0], math.sqrt(self.gamma)
+            x, z = (np.clip(side - centre, -1e100, 1e100) * unit for side in (left, right))
+            x_squared, z_squared = (np.einsum("ij,ij->i", side, side) for side in (x, z))
+            if z_squared.max() <= _MAX_CANCELLED:
+                # Shaving off the rounding error makes equal vectors come out as exactly 1.
+                z_squared *= 1 - 2 * (z.shape[1] + 2) * np.finfo(float).eps
+                factors = np.vstack([2 * z.T, -np.ones(len(z)), -z_squared])
+                return row_products(np.column_stack([x, x_squared, np.ones(len(x))]), factors)
+        return squared_distances(left, right) * -self.gamma
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Checks and arithmetic on dense vectors held as ``array<double>``.
 
-The sums take an optional ``width``. A short known width turns them into plain arithmetic that
+Some take an optional ``width``. A short known width turns them into plain arithmetic that
 whole-stage code generation compiles; otherwise they loop over the array.
 """
 
@@ -49,9 +49,11 @@ def select_positions(vector: Vector, positions: Iterable[int]) -> Column:
     return F.array(*coordinates(vector, positions))
 
 
-def drop_position(vector: Vector, position: int) -> Column:
+def drop_position(vector: Vector, position: int, width: int | None = None) -> Column:
     """The vector without one of its elements."""
-    return F.concat(F.slice(vector, 1, position), F.slice(vector, position + 2, F.size(vector)))
+    if width and width <= MAX_UNROLLED_WIDTH:
+        return select_positions(vector, (kept for kept in range(width) if kept != position))
+    return F.filter(vector, lambda _, index: index != position)
 
 
 def with_bias(vector: Vector) -> Column:

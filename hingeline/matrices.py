@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
-# Up to this width, subtracting coordinates is as fast as a matrix product.
-_NARROW = 4
-# A squared distance below this share of the squared lengths has lost digits to cancellation.
-_CANCELLATION = 1e-4
+MatrixFunction = Callable[[np.ndarray], np.ndarray]
+
+# Blocks of rows are cut to about this many values, which a processor's cache holds.
+VALUES_PER_BLOCK = 2**16
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -32,20 +35,23 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def row_products(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``rows @ matrix``, one row at a time, so equal rows give equal results in any batch."""
-    return (rows[:, None, :] @ matrix)[:, 0]
+    return (np.ascontiguousarray(rows)[:, None, :] @ np.ascontiguousarray(matrix))[:, 0]
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between all rows of two matrices; exactly 0 for equal rows."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        if left.shape[1] <= _NARROW:
-            squared = np.zeros((len(left), len(right)))
-            for x, z in zip(left.T, np.ascontiguousarray(right.T)):
-                gaps = np.subtract.outer(x, z)
-                squared += np.square(gaps, out=gaps)
-            return squared
-        lengths = np.add.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
-        squared = lengths - 2 * row_products(left, right.T)
-        i, j = np.nonzero(~(squared > _CANCELLATION * lengths))
-        squared[i, j] = sum(np.square(x[i] - z[j]) for x, z in zip(left.T, right.T))
-        return squared
+    """Squared Euclidean distances between all rows of two matrices."""
+    squared = np.zeros((len(left), len(right)))
+    with np.errstate(over="ignore"):
+        for x, z in zip(left.T, right.T):
+            squared += np.square(np.subtract.outer(x, z))
+    return squared
+
+
+def with_ones(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with a last column of ones, whose weight is a model's bias."""
+    return np.concatenate([matrix.T, np.ones((1, len(matrix)))]).T
+
+
+def chain(functions: Sequence[MatrixFunction]) -> MatrixFunction:
+    """The functions applied one after the other."""
+    return lambda matrix: reduce(lambda so_far, function: function(so_far), functions, matrix)

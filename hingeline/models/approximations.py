@@ -5,16 +5,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from hingeline.errors import NoTrainingRowsError
 from hingeline.functions.kernels import Gaussian
 from hingeline.functions.randomness import DEFAULT_SEED
-from hingeline.matrices import row_products, squared_distances, to_matrix
-from hingeline.models.stage import Stage
+from hingeline.matrices import MatrixFunction, row_products, to_matrix
+from hingeline.models.stage import FeatureStage, Stage
 from hingeline.operators.splitting import draw_landmarks
-from hingeline.operators.vector_maps import MatrixFunction, map_features
+from hingeline.operators.vector_maps import map_features
 
 # A candidate adds nothing once the landmarks reproduce its own kernel value this closely.
 _SPANNED = 1e-9
@@ -25,7 +25,7 @@ _CLUSTERING_STEPS = 10
 
 
 @dataclass(eq=False)
-class NystroemModel(Model, Stage):
+class NystroemModel(FeatureStage):
     """Maps a point to its kernel values with the landmarks, times ``whitening``."""
 
     kernel: Gaussian
@@ -37,7 +37,6 @@ class NystroemModel(Model, Stage):
         return self.whitening.shape[1]
 
     def basis(self) -> MatrixFunction:
-        """The same map for a block of points inside a task."""
         kernel, landmarks, whitening = self.kernel, self.landmarks, self.whitening
         return lambda block: row_products(kernel.matrix(block, landmarks), whitening)
 
@@ -67,7 +66,7 @@ class Nystroem(Estimator, Stage):
         candidates = to_matrix(drawn["features"])
         landmarks, residuals = _spanning_points(candidates, self.kernel, self.max_features)
         if residuals.mean() > _POORLY_SPANNED:
-            landmarks = _cluster_centres(candidates, self.max_features)
+            landmarks = _cluster_centres(candidates, self.kernel, self.max_features)
 
         values, vectors = np.linalg.eigh(self.kernel.matrix(landmarks, landmarks))
         kept = values > _SMALLEST_EIGENVALUE_SHARE * values.max()
@@ -76,7 +75,7 @@ class Nystroem(Estimator, Stage):
 
 
 @dataclass(eq=False)
-class RandomFourier(Transformer, Stage):
+class RandomFourier(FeatureStage):
     """Maps a point to the cosines and sines of ``frequencies`` random projections.
 
     Nothing is fitted: the features depend on the point and the seed alone (Rahimi and Recht,
@@ -89,7 +88,11 @@ class RandomFourier(Transformer, Stage):
     frequencies: int = 256
     seed: int = DEFAULT_SEED
 
-    def _transform(self, points: DataFrame) -> DataFrame:
+    @property
+    def width(self) -> int:
+        return 2 * self.frequencies
+
+    def basis(self) -> MatrixFunction:
         shape = self.input_width, self.frequencies
         directions = np.random.default_rng(self.seed).normal(0, 1 / self.kernel.sigma, shape)
 
@@ -97,7 +100,10 @@ class RandomFourier(Transformer, Stage):
             angles = row_products(block, directions)
             return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
-        return map_features(points, waves, 2 * self.frequencies)
+        return waves
+
+    def _transform(self, points: DataFrame) -> DataFrame:
+        return map_features(points, self.basis(), self.width)
 
 
 def _spanning_points(
@@ -114,10 +120,10 @@ def _spanning_points(
     return points[pivots], residuals
 
 
-def _cluster_centres(points: np.ndarray, count: int) -> np.ndarray:
+def _cluster_centres(points: np.ndarray, kernel: Gaussian, count: int) -> np.ndarray:
     centres = points[:count].copy()
     for _ in range(_CLUSTERING_STEPS):
-        nearest = squared_distances(points, centres).argmin(axis=1)
+        nearest = kernel.matrix(points, centres).argmax(axis=1)
         for cluster in np.unique(nearest):
             centres[cluster] = points[nearest == cluster].mean(axis=0)
     return centres

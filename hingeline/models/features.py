@@ -2,47 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.errors import NoTrainingRowsError
-from hingeline.functions import vectors
-from hingeline.functions.feature_maps import map_terms
+from hingeline.functions.feature_maps import FEATURE_MAPS, map_terms
 from hingeline.functions.kernels import Kernel
-from hingeline.matrices import to_matrix
-from hingeline.models.stage import Stage
+from hingeline.functions.vectors import coordinates
+from hingeline.matrices import MatrixFunction, to_matrix
+from hingeline.models.stage import FeatureStage, Stage
 from hingeline.operators.profiling import position_statistics
-from hingeline.operators.vector_maps import MatrixFunction, map_features
+from hingeline.operators.vector_maps import map_features
 
 # A kernel row has one value per landmark, so this also bounds a row, at half a megabyte.
 MAX_LANDMARKS = 65_536
 
 
 @dataclass(eq=False)
-class FeatureMap(Transformer, Stage):
+class FeatureMap(FeatureStage):
     """Replaces a point in the plane by its terms under a named feature map."""
 
     name: str
 
+    @property
+    def width(self) -> int:
+        return len(FEATURE_MAPS[self.name])
+
+    def basis(self) -> MatrixFunction:
+        name = self.name
+        return lambda block: np.array(map_terms(name, *np.ascontiguousarray(block.T))).T
+
     def _transform(self, points: DataFrame) -> DataFrame:
-        return points.withColumn("features", F.array(*map_terms(self.name, "features")))
+        terms = map_terms(self.name, *coordinates("features", range(2)))
+        return points.withColumn("features", F.array(*terms))
 
 
 @dataclass(eq=False)
-class ScalerModel(Model, Stage):
+class ScalerModel(FeatureStage):
     """Centres each position and divides it by its deviation, or by 1 if that is 0."""
 
     means: list[float]
     deviations: list[float]
 
+    @property
+    def width(self) -> int:
+        return len(self.means)
+
+    @property
+    def divisors(self) -> list[float]:
+        return [deviation or 1.0 for deviation in self.deviations]
+
+    def select(self, positions: Sequence[int]) -> ScalerModel:
+        """The scaler for vectors that hold only these positions."""
+        means, deviations = np.array([self.means, self.deviations])[:, positions].tolist()
+        return ScalerModel(means, deviations)
+
+    def basis(self) -> MatrixFunction:
+        means, divisors = np.array(self.means), np.array(self.divisors)
+        return lambda block: (block - means) / divisors
+
     def _transform(self, points: DataFrame) -> DataFrame:
-        centred = vectors.subtract("features", F.lit(self.means))
-        divisors = F.lit([deviation or 1.0 for deviation in self.deviations])
-        return points.withColumn("features", F.zip_with(centred, divisors, lambda x, d: x / d))
+        means, divisors = F.lit(self.means), F.lit(self.divisors)
+        scaled = F.transform("features", lambda x, pos: (x - means[pos]) / divisors[pos])
+        return points.withColumn("features", scaled)
 
 
 @dataclass(eq=False)
@@ -57,7 +84,7 @@ class Scaler(Estimator, Stage):
 
 
 @dataclass(eq=False)
-class KernelRows(Transformer, Stage):
+class KernelRows(FeatureStage):
     """Replaces a point by its kernel value with each landmark: a row of a reduced Gram matrix."""
 
     kernel: Kernel
@@ -76,10 +103,13 @@ class KernelRows(Transformer, Stage):
             )
         return cls(kernel, table["landmark_id"].to_pylist(), to_matrix(table["features"]))
 
+    @property
+    def width(self) -> int:
+        return len(self.landmarks)
+
     def basis(self) -> MatrixFunction:
-        """The same map for a block of points inside a task."""
         kernel, landmarks = self.kernel, self.landmarks
         return lambda block: kernel.matrix(block, landmarks.reshape(len(landmarks), block.shape[1]))
 
     def _transform(self, points: DataFrame) -> DataFrame:
-        return map_features(points, self.basis(), len(self.landmarks))
+        return map_features(points, self.basis(), self.width)

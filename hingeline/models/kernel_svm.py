@@ -49,8 +49,8 @@ class LandmarkSvm(Estimator, Stage):
 
     def _fit(self, points: DataFrame) -> KernelSvmModel:
         columns = KernelRows.of(self.landmarks, self.kernel)
-        with row_blocks(examples(points), len(columns.landmarks)) as blocks:
-            [trace] = descend(blocks, [Problem(self.descent, basis=columns.basis())])
+        with row_blocks(examples(points), columns.width) as blocks:
+            [trace] = descend(blocks, [Problem(self.descent, columns.basis())])
         weighted = small_table(
             points.sparkSession,
             "landmark_id bigint, features array<double>, weight double",

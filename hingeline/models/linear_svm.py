@@ -1,17 +1,24 @@
-"""Linear soft-margin SVMs. Their weights hold one value per feature, then the bias."""
+"""Linear soft-margin SVMs. Their weights hold one value per feature, then the bias.
+
+Each takes the ``features`` stages that lead up to it, and returns them as part of its model. The
+result is that of putting them earlier in a pipeline, but only the raw points are cached for the
+passes, rather than their often much wider expansion.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.errors import NoTrainingRowsError
-from hingeline.functions.vectors import dot, with_bias
-from hingeline.models.stage import Stage, examples
+from hingeline.functions.vectors import dot
+from hingeline.matrices import MatrixFunction, chain, with_ones
+from hingeline.models.stage import FeatureStage, Stage, examples
 from hingeline.operators.evaluation import with_prediction
 from hingeline.training.blocks import row_blocks
 from hingeline.training.descent import Descent, Problem, Trace, descend
@@ -20,19 +27,26 @@ from hingeline.training.newton import STEP_LENGTHS, minimise_hinge
 MAX_CLASSES = 1000
 
 
+def linear_basis(features: Sequence[FeatureStage]) -> MatrixFunction:
+    """A block of points after the fitted stages, with a last column of ones for the bias."""
+    return chain([*(stage.basis() for stage in features), with_ones])
+
+
 @dataclass(eq=False)
 class LinearSvmModel(Model, Stage):
     """Adds ``score`` and ``prediction``. ``costs`` is the training cost before each step."""
 
     weights: list[float]
+    features: Sequence[FeatureStage] = ()
     costs: list[float] = field(default_factory=list)
 
     @classmethod
-    def of(cls, trace: Trace) -> LinearSvmModel:
-        return cls(trace.weights.tolist(), [float(cost) for cost in trace.costs])
+    def of(cls, trace: Trace, features: Sequence[FeatureStage]) -> LinearSvmModel:
+        return cls(trace.weights.tolist(), features, trace.costs)
 
     def _transform(self, points: DataFrame) -> DataFrame:
-        return with_prediction(points.withColumn("score", _score(self.weights)))
+        mapped = PipelineModel(self.features).transform(points)
+        return with_prediction(mapped.withColumn("score", _score(self.weights)))
 
 
 @dataclass(eq=False)
@@ -40,11 +54,13 @@ class LinearSvm(Estimator, Stage):
     """Takes a fixed number of full-batch subgradient steps from zero."""
 
     descent: Descent
+    features: Sequence[Stage] = ()
 
     def _fit(self, points: DataFrame) -> LinearSvmModel:
-        with row_blocks(examples(points, with_bias("features"))) as blocks:
-            [trace] = descend(blocks, [Problem(self.descent)])
-        return LinearSvmModel.of(trace)
+        features = _fitted(self.features, points)
+        with row_blocks(examples(points), _width(features)) as blocks:
+            [trace] = descend(blocks, [Problem(self.descent, linear_basis(features))])
+        return LinearSvmModel.of(trace, features)
 
 
 @dataclass(eq=False)
@@ -52,13 +68,16 @@ class ConvergedSvm(Estimator, Stage):
     """Minimises ``penalty * |w|² / 2`` plus the mean hinge loss. It needs no learning rate."""
 
     penalty: float
+    features: Sequence[Stage] = ()
     max_iterations: int = 100
 
     def _fit(self, points: DataFrame) -> LinearSvmModel:
-        with row_blocks(examples(points, with_bias("features")), len(STEP_LENGTHS)) as blocks:
-            penalties = np.full(blocks.widths["features"], self.penalty)
-            weights = minimise_hinge(blocks, np.asarray, penalties, self.max_iterations)
-        return LinearSvmModel(weights.tolist())
+        features = _fitted(self.features, points)
+        basis = linear_basis(features)
+        with row_blocks(examples(points), _width(features) + len(STEP_LENGTHS)) as blocks:
+            penalties = np.full(blocks.width_under(basis), self.penalty)
+            weights = minimise_hinge(blocks, basis, penalties, self.max_iterations)
+        return LinearSvmModel(weights.tolist(), features)
 
 
 @dataclass(eq=False)
@@ -67,9 +86,11 @@ class OneVsRestModel(Model, Stage):
 
     classes: list[int]
     weights: list[list[float]]
+    features: Sequence[FeatureStage] = ()
 
     def _transform(self, points: DataFrame) -> DataFrame:
-        scored = points.withColumn("scores", F.array(*map(_score, self.weights)))
+        mapped = PipelineModel(self.features).transform(points)
+        scored = mapped.withColumn("scores", F.array(*map(_score, self.weights)))
         best = F.array_max("scores")
         winner = F.element_at(F.lit(self.classes), F.array_position("scores", best).cast("int"))
         return scored.withColumns({"prediction": winner, "score": best}).drop("scores")
@@ -80,6 +101,7 @@ class OneVsRestSvm(Estimator, Stage):
     """Trains one linear SVM per label against all others. The classes share every pass."""
 
     descent: Descent
+    features: Sequence[Stage] = ()
 
     def _fit(self, points: DataFrame) -> OneVsRestModel:
         label = F.col("label")
@@ -91,14 +113,24 @@ class OneVsRestSvm(Estimator, Stage):
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} distinct labels; is this column a class?")
 
+        features = _fitted(self.features, points)
+        basis = linear_basis(features)
         targets = {
             f"class_{value}": F.when(label == value, 1).otherwise(-1).cast("byte")
             for value in classes
         }
-        rows = points.withColumns({"features": with_bias("features"), **targets})
-        with row_blocks(rows.select("features", *targets)) as blocks:
-            traces = descend(blocks, [Problem(self.descent, target) for target in targets])
-        return OneVsRestModel(classes, [trace.weights.tolist() for trace in traces])
+        rows = points.withColumns(targets).select("features", *targets)
+        with row_blocks(rows, _width(features) + len(classes)) as blocks:
+            traces = descend(blocks, [Problem(self.descent, basis, name) for name in targets])
+        return OneVsRestModel(classes, [trace.weights.tolist() for trace in traces], features)
+
+
+def _fitted(features: Sequence[Stage], points: DataFrame) -> list[FeatureStage]:
+    return Pipeline(stages=list(features)).fit(points).stages
+
+
+def _width(features: Sequence[FeatureStage]) -> int:
+    return 1 + sum(stage.width for stage in features)
 
 
 def _score(weights: list[float]) -> Column:

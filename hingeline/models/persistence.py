@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.functions.kernels import Kernel
-from hingeline.models.stage import Stage
+from hingeline.models.stage import FeatureStage, Stage
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import small_table
 
@@ -43,7 +43,8 @@ def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The last model that was completely saved in ``folder``."""
-    builders = {kind.__name__: kind for kind in (*Stage.__subclasses__(), *get_args(Kernel))}
+    kinds = (*Stage.__subclasses__(), *FeatureStage.__subclasses__(), *get_args(Kernel))
+    builders = {kind.__name__: kind for kind in kinds}
     builders["array"] = lambda values: np.array(values, float)
     builders["table"] = lambda name: spark.read.parquet(f"{folder}/{name}")
 

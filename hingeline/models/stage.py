@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.param import Params
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.margins import signed
+from hingeline.matrices import MatrixFunction
 from hingeline.sources.tables import small_table
 
 
@@ -19,12 +22,24 @@ class Stage(Params):
         super().__init__()
 
 
-def examples(points: DataFrame, features: Column | None = None) -> DataFrame:
+class FeatureStage(Transformer, Stage):
+    """A stage that rewrites ``features``, and can do the same to a block of rows inside a task."""
+
+    @property
+    @abstractmethod
+    def width(self) -> int:
+        """How many features the stage puts out."""
+
+    @abstractmethod
+    def basis(self) -> MatrixFunction:
+        """The stage as a function of a matrix. It must not refer to the stage or the session."""
+
+
+def examples(points: DataFrame) -> DataFrame:
     """``(y, features)`` of the labelled points, as the solvers read them."""
     label = F.col("label")
-    features = F.col("features") if features is None else features
     y = signed(label).cast("byte")
-    return points.where(label.isNotNull()).select(y.alias("y"), features.alias("features"))
+    return points.where(label.isNotNull()).select(y.alias("y"), "features")
 
 
 def weight_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:

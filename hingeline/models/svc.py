@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from hingeline.functions.kernels import Gaussian
-from hingeline.matrices import row_products
+from hingeline.matrices import chain, row_products, with_ones
 from hingeline.models.approximations import Nystroem
 from hingeline.models.stage import Stage, examples
 from hingeline.operators.evaluation import with_prediction
@@ -54,13 +54,9 @@ class GaussianSvc(Estimator, Stage):
     def _fit(self, points: DataFrame) -> GaussianSvcModel:
         kernel = Gaussian.from_gamma(self.gamma)
         low_rank = Nystroem(kernel, self.max_support_vectors).fit(points)
-        features_of = low_rank.basis()
-
-        def with_intercept(block: np.ndarray) -> np.ndarray:
-            return np.column_stack([features_of(block), np.ones(len(block))])
-
+        basis = chain([low_rank.basis(), with_ones])
         with row_blocks(examples(points), low_rank.width + len(STEP_LENGTHS)) as blocks:
             penalties = np.append(np.full(low_rank.width, 1 / (self.c * blocks.rows)), 0.0)
-            weights = minimise_hinge(blocks, with_intercept, penalties, self.max_iterations)
+            weights = minimise_hinge(blocks, basis, penalties, self.max_iterations)
         coefficients = low_rank.whitening @ weights[:-1]
         return GaussianSvcModel(kernel, low_rank.landmarks, coefficients, float(weights[-1]))

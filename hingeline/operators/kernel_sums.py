@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
-from hingeline.matrices import to_matrix
+from hingeline.matrices import VALUES_PER_BLOCK, to_matrix
 from hingeline.operators.tiles import Tiles, as_rows, tile
-from hingeline.operators.vector_maps import VALUES_PER_BLOCK, with_score
+from hingeline.operators.vector_maps import with_score
 
 # Landmarks are broadcast up to this many coordinates, which is 32 MB.
 MAX_BROADCAST_VALUES = 4_000_000

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions import vectors
-from hingeline.functions.feature_maps import MAX_WEIGHTS, model_input, model_score
+from hingeline.functions.feature_maps import all_terms, from_slots, slot_score, to_slots
 from hingeline.functions.margins import hinge, margin, predicted_class, signed
 from hingeline.functions.metrics import f1, outcome_counts
 from hingeline.operators.as_of import as_of_join
@@ -19,20 +19,21 @@ from hingeline.operators.evaluation import with_prediction
 from hingeline.operators.ordering import first_per_key, rank_within
 from hingeline.operators.partitioning import lookup_join
 
-MODEL_COLUMNS = ("model_id", "feature_map", "weights")
-
 
 def score_points(points: DataFrame, models: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Each point with each model of its dataset, its ``score`` and its ``prediction``."""
-    joined = _with_models(points, models, "left" if keep_unscored else "inner")
-    return with_prediction(_with_score(joined))
+    lookup = models.select("dataset_id", "model_id", _slot_weights())
+    how = "left" if keep_unscored else "inner"
+    scored = _with_score(lookup_join(_with_axes(points), lookup, ["dataset_id"], how))
+    return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
 def score_points_as_of(points: DataFrame, models: DataFrame, time: str) -> DataFrame:
     """Score each point with the newest model published by its ``time``; nulls if there is none."""
-    version = F.struct("published_at", *MODEL_COLUMNS).alias("version")
-    joined = as_of_join(points, models.select("dataset_id", version), "dataset_id", time)
-    return with_prediction(_with_score(joined.select(*points.columns, "version.*")))
+    version = F.struct("published_at", "model_id", _slot_weights()).alias("version")
+    joined = as_of_join(_with_axes(points), models.select("dataset_id", version), "dataset_id", time)
+    scored = _with_score(joined.select("*", "version.*"))
+    return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
 def margin_violations(points: DataFrame, models: DataFrame) -> DataFrame:
@@ -43,44 +44,44 @@ def margin_violations(points: DataFrame, models: DataFrame) -> DataFrame:
     return ranked.select("id", "dataset_id", "margin", loss, "place")
 
 
-def hinge_sums(points_with_models: DataFrame, key: str) -> DataFrame:
-    """``(key, n, n_inside, hinge, pull)`` over labelled points that carry their model.
+def hinge_sums(
+    points: DataFrame, models: DataFrame, key: str = "dataset_id", model_key: str = "model_id"
+) -> DataFrame:
+    """``(model_key, n, n_inside, hinge, pull)`` of each model over the labelled points of its key.
 
-    ``pull`` adds up the signed terms of the points inside the margin, and is padded to the
-    length of the longest model. Everything is pre-aggregated before the shuffle.
+    ``pull`` adds up, slot by slot, the signed terms of the points inside the margin. Everything is
+    pre-aggregated before the shuffle.
     """
-    rows = _with_score(points_with_models).select(
-        key,
-        signed(F.col("label")).alias("y"),
-        model_input(F.col("feature_map"), "features").alias("terms"),
-        _margin().alias("margin"),
-    )
+    lookup = models.select(*{key, model_key}, _slot_weights())
+    scored = _with_score(lookup_join(_with_axes(points), lookup, [key]))
     is_inside = F.col("margin") < 1
-    pulling = F.when(is_inside, F.col("y"))
-    terms = vectors.coordinates("terms", range(MAX_WEIGHTS))
-    return rows.groupBy(key).agg(
+    rows = scored.withColumn("margin", _margin()).withColumn(
+        "pulling", F.when(is_inside, signed(F.col("label")))
+    )
+    pulls = (F.sum(F.col("pulling") * term) for term in all_terms(F.col("_a"), F.col("_b")))
+    return rows.groupBy(model_key).agg(
         F.count("*").alias("n"),
-        F.count_if(is_inside).alias("n_inside"),
+        F.count("pulling").alias("n_inside"),
         F.sum(hinge(F.col("margin"))).alias("hinge"),
-        F.array(*(F.zeroifnull(F.sum(pulling * term)) for term in terms)).alias("pull"),
+        F.array(*map(F.zeroifnull, pulls)).alias("pull"),
     )
 
 
 def summed_gradient(penalty: Column | float) -> Column:
     """``n * penalty * weights - pull``, for a model joined to its hinge sums."""
-    factor = F.col("n") * penalty
-    return F.transform("weights", lambda weight, pos: factor * weight - F.get("pull", pos))
+    shrinkage = vectors.scale("weights", F.col("n") * penalty)
+    return vectors.subtract(shrinkage, from_slots(F.col("feature_map"), "pull"))
 
 
 def gradients(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
     """``(model_id, n, gradient)``: the summed subgradient at each model that has points."""
-    sums = _sums_per_model(points, models).join(models, "model_id")
+    sums = hinge_sums(points, models).join(models, "model_id")
     return sums.select("model_id", "n", summed_gradient(penalty).alias("gradient"))
 
 
 def costs(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
     """``(model_id, dataset_id, n, n_inside, cost)``: ``penalty * |w|`` plus the mean hinge loss."""
-    return models.join(_sums_per_model(points, models), "model_id", "left").select(
+    return models.join(hinge_sums(points, models), "model_id", "left").select(
         "model_id",
         "dataset_id",
         F.zeroifnull("n").alias("n"),
@@ -93,12 +94,12 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
     """How each dataset's newest model differs from the one before: changed predictions and F1."""
     places = {"old": 2, "new": 1}
     last_two = first_per_key(models, ["dataset_id"], [F.desc(name) for name in version], 2)
-    model = F.struct(*MODEL_COLUMNS)
+    model = F.struct("model_id", _slot_weights())
     sides = [F.max(F.when(F.col("place") == at, model)).alias(side) for side, at in places.items()]
     pairs = last_two.groupBy("dataset_id").agg(*sides).where(F.col("old").isNotNull())
 
     def prediction(side: str) -> Column:
-        score = model_score(F.col(f"{side}.feature_map"), f"{side}.weights", "features")
+        score = slot_score(f"{side}.slot_weights", F.col("_a"), F.col("_b"))
         return predicted_class(score).alias(side)
 
     def f1_of(side: str) -> Column:
@@ -107,7 +108,7 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
 
     model_ids = [F.col(f"{side}.model_id").alias(f"{side}_model_id") for side in places]
     return (
-        lookup_join(points, pairs, ["dataset_id"])
+        lookup_join(_with_axes(points), pairs, ["dataset_id"])
         .select("dataset_id", "label", *model_ids, *map(prediction, places))
         .groupBy("dataset_id", "old_model_id", "new_model_id")
         .agg(
@@ -118,16 +119,18 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
     )
 
 
-def _with_models(points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
-    return lookup_join(points, models.select("dataset_id", *MODEL_COLUMNS), ["dataset_id"], how)
+def _slot_weights() -> Column:
+    return to_slots(F.col("feature_map"), "weights").alias("slot_weights")
 
 
-def _sums_per_model(points: DataFrame, models: DataFrame) -> DataFrame:
-    return hinge_sums(_with_models(points, models), "model_id")
+def _with_axes(points: DataFrame) -> DataFrame:
+    """Unpack the coordinates ahead of a join, so that the formulas after it stay short."""
+    a, b = vectors.coordinates("features", range(2))
+    return points.withColumns({"_a": a, "_b": b})
 
 
 def _with_score(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("score", model_score(F.col("feature_map"), "weights", "features"))
+    return rows.withColumn("score", slot_score("slot_weights", F.col("_a"), F.col("_b")))
 
 
 def _margin() -> Column:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.functions.feature_maps import model_input
+from hingeline.functions.feature_maps import FEATURE_MAPS, map_terms
 from hingeline.functions.margins import signed, threshold
-from hingeline.functions.vectors import all_finite, drop_position, is_vector
+from hingeline.functions.vectors import all_finite, coordinates, drop_position, is_vector
 from hingeline.operators.partitioning import lookup_join
 
 OK = "ok"
@@ -37,7 +37,8 @@ def flatten_roll(roll: DataFrame, cut: float = SPIRAL_CUT) -> DataFrame:
 
     No row is lost: a bad ``t`` gives a null label, and a bad vector null features.
     """
-    flat = F.when(is_vector("features", ROLL_WIDTH), drop_position("features", ROLL_HEIGHT_AXIS))
+    from_above = drop_position("features", ROLL_HEIGHT_AXIS, ROLL_WIDTH)
+    flat = F.when(is_vector("features", ROLL_WIDTH), from_above)
     return roll.select("id", threshold(F.col("t"), cut).alias("label"), flat.alias("features"))
 
 
@@ -53,21 +54,30 @@ def point_status(width: int) -> Column:
 
 
 def check_feed(feed: DataFrame, datasets: DataFrame, width: int) -> DataFrame:
-    """Each point of a feed once, with its ``status`` and the number of ``copies`` delivered."""
-    details = [F.first(name).alias(name) for name in feed.columns if name != "id"]
-    points = feed.groupBy("id").agg(*details, F.count("*").alias("copies"))
+    """Add each row's ``status``; being of a dataset that is not listed comes before other faults."""
     listed = datasets.select("dataset_id", F.lit(True).alias("is_listed"))
     status = F.when(F.col("is_listed"), point_status(width)).otherwise("unknown_dataset")
-    joined = lookup_join(points, listed, ["dataset_id"], "left")
-    return joined.select(*feed.columns, "copies", status.alias("status"))
+    joined = lookup_join(feed, listed, ["dataset_id"], "left")
+    return joined.select(*feed.columns, status.alias("status"))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each ``id`` once, with the number of ``copies`` in which it was delivered."""
+    details = [F.first(name).alias(name) for name in rows.columns if name != "id"]
+    return rows.groupBy("id").agg(*details, F.count("*").alias("copies"))
 
 
 def trainer_input(points: DataFrame, datasets: DataFrame) -> DataFrame:
     """``(id, dataset_id, y, features)``: signed labels, and terms under each dataset's own map."""
     maps = datasets.select("dataset_id", "feature_map")
+    a, b = coordinates("features", range(2))
+    under_each_map = [
+        F.when(F.col("feature_map") == name, F.array(*map_terms(name, a, b), F.lit(1.0)))
+        for name in FEATURE_MAPS
+    ]
     return lookup_join(points, maps, ["dataset_id"]).select(
         "id",
         "dataset_id",
         signed(F.col("label")).alias("y"),
-        model_input(F.col("feature_map"), "features").alias("features"),
+        F.coalesce(*under_each_map).alias("features"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from hingeline.matrices import to_lists, to_matrix
+from hingeline.matrices import VALUES_PER_BLOCK, MatrixFunction, to_lists, to_matrix
 
-MatrixFunction = Callable[[np.ndarray], np.ndarray]
-
-# Blocks are cut so that their result stays within a processor's cache.
-VALUES_PER_BLOCK = 2**17
+# Results go back to Spark in batches of about this many values.
+VALUES_PER_BATCH = 4 * VALUES_PER_BLOCK
 
 
 def map_features(points: DataFrame, compute: MatrixFunction, width: int) -> DataFrame:
     """Replace ``features`` by the ``width`` values that ``compute`` gives for each matrix row."""
-    block_rows = max(1, VALUES_PER_BLOCK // max(width, 1))
+    block_rows = max(1, VALUES_PER_BATCH // max(width, 1))
     place = points.columns.index("features")
 
     def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from hingeline.workspace import new_folder
 
 
 def _mapped(name: str, table: str, feature_map: str, descent: Descent) -> Experiment:
-    return Experiment(name, table, [FeatureMap(feature_map), LinearSvm(descent)])
+    return Experiment(name, table, [LinearSvm(descent, [FeatureMap(feature_map)])])
 
 
 def _full_gram(name: str, table: str, rate: float, penalty: float) -> Experiment:

@@ -31,9 +31,9 @@ def select_features(
 
 def drop_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll's usable vectors without their height."""
-    flat = vectors.drop_position("features", preparation.ROLL_HEIGHT_AXIS).alias("features")
-    roll = read_table(spark, data_dir, "swiss_roll")
-    return roll.where(vectors.is_vector("features", preparation.ROLL_WIDTH)).select("id", flat)
+    width, height = preparation.ROLL_WIDTH, preparation.ROLL_HEIGHT_AXIS
+    roll = read_table(spark, data_dir, "swiss_roll").where(vectors.is_vector("features", width))
+    return roll.select("id", vectors.drop_position("features", height, width).alias("features"))
 
 
 def append_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hingeline.operators.splitting import split
 from hingeline.sources import inputs
 from hingeline.sources.stored_table import KeyedTable, StoredTable
 from hingeline.sources.tables import read_table
-from hingeline.workspace import cached, new_folder
+from hingeline.workspace import new_folder
 
 
 def load_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,10 +35,10 @@ def validate_points(spark: SparkSession, data_dir: str, output_dir: str | None =
     feed, datasets = read_table(spark, data_dir, "points"), read_table(spark, data_dir, "datasets")
     clean = StoredTable(spark, f"{output_dir}/clean")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine")
+    checked = preparation.check_feed(feed, datasets, inputs.PLANE_WIDTH)
     is_clean = F.col("status") == preparation.OK
-    with cached(preparation.check_feed(feed, datasets, inputs.PLANE_WIDTH)) as checked:
-        clean.replace(checked.where(is_clean))
-        quarantine.replace(checked.where(~is_clean))
+    clean.replace(preparation.count_copies(checked.where(is_clean)))
+    quarantine.replace(preparation.count_copies(checked.where(~is_clean)))
     findings = clean.read().unionByName(quarantine.read()).groupBy("dataset_id", "status")
     return findings.agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_points"))
 
@@ -107,10 +107,9 @@ def random_split(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the feed as ``train`` and ``test``, 90 to 10, and return the side of every point."""
     output_dir = output_dir or new_folder(spark, "random_split")
     sides = []
-    with cached(read_table(spark, data_dir, "points").dropDuplicates(["id"])) as points:
-        for side, part in zip(("train", "test"), split(points)):
-            table = StoredTable(spark, f"{output_dir}/{side}")
-            table.replace(part)
-            sides.append(table.read().select("id", "dataset_id", F.lit(side).alias("side")))
+    for side, rows in zip(("train", "test"), split(read_table(spark, data_dir, "points"))):
+        table = StoredTable(spark, f"{output_dir}/{side}")
+        table.replace(rows.dropDuplicates(["id"]))
+        sides.append(table.read().select("id", "dataset_id", F.lit(side).alias("side")))
     train, test = sides
     return train.unionByName(test)

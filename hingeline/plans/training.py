@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.param import Params
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline import models
 from hingeline.functions.margins import signed
-from hingeline.functions.vectors import with_bias
 from hingeline.matrices import to_lists
+from hingeline.models.linear_svm import linear_basis
 from hingeline.models.stage import cost_table, examples, weight_table
 from hingeline.operators.splitting import is_training, split
 from hingeline.plans import presets
 from hingeline.sources import inputs
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import small_table
+from hingeline.training.descent import Problem
 from hingeline.training.gram_descent import fit_gram_per_group
 from hingeline.training.per_group import fit_per_group
 from hingeline.training.resumable import descend_with_saves
@@ -33,15 +33,15 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the moons' cubic SVM before each step, which shows whether the fit converges."""
-    terms = models.FeatureMap("cubic").transform(inputs.training_points(spark, data_dir, "moons"))
-    return cost_table(spark, models.LinearSvm(presets.MOONS_CUBIC).fit(terms).costs)
+    svm = models.LinearSvm(presets.MOONS_CUBIC, [models.FeatureMap("cubic")])
+    return cost_table(spark, svm.fit(inputs.training_points(spark, data_dir, "moons")).costs)
 
 
 def svm_fit_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spiral's quadratic SVM trained to convergence, where fixed steps only oscillate."""
     points = inputs.training_points(spark, data_dir, "swiss_roll")
-    terms = models.FeatureMap("quadratic").transform(points)
-    return weight_table(spark, models.ConvergedSvm(presets.PENALTY).fit(terms).weights)
+    svm = models.ConvergedSvm(presets.PENALTY, [models.FeatureMap("quadratic")])
+    return weight_table(spark, svm.fit(points).weights)
 
 
 def svm_fit_resume(
@@ -53,11 +53,11 @@ def svm_fit_resume(
     the first saved in ``progress``.
     """
     output_dir = output_dir or new_folder(spark, "svm_fit_resume")
-    points = inputs.training_points(spark, data_dir, "circles")
-    rows = examples(models.FeatureMap("radial").transform(points), with_bias("features"))
+    rows = examples(inputs.training_points(spark, data_dir, "circles"))
+    basis = linear_basis([models.FeatureMap("radial")])
     progress, descent = StoredTable(spark, f"{output_dir}/progress"), presets.CIRCLES_RADIAL
     for iterations in (min(stop_after, descent.iterations), descent.iterations):
-        descend_with_saves(rows, replace(descent, iterations=iterations), progress)
+        descend_with_saves(rows, Problem(replace(descent, iterations=iterations), basis), progress)
     return progress.read()
 
 
@@ -66,8 +66,8 @@ def model_save_load_score(
 ) -> DataFrame:
     """Train and save the circles' radial SVM, load it, and classify the points it has not seen."""
     output_dir = output_dir or new_folder(spark, "model_save_load_score")
-    stages = models.FeatureMap("radial"), models.LinearSvm(presets.CIRCLES_RADIAL)
-    _fit_and_save(inputs.training_points(spark, data_dir, "circles"), output_dir, *stages)
+    svm = models.LinearSvm(presets.CIRCLES_RADIAL, [models.FeatureMap("radial")])
+    _fit_and_save(svm, inputs.training_points(spark, data_dir, "circles"), output_dir)
     loaded = models.load_model(spark, f"{output_dir}/model")
     scored = loaded.transform(_unseen(inputs.plane_points(spark, data_dir, "circles")))
     return scored.select("id", "label", "score", "prediction")
@@ -83,19 +83,17 @@ def svm_fit_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_fit_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A linear SVM of class 0 against the rest on standardised wide vectors, saved as ``model``."""
-    points = inputs.wide_points(spark, data_dir).where(is_training())
-    stages = models.Scaler(), models.LinearSvm(presets.STANDARDISED)
-    with cached(points):
-        model = _fit_and_save(points, output_dir, *stages)
-    return weight_table(spark, model.stages[-1].weights)
+    svm = models.LinearSvm(presets.STANDARDISED, [models.Scaler()])
+    with cached(inputs.wide_points(spark, data_dir).where(is_training())) as train:
+        return weight_table(spark, _fit_and_save(svm, train, output_dir).weights)
 
 
 def svm_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the held-out wide vectors into all their classes, with one SVM per class."""
     train, test = split(inputs.wide_points(spark, data_dir))
-    stages = [models.Scaler(), models.OneVsRestSvm(presets.STANDARDISED)]
     with cached(train):
-        scored = Pipeline(stages=stages).fit(train).transform(test)
+        model = models.OneVsRestSvm(presets.STANDARDISED, [models.Scaler()]).fit(train)
+    scored = model.transform(test)
     return scored.select(F.col("id").alias("vector_id"), "label", "prediction", "score")
 
 
@@ -103,8 +101,8 @@ def rbf_svm_fit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """A Gaussian-kernel SVM on the moons: one weight per stored landmark, saved as ``model``."""
     landmarks = inputs.landmark_set(spark, data_dir, "moons")
     svm = models.LandmarkSvm(presets.GAUSSIAN, landmarks, presets.MOONS_LANDMARKS)
-    model = _fit_and_save(inputs.training_points(spark, data_dir, "moons"), output_dir, svm)
-    return model.stages[-1].landmarks.select("landmark_id", "weight")
+    model = _fit_and_save(svm, inputs.training_points(spark, data_dir, "moons"), output_dir)
+    return model.landmarks.select("landmark_id", "weight")
 
 
 def poly_svm_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,13 +110,11 @@ def poly_svm_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Raw polynomial kernel rows are large and nearly alike, and do not train; standardised, they do.
     """
-    stages = (
-        models.KernelRows.of(inputs.landmark_set(spark, data_dir, "circles"), presets.POLYNOMIAL),
-        models.Scaler(),
-        models.LinearSvm(presets.STANDARDISED),
-    )
-    model = _fit_and_save(inputs.training_points(spark, data_dir, "circles"), output_dir, *stages)
-    return weight_table(spark, model.stages[-1].weights)
+    landmarks = inputs.landmark_set(spark, data_dir, "circles")
+    features = [models.KernelRows.of(landmarks, presets.POLYNOMIAL), models.Scaler()]
+    svm = models.LinearSvm(presets.STANDARDISED, features)
+    model = _fit_and_save(svm, inputs.training_points(spark, data_dir, "circles"), output_dir)
+    return weight_table(spark, model.weights)
 
 
 def rbf_svm_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +134,8 @@ def svc_rbf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     statistics are repeated on every row, so the table alone is enough to score a point.
     """
     points = inputs.training_points(spark, data_dir, "moons")
-    stages = models.Scaler(), models.GaussianSvc(presets.SVC_GAMMA)
-    scaler, svc = _fit_and_save(points, output_dir, *stages).stages
+    pipeline = Pipeline(stages=[models.Scaler(), models.GaussianSvc(presets.SVC_GAMMA)])
+    scaler, svc = _fit_and_save(pipeline, points, output_dir).stages
     support_vectors = small_table(
         spark,
         "pos int, support_vector array<double>, coefficient double",
@@ -167,9 +163,9 @@ def svc_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(F.col("id").alias("vector_id"), "label", "score", "prediction")
 
 
-def _fit_and_save(points: DataFrame, output_dir: str | None, *stages: Params) -> PipelineModel:
+def _fit_and_save(estimator: Estimator, points: DataFrame, output_dir: str | None) -> Model:
     spark = points.sparkSession
-    model = Pipeline(stages=list(stages)).fit(points)
+    model = estimator.fit(points)
     models.save_model(spark, model, f"{output_dir or new_folder(spark, 'training')}/model")
     return model
 

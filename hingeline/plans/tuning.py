@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import accumulate, product
+from itertools import product
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hingeline.functions.feature_maps import FEATURE_MAPS, TERM_COUNTS, map_terms
+from hingeline.functions.feature_maps import FEATURE_MAPS, TERMS
 from hingeline.functions.kernels import Gaussian
-from hingeline.functions.vectors import with_bias
+from hingeline.functions.vectors import coordinates
 from hingeline.models import FeatureMap, KernelRows, LinearSvmModel, Scaler, save_model
+from hingeline.models.linear_svm import linear_basis
+from hingeline.models.stage import FeatureStage
 from hingeline.operators.splitting import fold_of, is_training
 from hingeline.plans import presets
 from hingeline.sources import inputs
@@ -32,29 +33,32 @@ def svm_grid_search(
 ) -> DataFrame:
     """Rank rates and penalties for the moons' cubic SVM, and save the winner as ``model``."""
     output_dir = output_dir or new_folder(spark, "svm_grid_search")
+    features = [FeatureMap("cubic")]
+    basis = linear_basis(features)
     candidates = {
-        (rate, penalty): Problem(replace(presets.MOONS_CUBIC, rate=rate, penalty=penalty))
+        (rate, penalty): Problem(replace(presets.MOONS_CUBIC, rate=rate, penalty=penalty), basis)
         for rate, penalty in product(rates, penalties)
     }
-    points = _mapped_points(spark, data_dir, "moons", "cubic")
+    points = _labelled_points(spark, data_dir, "moons")
     trials = run_trials(points, _hold_out(), candidates, "rate double, svm_lambda double")
 
     # The window spans one row per candidate.
     best_first = Window.orderBy(F.desc_nulls_last("f1"), "rate", "svm_lambda")
     ranking = trials.table.drop("n_train").withColumn("place", F.row_number().over(best_first))
     best = ranking.orderBy("place").first()
-    winner = LinearSvmModel.of(trials.traces[best.rate, best.svm_lambda])
-    save_model(spark, PipelineModel([FeatureMap("cubic"), winner]), f"{output_dir}/model")
+    winner = LinearSvmModel.of(trials.traces[best.rate, best.svm_lambda], features)
+    save_model(spark, winner, f"{output_dir}/model")
     return ranking
 
 
 def svm_cross_validation(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """How stable the F1 of the circles' radial SVM is when each fold is held out in turn."""
-    points = _mapped_points(spark, data_dir, "circles", "radial").withColumn("fold", fold_of(folds))
+    points = _labelled_points(spark, data_dir, "circles").withColumn("fold", fold_of(folds))
     own_fold = F.col("fold")
     splits = {f"fold_{fold}": Split(own_fold != fold, own_fold == fold) for fold in range(folds)}
+    basis = linear_basis([FeatureMap("radial")])
     candidates = {
-        (fold,): Problem(presets.CIRCLES_RADIAL, target) for fold, target in enumerate(splits)
+        (fold,): Problem(presets.CIRCLES_RADIAL, basis, name) for fold, name in enumerate(splits)
     }
     return run_trials(points, splits, candidates, "fold int").table
 
@@ -63,30 +67,28 @@ def rbf_sigma_sweep(
     spark: SparkSession, data_dir: str, sigmas: Sequence[float] = presets.CANDIDATE_SIGMAS
 ) -> DataFrame:
     """Test the moons' landmark SVM at several kernel widths."""
-    points = inputs.labelled(inputs.plane_points(spark, data_dir, "moons"))
+    points = _labelled_points(spark, data_dir, "moons")
     rows = KernelRows.of(inputs.landmark_set(spark, data_dir, "moons"), presets.GAUSSIAN)
     candidates = {
-        (sigma,): Problem(
-            presets.MOONS_LANDMARKS, basis=replace(rows, kernel=Gaussian(sigma)).basis()
-        )
+        (sigma,): Problem(presets.MOONS_LANDMARKS, replace(rows, kernel=Gaussian(sigma)).basis())
         for sigma in sigmas
     }
-    trials = run_trials(points, _hold_out(), candidates, "sigma double", len(rows.landmarks))
+    trials = run_trials(points, _hold_out(), candidates, "sigma double", rows.width)
     return trials.table.drop("n_train")
 
 
 def compare_feature_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feature map suits which dataset: all four, standardised, on all four tables."""
-    tables = inputs.PLANE_TABLES
-    points = reduce(DataFrame.unionByName, (_under_all_maps(spark, data_dir, t) for t in tables))
-    source, trains = F.col("source_table"), F.col("trains")
-    splits = {
-        table: Split((source == table) & trains, (source == table) & ~trains) for table in tables
-    }
-    candidates = {
-        (table, name): Problem(presets.STANDARDISED, target=table, features=name)
-        for table, name in product(tables, FEATURE_MAPS)
-    }
+    tables, splits, candidates = [], {}, {}
+    for table in inputs.PLANE_TABLES:
+        points = _labelled_points(spark, data_dir, table).withColumn("trains", is_training())
+        tables.append(points.withColumn("source", F.lit(table)))
+        belongs, trains = F.col("source") == table, F.col("trains")
+        splits[table] = Split(belongs & trains, belongs & ~trains)
+        for name, features in _scaled_maps(points.where(trains)).items():
+            candidates[table, name] = Problem(presets.STANDARDISED, linear_basis(features), table)
+
+    points = reduce(DataFrame.unionByName, tables)
     trials = run_trials(points, splits, candidates, "source_table string, feature_map string")
     return trials.table.drop("n_train")
 
@@ -95,21 +97,16 @@ def _hold_out() -> dict[str, Split]:
     return {"y": Split(is_training(), ~is_training())}
 
 
-def _mapped_points(spark: SparkSession, data_dir: str, table: str, feature_map: str) -> DataFrame:
-    points = inputs.labelled(inputs.plane_points(spark, data_dir, table))
-    return FeatureMap(feature_map).transform(points).withColumn("features", with_bias("features"))
-
-
-def _under_all_maps(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One column of standardised terms and bias per map. One scan fits the scaler for them all."""
-    all_terms = F.array(*(term for name in FEATURE_MAPS for term in map_terms(name, "features")))
-    points = inputs.labelled(inputs.plane_points(spark, data_dir, table)).select(
-        "label", is_training().alias("trains"), all_terms.alias("features")
-    )
-    starts = accumulate(TERM_COUNTS.values(), initial=1)
-    maps = [
-        with_bias(F.slice("features", start, count)).alias(name)
-        for start, (name, count) in zip(starts, TERM_COUNTS.items())
-    ]
-    scaled = Scaler().fit(points.where("trains")).transform(points)
-    return scaled.select(F.lit(table).alias("source_table"), "label", "trains", *maps)
+def _labelled_points(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return inputs.labelled(inputs.plane_points(spark, data_dir, table))
+
+
+def _scaled_maps(points: DataFrame) -> dict[str, list[FeatureStage]]:
+    """Each feature map followed by its fitted scaler. One scan measures the terms of them all."""
+    a, b = coordinates("features", range(2))
+    every_term = F.array(*(term(a, b) for term in TERMS.values()))
+    scaler = Scaler().fit(points.withColumn("features", every_term))
+    return {
+        name: [FeatureMap(name), scaler.select([list(TERMS).index(term) for term in terms])]
+        for name, terms in FEATURE_MAPS.items()
+    }

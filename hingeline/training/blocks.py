@@ -3,7 +3,8 @@
 An iterative fit reads the same rows dozens of times and keeps only a model-sized sum of each
 pass. The rows are therefore converted once, to blocks of NumPy arrays in a cached DataFrame. A
 pass is then one stage without a shuffle or newly generated code, in which every block is a few
-matrix products. A lost executor's blocks are rebuilt from their lineage.
+matrix products. The blocks are checkpointed too: that keeps the plan of a pass tiny, and a lost
+executor's blocks are read back instead of being derived again.
 """
 
 from __future__ import annotations
@@ -20,26 +21,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.errors import NoTrainingRowsError
-from hingeline.matrices import to_matrix
-from hingeline.operators.vector_maps import VALUES_PER_BLOCK
-from hingeline.workspace import cached
+from hingeline.matrices import VALUES_PER_BLOCK, MatrixFunction, to_matrix
+from hingeline.workspace import cached, checkpoint
 
 Block = dict[str, np.ndarray]
 
 # Below this much arithmetic, starting another task costs more than it saves.
-MIN_VALUES_PER_TASK = 500_000
+MIN_VALUES_PER_TASK = 1_000_000
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 256
 
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """Cached blocks, each mapping the column names to a vector or, for lists, a matrix."""
+    """Cached blocks, each holding a matrix of ``features`` and a vector per other column."""
 
     frame: DataFrame
     partitions: int
     rows: int
-    widths: dict[str, int]
+    width: int
+
+    def width_under(self, basis: MatrixFunction) -> int:
+        return basis(np.zeros((1, self.width))).size
 
     def sum(self, of_block: Callable[[Block], np.ndarray]) -> np.ndarray:
         """Add up ``of_block`` over all blocks, as a tree when there are many partitions."""
@@ -51,11 +54,11 @@ class RowBlocks:
 
 
 @contextmanager
-def row_blocks(rows: DataFrame, values_per_row: int = 0) -> Iterator[RowBlocks]:
+def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
     """Pack and cache all columns of ``rows`` for the length of a ``with`` block.
 
-    ``values_per_row`` says how many values a pass computes per row, where that is more than it
-    reads. It sizes blocks and tasks, and never changes a result.
+    ``values_per_row`` is about how many values a pass computes per row. It only sizes blocks and
+    tasks.
     """
     block_rows = max(1, VALUES_PER_BLOCK // max(values_per_row, 1))
 
@@ -65,35 +68,31 @@ def row_blocks(rows: DataFrame, values_per_row: int = 0) -> Iterator[RowBlocks]:
                 yield _pack(batch.slice(start, block_rows))
 
     with ExitStack() as caches:
-        packed = rows.mapInArrow(pack, "packed binary, rows bigint, widths array<bigint>")
-        frame = caches.enter_context(cached(packed))
+        packed = rows.mapInArrow(pack, "packed binary, rows bigint, width bigint")
+        frame = caches.enter_context(cached(checkpoint(packed)))
         census = frame.withColumn("partition", F.spark_partition_id()).agg(
-            F.sum("rows"), F.min("widths"), F.max("widths"), F.max("partition") + 1
+            F.sum("rows"), F.min("width"), F.max("width"), F.max("partition") + 1
         )
-        size, widths, greatest_widths, partitions = census.first()
+        size, width, greatest_width, partitions = census.first()
         if not size:
             raise NoTrainingRowsError()
-        if widths != greatest_widths:
+        if width != greatest_width:
             raise ValueError("feature vectors must be present and equally long")
 
-        worthwhile = math.ceil(size * max(values_per_row, sum(widths)) / MIN_VALUES_PER_TASK)
+        worthwhile = math.ceil(size * max(values_per_row, width, 1) / MIN_VALUES_PER_TASK)
         tasks = min(worthwhile, max(partitions, rows.sparkSession.sparkContext.defaultParallelism))
         if tasks > partitions:
             frame = caches.enter_context(cached(frame.repartition(tasks)))
         elif tasks < partitions:
             frame = frame.coalesce(tasks)
-        yield RowBlocks(frame.select("packed"), tasks, size, dict(zip(rows.columns, widths)))
+        yield RowBlocks(frame.select("packed"), tasks, size, width)
 
 
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    block = {
-        name: to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy()
-        for name, values in zip(batch.column_names, batch.columns)
-    }
-    widths = [values.size // len(batch) for values in block.values()]
-    return pa.record_batch(
-        {"packed": [pickle.dumps(block)], "rows": [len(batch)], "widths": [widths]}
-    )
+    block = {name: batch[name].to_numpy() for name in batch.column_names if name != "features"}
+    block["features"] = to_matrix(batch["features"])
+    rows, width = block["features"].shape
+    return pa.record_batch({"packed": [pickle.dumps(block)], "rows": [rows], "width": [width]})
 
 
 def _sum_per_partition(frame: DataFrame, value_of: Callable) -> DataFrame:

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 from hingeline.errors import NoTrainingRowsError
-from hingeline.operators.vector_maps import MatrixFunction
+from hingeline.matrices import MatrixFunction
 from hingeline.training.blocks import Block, RowBlocks
 
 
@@ -47,18 +48,14 @@ class Descent:
 class Problem:
     """One model to learn from the blocks.
 
-    The ``target`` column holds -1, +1, or 0 for a row that this model does not train on. A
-    ``basis`` expands the ``features`` column anew in each pass, which for kernel rows is cheaper
-    than caching them.
+    ``basis`` turns the ``features`` column into one input per weight. It runs anew in each pass,
+    which costs less than caching and moving its wider result. The ``target`` column holds -1, +1,
+    or 0 for a row that this model does not train on.
     """
 
     descent: Descent
+    basis: MatrixFunction
     target: str = "y"
-    features: str = "features"
-    basis: MatrixFunction = np.asarray
-
-    def inputs(self, block: Block) -> np.ndarray:
-        return self.basis(block[self.features])
 
 
 @dataclass(frozen=True)
@@ -78,14 +75,13 @@ def descend(
 ) -> list[Trace]:
     """Train all ``problems`` side by side, from zero or ``starts``. They share every pass."""
     if starts is None:
-        blank = {name: np.zeros((1, width)) for name, width in blocks.widths.items()}
-        starts = [np.zeros(problem.inputs(blank).size) for problem in problems]
+        starts = [np.zeros(blocks.width_under(problem.basis)) for problem in problems]
     traces = [Trace([start], []) for start in starts]
 
     for done in range(max(problem.descent.iterations for problem in problems)):
         running = [pair for pair in zip(problems, traces) if done < pair[0].descent.iterations]
-        sums = _hinge_sums(blocks, [(problem, trace.weights) for problem, trace in running])
-        for (problem, trace), (n, hinge_sum, pull) in zip(running, sums):
+        models = [(problem.basis, problem.target, trace.weights) for problem, trace in running]
+        for (problem, trace), (n, hinge_sum, pull) in zip(running, _hinge_sums(blocks, models)):
             if not n:
                 raise NoTrainingRowsError(f"the part of the input marked {problem.target!r}")
             trace.costs.append(problem.descent.cost(np.linalg.norm(trace.weights), hinge_sum, n))
@@ -94,23 +90,24 @@ def descend(
 
 
 def _hinge_sums(
-    blocks: RowBlocks, models: Sequence[tuple[Problem, np.ndarray]]
+    blocks: RowBlocks, models: Sequence[tuple[MatrixFunction, str, np.ndarray]]
 ) -> list[tuple[float, float, np.ndarray]]:
     """One pass: the row count, the hinge sum and the pull of each model."""
-    widest = max(len(weights) for _, weights in models)
+    widest = max(len(weights) for *_, weights in models)
 
     def of_block(block: Block) -> np.ndarray:
+        inputs_under = lru_cache(maxsize=1)(lambda basis: basis(block["features"]))
         sums = np.zeros((len(models), 2 + widest))
-        for row, (problem, weights) in zip(sums, models):
-            y = block[problem.target]
+        for row, (basis, target, weights) in zip(sums, models):
+            y = block[target]
             if n := np.count_nonzero(y):
-                inputs = problem.inputs(block)
-                margins = y * (inputs @ weights)
-                row[:2] = n, np.maximum(1 - margins, 0) @ np.abs(y)
-                row[2 : 2 + len(weights)] = (y * (margins < 1)) @ inputs
+                inputs = inputs_under(basis)
+                pulling = y * (y * (inputs @ weights) < 1)
+                row[2 : 2 + len(weights)] = pull = pulling.astype(float) @ inputs
+                row[:2] = n, np.count_nonzero(pulling) - pull @ weights
         return sums
 
     return [
         (row[0], row[1], row[2 : 2 + len(weights)])
-        for row, (_, weights) in zip(blocks.sum(of_block), models)
+        for row, (*_, weights) in zip(blocks.sum(of_block), models)
     ]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from hingeline.operators.vector_maps import MatrixFunction
+from hingeline.matrices import MatrixFunction
 from hingeline.training.blocks import Block, RowBlocks
 
 # The fit stops once it is provably within this share of the optimum, kept within this range.

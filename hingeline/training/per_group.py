@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions import vectors
-from hingeline.functions.feature_maps import FEATURE_MAPS
+from hingeline.functions.feature_maps import map_terms
 from hingeline.functions.margins import signed
 from hingeline.operators.model_tables import hinge_sums, summed_gradient
-from hingeline.operators.partitioning import lookup_join, split_by_group_size, spread_by
+from hingeline.operators.partitioning import split_by_group_size, spread_by
 from hingeline.training.descent import Descent
 from hingeline.workspace import cached, write_and_reread
 
@@ -62,7 +62,7 @@ def _fit_in_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFrame:
 
 def _descend_in_memory(rows: pa.Table, model: dict) -> dict:
     periods, y, a, b = (rows[name].to_numpy() for name in ("period", "y", "a", "b"))
-    signed_terms = np.array([*FEATURE_MAPS[model["feature_map"]](a, b), np.ones(len(rows))]) * y
+    signed_terms = np.array([*map_terms(model["feature_map"], a, b), np.ones(len(rows))]) * y
     descent = Descent(model["learning_rate"], model["svm_lambda"], model["max_iteration"])
     weights, steps = np.array(model["weights"]), 0
     for period in np.unique(periods):
@@ -86,8 +86,7 @@ def _fit_across_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFra
 
 def _step(batch: DataFrame, state: DataFrame, key: str, done: int) -> DataFrame:
     """One step of every model that has points in the batch and iterations left."""
-    running = state.where(F.col("max_iteration") > done).select(key, "feature_map", "weights")
-    sums = hinge_sums(lookup_join(batch, running, [key]), key)
+    sums = hinge_sums(batch, state.where(F.col("max_iteration") > done), key, model_key=key)
     move = vectors.scale(summed_gradient(F.col("svm_lambda")), F.col("learning_rate") / F.col("n"))
     has_moved = F.col("n").isNotNull()
     stepped = {

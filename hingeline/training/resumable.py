@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import small_table
 from hingeline.training.blocks import row_blocks
-from hingeline.training.descent import Descent, Problem, descend
+from hingeline.training.descent import Problem, descend
 
 PROGRESS_SCHEMA = "iteration int, pos int, weight double"
 
 
 def descend_with_saves(
-    examples: DataFrame, descent: Descent, progress: StoredTable, save_every: int = 10
+    examples: DataFrame, problem: Problem, progress: StoredTable, save_every: int = 10
 ) -> None:
     """Train on ``(y, features)`` rows until ``progress`` holds all of the descent's iterations.
 
     ``progress`` gets the weights after every step as ``(iteration, pos, weight)`` rows. A step
     depends only on the weights before it, so a resumed fit equals an unbroken one.
     """
+    descent = problem.descent
     done, starts = _last_save(progress)
     if done >= descent.iterations:
         return
     with row_blocks(examples) as blocks:
         for first in range(done, descent.iterations, save_every):
             leg = replace(descent, iterations=min(save_every, descent.iterations - first))
-            [trace] = descend(blocks, [Problem(leg)], starts)
+            [trace] = descend(blocks, [replace(problem, descent=leg)], starts)
             path = np.array(trace.path[1:])
             step, position = np.indices(path.shape).reshape(2, -1)
             columns = first + 1 + step, position, path.ravel()

@@ -41,16 +41,16 @@ def run_trials(
     splits: Mapping[str, Split],
     candidates: Mapping[tuple, Problem],
     settings_schema: str,
-    width: int = MAX_WEIGHTS,
+    values_per_row: int = MAX_WEIGHTS,
 ) -> TrialResults:
     """Train every candidate on labelled ``points`` and count its hold-out outcomes.
 
     A candidate is keyed by its settings, which ``settings_schema`` names, and its ``target`` names
     one of the ``splits``. The table is read once; all candidates share each pass over it.
-    ``width`` is about how many weights a candidate has, and only sizes the tasks.
+    ``values_per_row`` is about how many weights a candidate has, and only sizes the tasks.
     """
     label = F.col("label")
-    columns = {problem.features: F.col(problem.features) for problem in candidates.values()}
+    columns = {"features": F.col("features")}
     for name, (trains, tests) in splits.items():
         truth = F.when(tests & label.isin(0, 1), label).otherwise(_NOT_TESTED)
         columns[name] = F.when(trains, signed(label)).otherwise(0).cast("byte")
@@ -58,7 +58,7 @@ def run_trials(
 
     problems = list(candidates.values())
     rows = points.select(*(column.alias(name) for name, column in columns.items()))
-    with row_blocks(rows, width * len(problems)) as blocks:
+    with row_blocks(rows, values_per_row + len(problems)) as blocks:
         traces = descend(blocks, problems)
         counts = _count_outcomes(blocks, problems, [trace.weights for trace in traces])
 
@@ -73,7 +73,9 @@ def _count_outcomes(
     """One pass: each candidate's training size and its four confusion counts."""
 
     def of_candidate(block: Block, problem: Problem, weights: np.ndarray) -> list[int]:
-        truth, predicted = block[_truth_column(problem.target)], problem.inputs(block) @ weights > 0
+        truth = block[_truth_column(problem.target)]
+        tested = truth != _NOT_TESTED
+        truth, predicted = truth[tested], problem.basis(block["features"][tested]) @ weights > 0
         outcomes = [(truth == label) & (predicted == guess) for label, guess in OUTCOMES.values()]
         return [np.count_nonzero(marks) for marks in (block[problem.target], *outcomes)]
 
