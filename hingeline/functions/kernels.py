@@ -1,12 +1,9 @@
-"""Kernels: similarities between two vectors.
-
-Calling a kernel on two columns gives a column. Its ``matrix`` method gives the same values for
-every pair of rows of two NumPy blocks, for use inside tasks.
-"""
+"""Kernels: similarities between two vectors."""
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import dot, manhattan_distance, squared_distance
-from hingeline.matrices import row_products, squared_distances
+from hingeline.matrices import MatrixFunction, chain, row_products, squared_distances
 
 ColumnKernel = Callable[[Column, Column], Column]
 
@@ -23,15 +20,36 @@ ColumnKernel = Callable[[Column, Column], Column]
 _VANISHING_EXPONENT = -707.0
 # Expanding d² as x² + z² - 2xz cancels terms; up to this size, eleven digits remain.
 _MAX_CANCELLED = 1e4
+# Coordinates are capped here so that their squares stay finite.
+_FAR_AWAY = 1e100
+
+
+class Kernel(ABC):
+    """A kernel in two forms with equal values: on two columns, and on blocks of rows in a task."""
+
+    @abstractmethod
+    def __call__(self, left: Column, right: Column) -> Column:
+        """The kernel of two vector columns."""
+
+    @abstractmethod
+    def against(self, landmarks: np.ndarray) -> MatrixFunction:
+        """A function from a block of points to their kernel values, one column per landmark."""
+
+    def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self.against(right)(left)
 
 
 @dataclass(frozen=True)
-class Gaussian:
+class Gaussian(Kernel):
     """``exp(-d² / (2 sigma²))`` at Euclidean distance d. A known ``width`` makes it faster."""
 
     sigma: float
     width: int | None = None
 
+    def __post_init__(self) -> None:
+        if not self.sigma > 0:
+            raise ValueError(f"sigma must be positive, not {self.sigma}")
+
     @classmethod
     def from_gamma(cls, gamma: float) -> Gaussian:
         """The kernel ``exp(-gamma d²)``."""
@@ -41,38 +59,22 @@ class Gaussian:
     def gamma(self) -> float:
         return 0.5 / self.sigma / self.sigma
 
-    def __call__(self, left: Column, right: Column) -> Column:
-        return self.of_squared_distance(squared_distance(left, right, self.width))
+    def reach(self, floor: float) -> float:
+        """The distance beyond which the kernel is below ``floor``."""
+        return math.sqrt(-math.log(floor) / self.gamma)
 
     def of_squared_distance(self, squared: Column) -> Column:
         return F.exp(squared * -self.gamma)
 
-    def reach(self, floor: float) -> float:
-        """The distance beyond which the kernel is below ``floor``."""
-        return math.sqrt(-math.log(floor) / self.gamma)
+    def __call__(self, left: Column, right: Column) -> Column:
+        return self.of_squared_distance(squared_distance(left, right, self.width))
 
-    def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        exponents = self._exponents(left, right)
-        vanishing = exponents < _VANISHING_EXPONENT
-        values = np.exp(np.clip(exponents, _VANISHING_EXPONENT, 0, out=exponents), out=exponents)
-        return np.multiply(values, ~vanishing, out=values) if vanishing.any() else values
-
-    def _exponents(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """``-gamma d²``, as one matrix product wherever that keeps enough digits."""
-        if right.size:
-            centre, unit = right[0], math.sqrt(self.gamma)
-            x, z = (np.clip(side - centre, -1e100, 1e100) * unit for side in (left, right))
-            x_squared, z_squared = (np.einsum("ij,ij->i", side, side) for side in (x, z))
-            if z_squared.max() <= _MAX_CANCELLED:
-                # Shaving off the rounding error makes equal vectors come out as exactly 1.
-                z_squared *= 1 - 2 * (z.shape[1] + 2) * np.finfo(float).eps
-                factors = np.vstack([2 * z.T, -np.ones(len(z)), -z_squared])
-                return row_products(np.column_stack([x, x_squared, np.ones(len(x))]), factors)
-        return squared_distances(left, right) * -self.gamma
+    def against(self, landmarks: np.ndarray) -> MatrixFunction:
+        return chain([_exponents_against(landmarks, self.gamma), _exp_in_place])
 
 
 @dataclass(frozen=True)
-class Polynomial:
+class Polynomial(Kernel):
     """``(1 + x·z) ** degree``. A known ``width`` makes it faster."""
 
     degree: int
@@ -81,12 +83,13 @@ class Polynomial:
     def __call__(self, left: Column, right: Column) -> Column:
         return F.pow(1 + dot(left, right, self.width), self.degree)
 
-    def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (1 + row_products(left, right.T)) ** self.degree
+    def against(self, landmarks: np.ndarray) -> MatrixFunction:
+        degree = self.degree
+        return lambda block: (1 + row_products(block, landmarks.T)) ** degree
 
 
 @dataclass(frozen=True)
-class Laplacian:
+class Laplacian(Kernel):
     """``exp(-m / scale)`` at Manhattan distance m. A known ``width`` makes it faster."""
 
     scale: float
@@ -95,9 +98,35 @@ class Laplacian:
     def __call__(self, left: Column, right: Column) -> Column:
         return F.exp(manhattan_distance(left, right, self.width) / -self.scale)
 
-    def matrix(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        distances = sum(np.abs(np.subtract.outer(x, z)) for x, z in zip(left.T, right.T))
-        return np.exp(distances / -self.scale)
+    def against(self, landmarks: np.ndarray) -> MatrixFunction:
+        scale = self.scale
+
+        def values(block: np.ndarray) -> np.ndarray:
+            gaps = (np.abs(np.subtract.outer(x, z)) for x, z in zip(block.T, landmarks.T))
+            return np.exp(sum(gaps) / -scale)
+
+        return values
+
+
+def _exponents_against(landmarks: np.ndarray, gamma: float) -> MatrixFunction:
+    """``-gamma d²`` to each landmark, as one matrix product wherever that keeps enough digits."""
+    origin = landmarks[0] if len(landmarks) else 0.0
+
+    def rescaled(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        axes = np.clip(points - origin, -_FAR_AWAY, _FAR_AWAY).T * math.sqrt(gamma)
+        return axes, sum(axes * axes, np.zeros(len(points)))
+
+    z, z_squared = rescaled(landmarks)
+    if not landmarks.size or z_squared.max() > _MAX_CANCELLED:
+        return lambda block: np.minimum(squared_distances(block, landmarks), _FAR_AWAY) * -gamma
+
+    # Shaving off the rounding error makes equal vectors come out as exactly 1.
+    z_squared *= 1 - 2 * (len(z) + 2) * np.finfo(float).eps
+    factors = np.vstack([2 * z, -np.ones(len(landmarks)), -z_squared])
+    return lambda block: row_products(np.vstack([*rescaled(block), np.ones(len(block))]).T, factors)
 
 
-Kernel = Gaussian | Polynomial | Laplacian
+def _exp_in_place(exponents: np.ndarray) -> np.ndarray:
+    lasting = exponents >= _VANISHING_EXPONENT
+    values = np.exp(np.clip(exponents, _VANISHING_EXPONENT, 0, out=exponents), out=exponents)
+    return values if lasting.all() else np.multiply(values, lasting, out=values)

@@ -37,8 +37,8 @@ class NystroemModel(FeatureStage):
         return self.whitening.shape[1]
 
     def basis(self) -> MatrixFunction:
-        kernel, landmarks, whitening = self.kernel, self.landmarks, self.whitening
-        return lambda block: row_products(kernel.matrix(block, landmarks), whitening)
+        kernel_rows, whitening = self.kernel.against(self.landmarks), self.whitening
+        return lambda block: row_products(kernel_rows(block), whitening)
 
     def _transform(self, points: DataFrame) -> DataFrame:
         return map_features(points, self.basis(), self.width)

@@ -35,7 +35,7 @@ class FeatureMap(FeatureStage):
 
     def basis(self) -> MatrixFunction:
         name = self.name
-        return lambda block: np.array(map_terms(name, *np.ascontiguousarray(block.T))).T
+        return lambda block: np.array(map_terms(name, *block.T)).T
 
     def _transform(self, points: DataFrame) -> DataFrame:
         terms = map_terms(self.name, *coordinates("features", range(2)))
@@ -108,8 +108,7 @@ class KernelRows(FeatureStage):
         return len(self.landmarks)
 
     def basis(self) -> MatrixFunction:
-        kernel, landmarks = self.kernel, self.landmarks
-        return lambda block: kernel.matrix(block, landmarks.reshape(len(landmarks), block.shape[1]))
+        return self.kernel.against(self.landmarks) if self.width else lambda block: block[:, :0]
 
     def _transform(self, points: DataFrame) -> DataFrame:
         return map_features(points, self.basis(), self.width)

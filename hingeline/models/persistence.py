@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import fields, is_dataclass
-from typing import Any, get_args
+from typing import Any
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
@@ -43,7 +43,7 @@ def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The last model that was completely saved in ``folder``."""
-    kinds = (*Stage.__subclasses__(), *FeatureStage.__subclasses__(), *get_args(Kernel))
+    kinds = (kind for base in (Stage, FeatureStage, Kernel) for kind in base.__subclasses__())
     builders = {kind.__name__: kind for kind in kinds}
     builders["array"] = lambda values: np.array(values, float)
     builders["table"] = lambda name: spark.read.parquet(f"{folder}/{name}")

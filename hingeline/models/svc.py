@@ -28,11 +28,11 @@ class GaussianSvcModel(Model, Stage):
     intercept: float
 
     def _transform(self, points: DataFrame) -> DataFrame:
-        kernel, vectors, coefficients = self.kernel, self.support_vectors, self.coefficients
-        intercept = self.intercept
+        kernel_rows = self.kernel.against(self.support_vectors)
+        coefficients, intercept = self.coefficients, self.intercept
 
         def scores(block: np.ndarray) -> np.ndarray:
-            return row_products(kernel.matrix(block, vectors), coefficients) + intercept
+            return row_products(kernel_rows(block), coefficients) + intercept
 
         return with_prediction(with_score(points, scores))
 

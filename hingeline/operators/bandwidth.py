@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.randomness import DEFAULT_SEED
 from hingeline.matrices import to_matrix
-from hingeline.operators.partitioning import spread_by, with_shards
+from hingeline.operators.partitioning import with_shards
+from hingeline.operators.small_groups import reduce_groups
 
 ROWS_PER_SHARD = 100_000
 # By Hoeffding's bound, the median of this many random pairs misses the 47th to 53rd percentile
@@ -24,7 +25,7 @@ def median_distances(points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
     group is cut into random shards, each of which estimates the same median.
     """
 
-    def shard_median(shard: pa.Table) -> pa.Table:
+    def shard_median(shard: pa.Table) -> dict:
         features = to_matrix(shard["features"])[np.argsort(shard["id"].to_numpy())]
         n = len(features)
         if n * (n - 1) // 2 <= PAIRS_PER_SHARD:
@@ -35,15 +36,11 @@ def median_distances(points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> D
             second = (first + random.integers(1, n, size=PAIRS_PER_SHARD)) % n
         with np.errstate(over="ignore"):
             squared = np.sort(sum(np.square(axis[first] - axis[second]) for axis in features.T))
-        median = pa.array([np.sqrt(squared[len(squared) // 2]) if n > 1 else None], pa.float64())
-        return pa.table({key: shard[key][:1], "n": [n], "median": median})
+        return {"n": n, "median": np.sqrt(squared[len(squared) // 2]) if n > 1 else None}
 
     sharded = with_shards(points.select(key, "id", "features"), [key], ROWS_PER_SHARD)
-    schema = f"{points.select(key).schema.toDDL()}, n bigint, median double"
     return (
-        spread_by(sharded, [key, "shard"])
-        .groupBy(key, "shard")
-        .applyInArrow(shard_median, schema)
+        reduce_groups(sharded, [key, "shard"], shard_median, "n bigint, median double")
         .groupBy(key)
         .agg(F.sum("n").alias("n"), F.percentile_approx("median", 0.5).alias("median_distance"))
         .where(F.col("n") > 1)

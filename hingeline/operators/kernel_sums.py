@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
-from hingeline.matrices import VALUES_PER_BLOCK, to_matrix
+from hingeline.matrices import VALUES_PER_BLOCK, row_products, to_matrix
 from hingeline.operators.tiles import Tiles, as_rows, tile
 from hingeline.operators.vector_maps import with_score
 
@@ -19,9 +19,9 @@ LARGE_TILE_SIDE = 65_536
 SMALLEST_DOUBLE = 5e-324
 # A sum smaller in size than this counts as 0.
 SMALLEST_SCORE = 1e-300
-# A term that is exp(50) times smaller than another one cannot change their sum.
-_VANISHING_LOG_RATIO = 50.0
-_MIN_BLOCK_ROWS = 16
+# A term that is exp(45) times smaller than another one cannot change their sum.
+_VANISHING_LOG_RATIO = 45.0
+_MIN_BLOCK_ROWS = 64
 
 
 def kernel_sums(points: DataFrame, landmarks: DataFrame, kernel: Gaussian) -> DataFrame:
@@ -89,6 +89,8 @@ def _pruned_sums(
     sums = np.zeros(len(points))
     if not len(points) or not len(landmarks):
         return sums
+    # Arithmetic on a tall, narrow matrix is many times faster column by column.
+    landmarks = np.asfortranarray(landmarks)
     low, high = points.min(axis=0), points.max(axis=0)
     with np.errstate(over="ignore"):
         below, above, widest = low - landmarks, landmarks - high, np.argmax(high - low)
@@ -97,10 +99,14 @@ def _pruned_sums(
         log_weights = np.log(np.abs(weights))
         assured = (log_weights - kernel.gamma * farthest).max()
         matters = log_weights - kernel.gamma * nearest >= assured - _VANISHING_LOG_RATIO
-    landmarks, weights = landmarks[matters], weights[matters]
+    landmarks, weights = landmarks.T.compress(matters, axis=1).T, weights[matters]
 
     if len(points) <= _MIN_BLOCK_ROWS or len(points) * len(landmarks) <= VALUES_PER_BLOCK:
-        return kernel.matrix(points, landmarks) @ weights
+        step = VALUES_PER_BLOCK // len(points)
+        for start in range(0, len(landmarks), step):
+            block = slice(start, start + step)
+            sums += row_products(kernel.matrix(points, landmarks[block]), weights[block])
+        return sums
     for half in np.array_split(np.argsort(points[:, widest]), 2):
         sums[half] = _pruned_sums(points[half], landmarks, weights, kernel)
     return sums

@@ -57,19 +57,29 @@ def lookup_join(
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, checkpoint(hot_keys(rows, keys)), how)
 
-    hot_keys = _group_sizes(rows, keys, ROWS_PER_SALT).orderBy(F.desc("group_rows"))
-    hot_keys = F.broadcast(checkpoint(hot_keys.limit(MAX_SALTED_KEYS)))
-    salts = shards_for(F.col("group_rows"), ROWS_PER_SALT).alias("_salts")
-    salts_by_key = hot_keys.select(*keys, salts)
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> DataFrame:
+    """``(*keys, salts)``: at most ``MAX_SALTED_KEYS`` large keys, and the tasks that each needs."""
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
+    largest = _group_sizes(rows, keys, rows_per_salt).orderBy(F.desc("group_rows"))
+    salts = shards_for(F.col("group_rows"), rows_per_salt).alias("salts")
+    return largest.limit(MAX_SALTED_KEYS).select(*keys, salts)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join tables or streams, spreading the rows of ``hot_keys`` and copying their lookup rows."""
+    salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        counted = side.join(salts_by_key, list(keys), "left").fillna(1, ["_salts"])
-        return counted.withColumn("_salt", salt).drop("_salts")
+        counted = side.join(F.broadcast(hot), list(keys), "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, shard_of(F.struct(*rows.columns), F.col("_salts")))
-    right = salted(lookup, every_shard(F.col("_salts")))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    left = salted(rows, shard_of(F.struct(*rows.columns), salts))
+    return left.join(salted(lookup, every_shard(salts)), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_large_group_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:

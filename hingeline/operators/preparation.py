@@ -35,11 +35,11 @@ def to_points(
 def flatten_roll(roll: DataFrame, cut: float = SPIRAL_CUT) -> DataFrame:
     """Turn ``(id, t, features)`` rows of the roll into points of the spiral.
 
-    No row is lost: a bad ``t`` gives a null label, and a bad vector null features.
+    No row is lost: one with a bad ``t`` or a bad vector gets no label.
     """
+    label = F.when(is_vector("features", ROLL_WIDTH), threshold(F.col("t"), cut))
     from_above = drop_position("features", ROLL_HEIGHT_AXIS, ROLL_WIDTH)
-    flat = F.when(is_vector("features", ROLL_WIDTH), from_above)
-    return roll.select("id", threshold(F.col("t"), cut).alias("label"), flat.alias("features"))
+    return roll.select("id", label.alias("label"), from_above.alias("features"))
 
 
 def point_status(width: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from hingeline.matrices import VALUES_PER_BLOCK, MatrixFunction, to_lists, to_matrix
 
 # Results go back to Spark in batches of about this many values.
-VALUES_PER_BATCH = 4 * VALUES_PER_BLOCK
+VALUES_PER_BATCH = 2 * VALUES_PER_BLOCK
 
 
 def map_features(points: DataFrame, compute: MatrixFunction, width: int) -> DataFrame:

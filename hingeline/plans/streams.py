@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.sources import inputs
-from hingeline.sources.tables import stream_table
+from hingeline.sources.tables import read_table, stream_table
 from hingeline.streaming.monitoring import DailyConfusionStream, ScalerStatisticsStream
 from hingeline.streaming.online_training import DailyStepStream
 from hingeline.streaming.pairing import LabelPairingStream
@@ -39,7 +39,8 @@ def stream_zip_labels(
     output_dir = output_dir or new_folder(spark, "stream_zip_labels")
     vectors = inputs.usable_wide(stream_table(spark, data_dir, "wide_vectors"))
     decisions = stream_table(spark, data_dir, "wide_labels")
-    return LabelPairingStream(vectors, decisions, output_dir).catch_up()
+    past_decisions = read_table(spark, data_dir, "wide_labels")
+    return LabelPairingStream(vectors, decisions, past_decisions, output_dir).catch_up()
 
 
 def stream_scaler_stats(

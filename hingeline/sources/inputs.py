@@ -13,7 +13,7 @@ from hingeline.functions.feature_maps import FEATURE_MAPS, weight_count
 from hingeline.functions.vectors import all_finite, coordinates, is_vector
 from hingeline.operators.labelling import current_labels, pair_with_labels
 from hingeline.operators.ordering import newest_per_key
-from hingeline.operators.preparation import flatten_roll, to_points
+from hingeline.operators.preparation import ROLL_WIDTH, flatten_roll, to_points
 from hingeline.operators.splitting import is_training
 from hingeline.sources.tables import read_table
 
@@ -33,8 +33,11 @@ def plane_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def plane_points(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The rows with two finite coordinates, labelled or not."""
-    return plane_rows(spark, data_dir, table).where(is_vector("features", PLANE_WIDTH))
+    """The rows with a complete and finite vector, labelled or not."""
+    rows = read_table(spark, data_dir, table)
+    if table == "swiss_roll":
+        return flatten_roll(rows.where(is_vector("features", ROLL_WIDTH)))
+    return rows.where(is_vector("features", PLANE_WIDTH))
 
 
 def labelled(points: DataFrame) -> DataFrame:

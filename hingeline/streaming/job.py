@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hingeline.workspace import cached
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may come however late, so state is never evicted and belongs on disk, not on the heap.
+# A session's own value for any of these settings takes precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamingJob(ABC):
@@ -40,7 +47,7 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background with a trigger such as ``processingTime="1 minute"``."""
         writer = self.changes.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
@@ -57,13 +64,13 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Rows may come however late, so state is never evicted and must not live on the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings while a query starts and copies them, then leave the session as it was."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in missing:
+            spark.conf.unset(name)

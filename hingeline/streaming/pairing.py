@@ -7,35 +7,39 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.operators.partitioning import every_shard, shard_of
+from hingeline.operators.partitioning import hot_keys, salted_join
 from hingeline.sources.stored_table import StoredTable
 from hingeline.streaming.job import StreamingJob
 
+# A vector with more labels than this has them spread over several tasks.
+LABELS_PER_SALT = 10_000
+
 
 class LabelPairingStream(StreamingJob):
-    """Appends ``(label_id, vector_id, label, features)`` for each label given ``within`` a time
-    of its vector's recording.
+    """Appends ``(label_id, vector_id, label, features)`` for each label given soon enough.
 
-    Either side may come first and the other however late, so the join keeps both without a
-    watermark. The labels of one vector are spread over ``salts`` tasks, each of which holds a
-    copy of the vector; the number cannot be changed once a folder has been used.
+    A label pairs up if it was given ``within`` a time of its vector's recording. Either side may
+    come first and the other however late, so the join keeps both without a watermark. Hot vectors
+    are found in ``past_decisions`` at the first start and stored, as the join's state depends on
+    them.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
         decisions: DataFrame,
+        past_decisions: DataFrame,
         folder: str,
         within: timedelta = timedelta(hours=24),
-        salts: int = 4,
     ):
+        key = ["vector_id"]
+        hot_vectors = StoredTable(vectors.sparkSession, f"{folder}/hot_vectors")
+        if not hot_vectors.exists():
+            hot_vectors.replace(hot_keys(past_decisions, key, LABELS_PER_SALT))
+
         labels = decisions.where(F.col("label").isNotNull()).dropDuplicates(["label_id"])
-        recorded = F.col("recorded_at")
-        pairs = (
-            labels.withColumn("salt", shard_of("label_id", F.lit(salts)))
-            .join(vectors.withColumn("salt", every_shard(F.lit(salts))), ["vector_id", "salt"])
-            .where(F.col("labelled_at").between(recorded, recorded + within))
-        )
+        in_time = F.col("labelled_at").between(F.col("recorded_at"), F.col("recorded_at") + within)
+        pairs = salted_join(labels, vectors, key, hot_vectors.read()).where(in_time)
         super().__init__(pairs.select("label_id", "vector_id", "label", "features"), folder)
         self.pairs = StoredTable(self.spark, f"{folder}/pairs")
 

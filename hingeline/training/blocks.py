@@ -90,7 +90,7 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
 
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     block = {name: batch[name].to_numpy() for name in batch.column_names if name != "features"}
-    block["features"] = to_matrix(batch["features"])
+    block["features"] = np.asfortranarray(to_matrix(batch["features"]))
     rows, width = block["features"].shape
     return pa.record_batch({"packed": [pickle.dumps(block)], "rows": [rows], "width": [width]})
 

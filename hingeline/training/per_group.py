@@ -6,6 +6,7 @@ that do not fit stay spread over the cluster and step together, one aggregation
 
 from __future__ import annotations
 
+import json
 from itertools import product
 
 import numpy as np
@@ -17,7 +18,8 @@ from hingeline.functions import vectors
 from hingeline.functions.feature_maps import map_terms
 from hingeline.functions.margins import signed
 from hingeline.operators.model_tables import hinge_sums, summed_gradient
-from hingeline.operators.partitioning import split_by_group_size, spread_by
+from hingeline.operators.partitioning import split_by_group_size
+from hingeline.operators.small_groups import reduce_groups
 from hingeline.training.descent import Descent
 from hingeline.workspace import cached, write_and_reread
 
@@ -25,7 +27,6 @@ from hingeline.workspace import cached, write_and_reread
 MAX_ROWS_IN_TASK = 1_000_000
 
 _SETTINGS = ("feature_map", "weights", "learning_rate", "svm_lambda", "max_iteration")
-_FIT = pa.schema({"n": pa.int64(), "steps": pa.int32(), "weights": pa.list_(pa.float64())})
 
 
 def fit_per_group(
@@ -47,30 +48,32 @@ def fit_per_group(
 
 
 def _fit_in_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFrame:
-    def fit_group(rows: pa.Table, model: pa.Table) -> pa.Table:
-        if not len(rows):
-            model = model[:0]
-        fits = [_descend_in_memory(rows, settings) for settings in model.to_pylist()]
-        return pa.Table.from_pylist(fits, _FIT).add_column(0, key, model[key])
-
+    """Each model travels as one more row of its group, in one column so the points stay narrow."""
     a, b = vectors.coordinates("features", range(2))
     y = signed(F.col("label"))
-    rows = spread_by(points.select(key, "period", y.alias("y"), a.alias("a"), b.alias("b")), [key])
-    schema = f"{models.select(key).schema.toDDL()}, n bigint, steps int, weights array<double>"
-    return rows.groupBy(key).cogroup(models.groupBy(key)).applyInArrow(fit_group, schema)
-
-
-def _descend_in_memory(rows: pa.Table, model: dict) -> dict:
-    periods, y, a, b = (rows[name].to_numpy() for name in ("period", "y", "a", "b"))
-    signed_terms = np.array([*map_terms(model["feature_map"], a, b), np.ones(len(rows))]) * y
-    descent = Descent(model["learning_rate"], model["svm_lambda"], model["max_iteration"])
-    weights, steps = np.array(model["weights"]), 0
+    rows = points.select(key, "period", y.alias("y"), a.alias("a"), b.alias("b")).unionByName(
+        models.select(key, F.to_json(F.struct(*_SETTINGS)).alias("model")),
+        allowMissingColumns=True,
+    )
+    return reduce_groups(rows, [key], _fit_group, "n bigint, steps int, weights array<double>")
+
+
+def _fit_group(rows: pa.Table) -> dict | None:
+    columns = np.array([rows[name].to_numpy() for name in ("period", "y", "a", "b")])
+    is_model = np.isnan(columns[0])
+    if is_model.all() or not is_model.any():
+        return None
+    model = json.loads(rows["model"][is_model.argmax()].as_py())
+    periods, y, a, b = columns[:, ~is_model]
+    signed_terms = np.array([*map_terms(model["feature_map"], a, b), np.ones(len(y))]) * y
+    descent = Descent(float(model["learning_rate"]), float(model["svm_lambda"]))
+    weights, steps = np.array(model["weights"], float), 0
     for period in np.unique(periods):
-        batch = signed_terms[:, periods == period]
-        for _ in range(descent.iterations):
+        batch = signed_terms.compress(periods == period, axis=1)
+        for _ in range(model["max_iteration"]):
             weights = descent.step(weights, batch @ (weights @ batch < 1), batch.shape[1])
             steps += 1
-    return {"n": len(rows), "steps": steps, "weights": weights}
+    return {"n": len(y), "steps": steps, "weights": weights}
 
 
 def _fit_across_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFrame:
