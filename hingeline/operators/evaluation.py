@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.margins import predicted_class
-from hingeline.functions.metrics import f1, is_outcome, outcome_counts
+from hingeline.functions.metrics import OUTCOMES, f1, is_outcome, outcome_counts
 from hingeline.functions.vectors import is_finite
 from hingeline.operators.ordering import first_per_key, running
 
@@ -61,7 +61,9 @@ def keep_outcomes(predictions: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """The rows with one of the given outcomes, such as ``fp``, which is added as ``outcome``."""
     label, prediction = F.col("label"), F.col("prediction")
     outcome = F.coalesce(*(F.when(is_outcome(name, label, prediction), name) for name in outcomes))
-    return predictions.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
+    # The test on the label alone is implied, but it is the part that the scan can apply.
+    candidates = predictions.where(label.isin([OUTCOMES[name][0] for name in outcomes]))
+    return candidates.withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
 
 
 def best_thresholds(scored: DataFrame, key: str) -> DataFrame:

@@ -38,9 +38,10 @@ def kernel_sums(points: DataFrame, landmarks: DataFrame, kernel: Gaussian) -> Da
 
 def _by_broadcast(points: DataFrame, landmarks: DataFrame, kernel: Gaussian) -> DataFrame:
     table = landmarks.toArrow()
-    shared = points.sparkSession.sparkContext.broadcast(
-        (to_matrix(table["features"]), table["weight"].to_numpy())
-    )
+    centres, weights = to_matrix(table["features"]), table["weight"].to_numpy()
+    # A fixed order of summation gives the same last digits however the landmarks were stored.
+    order = np.lexsort([weights, *centres.T])
+    shared = points.sparkSession.sparkContext.broadcast((centres[order], weights[order]))
 
     def scores(features: np.ndarray) -> np.ndarray:
         sums = _pruned_sums(features, *shared.value, kernel)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import coordinates
+from hingeline.operators import partitioning
 from hingeline.operators.ordering import first_per_key
-from hingeline.operators.partitioning import lookup_join
 from hingeline.workspace import checkpoint
 
 # How many points on either side along the curve are tried for a radius, per neighbour wanted.
@@ -27,6 +27,8 @@ COMPANIONS_PER_NEIGHBOUR = 4
 # Each grid's cells are this many times as wide as those of the next finer grid.
 GRID_RATIO = 4.0
 
+# A cell is at least as wide as the radius, so a search spans at most three cells each way.
+_MAX_CELLS_IN_REACH = 9
 _PLACE = ["x", "y"]
 
 
@@ -89,32 +91,45 @@ def _candidates(sites: DataFrame) -> DataFrame:
     radius = F.sqrt("bound") * (1 + 1e-9) + 1e-150
     side = F.pow(GRID_RATIO, F.rint(F.log(GRID_RATIO, radius) + 0.5))
     searching = sites.where(~F.col("is_crowded")).withColumns({"radius": radius, "side": side})
-    # The sides are powers of the ratio, of which a double has only about a thousand.
-    sides = searching.agg(F.collect_set("side")).first()[0]
+
+    # Coarse grids serve few sites, and one of their cells can hold most others. Their probes are
+    # broadcast, so sites are shuffled only for the two or three grids in common use. The sides
+    # are powers of the ratio, of which a double has only about a thousand.
+    usage = sorted(searching.groupBy("side").count().collect(), key=lambda row: row["count"])
+    probes_so_far = np.cumsum([row["count"] for row in usage]) * _MAX_CELLS_IN_REACH
+    rare = int((probes_so_far <= partitioning.MAX_BROADCAST_ROWS).sum())
+    sides = [row.side for row in usage]
+    return _search(searching, sites, sides[:rare], "broadcast").union(
+        _search(searching, sites, sides[rare:], "shuffle_hash")
+    )
+
+
+def _search(searching: DataFrame, sites: DataFrame, sides: list[float], strategy: str) -> DataFrame:
+    """The candidates of the searching sites whose grid has one of the given cell sides."""
+    side, radius = F.col("side"), F.col("radius")
 
     def cell(value: Column) -> Column:
-        return F.floor(F.nanvl(value / F.col("side"), F.lit(0.0)))
+        # An infinite radius has an infinite side, and with it a single cell.
+        return F.floor(F.nanvl(value / side, F.lit(0.0)))
 
     def cells_in_reach(axis: str) -> Column:
-        centre, reach = F.col(axis), F.col("radius")
-        return F.explode(F.sequence(cell(centre - reach), cell(centre + reach)))
+        return F.explode(F.sequence(cell(F.col(axis) - radius), cell(F.col(axis) + radius)))
 
     probes = (
-        searching.withColumn("cell_x", cells_in_reach("x"))
+        searching.where(side.isin(sides))
+        .withColumn("cell_x", cells_in_reach("x"))
         .withColumn("cell_y", cells_in_reach("y"))
-        .select(F.xxhash64("side", "cell_x", "cell_y").alias("cell"), "id", "x", "y", "bound")
+        .select(F.xxhash64(side, "cell_x", "cell_y").alias("cell"), "id", "x", "y", "bound")
     )
     index = sites.withColumn("side", F.explode(F.lit(sides).cast("array<double>"))).select(
-        F.xxhash64("side", cell(F.col("x")), cell(F.col("y"))).alias("cell"),
+        F.xxhash64(side, cell(F.col("x")), cell(F.col("y"))).alias("cell"),
         F.col("id").alias("j"),
         F.col("x").alias("x_j"),
         F.col("y").alias("y_j"),
     )
     dx, dy = F.col("x") - F.col("x_j"), F.col("y") - F.col("y_j")
-    # A cell has few probes, but a coarse one can hold most sites: those stream through the join
-    # on its left, and adaptive execution splits such a cell over several tasks.
     return (
-        index.join(probes.hint("shuffle_hash"), "cell")
+        index.join(probes.hint(strategy), "cell")
         .withColumn("squared_distance", dx * dx + dy * dy)
         .where((F.col("squared_distance") <= F.col("bound")) & (F.col("id") != F.col("j")))
         .select(F.col("id").alias("i"), "j", "squared_distance")
@@ -127,7 +142,7 @@ def _neighbours_in_crowds(located: DataFrame, sites: DataFrame, k: int) -> DataF
     crowds = sites.where("is_crowded").groupBy(*_PLACE).agg(lowest_ids)
     others = F.slice(F.array_remove("lowest_ids", F.col("id")), 1, k)
     return (
-        lookup_join(located, crowds, _PLACE)
+        partitioning.lookup_join(located, crowds, _PLACE)
         .select(F.col("id").alias("i"), F.posexplode(others).alias("place", "j"))
         .withColumns({"place": F.col("place") + 1, "squared_distance": F.lit(0.0)})
     )

@@ -85,7 +85,9 @@ def salted_join(
 def with_large_group_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """Add ``group_rows`` to the rows of groups above ``limit``; None if there is no such group."""
     sizes = checkpoint(_group_sizes(rows, keys, limit))
-    return None if sizes.isEmpty() else lookup_join(rows, sizes, keys, "left")
+    if sizes.isEmpty():
+        return None
+    return lookup_join(rows, sizes, keys, "left").select(*rows.columns, "group_rows")
 
 
 def split_by_group_size(

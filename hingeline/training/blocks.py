@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +31,8 @@ MIN_VALUES_PER_TASK = 1_000_000
 # No task, and not the application either, adds up more partial sums than this.
 FAN_IN = 256
 
+_MIN_MERGED_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class RowBlocks:
@@ -67,25 +69,23 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
             for start in range(0, len(batch), block_rows):
                 yield _pack(batch.slice(start, block_rows))
 
-    with ExitStack() as caches:
-        packed = rows.mapInArrow(pack, "packed binary, rows bigint, width bigint")
-        frame = caches.enter_context(cached(checkpoint(packed)))
-        census = frame.withColumn("partition", F.spark_partition_id()).agg(
-            F.sum("rows"), F.min("width"), F.max("width"), F.max("partition") + 1
-        )
-        size, width, greatest_width, partitions = census.first()
-        if not size:
-            raise NoTrainingRowsError()
-        if width != greatest_width:
-            raise ValueError("feature vectors must be present and equally long")
-
-        worthwhile = math.ceil(size * max(values_per_row, width, 1) / MIN_VALUES_PER_TASK)
-        tasks = min(worthwhile, max(partitions, rows.sparkSession.sparkContext.defaultParallelism))
-        if tasks > partitions:
-            frame = caches.enter_context(cached(frame.repartition(tasks)))
-        elif tasks < partitions:
-            frame = frame.coalesce(tasks)
-        yield RowBlocks(frame.select("packed"), tasks, size, width)
+    packed = checkpoint(rows.mapInArrow(pack, "packed binary, rows bigint, width bigint"))
+    census = packed.withColumn("partition", F.spark_partition_id()).agg(
+        F.sum("rows"), F.min("width"), F.max("width"), F.max("partition") + 1
+    )
+    size, width, greatest_width, partitions = census.first()
+    if not size:
+        raise NoTrainingRowsError()
+    if width != greatest_width:
+        raise ValueError("feature vectors must be present and equally long")
+
+    # A pass is one wave of tasks. Merging many partitions evens them out; a few need a shuffle.
+    worthwhile = math.ceil(size * max(values_per_row, width, 1) / MIN_VALUES_PER_TASK)
+    tasks = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
+    merge = partitions > _MIN_MERGED_PARTITIONS * (tasks - 1)
+    frame = packed.select("packed")
+    with cached(frame.coalesce(tasks) if merge else frame.repartition(tasks)) as balanced:
+        yield RowBlocks(balanced, tasks, size, width)
 
 
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.matrices import to_lists
+from hingeline.matrices import to_lists, to_matrix
 from hingeline.sources.tables import SCHEMAS, small_table
 
 POINTS = "id bigint, label int, features array<double>"
@@ -34,6 +34,15 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.orderBy(*frame.columns).collect()]
 
 
+def arrays_of(frame: DataFrame, *columns: str) -> list[np.ndarray]:
+    """Columns as NumPy arrays, in the order of the frame's first column; null becomes NaN."""
+    table = frame.toArrow().sort_by(frame.columns[0])
+    return [
+        to_matrix(values) if pa.types.is_list(values.type) else values.to_numpy()
+        for values in table.select(columns).columns
+    ]
+
+
 def trains(point_id: int) -> bool:
     return hashlib.md5(f"805:split:{point_id}".encode()).hexdigest() < "e666666666666"
 
