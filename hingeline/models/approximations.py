@@ -48,7 +48,7 @@ class NystroemModel(FeatureStage):
 class Nystroem(Estimator, Stage):
     """Fits a low-rank kernel map (Williams and Seeger, 2001) of at most ``max_features`` values.
 
-    Landmarks are chosen among a uniform draw of ``candidates`` points. In few dimensions, picking
+    Landmarks are chosen among a uniform draw of ``sample_size`` points. In few dimensions, picking
     the worst-represented candidate again and again soon reproduces the kernel almost exactly. In
     many, it would spend all landmarks on outliers, and cluster centres serve better (Zhang, Tsang
     and Kwok, 2008).
@@ -56,11 +56,11 @@ class Nystroem(Estimator, Stage):
 
     kernel: Gaussian
     max_features: int = 64
-    candidates: int = 2048
+    sample_size: int = 2048
     seed: int = DEFAULT_SEED
 
     def _fit(self, points: DataFrame) -> NystroemModel:
-        drawn = draw_landmarks(points, self.candidates, self.seed).select("features").toArrow()
+        drawn = draw_landmarks(points, self.sample_size, self.seed).select("features").toArrow()
         if not len(drawn):
             raise NoTrainingRowsError()
         candidates = to_matrix(drawn["features"])

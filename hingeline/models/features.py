@@ -78,7 +78,7 @@ class Scaler(Estimator, Stage):
 
     def _fit(self, points: DataFrame) -> ScalerModel:
         positions = sorted(position_statistics(points).collect())
-        if not positions:
+        if not positions and points.isEmpty():
             raise NoTrainingRowsError()
         return ScalerModel([row.mean for row in positions], [row.deviation for row in positions])
 

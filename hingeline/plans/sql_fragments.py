@@ -152,7 +152,8 @@ def descent(examples: str, settings: str, in_step: str = "is_train") -> str:
             GROUP BY model, iteration),
         fitted AS (FROM steps QUALIFY iteration = max(iteration) OVER (PARTITION BY model)),
         tested AS (
-            SELECT examples.*, list_dot_product(f, w) AS score, (score > 0)::INT AS prediction
+            SELECT examples.*, coalesce(list_dot_product(f, w), 0) AS score,
+                   (score > 0)::INT AS prediction
             FROM examples JOIN fitted USING (model) WHERE NOT is_train)"""
 
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.feature_maps import FEATURE_MAPS, TERMS
@@ -42,10 +42,8 @@ def svm_grid_search(
     points = _labelled_points(spark, data_dir, "moons")
     trials = run_trials(points, _hold_out(), candidates, "rate double, svm_lambda double")
 
-    # The window spans one row per candidate.
-    best_first = Window.orderBy(F.desc_nulls_last("f1"), "rate", "svm_lambda")
-    ranking = trials.table.drop("n_train").withColumn("place", F.row_number().over(best_first))
-    best = ranking.orderBy("place").first()
+    ranking = trials.ranking().drop("n_train")
+    best = ranking.first()
     winner = LinearSvmModel.of(trials.traces[best.rate, best.svm_lambda], features)
     save_model(spark, winner, f"{output_dir}/model")
     return ranking

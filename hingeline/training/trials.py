@@ -30,11 +30,17 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class TrialResults:
-    """Each candidate's trace, and a table of its settings with ``tp, fp, fn, tn, f1, n_train``."""
+    """Each candidate's trace, and a table of its settings with ``n_train, tp, fp, fn, tn, f1``."""
 
     traces: dict[tuple, Trace]
     table: DataFrame
 
+    def ranking(self) -> DataFrame:
+        """The table by falling F1, numbered in ``place``. Lower settings win a tie."""
+        best_first = self.table.orderBy(F.desc_nulls_last("f1"), *self.table.columns).toArrow()
+        places = np.arange(1, len(best_first) + 1, dtype=np.int32)
+        return self.table.sparkSession.createDataFrame(best_first.append_column("place", [places]))
+
 
 def run_trials(
     points: DataFrame,
