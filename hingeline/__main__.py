@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from hingeline import plans
 from hingeline.errors import NoTrainingRowsError
 from hingeline.session import build_session
@@ -24,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     parser.add_argument("job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder that holds the input tables")
-    parser.add_argument("--output", help="store the job's outputs, and its rows as result/, here")
+    parser.add_argument("--output", help="a folder for the outputs; the rows go to returned/")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     arguments = parser.parse_args(argv)
     if arguments.job not in jobs:
@@ -38,10 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {"output_dir": arguments.output} if takes_output else {}
     try:
         result = job(spark, arguments.data_dir, **options)
-    except NoTrainingRowsError as error:
+    except (AnalysisException, NoTrainingRowsError) as error:
         parser.exit(1, f"hingeline: {error}\n")
     if arguments.output:
-        stored = StoredTable(spark, f"{arguments.output}/result")
+        stored = StoredTable(spark, f"{arguments.output}/returned")
         stored.replace(result)
         result = stored.read()
     result.show(truncate=60)

@@ -14,7 +14,7 @@ from hingeline.functions.margins import signed
 from hingeline.functions.vectors import squared_distance
 from hingeline.matrices import to_matrix
 from hingeline.operators.partitioning import spread_by, with_shards
-from hingeline.operators.tiles import TILE_SIDE, as_columns, as_rows, tile
+from hingeline.operators.tiles import TILE_SIDE, Tiles, tile, tile_square
 
 
 def kernel_matrices(
@@ -27,14 +27,12 @@ def kernel_matrices(
 
     A kernel is any function from two vector columns to a number column.
     """
-    entries = tile(as_rows(rows, *keys), as_columns(columns, *keys), keys).entries()
-    values = [kernel(F.col("x"), F.col("z")).alias(name) for name, kernel in kernels.items()]
-    return entries.select(*keys, "i", "j", *values)
+    return _evaluate(tile(rows, columns, keys), kernels, keys)
 
 
 def gram_matrix(points: DataFrame, kernel: ColumnKernel, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, i, j, k)``: the full Gram matrix of each group."""
-    return kernel_matrices(points, points, {"k": kernel}, keys)
+    return _evaluate(tile_square(points, keys), {"k": kernel}, keys)
 
 
 def gram_triangle(points: DataFrame, kernel: Kernel) -> DataFrame:
@@ -48,10 +46,11 @@ def gram_triangle(points: DataFrame, kernel: Kernel) -> DataFrame:
         row, column = np.nonzero(np.less_equal.outer(i, j))
         k = np.empty(0)
         if len(row):
-            k = kernel.matrix(to_matrix(rows["x"]), to_matrix(columns["z"]))[row, column]
+            left, right = to_matrix(rows["features_i"]), to_matrix(columns["features_j"])
+            k = kernel.matrix(left, right)[row, column]
         return pa.table({"i": i[row], "j": j[column], "k": k})
 
-    tiles = tile(as_rows(points), as_columns(points))
+    tiles = tile_square(points.select("id", "features"))
     return tiles.apply(upper_entries, "i bigint, j bigint, k double")
 
 
@@ -83,18 +82,16 @@ def alignments(
     (Cristianini et al., "On Kernel-Target Alignment", 2001). All sigmas share one pass over the
     upper triangle, and no entry is stored.
     """
-    y = signed(F.col("label"))
-    rows, columns = as_rows(points, key, y.alias("y_i")), as_columns(points, key, y.alias("y_j"))
     on_diagonal = F.col("i") == F.col("j")
     entries = (
-        tile(rows, columns, [key])
+        tile_square(points.withColumn("y", signed(F.col("label"))), [key])
         .entries()
         .where(F.col("i") <= F.col("j"))
         .select(
             key,
             F.when(on_diagonal, 1).otherwise(2).alias("copies"),
             (F.col("y_i") * F.col("y_j")).alias("agreement"),
-            squared_distance("x", "z", width).alias("squared"),
+            squared_distance("features_i", "features_j", width).alias("squared"),
         )
     )
     copies = F.col("copies")
@@ -108,3 +105,9 @@ def alignments(
         )
     per_key = entries.groupBy(key).agg(F.array(*results).alias("results"))
     return per_key.select(key, F.inline("results"))
+
+
+def _evaluate(tiles: Tiles, kernels: Mapping[str, ColumnKernel], keys: Sequence[str]) -> DataFrame:
+    pair = F.col("features_i"), F.col("features_j")
+    values = [kernel(*pair).alias(name) for name, kernel in kernels.items()]
+    return tiles.entries().select(*keys, "i", "j", *values)

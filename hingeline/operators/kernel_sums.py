@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
 from hingeline.matrices import VALUES_PER_BLOCK, row_products, to_matrix
-from hingeline.operators.tiles import Tiles, as_rows, tile
+from hingeline.operators.tiles import Tiles, tile
 from hingeline.operators.vector_maps import with_score
 
 # Landmarks are broadcast up to this many coordinates, which is 32 MB.
@@ -57,14 +57,14 @@ def _by_region(points: DataFrame, landmarks: DataFrame, kernel: Gaussian) -> Dat
     def region(axis: int, offset: float = 0.0) -> Column:
         return F.floor((F.zeroifnull(F.get("features", axis)) + offset) / (2 * reach))
 
-    keys = ["region_0", "region_1"]
-    rows = as_rows(points, *(region(axis).alias(key) for axis, key in enumerate(keys)))
-    columns = landmarks.withColumn("j", F.xxhash64("features", "weight"))
+    keys, rows = ["region_0", "region_1"], points.select("id", "features")
+    columns = landmarks.withColumn("id", F.xxhash64("features", "weight"))
     for axis, key in enumerate(keys):
+        rows = rows.withColumn(key, region(axis))
         reached = F.sequence(region(axis, -reach), region(axis, reach))
         columns = columns.withColumn(key, F.explode(reached))
 
-    tiles = tile(rows, columns.withColumnRenamed("features", "z"), keys, LARGE_TILE_SIDE)
+    tiles = tile(rows, columns, keys, LARGE_TILE_SIDE)
     score = F.when(F.abs("sum") >= SMALLEST_SCORE, F.col("sum")).otherwise(0.0)
     summed = points.join(tiled_sums(tiles, kernel), "id", "left")
     return summed.withColumn("score", score).drop("sum")
@@ -74,9 +74,9 @@ def tiled_sums(tiles: Tiles, kernel: Gaussian) -> DataFrame:
     """``(id, sum)``: the tiled kernel matrix times the column points' ``weight``."""
 
     def partial_sums(rows: pa.Table, columns: pa.Table) -> pa.Table:
-        columns = columns.filter(columns["weight"].to_numpy() != 0)
-        landmarks, weights = to_matrix(columns["z"]), columns["weight"].to_numpy()
-        sums = _pruned_sums(to_matrix(rows["x"]), landmarks, weights, kernel)
+        columns = columns.filter(columns["weight_j"].to_numpy() != 0)
+        landmarks, weights = to_matrix(columns["features_j"]), columns["weight_j"].to_numpy()
+        sums = _pruned_sums(to_matrix(rows["features_i"]), landmarks, weights, kernel)
         return pa.table({"id": rows["i"], "sum": sums})
 
     partials = tiles.apply(partial_sums, "id bigint, sum double")

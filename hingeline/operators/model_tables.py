@@ -22,16 +22,15 @@ from hingeline.operators.partitioning import lookup_join
 
 def score_points(points: DataFrame, models: DataFrame, keep_unscored: bool = False) -> DataFrame:
     """Each point with each model of its dataset, its ``score`` and its ``prediction``."""
-    lookup = models.select("dataset_id", "model_id", _slot_weights())
-    how = "left" if keep_unscored else "inner"
-    scored = _with_score(lookup_join(_with_axes(points), lookup, ["dataset_id"], how))
+    scored = _scored(points, models, "left" if keep_unscored else "inner")
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
 def score_points_as_of(points: DataFrame, models: DataFrame, time: str) -> DataFrame:
     """Score each point with the newest model published by its ``time``; nulls if there is none."""
     version = F.struct("published_at", "model_id", _slot_weights()).alias("version")
-    joined = as_of_join(_with_axes(points), models.select("dataset_id", version), "dataset_id", time)
+    versions = models.select("dataset_id", version)
+    joined = as_of_join(_with_axes(points), versions, "dataset_id", time)
     scored = _with_score(joined.select("*", "version.*"))
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
@@ -44,44 +43,17 @@ def margin_violations(points: DataFrame, models: DataFrame) -> DataFrame:
     return ranked.select("id", "dataset_id", "margin", loss, "place")
 
 
-def hinge_sums(
-    points: DataFrame, models: DataFrame, key: str = "dataset_id", model_key: str = "model_id"
-) -> DataFrame:
-    """``(model_key, n, n_inside, hinge, pull)`` of each model over the labelled points of its key.
-
-    ``pull`` adds up, slot by slot, the signed terms of the points inside the margin. Everything is
-    pre-aggregated before the shuffle.
-    """
-    lookup = models.select(*{key, model_key}, _slot_weights())
-    scored = _with_score(lookup_join(_with_axes(points), lookup, [key]))
-    is_inside = F.col("margin") < 1
-    rows = scored.withColumn("margin", _margin()).withColumn(
-        "pulling", F.when(is_inside, signed(F.col("label")))
-    )
-    pulls = (F.sum(F.col("pulling") * term) for term in all_terms(F.col("_a"), F.col("_b")))
-    return rows.groupBy(model_key).agg(
-        F.count("*").alias("n"),
-        F.count("pulling").alias("n_inside"),
-        F.sum(hinge(F.col("margin"))).alias("hinge"),
-        F.array(*map(F.zeroifnull, pulls)).alias("pull"),
-    )
-
-
-def summed_gradient(penalty: Column | float) -> Column:
-    """``n * penalty * weights - pull``, for a model joined to its hinge sums."""
-    shrinkage = vectors.scale("weights", F.col("n") * penalty)
-    return vectors.subtract(shrinkage, from_slots(F.col("feature_map"), "pull"))
-
-
 def gradients(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
     """``(model_id, n, gradient)``: the summed subgradient at each model that has points."""
-    sums = hinge_sums(points, models).join(models, "model_id")
-    return sums.select("model_id", "n", summed_gradient(penalty).alias("gradient"))
+    shrinkage = vectors.scale("weights", F.col("n") * penalty)
+    gradient = vectors.subtract(shrinkage, from_slots(F.col("feature_map"), "pull"))
+    sums = _hinge_sums(points, models).join(models, "model_id")
+    return sums.select("model_id", "n", gradient.alias("gradient"))
 
 
 def costs(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
     """``(model_id, dataset_id, n, n_inside, cost)``: ``penalty * |w|`` plus the mean hinge loss."""
-    return models.join(hinge_sums(points, models), "model_id", "left").select(
+    return models.join(_hinge_sums(points, models), "model_id", "left").select(
         "model_id",
         "dataset_id",
         F.zeroifnull("n").alias("n"),
@@ -119,6 +91,28 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
     )
 
 
+def _hinge_sums(points: DataFrame, models: DataFrame) -> DataFrame:
+    """``(model_id, n, n_inside, hinge, pull)`` of each model over its dataset's labelled points.
+
+    ``pull`` adds up, slot by slot, the signed terms of the points inside the margin. Everything is
+    pre-aggregated before the shuffle.
+    """
+    margins = _scored(points, models).withColumn("margin", _margin())
+    rows = margins.withColumn("pulling", F.when(F.col("margin") < 1, signed(F.col("label"))))
+    pulls = (F.sum(F.col("pulling") * term) for term in all_terms(F.col("_a"), F.col("_b")))
+    return rows.groupBy("model_id").agg(
+        F.count("*").alias("n"),
+        F.count("pulling").alias("n_inside"),
+        F.sum(hinge(F.col("margin"))).alias("hinge"),
+        F.array(*map(F.zeroifnull, pulls)).alias("pull"),
+    )
+
+
+def _scored(points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+    lookup = models.select("dataset_id", "model_id", _slot_weights())
+    return _with_score(lookup_join(_with_axes(points), lookup, ["dataset_id"], how))
+
+
 def _slot_weights() -> Column:
     return to_slots(F.col("feature_map"), "weights").alias("slot_weights")
 

@@ -54,7 +54,7 @@ def point_status(width: int) -> Column:
 
 
 def check_feed(feed: DataFrame, datasets: DataFrame, width: int) -> DataFrame:
-    """Add each row's ``status``; being of a dataset that is not listed comes before other faults."""
+    """Add each row's ``status``; an unlisted dataset comes before other faults."""
     listed = datasets.select("dataset_id", F.lit(True).alias("is_listed"))
     status = F.when(F.col("is_listed"), point_status(width)).otherwise("unknown_dataset")
     joined = lookup_join(feed, listed, ["dataset_id"], "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.vectors import coordinates
 from hingeline.operators.partitioning import lookup_join
 from hingeline.operators.splitting import is_training
+from hingeline.workspace import checkpoint
 
 # Points further out than this are left off a scatter plot.
 PLOT_EXTENT = 1e9
@@ -61,4 +62,5 @@ def position_statistics(points: DataFrame) -> DataFrame:
 def with_centroids(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Add ``centroid``, the element-wise mean of the vectors that share a point's keys."""
     means = F.array(*(F.avg(x) for x in coordinates("features", range(width))))
-    return lookup_join(points, points.groupBy(*keys).agg(means.alias("centroid")), keys)
+    centroids = checkpoint(points.groupBy(*keys).agg(means.alias("centroid")))
+    return lookup_join(points, centroids, keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
-from hingeline.operators.tiles import as_columns, as_rows, tile
+from hingeline.operators.tiles import tile_square
 
 # Wider cells mean fewer copies (one point in eight, per position) but more points per cell.
 CELL_RADII = 8
@@ -38,15 +38,13 @@ def significant_entries(points: DataFrame, kernel: Gaussian, floor: float) -> Da
             (2 * F.col("crossed") + F.col("step")).alias("crossed"),
         )
 
-    rows = as_rows(copies, "cell", F.col("crossed").alias("crossed_i"))
-    columns = as_columns(copies, "cell", F.col("crossed").alias("crossed_j"))
     # Two points that both crossed a border also meet before it, and are counted there.
     first_meeting = F.col("crossed_i").bitwiseAND(F.col("crossed_j")) == 0
     return (
-        tile(rows, columns, ["cell"])
+        tile_square(copies, ["cell"])
         .entries()
         .where((F.col("i") < F.col("j")) & first_meeting)
-        .select("i", "j", kernel(F.col("x"), F.col("z")).alias("k"))
+        .select("i", "j", kernel(F.col("features_i"), F.col("features_j")).alias("k"))
         .where(F.col("k") >= floor)
     )
 

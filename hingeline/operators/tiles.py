@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,19 +26,29 @@ from hingeline.workspace import checkpoint
 
 TILE_SIDE = 512
 
+_BLOCKS = ("_block_i", "_block_j")
+
 
 @dataclass(frozen=True)
 class Tiles:
-    """Row points (``i``, ``x``) and column points (``j``, ``z``), partitioned by tile."""
+    """The row points and the column points of a matrix, partitioned by tile.
+
+    A point's ``id`` becomes ``i`` or ``j``, and its other columns end in ``_i`` or ``_j``.
+    """
 
     rows: DataFrame
     columns: DataFrame
     tile: list[str]
 
+    @classmethod
+    def of(cls, rows: DataFrame, columns: DataFrame, keys: Sequence[str]) -> Tiles:
+        """Tile points whose blocks have been counted."""
+        sides = _send_to_tiles(rows, keys, "i", "j"), _send_to_tiles(columns, keys, "j", "i")
+        return cls(*sides, [*keys, *_BLOCKS])
+
     def entries(self) -> DataFrame:
         """One row per matrix entry, for kernels that are column expressions."""
-        paired = self.rows.hint("merge").join(self.columns, self.tile)
-        return paired.drop("_row_block", "_column_block")
+        return self.rows.hint("merge").join(self.columns, self.tile).drop(*_BLOCKS)
 
     def apply(self, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``compute(rows, columns)`` once per tile; either side may be empty."""
@@ -48,49 +59,46 @@ class Tiles:
 def tile(
     rows: DataFrame, columns: DataFrame, keys: Sequence[str] = (), side: int | None = None
 ) -> Tiles:
-    """Tile the matrix of each group of ``keys``, or one matrix over everything without keys.
+    """Tile the matrix of each group of ``keys``, or one matrix over everything without keys."""
+    return Tiles.of(*_with_block_counts([rows, columns], keys, side), keys)
 
-    ``rows`` needs an id ``i`` and ``columns`` an id ``j``. Only the keys may share their names.
-    """
-    side = side or TILE_SIDE
-    marked = rows.select(*keys, F.lit(True).alias("_is_row")).union(
-        columns.select(*keys, F.lit(False))
-    )
-    blocks = marked.groupBy(*keys).agg(
-        shards_for(F.count_if(F.col("_is_row")), side).alias("_row_blocks"),
-        shards_for(F.count_if(~F.col("_is_row")), side).alias("_column_blocks"),
-    )
-    rows, columns = _with_block_counts([rows, columns], blocks, keys)
-    tile_key = [*keys, "_row_block", "_column_block"]
-
-    def send(points: DataFrame, point_id: str, own: str, other: str) -> DataFrame:
-        banded = points.withColumn(f"_{own}_block", shard_of(point_id, F.col(f"_{own}_blocks")))
-        copies = banded.withColumn(f"_{other}_block", every_shard(F.col(f"_{other}_blocks")))
-        # Both sides may come from one table; fresh names keep their key columns apart.
-        renamed = copies.withColumns({key: F.col(key) for key in keys})
-        return spread_by(renamed.drop("_row_blocks", "_column_blocks"), tile_key)
-
-    return Tiles(send(rows, "i", "row", "column"), send(columns, "j", "column", "row"), tile_key)
 
+def tile_square(points: DataFrame, keys: Sequence[str] = ()) -> Tiles:
+    """Tile the matrix of some points against themselves."""
+    counted = with_square_blocks(points, keys)
+    return Tiles.of(counted, counted, keys)
 
-def as_rows(points: DataFrame, *carried) -> DataFrame:
-    """Points as the row side of a matrix."""
-    return points.select(*carried, F.col("id").alias("i"), F.col("features").alias("x"))
 
-
-def as_columns(points: DataFrame, *carried) -> DataFrame:
-    """Points as the column side of a matrix."""
-    return points.select(*carried, F.col("id").alias("j"), F.col("features").alias("z"))
+def with_square_blocks(
+    points: DataFrame, keys: Sequence[str], side: int | None = None
+) -> DataFrame:
+    """Count the blocks once, for points that ``Tiles.of`` will pair with themselves."""
+    return _with_block_counts([points], keys, side)[0]
 
 
 def _with_block_counts(
-    sides: Sequence[DataFrame], blocks: DataFrame, keys: Sequence[str]
+    sides: Sequence[DataFrame], keys: Sequence[str], side: int | None
 ) -> list[DataFrame]:
-    counts = {"_row_blocks": 1, "_column_blocks": 1}
-    if keys:
-        large = checkpoint(blocks.where(F.greatest(*counts) > 1))
-        if not large.isEmpty():
-            return [lookup_join(side, large, keys, "left").fillna(counts) for side in sides]
-    else:
-        counts = blocks.first().asDict()
-    return [side.withColumns({name: F.lit(n) for name, n in counts.items()}) for side in sides]
+    """Add how many blocks the group has on the first side and on the last."""
+    numbered = (points.select(*keys, F.lit(n).alias("_side")) for n, points in enumerate(sides))
+    counts = {
+        name: shards_for(F.count_if(F.col("_side") == n), side or TILE_SIDE).alias(name)
+        for name, n in (("_blocks_i", 0), ("_blocks_j", len(sides) - 1))
+    }
+    blocks = reduce(DataFrame.union, numbered).groupBy(*keys).agg(*counts.values())
+    usual = dict.fromkeys(counts, 1) if keys else blocks.first().asDict()
+    if keys and not (large := checkpoint(blocks.where(F.greatest(*counts) > 1))).isEmpty():
+        return [lookup_join(points, large, keys, "left").fillna(usual) for points in sides]
+    return [points.withColumns({name: F.lit(n) for name, n in usual.items()}) for points in sides]
+
+
+def _send_to_tiles(points: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    carried = [name for name in points.columns if name not in (*keys, "_blocks_i", "_blocks_j")]
+    copies = points.select(
+        # Both sides may come from one table; aliases keep their key columns apart.
+        *(F.col(key).alias(key) for key in keys),
+        *(F.col(name).alias(own if name == "id" else f"{name}_{own}") for name in carried),
+        shard_of("id", F.col(f"_blocks_{own}")).alias(f"_block_{own}"),
+        every_shard(F.col(f"_blocks_{other}")).alias(f"_block_{other}"),
+    )
+    return spread_by(copies, [*keys, *_BLOCKS])

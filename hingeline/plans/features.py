@@ -64,7 +64,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Standardise all wide vectors by the training rows' statistics, which are saved as ``model``."""
+    """Standardise all wide vectors by the training rows' statistics, saved as ``model``."""
     output_dir = output_dir or new_folder(spark, "standard_scale")
     points = inputs.wide_vectors(spark, data_dir)
     scaler = Scaler().fit(points.where(is_training()))
@@ -110,5 +110,6 @@ def low_rank_kernel_features(
 
 def random_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the embeddings, with no fitting, to 512 features that approximate the Gaussian kernel."""
-    points = inputs.embedding_points(spark, data_dir).select(F.col("id").alias("vec_id"), "features")
-    return RandomFourier(presets.EMBEDDING_GAUSSIAN, inputs.EMBEDDING_WIDTH).transform(points)
+    points = inputs.embedding_points(spark, data_dir).drop("label")
+    mapped = RandomFourier(presets.EMBEDDING_GAUSSIAN, inputs.EMBEDDING_WIDTH).transform(points)
+    return mapped.withColumnRenamed("id", "vec_id")

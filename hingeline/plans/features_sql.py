@@ -30,11 +30,10 @@ _UNSCALED = f"""(
 STANDARD_SCALE = f"SELECT vector_id, is_train, f AS features FROM {sql.standardised(_UNSCALED)}"
 
 SELECT_LANDMARKS = f"""
-    SELECT dataset_id,
-           (row_number() OVER (PARTITION BY dataset_id ORDER BY md5('805:landmark:' || id), id))::INT
-               AS place,
-           id AS landmark_id, features
-    FROM {sql.labelled_points(sql.FEED)} WHERE is_train QUALIFY place <= 32"""
+    SELECT dataset_id, (row_number() OVER draw)::INT AS place, id AS landmark_id, features
+    FROM {sql.labelled_points(sql.FEED)} WHERE is_train
+    WINDOW draw AS (PARTITION BY dataset_id ORDER BY md5('805:landmark:' || id), id)
+    QUALIFY place <= 32"""
 
 KERNEL_FEATURES_RBF = f"""
     SELECT id, label,

@@ -17,7 +17,7 @@ from hingeline.workspace import new_folder
 
 
 def load_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the embeddings as points; rows that cannot be used go to ``quarantine`` with a reason."""
+    """Load the embeddings as points; unusable rows go to ``quarantine`` with a reason."""
     output_dir = output_dir or new_folder(spark, "load_points")
     rows = inputs.embedding_rows(spark, data_dir)
     status = preparation.point_status(inputs.EMBEDDING_WIDTH)

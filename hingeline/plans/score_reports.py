@@ -40,6 +40,6 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each run separates the classes: its 5th, 50th and 95th score percentile per class."""
+    """How well each run separates the classes: their 5th, 50th and 95th score percentiles."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return evaluation.class_quantiles(inputs.score_entries(spark, data_dir), "run_id", quantiles)

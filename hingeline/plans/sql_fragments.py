@@ -91,7 +91,7 @@ def landmark_list(name: str) -> str:
 
 
 def standardised(rows: str) -> str:
-    """``rows`` with ``f`` scaled, per ``model``, by the statistics of the rows with ``is_train``."""
+    """``rows`` with ``f`` scaled, per ``model``, by the statistics of the training rows."""
     return f"""(
         WITH raw AS (FROM {rows}),
         moments AS (
@@ -159,7 +159,8 @@ def descent(examples: str, settings: str, in_step: str = "is_train") -> str:
 
 def mapped_descent(table: str, feature_map: str, rate: str, penalty: str) -> str:
     """One model on a table's terms and bias, with a rate for 1,800 rows."""
-    examples = f"(SELECT *, 0 AS model, [{TERMS[feature_map]}, 1] AS f FROM {labelled_points(table)})"
+    terms = TERMS[feature_map]
+    examples = f"(SELECT *, 0 AS model, [{terms}, 1] AS f FROM {labelled_points(table)})"
     return descent(examples, from_zero(f"{rate} * 1800", penalty))
 
 

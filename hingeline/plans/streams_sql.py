@@ -18,7 +18,8 @@ STREAM_CONFUSION_DAILY = f"""
 STREAM_ZIP_LABELS = f"""
     SELECT label_id, vector_id, label, features
     FROM (SELECT DISTINCT * FROM wide_labels) JOIN {sql.WIDE_VECTORS} USING (vector_id)
-    WHERE label IS NOT NULL AND labelled_at BETWEEN recorded_at AND recorded_at + INTERVAL 24 HOUR"""
+    WHERE label IS NOT NULL
+      AND labelled_at BETWEEN recorded_at AND recorded_at + INTERVAL 24 HOUR"""
 
 STREAM_SCALER_STATS = f"""
     SELECT pos, count(*) AS n, avg(v) AS mean, stddev_pop(v) AS deviation

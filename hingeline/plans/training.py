@@ -153,7 +153,7 @@ def svc_rbf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def svc_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify held-out and unlabelled wide vectors, class 0 against the rest, with a scaled SVC."""
+    """Classify held-out and unlabelled wide vectors, class 0 against the rest, with an SVC."""
     label = F.col("label")
     points = inputs.wide_points(spark, data_dir, keep_unlabelled=True)
     points = points.withColumn("label", (label >= 1).cast("int"))

@@ -33,7 +33,8 @@ _SIGMA_EXAMPLES = f"""(
 
 RBF_SIGMA_SWEEP = f"""
     {sql.descent(_SIGMA_EXAMPLES, sql.from_zero("0.00025 * 1800", "0.000001"))}
-    SELECT model AS sigma, {sql.CONFUSION} FROM fitted LEFT JOIN tested USING (model) GROUP BY model"""
+    SELECT model AS sigma, {sql.CONFUSION}
+    FROM fitted LEFT JOIN tested USING (model) GROUP BY model"""
 
 _MAPPED_ROWS = " UNION ALL ".join(
     f"""SELECT label, y, is_train, ['{table}', '{name}'] AS model, [{terms}] AS f

@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +22,7 @@ _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 class _Commit(NamedTuple):
     number: int
     is_full: bool
-    batch: str
+    label: str
     folder: str
 
 
@@ -58,8 +58,8 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def has_batch(self, batch: Batch) -> bool:
-        return batch is not None and any(commit.batch == str(batch) for commit in self._commits())
+    def has_batch(self, batch: int | str) -> bool:
+        return any(commit.label == _label(batch) for commit in self._commits())
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to act on."""
@@ -67,10 +67,10 @@ class StoredTable:
         return [commit.folder for commit in self._commits() if commit < current[0]]
 
     def _write(self, rows: DataFrame, kind: str, batch: Batch) -> None:
-        if self.has_batch(batch):
+        commits, label = self._commits(), _label(batch)
+        if label and any(commit.label == label for commit in commits):
             return
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        label = "" if batch is None else quote(str(batch), safe="")
+        number = commits[-1].number + 1 if commits else 1
         folder = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         rows.write.option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
         self._schema = rows.schema
@@ -89,8 +89,7 @@ class StoredTable:
             name = marker.getPath().getParent().getName()
             if match := _COMMIT_FOLDER.fullmatch(name):
                 number, kind, label = match.groups()
-                folder = f"{self.path}/{name}"
-                commits.append(_Commit(int(number), kind == "full", unquote(label), folder))
+                commits.append(_Commit(int(number), kind == "full", label, f"{self.path}/{name}"))
         return sorted(commits)
 
 
@@ -102,7 +101,11 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str],
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        version: Sequence[str],
         max_parts: int = 16,
     ):
         super().__init__(spark, path)
@@ -122,3 +125,7 @@ class KeyedTable(StoredTable):
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.key, self.version)
+
+
+def _label(batch: Batch) -> str:
+    return "" if batch is None else quote(str(batch), safe="")

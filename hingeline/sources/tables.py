@@ -5,16 +5,22 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_PLANE_POINTS = "id bigint, label int, features array<double>"
+from hingeline.matrices import to_lists
+
+POINTS = "id bigint, label int, features array<double>"
 
 SCHEMAS = {
-    "blobs": _PLANE_POINTS,
-    "moons": _PLANE_POINTS,
-    "circles": _PLANE_POINTS,
+    "blobs": POINTS,
+    "moons": POINTS,
+    "circles": POINTS,
     "swiss_roll": "id bigint, t double, features array<double>",
     "small_sets": "id bigint, set_id bigint, label int, features array<double>",
     "points": (
@@ -57,3 +63,12 @@ def small_table(spark: SparkSession, schema: str, *columns) -> DataFrame:
     """A model-sized table, such as weights or a cost history, from one sequence per column."""
     fields = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.table(list(columns), names=fields.names), fields)
+
+
+def points_from_arrays(
+    spark: SparkSession, features: ArrayLike, labels: Sequence[int | None] | None = None
+) -> DataFrame:
+    """Points numbered from 0, from a matrix and labels that are already in memory."""
+    features = np.asarray(features, float)
+    labels = pa.array([None] * len(features) if labels is None else labels, pa.int32())
+    return small_table(spark, POINTS, range(len(features)), labels, to_lists(features))

@@ -28,7 +28,7 @@ Block = dict[str, np.ndarray]
 
 # Below this much arithmetic, starting another task costs more than it saves.
 MIN_VALUES_PER_TASK = 1_000_000
-# No task, and not the application either, adds up more partial sums than this.
+# About this many partial sums are added up in one place.
 FAN_IN = 256
 
 _MIN_MERGED_PARTITIONS = 8

@@ -16,7 +16,7 @@ from hingeline.functions.kernels import Gaussian
 from hingeline.matrices import to_matrix
 from hingeline.operators.kernel_sums import tiled_sums
 from hingeline.operators.partitioning import lookup_join, split_by_group_size, spread_by
-from hingeline.operators.tiles import as_columns, as_rows, tile
+from hingeline.operators.tiles import Tiles, with_square_blocks
 from hingeline.training.descent import Descent
 from hingeline.workspace import write_and_reread
 
@@ -55,14 +55,13 @@ def _fit_in_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descen
 def _fit_across_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descent) -> DataFrame:
     def gram_times(state: DataFrame, vector: Column) -> DataFrame:
         """Add ``sum``, each point's element of the Gram matrix times ``vector``."""
-        columns = as_columns(state, key, vector.cast("double").alias("weight"))
-        tiles = tile(as_rows(state, key), columns, [key], MAX_POINTS_IN_TASK // 2)
+        tiles = Tiles.of(state, state.withColumn("weight", vector.cast("double")), [key])
         return write_and_reread(state.drop("sum").join(tiled_sums(tiles, kernel), "id"))
 
     y, n, weight, product = (F.col(name) for name in ("y", "n", "weight", "sum"))
     sizes = points.groupBy(key).agg(F.count_if(y != 0).alias("n"))
-    start = lookup_join(points, sizes, [key]).withColumns({"weight": F.lit(0.0), "sum": F.lit(0.0)})
-    scored = write_and_reread(start)
+    start = lookup_join(with_square_blocks(points, [key], MAX_POINTS_IN_TASK // 2), sizes, [key])
+    scored = write_and_reread(start.withColumns({"weight": F.lit(0.0), "sum": F.lit(0.0)}))
     for _ in range(descent.iterations):
         pulled = gram_times(scored, F.when(y * product < 1, y).otherwise(0))
         stepped = F.when(n > 0, descent.step(weight, product, n)).otherwise(weight)

@@ -1,32 +1,39 @@
 """One linear SVM per group, for many groups of very uneven size.
 
 A group that fits in a task is shuffled there once and takes all its steps in memory. The groups
-that do not fit stay spread over the cluster and step together, one aggregation per step.
+that do not fit stay spread over the cluster and step together, sharing one pass per step.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hingeline.functions import vectors
-from hingeline.functions.feature_maps import map_terms
+from hingeline.functions.feature_maps import MAX_WEIGHTS, map_terms
 from hingeline.functions.margins import signed
-from hingeline.operators.model_tables import hinge_sums, summed_gradient
-from hingeline.operators.partitioning import split_by_group_size
+from hingeline.functions.vectors import coordinates
+from hingeline.operators.partitioning import lookup_join, shard_of, split_by_group_size
 from hingeline.operators.small_groups import reduce_groups
+from hingeline.sources.tables import small_table
+from hingeline.training.blocks import Block, row_blocks
 from hingeline.training.descent import Descent
-from hingeline.workspace import cached, write_and_reread
+from hingeline.workspace import cached, checkpoint
 
 # A million points under the widest feature map are 64 MB.
 MAX_ROWS_IN_TASK = 1_000_000
+# Larger groups train in waves of about this many, so that a pass's weights and sums stay small.
+GROUPS_PER_WAVE = 4096
 
 _SETTINGS = ("feature_map", "weights", "learning_rate", "svm_lambda", "max_iteration")
+_FIT_SCHEMA = "n bigint, steps int, weights array<double>"
 
 
 def fit_per_group(
@@ -39,23 +46,20 @@ def fit_per_group(
     day, cuts each group into batches, and the model takes ``max_iteration`` steps on each of them
     in turn. Keys without a model or without points give no row.
     """
+    a, b = coordinates("features", range(2))
     period = F.lit(0) if period is None else period
-    points = points.select(key, "label", "features", period.alias("period"))
-    models = models.select(key, *_SETTINGS)
-    small, large = split_by_group_size(points, [key], MAX_ROWS_IN_TASK)
-    fitted = _fit_in_tasks(small, models, key)
-    return fitted if large is None else fitted.unionByName(_fit_across_tasks(large, models, key))
+    columns = {"period": period, "y": signed(F.col("label")), "a": a, "b": b}
+    rows, models = points.withColumns(columns).select(key, *columns), models.select(key, *_SETTINGS)
+    small, large = split_by_group_size(rows, [key], MAX_ROWS_IN_TASK)
+    waves = [] if large is None else _fit_across_tasks(large, models, key)
+    return reduce(DataFrame.unionByName, waves, _fit_in_tasks(small, models, key))
 
 
-def _fit_in_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFrame:
+def _fit_in_tasks(rows: DataFrame, models: DataFrame, key: str) -> DataFrame:
     """Each model travels as one more row of its group, in one column so the points stay narrow."""
-    a, b = vectors.coordinates("features", range(2))
-    y = signed(F.col("label"))
-    rows = points.select(key, "period", y.alias("y"), a.alias("a"), b.alias("b")).unionByName(
-        models.select(key, F.to_json(F.struct(*_SETTINGS)).alias("model")),
-        allowMissingColumns=True,
-    )
-    return reduce_groups(rows, [key], _fit_group, "n bigint, steps int, weights array<double>")
+    model_rows = models.select(key, F.to_json(F.struct(*_SETTINGS)).alias("model"))
+    together = rows.unionByName(model_rows, allowMissingColumns=True)
+    return reduce_groups(together, [key], _fit_group, _FIT_SCHEMA)
 
 
 def _fit_group(rows: pa.Table) -> dict | None:
@@ -65,36 +69,72 @@ def _fit_group(rows: pa.Table) -> dict | None:
         return None
     model = json.loads(rows["model"][is_model.argmax()].as_py())
     periods, y, a, b = columns[:, ~is_model]
-    signed_terms = np.array([*map_terms(model["feature_map"], a, b), np.ones(len(y))]) * y
-    descent = Descent(float(model["learning_rate"]), float(model["svm_lambda"]))
-    weights, steps = np.array(model["weights"], float), 0
+    signed_terms = _signed_terms(model["feature_map"], y, a, b)
+    descent, weights, steps = _descent(model), np.array(model["weights"], float), 0
     for period in np.unique(periods):
         batch = signed_terms.compress(periods == period, axis=1)
-        for _ in range(model["max_iteration"]):
-            weights = descent.step(weights, batch @ (weights @ batch < 1), batch.shape[1])
+        for _ in range(descent.iterations):
+            weights = descent.step(weights, _pull(batch, weights), batch.shape[1])
             steps += 1
     return {"n": len(y), "steps": steps, "weights": weights}
 
 
-def _fit_across_tasks(points: DataFrame, models: DataFrame, key: str) -> DataFrame:
-    with cached(points):
-        sizes = points.groupBy(key).agg(F.count("*").alias("size"))
-        state = write_and_reread(models.join(sizes, key).withColumn("steps", F.lit(0)))
-        periods = points.agg(F.sort_array(F.collect_set("period"))).first()[0]
-        iterations = state.agg(F.zeroifnull(F.max("max_iteration"))).first()[0]
-        for period, done in product(periods, range(iterations)):
-            state = _step(points.where(F.col("period") == period), state, key, done)
-    return state.select(key, F.col("size").alias("n"), "steps", "weights")
-
-
-def _step(batch: DataFrame, state: DataFrame, key: str, done: int) -> DataFrame:
-    """One step of every model that has points in the batch and iterations left."""
-    sums = hinge_sums(batch, state.where(F.col("max_iteration") > done), key, model_key=key)
-    move = vectors.scale(summed_gradient(F.col("svm_lambda")), F.col("learning_rate") / F.col("n"))
-    has_moved = F.col("n").isNotNull()
-    stepped = {
-        "weights": F.when(has_moved, vectors.subtract("weights", move)).otherwise(F.col("weights")),
-        "steps": F.col("steps") + has_moved.cast("int"),
-    }
-    updated = state.join(sums, key, "left").withColumns(stepped)
-    return write_and_reread(updated.select(state.columns))
+def _fit_across_tasks(rows: DataFrame, models: DataFrame, key: str) -> list[DataFrame]:
+    with cached(rows):
+        extents = F.count("*").alias("n"), F.collect_set("period").alias("periods")
+        groups = checkpoint(models.join(rows.groupBy(key).agg(*extents), key))
+        waves = math.ceil(groups.count() / GROUPS_PER_WAVE)
+        members = (groups.where(shard_of(key, F.lit(waves)) == n).collect() for n in range(waves))
+        return [_fit_wave(rows, wave, key) for wave in members if wave]
+
+
+def _fit_wave(rows: DataFrame, groups: Sequence[Row], key: str) -> DataFrame:
+    spark, key_schema = rows.sparkSession, rows.select(key).schema.toDDL()
+    keys, sizes = [group[key] for group in groups], [group.n for group in groups]
+    numbers = small_table(spark, f"{key_schema}, number int", keys, range(len(groups)))
+    numbered = lookup_join(rows, numbers, [key]).sortWithinPartitions("period", "number")
+    examples = numbered.select("number", "period", "y", F.array("a", "b").alias("features"))
+
+    descents = [_descent(group) for group in groups]
+    weights, steps = [np.array(group.weights) for group in groups], [0] * len(groups)
+    periods = sorted({period for group in groups for period in group.periods})
+    with row_blocks(examples) as blocks:
+        for period, done in product(periods, range(max(each.iterations for each in descents))):
+            running = {
+                number: (group.feature_map, weights[number])
+                for number, group in enumerate(groups)
+                if done < group.max_iteration and period in group.periods
+            }
+            sums = blocks.sum(partial(_pulls_in_block, period, running, len(groups)))
+            for number, (_, before) in running.items():
+                n, pull = sums[number, 0], sums[number, 1 : 1 + len(before)]
+                weights[number] = descents[number].step(before, pull, n)
+                steps[number] += 1
+    return small_table(spark, f"{key_schema}, {_FIT_SCHEMA}", keys, sizes, steps, weights)
+
+
+def _pulls_in_block(
+    period: int, models: Mapping[int, tuple[str, np.ndarray]], groups: int, block: Block
+) -> np.ndarray:
+    """One row per group: how many of its points the block holds in the period, then their pull."""
+    sums, in_period = np.zeros((groups, 1 + MAX_WEIGHTS)), block["period"] == period
+    for number in models.keys() & np.unique(block["number"][in_period]).tolist():
+        (feature_map, weights), members = models[number], in_period & (block["number"] == number)
+        a, b = block["features"].T.compress(members, axis=1)
+        pull = _pull(_signed_terms(feature_map, block["y"][members], a, b), weights)
+        sums[number, : 1 + len(pull)] = len(a), *pull
+    return sums
+
+
+def _descent(model: Row | dict) -> Descent:
+    rate, penalty = float(model["learning_rate"]), float(model["svm_lambda"])
+    return Descent(rate, penalty, model["max_iteration"])
+
+
+def _signed_terms(feature_map: str, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One row per weight and one column per point."""
+    return np.array([*map_terms(feature_map, a, b), np.ones(len(y))]) * y
+
+
+def _pull(signed_terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return signed_terms @ (weights @ signed_terms < 1)

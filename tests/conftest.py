@@ -71,7 +71,8 @@ def tiny_limits(monkeypatch, settings):
     monkeypatch.setattr(kernel_sums, "MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr(kernel_sums, "LARGE_TILE_SIDE", 16)
     monkeypatch.setattr(bandwidth, "ROWS_PER_SHARD", 2000)
-    monkeypatch.setattr(per_group, "MAX_ROWS_IN_TASK", 40)
+    monkeypatch.setattr(per_group, "MAX_ROWS_IN_TASK", 15)
+    monkeypatch.setattr(per_group, "GROUPS_PER_WAVE", 2)
     monkeypatch.setattr(pairing, "LABELS_PER_SALT", 10)
     monkeypatch.setattr(blocks, "MIN_VALUES_PER_TASK", 1)
     monkeypatch.setattr(blocks, "FAN_IN", 2)

@@ -12,17 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.matrices import to_lists, to_matrix
-from hingeline.sources.tables import SCHEMAS, small_table
-
-POINTS = "id bigint, label int, features array<double>"
-
-
-def points_table(spark: SparkSession, features, labels=None) -> DataFrame:
-    """Points numbered from 0, from a matrix and optional labels."""
-    features = np.asarray(features, float)
-    labels = pa.array([None] * len(features) if labels is None else list(labels), pa.int32())
-    return small_table(spark, POINTS, range(len(features)), labels, to_lists(features))
+from hingeline.matrices import to_matrix
+from hingeline.sources.tables import SCHEMAS
 
 
 def table_of(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -87,7 +78,7 @@ def assert_same_rows(frame: DataFrame, expected: pa.Table, absolute: float = 1e-
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual = frame.toArrow()
     assert actual.column_names == expected.column_names
-    assert [_plain(kind) for kind in actual.schema.types] == list(map(_plain, expected.schema.types))
+    assert list(map(_plain, actual.schema.types)) == list(map(_plain, expected.schema.types))
     assert len(actual) == len(expected)
 
     scalars = [field for field in actual.schema if not pa.types.is_list(field.type)]

@@ -18,14 +18,15 @@ def test_help_describes_every_job(capsys):
 @pytest.mark.parametrize("job", ["spiral_from_roll", "dataset_shape"])
 def test_a_job_shows_and_stores_its_result(spark, small_dir, tmp_path, capsys, job):
     main([job, small_dir, "--output", str(tmp_path)])
-    result = StoredTable(spark, f"{tmp_path}/result").read()
+    result = StoredTable(spark, f"{tmp_path}/returned").read()
     assert result.count() == plans.jobs()[job](spark, small_dir).count()
     assert result.columns[-1] in capsys.readouterr().out
 
 
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
-    ("job", "message"), [("svm_fit", "no training rows"), ("svm_fitt", "unknown job")]
+    ("job", "message"),
+    [("svm_fit", "no training rows"), ("svm_fitt", "unknown job"), ("map_cubic", "moons.parquet")],
 )
 def test_mistakes_end_with_a_message(tmp_path, capsys, job, message):
     write_rows(tmp_path / "blobs.parquet", "blobs", [])

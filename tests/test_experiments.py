@@ -87,8 +87,8 @@ def test_the_suite_carries_on_after_a_stop(spark, awkward_dir, tmp_path, monkeyp
     assert sorted(started) == ["circles_svc_100", "moons_rbf"]
     assert sorted(row.experiment for row in results) == sorted(experiments.EXPERIMENTS)
     splits = {
-        (row.experiment.split("_")[0], row.n_train, row.n_rejected, row.tp + row.fn, row.fp + row.tn)
-        for row in results
+        (name.split("_")[0], n_train, n_rejected, tp + fn, fp + tn)
+        for name, n_train, n_rejected, tp, fp, fn, tn, _ in results
     }
     assert len(splits) == 4
 

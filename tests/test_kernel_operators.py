@@ -12,7 +12,8 @@ from hingeline.operators.neighbours import nearest_neighbours
 from hingeline.operators.sparse_gram import significant_entries
 from hingeline.plans import exploration, kernel_matrices
 from hingeline.sources import inputs
-from tests.support import all_squared_distances, arrays_of, gaussian_matrix, points_table, rows_of
+from hingeline.sources.tables import points_from_arrays
+from tests.support import all_squared_distances, arrays_of, gaussian_matrix, rows_of
 
 
 def clouds():
@@ -44,11 +45,11 @@ def test_nearest_neighbours_are_exact(spark, cloud):
         for i, row in enumerate(squared)
         for place, j in enumerate([j for j in np.argsort(row, kind="stable") if j != i][:5], 1)
     ]
-    assert rows_of(nearest_neighbours(points_table(spark, cloud), 5)) == expected
+    assert rows_of(nearest_neighbours(points_from_arrays(spark, cloud), 5)) == expected
 
 
 def assert_finds_all_close_pairs(spark, vectors):
-    found = significant_entries(points_table(spark, vectors), Gaussian(0.1), 0.01)
+    found = significant_entries(points_from_arrays(spark, vectors), Gaussian(0.1), 0.01)
     close = np.triu(gaussian_matrix(vectors, vectors, 0.1) >= 0.01, 1)
     assert rows_of(found.select("i", "j")) == list(zip(*np.nonzero(close)))
 
@@ -70,16 +71,16 @@ def test_kernel_sums_keep_the_far_terms(spark, monkeypatch, broadcast_limit):
     random = np.random.default_rng(5)
     centres = np.vstack([random.normal(0, 2, (1500, 2)), [[1e12, 0]]])
     targets = np.vstack([random.normal(0, 4, (2000, 2)), [[1e12, 0.3], [-1e250, 1e250]]])
-    landmarks = points_table(spark, centres).withColumn("weight", F.sin("id"))
-    scored = kernel_sums.kernel_sums(points_table(spark, targets), landmarks, Gaussian(0.1))
+    landmarks = points_from_arrays(spark, centres).withColumn("weight", F.sin("id"))
+    scored = kernel_sums.kernel_sums(points_from_arrays(spark, targets), landmarks, Gaussian(0.1))
     exact = gaussian_matrix(targets, centres, 0.1) @ np.sin(np.arange(len(centres)))
     assert ((0 < abs(exact)) & (abs(exact) < 1e-100)).sum() > 50
     np.testing.assert_allclose(*arrays_of(scored, "score"), exact, rtol=1e-8, atol=1e-300)
 
 
 def test_kernel_sums_without_landmarks_are_zero(spark):
-    nothing = points_table(spark, np.empty((0, 2))).withColumn("weight", F.lit(1.0))
-    scored = kernel_sums.kernel_sums(points_table(spark, [[0, 0]]), nothing, Gaussian(0.1))
+    nothing = points_from_arrays(spark, np.empty((0, 2))).withColumn("weight", F.lit(1.0))
+    scored = kernel_sums.kernel_sums(points_from_arrays(spark, [[0, 0]]), nothing, Gaussian(0.1))
     assert scored.first().score == 0
 
 
@@ -97,7 +98,7 @@ def assert_densities_are_close(result, features, labels):
 
 def test_class_densities_of_odd_clouds(spark, cloud):
     labels = [(0, 7, None, 1, -1)[n % 5] for n in range(len(cloud))]
-    result = class_densities(points_table(spark, cloud, labels), 0.1)
+    result = class_densities(points_from_arrays(spark, cloud, labels), 0.1)
     assert_densities_are_close(result, cloud, np.array(labels, float))
 
 
@@ -108,7 +109,8 @@ def test_class_densities_of_the_circles(spark, medium_dir):
 
 
 def assert_is_about_the_median(estimate, features):
-    distances = np.sqrt(all_squared_distances(features, features))[np.triu_indices(len(features), 1)]
+    pairs = np.triu_indices(len(features), 1)
+    distances = np.sqrt(all_squared_distances(features, features))[pairs]
     assert (distances <= estimate + 1e-9).mean() >= 0.47
     assert (distances >= estimate - 1e-9).mean() >= 0.47
 
@@ -127,14 +129,14 @@ def test_median_distance_of_every_dataset(spark, request, tables):
 @pytest.mark.usefixtures("tiny_limits")
 def test_median_distance_of_a_dataset_cut_into_shards(spark):
     features = np.sort(np.random.default_rng(6).exponential(size=(4500, 2)), axis=0)
-    points = points_table(spark, features).withColumn("key", F.lit(1))
+    points = points_from_arrays(spark, features).withColumn("key", F.lit(1))
     [(_, n, estimate)] = median_distances(points, "key").collect()
     assert n == len(features)
     assert_is_about_the_median(estimate, features)
 
 
 def test_a_gram_matrix_over_a_whole_table(spark):
-    points = points_table(spark, [[1, 2], [2, 0], [-1, -1], [0, -2]])
+    points = points_from_arrays(spark, [[1, 2], [2, 0], [-1, -1], [0, -2]])
     entries = [k for *_, k in rows_of(gram.gram_matrix(points, Polynomial(2)))]
     assert entries == [36, 9, 4, 9, 9, 25, 1, 1, 4, 1, 9, 9, 9, 1, 9, 25]
 

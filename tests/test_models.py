@@ -11,8 +11,9 @@ from hingeline.operators.evaluation import confusion_counts
 from hingeline.operators.splitting import split
 from hingeline.plans import features, training, tuning
 from hingeline.sources import generators, inputs
+from hingeline.sources.tables import points_from_arrays
 from hingeline.training.descent import Descent
-from tests.support import arrays_of, gaussian_matrix, points_table, rows_of, trains
+from tests.support import arrays_of, gaussian_matrix, rows_of, trains
 
 SHORT = Descent(0.5, 0.0001, iterations=8)
 
@@ -50,7 +51,7 @@ def test_every_kind_of_model_learns_the_circles_and_survives_saving(spark, tmp_p
 
 
 def test_the_scaler_uses_population_statistics_and_zeroes_a_constant(spark):
-    points = points_table(spark, [[1, 0.1], [2, 0.1], [-1, 0.1], [0, 0.1]] * 5).repartition(3)
+    points = points_from_arrays(spark, [[1, 0.1], [2, 0.1], [-1, 0.1], [0, 0.1]] * 5).repartition(3)
     scaler = models.Scaler().fit(points)
     assert scaler.means == [pytest.approx(0.5), 0.1]
     assert scaler.deviations == [pytest.approx(1.25**0.5), 0]
@@ -58,7 +59,7 @@ def test_the_scaler_uses_population_statistics_and_zeroes_a_constant(spark):
 
 
 def test_kernel_rows_without_landmarks_are_empty(spark):
-    points = points_table(spark, [[1, 2]])
+    points = points_from_arrays(spark, [[1, 2]])
     none = points.withColumnRenamed("id", "landmark_id").where("landmark_id < 0")
     assert models.KernelRows.of(none, Gaussian(1.0)).transform(points).first().features == []
 
@@ -80,7 +81,8 @@ def test_low_rank_features_reproduce_the_kernel(spark, request, tables, tmp_path
     data_dir = request.getfixturevalue(tables)
     points = inputs.plane_points(spark, data_dir, "moons")
     ids, raw = arrays_of(points, "id", "features")
-    [mapped] = arrays_of(features.low_rank_kernel_features(spark, data_dir, str(tmp_path)), "features")
+    result = features.low_rank_kernel_features(spark, data_dir, str(tmp_path))
+    [mapped] = arrays_of(result, "features")
 
     scaled = raw / raw[list(map(trains, ids))].std(axis=0)
     errors = abs(mapped @ mapped.T - gaussian_matrix(scaled, scaled, 5**0.5))
@@ -133,10 +135,11 @@ def test_the_support_vector_table_is_the_whole_model(spark, small_dir, tmp_path)
 
 def test_the_classifier_solves_the_classical_problem(spark):
     """Two points: each gets the coefficient min(C, 1 / (1 - k)), and the intercept is 0."""
-    points = points_table(spark, [[0, 0], [3, 0]], [0, 1])
+    points = points_from_arrays(spark, [[0, 0], [3, 0]], [0, 1])
     for c, margin in [(100.0, 1.0), (0.5, 0.5 * (1 - np.exp(-0.9)))]:
         model = models.GaussianSvc(gamma=0.1, c=c).fit(points)
-        assert arrays_of(model.transform(points), "score")[0] == pytest.approx([-margin, margin], 0.03)
+        [scores] = arrays_of(model.transform(points), "score")
+        assert scores == pytest.approx([-margin, margin], rel=0.03)
 
 
 def test_the_classifier_copes_with_a_single_class(spark):

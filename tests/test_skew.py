@@ -76,8 +76,7 @@ def test_groups_are_told_apart_by_size(rows):
 
 
 def test_tiles_are_bounded_and_hold_every_entry_once(rows):
-    sides = rows.select("key", F.col("id").alias("i")), rows.select("key", F.col("id").alias("j"))
-    tiles = tile(*sides, ["key"], side=50)
+    tiles = tile(rows, rows, ["key"], side=50)
     for side in (tiles.rows, tiles.columns):
         assert side.groupBy(*tiles.tile).count().agg(F.max("count")).first()[0] < 80
     counts = tiles.entries().agg(F.count("*"), F.count_distinct("i", "j")).first()

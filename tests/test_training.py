@@ -16,17 +16,16 @@ from hingeline.models.stage import examples
 from hingeline.plans import stored_models, stored_models_sql, training
 from hingeline.sources import inputs
 from hingeline.sources.stored_table import StoredTable
+from hingeline.sources.tables import POINTS, points_from_arrays
 from hingeline.training import gram_descent
 from hingeline.training.blocks import RowBlocks, row_blocks
 from hingeline.training.descent import Descent, Problem, descend
 from hingeline.training.resumable import descend_with_saves
 from tests.support import (
-    POINTS,
     arrays_of,
     assert_same_rows,
     gaussian_matrix,
     plain_descent,
-    points_table,
     rows_of,
     run_sql,
     table_of,
@@ -39,7 +38,7 @@ PATH_BY_HAND = [[0.5, 0.625, 0], [0.4375, 0.546875, 0], [0.7578125, 0.603515625,
 
 @pytest.fixture
 def four_points(spark):
-    return points_table(spark, [[1, 2], [2, 0], [-1, -1], [0, -2]], [1, 1, 0, 0])
+    return points_from_arrays(spark, [[1, 2], [2, 0], [-1, -1], [0, -2]], [1, 1, 0, 0])
 
 
 @pytest.mark.parametrize("partitions", [1, 2, 7])
@@ -143,7 +142,7 @@ def test_sets_too_large_for_a_task_train_to_the_same_weights(spark, monkeypatch)
     features, ids = np.random.default_rng(1).normal(0, 0.2, (70, 2)), np.arange(70)
     key = F.when(F.col("id") < 40, "large").when(F.col("id") < 50, "small").otherwise("untrained")
     y = F.when(F.col("id") < 50, F.col("id") % 3 - 1).otherwise(0)
-    points = points_table(spark, features).withColumns({"key": key, "y": y})
+    points = points_from_arrays(spark, features).withColumns({"key": key, "y": y})
     descent = Descent(0.9, 0.001, iterations=2, nominal_rows=None)
     fitted = gram_descent.fit_gram_per_group(points, "key", Gaussian(0.1), descent)
 
@@ -182,13 +181,14 @@ def excess_objective(points, weights, penalty=0.00005):
 def test_the_converged_fit_is_near_the_optimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     weights = [weight for _, weight in rows_of(training.svm_fit_optimum(spark, data_dir))]
-    assert 0 <= excess_objective(inputs.training_points(spark, data_dir, "swiss_roll"), weights) < 1e-3
+    points = inputs.training_points(spark, data_dir, "swiss_roll")
+    assert 0 <= excess_objective(points, weights) < 1e-3
 
 
 @pytest.mark.parametrize("distance", [1e3, 1e6, 1e9])
 def test_far_strays_do_not_stall_the_converged_fit(spark, small_dir, distance):
     points = inputs.training_points(spark, small_dir, "swiss_roll")
-    strays = points_table(spark, [[distance, distance], [-0.3 * distance, distance]], [1, 1])
+    strays = points_from_arrays(spark, [[distance, distance], [-0.3 * distance, distance]], [1, 1])
     svm = models.ConvergedSvm(0.00005, [models.FeatureMap("quadratic")])
     model = svm.fit(points.union(strays))
     assert excess_objective(points, model.weights) < 1e-3
