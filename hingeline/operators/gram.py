@@ -43,14 +43,16 @@ def gram_triangle(points: DataFrame, kernel: Kernel) -> DataFrame:
 
     def upper_entries(rows: pa.Table, columns: pa.Table) -> pa.Table:
         i, j = rows["i"].to_numpy(), columns["j"].to_numpy()
-        row, column = np.nonzero(np.less_equal.outer(i, j))
+        off_diagonal = not np.isin(i[:1], j).any()
+        wanted = np.less_equal.outer(i, j) | off_diagonal
         k = np.empty(0)
-        if len(row):
+        if wanted.size:
             left, right = to_matrix(rows["features_i"]), to_matrix(columns["features_j"])
-            k = kernel.matrix(left, right)[row, column]
-        return pa.table({"i": i[row], "j": j[column], "k": k})
+            k = kernel.matrix(left, right)[wanted]
+        lower, higher = np.minimum.outer(i, j)[wanted], np.maximum.outer(i, j)[wanted]
+        return pa.table({"i": lower, "j": higher, "k": k})
 
-    tiles = tile_square(points.select("id", "features"))
+    tiles = tile_square(points.select("id", "features")).upper()
     return tiles.apply(upper_entries, "i bigint, j bigint, k double")
 
 

@@ -32,6 +32,12 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def on_all_cores(points: DataFrame) -> DataFrame:
+    """Spread points for heavy per-row work, if they come from too few files to busy every core."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(cores, "id") if 0 < len(points.inputFiles()) < cores else points
+
+
 def shard_of(key: Column | str, shards: Column) -> Column:
     """A number below ``shards`` that depends on the key alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(key), shards).cast("int")

@@ -46,6 +46,11 @@ class Tiles:
         sides = _send_to_tiles(rows, keys, "i", "j"), _send_to_tiles(columns, keys, "j", "i")
         return cls(*sides, [*keys, *_BLOCKS])
 
+    def upper(self) -> Tiles:
+        """Only the tiles on and above the diagonal, which is all that a symmetric matrix needs."""
+        kept = F.col("_block_i") <= F.col("_block_j")
+        return Tiles(self.rows.where(kept), self.columns.where(kept), self.tile)
+
     def entries(self) -> DataFrame:
         """One row per matrix entry, for kernels that are column expressions."""
         return self.rows.hint("merge").join(self.columns, self.tile).drop(*_BLOCKS)

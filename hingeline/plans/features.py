@@ -13,6 +13,7 @@ from hingeline.functions.kernels import Gaussian
 from hingeline.models import FeatureMap, KernelRows, Nystroem, RandomFourier, Scaler, save_model
 from hingeline.operators import preparation
 from hingeline.operators.gram import gram_rows
+from hingeline.operators.partitioning import on_all_cores
 from hingeline.operators.splitting import draw_landmarks_per_key, is_training
 from hingeline.plans import presets
 from hingeline.sources import inputs
@@ -84,7 +85,7 @@ def select_landmarks(spark: SparkSession, data_dir: str, count: int = 32) -> Dat
 def kernel_features_rbf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each point of the moons by its Gaussian similarities to the stored landmarks."""
     kernel_rows = KernelRows.of(inputs.landmark_set(spark, data_dir, "moons"), presets.GAUSSIAN)
-    return kernel_rows.transform(inputs.plane_points(spark, data_dir, "moons"))
+    return kernel_rows.transform(on_all_cores(inputs.plane_points(spark, data_dir, "moons")))
 
 
 def kernel_features_poly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +106,11 @@ def low_rank_kernel_features(
     stages = [Scaler(), Nystroem(Gaussian.from_gamma(presets.SVC_GAMMA))]
     model = Pipeline(stages=stages).fit(points.where(is_training()))
     save_model(spark, model, f"{output_dir}/model")
-    return model.transform(points)
+    return model.transform(on_all_cores(points))
 
 
 def random_kernel_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the embeddings, with no fitting, to 512 features that approximate the Gaussian kernel."""
-    points = inputs.embedding_points(spark, data_dir).drop("label")
+    points = on_all_cores(inputs.embedding_points(spark, data_dir).drop("label"))
     mapped = RandomFourier(presets.EMBEDDING_GAUSSIAN, inputs.EMBEDDING_WIDTH).transform(points)
     return mapped.withColumnRenamed("id", "vec_id")
