@@ -25,7 +25,7 @@ MAX_LANDMARKS = 65_536
 
 @dataclass(eq=False)
 class FeatureMap(FeatureStage):
-    """Replaces a point in the plane by its terms under a named feature map."""
+    """Replaces a vector by the terms of its first two coordinates under a named feature map."""
 
     name: str
 
@@ -35,7 +35,7 @@ class FeatureMap(FeatureStage):
 
     def basis(self) -> MatrixFunction:
         name = self.name
-        return lambda block: np.array(map_terms(name, *block.T)).T
+        return lambda block: np.array(map_terms(name, *block.T[:2])).T
 
     def _transform(self, points: DataFrame) -> DataFrame:
         terms = map_terms(self.name, *coordinates("features", range(2)))

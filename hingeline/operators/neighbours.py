@@ -30,25 +30,23 @@ GRID_RATIO = 4.0
 # A cell is at least as wide as the radius, so a search spans at most three cells each way.
 _MAX_CELLS_IN_REACH = 9
 _PLACE = ["x", "y"]
+_WORD = 2**31
 
 
-def nearest_neighbours(points: DataFrame, k: int, resolution: float = 1e-9) -> DataFrame:
-    """``(i, place, j, squared_distance)``: the k nearest others of each point, ties by lower id.
-
-    ``resolution`` is the finest distance that the curve tells apart. It affects only the speed.
-    """
+def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """``(i, place, j, squared_distance)``: each point's k nearest others, ties by lower id."""
     x, y = coordinates("features", range(2))
     located = points.select("id", x.alias("x"), y.alias("y"))
     is_crowded = F.count("*").over(Window.partitionBy(*_PLACE)) > k
     thinned = first_per_key(located, _PLACE, ["id"], k + 1).withColumn("is_crowded", is_crowded)
-    sites = checkpoint(_with_search_bounds(thinned.drop("place"), k, resolution))
+    sites = checkpoint(_with_search_bounds(thinned.drop("place"), k))
 
     searched = first_per_key(_candidates(sites), ["i"], ["squared_distance", "j"], k)
     neighbours = searched.unionByName(_neighbours_in_crowds(located, sites, k))
     return neighbours.select("i", "place", "j", "squared_distance")
 
 
-def _with_search_bounds(sites: DataFrame, k: int, resolution: float) -> DataFrame:
+def _with_search_bounds(sites: DataFrame, k: int) -> DataFrame:
     """Add ``bound``, a squared distance within which a site has at least k others."""
     reach = COMPANIONS_PER_NEIGHBOUR * k
 
@@ -66,8 +64,8 @@ def _with_search_bounds(sites: DataFrame, k: int, resolution: float) -> DataFram
             yield batch.append_column("bound", pa.array(bound[len(x) - len(batch) :]))
 
     along_curve = (
-        sites.withColumn("curve", _z_order(F.col("x") / resolution, F.col("y") / resolution))
-        .repartitionByRange("curve")
+        sites.withColumn("curve", _z_order(F.col("x"), F.col("y")))
+        .repartitionByRange("curve", *_PLACE)
         .sortWithinPartitions("curve", *_PLACE)
         .drop("curve")
     )
@@ -75,14 +73,15 @@ def _with_search_bounds(sites: DataFrame, k: int, resolution: float) -> DataFram
 
 
 def _z_order(x: Column, y: Column) -> Column:
-    """A sort key that interleaves the low 62 bits of two whole numbers."""
+    """A sort key that interleaves the bits of two numbers, from 2**40 down to 2**-52."""
 
-    def spaced_bits(value: Column, shift: int) -> Column:
-        bits = F.shiftright(F.floor(value), shift).bitwiseAND(2**31 - 1)
+    def spaced_bits(value: Column, unit: float) -> Column:
+        bits = F.floor(value / unit % _WORD).bitwiseAND(_WORD - 1)
         # Reading binary digits in base 4 puts a zero between each two of them.
         return F.conv(F.bin(bits), 4, 10).cast("long")
 
-    return F.struct(*(2 * spaced_bits(x, shift) + spaced_bits(y, shift) for shift in (31, 0)))
+    units = (2.0**-52 * _WORD**word for word in (2, 1, 0))
+    return F.struct(*(2 * spaced_bits(x, unit) + spaced_bits(y, unit) for unit in units))
 
 
 def _candidates(sites: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ MAX = Fold(F.max, F.greatest)
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in ``place``.
 
-    Spark applies the limit before the shuffle too, so a hot key sends few rows per task.
+    Spark applies a count of up to 1,000 before the shuffle too, so a hot key sends few rows.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -29,12 +29,15 @@ class DailyStepStream(StreamingJob):
         self.weights = KeyedTable(self.spark, f"{folder}/weights", ["dataset_id"], ["n_steps"])
 
     def store(self, batch: DataFrame, number: int) -> None:
+        closing = f"{number}-closed"
+        if self.waiting.has_batch(closing):
+            return
         self.waiting.append(batch.withColumn("day", F.greatest("day", self._open_day())), number)
         points, open_day = self.waiting.read(), self._open_day()
         complete = points.where(F.col("day") < open_day)
         if not complete.isEmpty():
             self.weights.upsert(self._step_through(complete), number)
-            self.waiting.replace(points.where(F.col("day") == open_day))
+            self.waiting.replace(points.where(F.col("day") == open_day), closing)
 
     def result(self) -> DataFrame:
         """The stored weights, moved on by a provisional step for the day that is still open."""

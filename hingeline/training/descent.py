@@ -101,13 +101,21 @@ def _hinge_sums(
         for row, (basis, target, weights) in zip(sums, models):
             y = block[target]
             if n := np.count_nonzero(y):
-                inputs = inputs_under(basis)
-                pulling = y * (y * (inputs @ weights) < 1)
-                row[2 : 2 + len(weights)] = pull = pulling.astype(float) @ inputs
-                row[:2] = n, np.count_nonzero(pulling) - pull @ weights
+                inside, pull = _pull(inputs_under(basis), y, weights)
+                row[:2], row[2 : 2 + len(weights)] = (n, inside - pull @ weights), pull
         return sums
 
     return [
         (row[0], row[1], row[2 : 2 + len(weights)])
         for row, (*_, weights) in zip(blocks.sum(of_block), models)
     ]
+
+
+def _pull(inputs: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many rows are inside the margin, and the sum of their signed inputs."""
+    pulling = y * (y * (inputs @ weights) < 1)
+    pull = pulling.astype(float) @ inputs
+    if np.isnan(pull).any():
+        # Zero times an overflowed term is NaN, so rows that do not pull must really be left out.
+        pull = pulling[pulling != 0] @ inputs[pulling != 0]
+    return np.count_nonzero(pulling), pull

@@ -8,6 +8,7 @@ one for the derivatives, and one that tries many step lengths at once.
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import numpy as np
 from hingeline.matrices import MatrixFunction
 from hingeline.training.blocks import Block, RowBlocks
 
+log = logging.getLogger(__name__)
+
 # The fit stops once it is provably within this share of the optimum, kept within this range.
 RELATIVE_TOLERANCE = 1e-2
 TOLERANCE_RANGE = (1e-6, 1e-3)
@@ -53,13 +56,14 @@ def minimise_hinge(
         objective = loss.hinge + penalties @ weights**2 / 2
         tolerance = np.clip(RELATIVE_TOLERANCE * objective, *TOLERANCE_RANGE)
         if max(gap, expected_gain) < tolerance:
-            break
+            return weights
 
         trials = weights + np.outer(STEP_LENGTHS, direction)
         objectives = _smooth_losses(blocks, basis, trials, smoothing) + trials**2 @ penalties / 2
         weights = trials[np.nanargmin(objectives)]
         if loss.smoothing_error > max(expected_gain, tolerance / 2):
             smoothing /= _SHARPENING
+    log.warning("stopped at the limit of %d iterations, not yet proven optimal", max_iterations)
     return weights
 
 

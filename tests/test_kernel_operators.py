@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian, Polynomial
-from hingeline.operators import gram, kernel_sums
+from hingeline.operators import gram, kernel_sums, neighbours
 from hingeline.operators.bandwidth import median_distances
 from hingeline.operators.density import class_densities
 from hingeline.operators.neighbours import nearest_neighbours
@@ -48,6 +48,20 @@ def test_nearest_neighbours_are_exact(spark, cloud):
     assert rows_of(nearest_neighbours(points_from_arrays(spark, cloud), 5)) == expected
 
 
+def test_the_neighbour_search_stays_linear_where_density_jumps(spark, monkeypatch):
+    blob = np.random.default_rng(8).normal(0, 0.3, (6000, 2))
+    points = np.vstack([blob[:2000], 0.2 + 1e-11 * blob[2000:4000], 1e4 * blob[4000:]])
+    counts, search = [], neighbours._candidates
+
+    def counted_search(sites):
+        counts.append(search(sites).count())
+        return search(sites)
+
+    monkeypatch.setattr(neighbours, "_candidates", counted_search)
+    nearest_neighbours(points_from_arrays(spark, np.vstack([points, *[blob[:1]] * 3000])), 5)
+    assert counts[0] < 20 * len(points)
+
+
 def assert_finds_all_close_pairs(spark, vectors):
     found = significant_entries(points_from_arrays(spark, vectors), Gaussian(0.1), 0.01)
     close = np.triu(gaussian_matrix(vectors, vectors, 0.1) >= 0.01, 1)

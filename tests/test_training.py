@@ -5,6 +5,7 @@ from math import nan
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from hingeline import models
 from hingeline.errors import NoTrainingRowsError
 from hingeline.functions.kernels import Gaussian
 from hingeline.matrices import with_ones
+from hingeline.models.linear_svm import linear_basis
 from hingeline.models.stage import examples
 from hingeline.plans import stored_models, stored_models_sql, training
 from hingeline.sources import inputs
@@ -21,6 +23,7 @@ from hingeline.training import gram_descent
 from hingeline.training.blocks import RowBlocks, row_blocks
 from hingeline.training.descent import Descent, Problem, descend
 from hingeline.training.resumable import descend_with_saves
+from hingeline.training.trials import Split, run_trials
 from tests.support import (
     arrays_of,
     assert_same_rows,
@@ -62,6 +65,17 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, four_points):
     assert trace.weights.tolist() == PATH_BY_HAND[-1]
 
 
+def test_retried_tasks_are_counted_once(four_points):
+    def fails_at_first_attempt(block):
+        if (task := TaskContext.get()) and task.attemptNumber() == 0:
+            raise OSError("made to fail")
+        return with_ones(block)
+
+    with row_blocks(examples(four_points.repartition(3))) as blocks:
+        [trace] = descend(blocks, [Problem(BY_HAND, fails_at_first_attempt)])
+    assert trace.weights.tolist() == PATH_BY_HAND[-1]
+
+
 def test_no_iterations_leave_zero_weights_which_predict_class_zero(four_points):
     model = models.LinearSvm(replace(BY_HAND, iterations=0)).fit(four_points)
     assert (model.weights, model.costs) == ([0, 0, 0], [])
@@ -82,6 +96,16 @@ def test_problems_share_their_passes(four_points, monkeypatch):
     assert len(passes) == 3
 
 
+def test_a_held_out_row_that_overflows_does_not_reach_the_fit(spark, four_points):
+    stray = points_from_arrays(spark, [[1e200, 1e200]], [1]).withColumn("id", F.lit(9))
+    splits = {"y": Split(F.col("id") < 9, F.col("id") == 9)}
+    features = [models.FeatureMap("cubic")]
+    candidates = {(0,): Problem(BY_HAND, linear_basis(features))}
+    one_block = four_points.union(stray).coalesce(1)
+    [trace] = run_trials(one_block, splits, candidates, "trial int").traces.values()
+    assert trace.weights.tolist() == models.LinearSvm(BY_HAND, features).fit(four_points).weights
+
+
 def test_stages_inside_the_passes_equal_stages_before_them(spark, awkward_dir):
     points = inputs.training_points(spark, awkward_dir, "moons")
     features, descent = [models.FeatureMap("cubic"), models.Scaler()], Descent(0.1, 0.001, 5)
@@ -115,6 +139,11 @@ def test_flawed_vectors_are_refused(spark, flawed, partitions):
         models.LinearSvm(BY_HAND).fit(points.repartitionByRange(partitions, "id"))
 
 
+def test_the_raster_refuses_points_outside_the_plane(spark):
+    with pytest.raises(ValueError, match="exactly two"):
+        models.FullGramSvm(Gaussian(0.1), 0.1, 0.1).fit(points_from_arrays(spark, [[1, 2, 3]], [1]))
+
+
 def test_a_fit_that_fails_while_saving_resumes_from_the_save_before(spark, four_points, tmp_path):
     class FailsAtSecondSave(StoredTable):
         def append(self, rows):
