@@ -22,6 +22,7 @@ SMALLEST_SCORE = 1e-300
 # A term that is exp(45) times smaller than another one cannot change their sum.
 _VANISHING_LOG_RATIO = 45.0
 _MIN_BLOCK_ROWS = 64
+_MIN_GRID_NODES, _MAX_GRID_NODES = 256, 65_536
 
 
 def kernel_sums(points: DataFrame, landmarks: DataFrame, kernel: Gaussian) -> DataFrame:
@@ -102,6 +103,8 @@ def _pruned_sums(
         matters = log_weights - kernel.gamma * nearest >= assured - _VANISHING_LOG_RATIO
     landmarks, weights = landmarks.T.compress(matters, axis=1).T, weights[matters]
 
+    if (on_grid := _sums_over_grid(points, landmarks, weights, kernel)) is not None:
+        return on_grid
     if len(points) <= _MIN_BLOCK_ROWS or len(points) * len(landmarks) <= VALUES_PER_BLOCK:
         step = VALUES_PER_BLOCK // len(points)
         for start in range(0, len(landmarks), step):
@@ -111,3 +114,21 @@ def _pruned_sums(
     for half in np.array_split(np.argsort(points[:, widest]), 2):
         sums[half] = _pruned_sums(points[half], landmarks, weights, kernel)
     return sums
+
+
+def _sums_over_grid(
+    points: np.ndarray, landmarks: np.ndarray, weights: np.ndarray, kernel: Gaussian
+) -> np.ndarray | None:
+    """The same sums if many landmarks share a small grid in the plane, else None.
+
+    The kernel is a product of one factor per axis, so a point then needs an exponential for each
+    grid line rather than for each landmark.
+    """
+    if landmarks.shape[1] != 2 or not _MIN_GRID_NODES < len(landmarks) <= _MAX_GRID_NODES:
+        return None
+    (xs, row), (ys, column) = (np.unique(axis, return_inverse=True) for axis in landmarks.T)
+    if len(xs) * len(ys) > _MAX_GRID_NODES:
+        return None
+    image = np.bincount(row * len(ys) + column, weights, len(xs) * len(ys)).reshape(len(xs), -1)
+    along_x = kernel.matrix(points[:, :1], xs[:, None]) @ image
+    return np.einsum("ij,ij->i", along_x, kernel.matrix(points[:, 1:], ys[:, None]))

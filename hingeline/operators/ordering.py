@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hingeline.operators.partitioning import task_count
 from hingeline.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -46,9 +47,10 @@ def running(
     A plain window would sort a hot key in one task. Here the rows are cut into equally large
     ranges, each range is aggregated alone, and a key that spans ranges carries its value across.
     """
-    ranged = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranges = task_count(rows)
+    ranged = rows.repartitionByRange(ranges, key, *order)
     # Range bounds come from a sample, so both uses below must see one and the same cut.
-    ranged = checkpoint(ranged)
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
 
     whole_key = Window.partitionBy(key)
     earlier = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,8 +77,9 @@ def running(
             fold.merge(value.over(so_far), F.col(f"_earlier_{name}")).alias(f"running_{name}"),
             F.coalesce(f"_total_{name}", value.over(throughout)).alias(f"total_{name}"),
         ]
+    range_per_task = ranged.repartitionById(ranges, "_range")
     # Only a range's first and last key can span ranges, so this is at most two rows per range.
-    joined = ranged.join(F.broadcast(carried), [key, "_range"], "left")
+    joined = range_per_task.join(F.broadcast(carried), [key, "_range"], "left")
     return joined.select(*rows.columns, *results)
 
 

@@ -79,11 +79,13 @@ def test_significant_entries_straddle_cell_borders_in_many_dimensions(spark):
     assert_finds_all_close_pairs(spark, triplets)
 
 
+@pytest.mark.parametrize("on_grid", [False, True])
 @pytest.mark.parametrize("broadcast_limit", [0, 10_000])
-def test_kernel_sums_keep_the_far_terms(spark, monkeypatch, broadcast_limit):
+def test_kernel_sums_keep_the_far_terms(spark, monkeypatch, broadcast_limit, on_grid):
     monkeypatch.setattr(kernel_sums, "MAX_BROADCAST_VALUES", broadcast_limit)
     random = np.random.default_rng(5)
     centres = np.vstack([random.normal(0, 2, (1500, 2)), [[1e12, 0]]])
+    centres = np.rint(centres * 16) / 16 if on_grid else centres
     targets = np.vstack([random.normal(0, 4, (2000, 2)), [[1e12, 0.3], [-1e250, 1e250]]])
     landmarks = points_from_arrays(spark, centres).withColumn("weight", F.sin("id"))
     scored = kernel_sums.kernel_sums(points_from_arrays(spark, targets), landmarks, Gaussian(0.1))
