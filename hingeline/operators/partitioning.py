@@ -33,9 +33,9 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def on_all_cores(points: DataFrame) -> DataFrame:
-    """Spread points for heavy per-row work, if they come from too few files to busy every core."""
+    """Spread freshly read points for heavy per-row work, if their scan would leave cores idle."""
     cores = points.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(cores, "id") if 0 < len(points.inputFiles()) < cores else points
+    return points.repartition(cores, "id") if points.rdd.getNumPartitions() < cores else points
 
 
 def shard_of(key: Column | str, shards: Column) -> Column:

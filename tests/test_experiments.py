@@ -62,6 +62,22 @@ def test_the_classifier_separates_each_dataset(spark, medium_dir, job):
     assert report.f1 >= 0.93
 
 
+def test_odd_rows_are_counted_and_do_not_spoil_the_classifier(spark, tmp_path):
+    # Made up for the test: a crowd of equal points, oddly coded labels, a stray and broken rows.
+    rings = [(row.label, row.features) for row in generators.circles(spark, 2000).collect()]
+    crowd = [(0, [1.0, 0.0])] * 1000
+    usable = [*rings, *crowd, (7, [0.0, 0.75]), (-1, [0.0, 1.0]), (1, [3.0, 3.0])]
+    unusable = [(None, [0.0, 0.0]), (1, None), (1, [0.0]), (0, [np.nan, 0.0]), (0, [None, 0.0])]
+    rows = [(number, *row) for number, row in enumerate(usable + unusable)]
+    write_rows(tmp_path / "circles.parquet", "circles", rows)
+
+    report = experiments.circles_svc_50(spark, str(tmp_path)).first()
+    held_out = [label for number, (label, _) in enumerate(usable) if not trains(number)]
+    assert (report.n_train, report.n_rejected) == (len(usable) - len(held_out), len(unusable))
+    assert (report.tp + report.fn, report.fp + report.tn) == (held_out.count(1), held_out.count(0))
+    assert report.f1 >= 0.93
+
+
 def test_a_table_with_nothing_to_train_on(spark, tmp_path):
     write_rows(tmp_path / "blobs.parquet", "blobs", [(0, None, [1.0, 2.0]), (1, 1, [1.0])])
     with pytest.raises(NoTrainingRowsError, match="'blobs' .2 rows rejected"):

@@ -122,11 +122,13 @@ def test_the_classifier_on_wide_vectors(spark, request, tables, floor):
     assert confusion_counts(scored).first().f1 >= floor
 
 
-def test_the_support_vector_table_is_the_whole_model(spark, small_dir, tmp_path):
-    table = training.svc_rbf_fit(spark, small_dir, str(tmp_path))
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
+def test_the_support_vector_table_is_the_whole_model(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    table = training.svc_rbf_fit(spark, data_dir, str(tmp_path))
     vectors, coefficients = arrays_of(table, "support_vector", "coefficient")
     shared = table.first()
-    points = inputs.plane_points(spark, small_dir, "moons")
+    points = inputs.plane_points(spark, data_dir, "moons")
     scaled = (arrays_of(points, "features")[0] - shared.means) / shared.deviations
     by_hand = gaussian_matrix(scaled, vectors, (2 * shared.gamma) ** -0.5) @ coefficients
     [scores] = arrays_of(models.load_model(spark, f"{tmp_path}/model").transform(points), "score")
