@@ -14,6 +14,7 @@ from hingeline.functions.vectors import all_finite, coordinates, is_vector
 from hingeline.operators.labelling import current_labels, pair_with_labels
 from hingeline.operators.ordering import newest_per_key
 from hingeline.operators.preparation import ROLL_WIDTH, flatten_roll, to_points
+from hingeline.operators.repeats import drop_repeats
 from hingeline.operators.splitting import is_training
 from hingeline.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def usable_feed(feed: DataFrame) -> DataFrame:
     # Plain numbers let Spark drop the repeats by hashing; an array column would force a sort.
     a, b = coordinates("features", range(PLANE_WIDTH))
     flat = feed.where(is_vector("features", PLANE_WIDTH)).withColumns({"a": a, "b": b})
-    once = flat.drop("features").dropDuplicates(["id"])
+    once = drop_repeats(flat.drop("features"), "id")
     return once.withColumn("features", F.array("a", "b")).drop("a", "b")
 
 
@@ -132,4 +133,4 @@ def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry of the score log, once."""
-    return read_table(spark, data_dir, "score_log").dropDuplicates(["entry_id"])
+    return drop_repeats(read_table(spark, data_dir, "score_log"), "entry_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hingeline.operators.evaluation import classified, confusion_counts
 from hingeline.operators.profiling import position_statistics
+from hingeline.operators.repeats import drop_repeats
 from hingeline.sources.stored_table import KeyedTable, StoredTable
 from hingeline.streaming.job import StreamingJob
 
@@ -22,12 +23,9 @@ class DailyConfusionStream(StreamingJob):
 
     def __init__(self, score_log: DataFrame, folder: str):
         key = ["run_id", "scored_on"]
-        entries = (
-            classified(score_log)
-            .where(F.col("label").isin(0, 1))
-            .dropDuplicates(["entry_id"])
-            .withColumn("scored_on", F.to_date("scored_at"))
-        )
+        counted = classified(score_log).where(F.col("label").isin(0, 1))
+        dated = counted.withColumn("scored_on", F.to_date("scored_at")).drop("score", "scored_at")
+        entries = drop_repeats(dated, "entry_id")
         super().__init__(confusion_counts(entries, key), folder)
         self.metrics = KeyedTable(self.spark, f"{folder}/daily_metrics", key, ["batch"])
 

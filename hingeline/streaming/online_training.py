@@ -22,7 +22,7 @@ class DailyStepStream(StreamingJob):
 
     def __init__(self, feed: DataFrame, models: DataFrame, folder: str):
         day = F.unix_date(F.to_date("arrived_at")).alias("day")
-        points = usable_feed(labelled(feed)).select("dataset_id", "label", "features", day)
+        points = usable_feed(labelled(feed).select("id", "dataset_id", "label", "features", day))
         super().__init__(points, folder)
         self.models = models.withColumns({"max_iteration": F.lit(1), "n_steps": F.lit(0)})
         self.waiting = StoredTable(self.spark, f"{folder}/waiting_points")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.partitioning import hot_keys, salted_join
+from hingeline.operators.repeats import drop_repeats
 from hingeline.sources.stored_table import StoredTable
 from hingeline.streaming.job import StreamingJob
 
@@ -37,7 +38,7 @@ class LabelPairingStream(StreamingJob):
         if not hot_vectors.exists():
             hot_vectors.replace(hot_keys(past_decisions, key, LABELS_PER_SALT))
 
-        labels = decisions.where(F.col("label").isNotNull()).dropDuplicates(["label_id"])
+        labels = drop_repeats(decisions.where(F.col("label").isNotNull()), "label_id")
         in_time = F.col("labelled_at").between(F.col("recorded_at"), F.col("recorded_at") + within)
         pairs = salted_join(labels, vectors, key, hot_vectors.read()).where(in_time)
         super().__init__(pairs.select("label_id", "vector_id", "label", "features"), folder)

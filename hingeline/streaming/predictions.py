@@ -16,7 +16,7 @@ class PredictionStream(StreamingJob):
 
     def __init__(self, feed: DataFrame, models: DataFrame, folder: str):
         time = F.coalesce("observed_at", "arrived_at").alias("time")
-        super().__init__(usable_feed(feed).select("id", "dataset_id", "features", time), folder)
+        super().__init__(usable_feed(feed.select("id", "dataset_id", "features", time)), folder)
         self.models = models
         self.predictions = StoredTable(self.spark, f"{folder}/predictions")
 

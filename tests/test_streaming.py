@@ -3,8 +3,11 @@
 import pytest
 
 from hingeline.plans import streams
+from hingeline.sources.inputs import usable_wide
 from hingeline.sources.stored_table import KeyedTable
+from hingeline.sources.tables import stream_table
 from hingeline.streaming.job import StreamingJob
+from hingeline.streaming.monitoring import DailyConfusionStream, ScalerStatisticsStream
 from tests.awkward_tables import HOUR, START, awkward_rows, write_rows
 from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 
@@ -74,6 +77,29 @@ def test_weights_are_stored_as_days_complete_and_a_straggler_joins_the_open_day(
     assert rows_of(stored.read()) == [(1, 1, [0.25, 0, 0.25])]
 
 
+def test_a_running_stream_publishes_after_every_file(spark, tmp_path):
+    for instalment in range(INSTALMENTS):
+        deliver(tmp_path, instalment, in_arrival_order=False)
+    vectors = usable_wide(stream_table(spark, str(tmp_path), "wide_vectors", files_per_batch=1))
+    job = ScalerStatisticsStream(vectors, f"{tmp_path}/output")
+    query = job.start(processingTime="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert len(job.statistics.superseded_folders()) == INSTALMENTS - 1
+    assert_same_rows(job.result(), run_sql(tmp_path, sql_of(streams.stream_scaler_stats)))
+
+
+def test_a_flood_of_copies_does_not_reach_the_stream_state(spark, tmp_path):
+    entries = [(n, 1, 1, 0.5, START) for n in range(10)]
+    write_rows(tmp_path / "score_log.parquet", "score_log", entries + entries[:1] * 25_000)
+    job = DailyConfusionStream(stream_table(spark, str(tmp_path), "score_log"), f"{tmp_path}/out")
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    counters = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+    assert sum(each.get("numDroppedDuplicateRows", 0) for each in counters) == 2
+    assert job.result().first().tp == 10
+
+
 def test_days_do_not_depend_on_the_session_time_zone(spark, awkward_dir, settings):
     settings("spark.sql.session.timeZone", "Asia/Tokyo")
     job = streams.stream_confusion_daily
