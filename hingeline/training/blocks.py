@@ -82,9 +82,11 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
     # A pass is one wave of tasks. Merging many partitions evens them out; a few need a shuffle.
     worthwhile = math.ceil(size * max(values_per_row, width, 1) / MIN_VALUES_PER_TASK)
     tasks = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
-    merge = partitions > _MIN_MERGED_PARTITIONS * (tasks - 1)
-    frame = packed.select("packed")
-    with cached(frame.coalesce(tasks) if merge else frame.repartition(tasks)) as balanced:
+    if partitions > _MIN_MERGED_PARTITIONS * (tasks - 1):
+        balanced = packed.select("packed").coalesce(tasks)
+    else:
+        balanced = checkpoint(packed.select("packed").repartition(tasks))
+    with cached(balanced):
         yield RowBlocks(balanced, tasks, size, width)
 
 
