@@ -53,6 +53,17 @@ def shards_for(size: Column, rows_per_shard: int) -> Column:
     return F.greatest(F.ceil(size / rows_per_shard), F.lit(1)).cast("int")
 
 
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed rows to an aggregate by the same keys, so that Spark can split the hot ones.
+
+    Adaptive execution splits a partition only if both sides come straight from the join's own
+    shuffle. The hint keeps the join from taking over the aggregate's partitioning instead.
+    """
+    return rows.join(aggregate.hint("rebalance"), list(keys), how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

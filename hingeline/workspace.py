@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +57,34 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the planner's size estimate, which a loop of self-joins inflates without
     bound. A written table starts again from its true size.
     """
+    return _table_at(new_folder(rows.sparkSession, "intermediate"), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``write_and_reread`` whose tables, in a new folder, are removed after the ``with`` block."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda rows: _table_at(f"{folder}/{uuid.uuid4().hex}", rows)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _table_at(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
+    # Nothing reads the shuffles behind a written table again, so their disk is freed at once.
+    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
