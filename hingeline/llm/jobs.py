@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.llm.chat import rotate_perspectives
 from hingeline.llm.documents import text_bytes
+from hingeline.llm.license_scan import scan_licenses
 from hingeline.llm.mixing import cycling_weights, plan_mix
 from hingeline.llm.near_duplicates import Similarity, group_near_duplicates
+from hingeline.llm.pieces import encode, load_vocabulary
+from hingeline.llm.quality_classifier import QualityModel, learn_quality
+from hingeline.llm.quality_rules import apply_cutoffs, calibrate, measure
 from hingeline.llm.repeated_spans import bytes_outside, find_repeated_spans
 from hingeline.llm.sharding import shuffle_into_shards
 from hingeline.llm.tables import read_corpus_table
+from hingeline.llm.vector_search import build_index
+from hingeline.workspace import write_and_reread
 
 SOURCE_WEIGHTS = (5, 2, 1)
+LABEL_FOLDS = 5
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
+QUERY_SPACING = 20
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +35,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from the good labels of four fifths of them."""
+    docs = _texts(spark, data_dir)
+    scored = quality_model(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every repeat of a 100-byte string is removed."""
     found = find_repeated_spans(_texts(spark, data_dir))
@@ -39,6 +56,45 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names: three base phrases verbatim, and any others fuzzily."""
+
+    def labels(notices: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{notices}.label")), ",")
+
+    base = F.filter("notices", lambda each: (each.edits == 0) & each.phrase.isin(*BASE_PHRASES))
+    closeness = F.transform("notices", lambda each: 1 - each.edits / F.length(each.phrase))
+    scanned = scan_licenses(_texts(spark, data_dir)).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best SentencePiece segmentations of each document, and whether it decodes back."""
+    encoded = encode(_texts(spark, data_dir), load_vocabulary())
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "score", "alternatives", "round_trips")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and its verdict under cutoffs certified for its language."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    measured = write_and_reread(measure(docs).drop("text"))
+    cutoffs = calibrate(measured, read_corpus_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = apply_cutoffs(measured, cutoffs)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links join texts that share 85% of their 3-word shingles."""
     grouped = group_near_duplicates(_texts(spark, data_dir), Similarity(words=3, threshold=0.85))
@@ -58,5 +114,26 @@ def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product found for every twentieth one."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    found = build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
+    return found.select("query_id", "rank", "vec_id", "score")
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered once per participant, with the spans to train on."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier for ``docs``, trusting those labelled good outside the held-out fold."""
+    return learn_quality(docs, labels.where((F.col("quality") == 1) & ~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from hingeline.llm.batches import flat_bytes, numbered, texts_function
+from hingeline.llm.batches import binary_array, flat_bytes, numbered, texts_function
 from hingeline.matrices import to_lists
 
 COUNTS = (
@@ -163,5 +163,5 @@ def _lines(texts: pa.Array) -> _Parts:
 
 
 def _as_strings(texts: pa.Array) -> pa.Array:
-    """The same bytes, unchecked, for Arrow's ASCII functions."""
-    return texts.cast(pa.large_binary()).view(pa.large_string())
+    """The same bytes for Arrow's ASCII functions; no slice, which ``ascii_lower`` would misread."""
+    return binary_array(*flat_bytes(texts)).view(pa.large_string())

@@ -33,6 +33,17 @@ def prose(seed: int, words: int) -> str:
     return "".join(sentences[:-1])
 
 
+def junk(seed: int, words: int) -> str:
+    """Prose spoiled, by the seed's remainder of 3, with symbols, shouting or stuttering."""
+    plain = prose(seed, words).split()
+    spoiled = [
+        [f"{word}###" for word in plain],
+        [f"{word.upper()}!!" for word in plain],
+        [plain[place - place % 10] for place in range(words)],
+    ]
+    return " ".join(spoiled[seed % 3])
+
+
 def edited(text: str, seed: int, changes: int) -> str:
     """The text with some words replaced by ones that occur nowhere else."""
     words = text.split()
