@@ -37,6 +37,7 @@ from hingeline.llm.batches import (
 )
 from hingeline.llm.burrows_wheeler import first_occurrences
 from hingeline.llm.documents import KEY, attach, document_key, spare_name, text_bytes
+from hingeline.operators.partitioning import spread_by
 from hingeline.workspace import scratch_tables, write_and_reread
 
 MIN_BYTES = 100
@@ -100,11 +101,11 @@ def _span_table(docs: DataFrame, window: int) -> DataFrame:
             firsts = firsts.unionByName(_first_single_windows(overflow, window))
 
         marked = runs.select(*firsts.columns, F.lit(False).alias("is_first")).unionByName(
-            firsts.withColumn("is_first", F.lit(True))
+            store(firsts).withColumn("is_first", F.lit(True))
         )
-        spans = map_whole_groups(marked.distinct(), KEY, partial(_cover_repeats, window), _RUN)
-        in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
-        return write_and_reread(spans.groupBy(*KEY).agg(in_order.alias("spans")))
+        marks = F.collect_set(F.struct("start", "stop", "is_first"))
+        spans = F.arrow_udf(lambda lists: _cover_repeats(lists, window), _SPANS)(marks)
+        return write_and_reread(marked.groupBy(*KEY).agg(spans.alias("spans")))
 
 
 def _runs_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
@@ -209,7 +210,7 @@ def _first_single_windows(pieces: DataFrame, window: int) -> DataFrame:
         return rows.groupBy("piece").agg(place).select("piece", "place.*")
 
     offsets = F.explode(F.sequence(F.lit(0), F.length("piece") - window)).alias("offset")
-    windows = earliest(pieces).select("*", offsets)
+    windows = spread_by(earliest(pieces), [*KEY, "start"]).select("*", offsets)
     windows = windows.withColumns(
         {
             "piece": F.substring("piece", F.col("offset") + 1, window),
@@ -219,14 +220,12 @@ def _first_single_windows(pieces: DataFrame, window: int) -> DataFrame:
     return earliest(windows).select(*KEY, "start", (F.col("start") + 1).alias("stop"))
 
 
-def _cover_repeats(
-    window: int, runs: pa.RecordBatch, documents: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The spans that cover the windows which lie in a shared run and in no run of first ones."""
-    # Documents are laid out on one line, each at a multiple of 2**32 that names its first row.
-    origins = np.repeat(documents[:-1], np.diff(documents)) << 32
-    edges = np.concatenate([origins + runs[name].to_numpy() for name in ("start", "stop")])
-    weights = np.where(runs["is_first"].to_numpy(zero_copy_only=False), -1, 1)
+def _cover_repeats(marks: pa.Array, window: int) -> pa.Array:
+    """Per document, the spans over the windows that lie in a shared run and in no first one."""
+    start, stop, is_first = (np.asarray(field) for field in marks.flatten().flatten())
+    # The documents are laid out on one line, 2**32 apart.
+    origins = marks.value_parent_indices().to_numpy() << 32
+    edges, weights = np.concatenate([origins + start, origins + stop]), np.where(is_first, -1, 1)
     order = np.argsort(edges)
     edges, depth = edges[order], np.cumsum(np.concatenate([weights, -weights])[order])
     repeats = np.flatnonzero((depth[:-1] > 0) & (edges[1:] > edges[:-1]))
@@ -235,12 +234,9 @@ def _cover_repeats(
     apart = np.ones(len(starts), bool)
     apart[1:] = starts[1:] > stops[:-1]
     starts, stops = starts[apart], stops[np.roll(apart, -1)]
-    columns = {
-        **{name: runs[name].take(starts >> 32) for name in KEY},
-        "start": starts.astype(np.int32),
-        "stop": stops.astype(np.int32),
-    }
-    yield pa.record_batch(columns)
+    offsets = np.searchsorted(starts >> 32, np.arange(len(marks) + 1)).astype(np.int32)
+    ends = [starts.astype(np.int32), stops.astype(np.int32)]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["start", "stop"]))
 
 
 def _gaps(data: bytes, spans: list[dict]) -> Iterator[bytes]:
