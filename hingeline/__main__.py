@@ -5,18 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
 from hingeline import plans
-from hingeline.errors import NoTrainingRowsError
+from hingeline.errors import NoTrainingRowsError, OtherRunError
 from hingeline.session import build_session
 from hingeline.sources.stored_table import StoredTable
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = plans.jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    jobs = jobs or plans.jobs()
     catalogue = (f"  {name:26}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="hingeline",
@@ -40,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {"output_dir": arguments.output} if takes_output else {}
     try:
         result = job(spark, arguments.data_dir, **options)
-    except (AnalysisException, NoTrainingRowsError) as error:
+    except (AnalysisException, NoTrainingRowsError, OtherRunError) as error:
         parser.exit(1, f"hingeline: {error}\n")
     if arguments.output:
         stored = StoredTable(spark, f"{arguments.output}/returned")

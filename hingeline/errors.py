@@ -6,3 +6,7 @@ class NoTrainingRowsError(ValueError):
 
     def __init__(self, subject: str = "the input"):
         super().__init__(f"no training rows: {subject} holds no usable row to learn from")
+
+
+class OtherRunError(ValueError):
+    """A job was asked to carry on from what a run on other input or settings had stored."""

@@ -1,7 +1,7 @@
 """Save fitted stages to a folder, and load them from that folder alone.
 
-A model is a stored table holding its stages as JSON. A field that is itself a table, such as
-a kernel model's landmarks, goes to a Parquet folder beside it. Loading runs no stored code.
+A model is the table ``stages``, which holds them as JSON. A field that is itself a table, such
+as a kernel model's landmarks, goes to a Parquet folder beside it. Loading runs no stored code.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.functions.kernels import Kernel
 from hingeline.models.stage import FeatureStage, Stage
-from hingeline.sources.stored_table import StoredTable
+from hingeline.sources.stored_table import StoredTable, literal
 from hingeline.sources.tables import small_table
 
 
@@ -38,7 +38,7 @@ def save_model(spark: SparkSession, model: Transformer, folder: str) -> None:
 
     stages = model.stages if isinstance(model, PipelineModel) else [model]
     document = json.dumps(stages, default=encode)
-    StoredTable(spark, folder).replace(small_table(spark, "stages string", [document]))
+    StoredTable(spark, f"{folder}/stages").replace(small_table(spark, "stages string", [document]))
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
@@ -46,10 +46,10 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     kinds = (kind for base in (Stage, FeatureStage, Kernel) for kind in base.__subclasses__())
     builders = {kind.__name__: kind for kind in kinds}
     builders["array"] = lambda values: np.array(values, float)
-    builders["table"] = lambda name: spark.read.parquet(f"{folder}/{name}")
+    builders["table"] = lambda name: spark.read.parquet(literal(f"{folder}/{name}"))
 
     def decode(settings: dict) -> Any:
         return builders[settings.pop("kind")](**settings)
 
-    document = StoredTable(spark, folder).read().first().stages
+    document = StoredTable(spark, f"{folder}/stages").read().first().stages
     return PipelineModel(json.loads(document, object_hook=decode))

@@ -15,7 +15,7 @@ from hingeline.models import FeatureMap, FullGramSvm, GaussianSvc, LinearSvm, Sc
 from hingeline.plans import presets
 from hingeline.plans.exploration import class_scatter_grid
 from hingeline.sources import inputs
-from hingeline.sources.stored_table import StoredTable
+from hingeline.sources.stored_table import StoredTable, claim_folder
 from hingeline.training.descent import Descent
 from hingeline.workspace import new_folder
 
@@ -126,9 +126,11 @@ def experiment_suite(
 ) -> DataFrame:
     """Run all experiments into ``results``, and store the datasets' ``scatter`` plots.
 
-    Started again on the same ``output_dir``, it runs only what has not finished.
+    Started again on the same ``output_dir``, it runs only what has not finished. It refuses a
+    folder that was begun with another ``data_dir`` or other settings.
     """
     output_dir = output_dir or new_folder(spark, "experiment_suite")
+    claim_folder(spark, output_dir, data_dir=data_dir, experiments=list(EXPERIMENTS.values()))
     scatter = StoredTable(spark, f"{output_dir}/scatter")
     if not scatter.exists():
         scatter.replace(class_scatter_grid(spark, data_dir))

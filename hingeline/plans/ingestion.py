@@ -11,7 +11,7 @@ from hingeline.functions.margins import signed, threshold
 from hingeline.operators import labelling, preparation
 from hingeline.operators.splitting import split
 from hingeline.sources import inputs
-from hingeline.sources.stored_table import KeyedTable, StoredTable
+from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import read_table
 from hingeline.workspace import new_folder
 
@@ -96,10 +96,10 @@ def merge_labels(
     first, last = decisions.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
     bounds = [first + (last + 1 - first) * n // batches for n in range(batches + 1)]
 
-    path = f"{output_dir}/current_labels"
-    current = KeyedTable(spark, path, ["vector_id"], labelling.DECISION_ORDER)
+    current = StoredTable(spark, f"{output_dir}/current_labels")
     for start, stop in pairwise(bounds):
-        current.upsert(decisions.where(arrival.between(start, stop - 1)))
+        batch = decisions.where(arrival.between(start, stop - 1))
+        current.upsert(batch, ["vector_id"], labelling.DECISION_ORDER)
     return current.read().select("vector_id", "label_id", "label")
 
 

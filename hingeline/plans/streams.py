@@ -1,6 +1,7 @@
 """Run the streaming jobs over everything that their tables hold, and return what they stored.
 
-Called again with the same ``output_dir``, a job reads only the files added since.
+A backlog is worked off ``files_per_batch`` at a time, by default one file per core. Called again with
+the same ``output_dir``, a job carries on after its last stored batch.
 """
 
 from __future__ import annotations
@@ -17,47 +18,66 @@ from hingeline.streaming.predictions import PredictionStream
 from hingeline.workspace import new_folder
 
 
-def stream_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_predict(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Classify the feed's points, each with the model in force when it was observed."""
     output_dir = output_dir or new_folder(spark, "stream_predict")
-    feed, models = stream_table(spark, data_dir, "points"), inputs.valid_models(spark, data_dir)
-    return PredictionStream(feed, models, output_dir).catch_up()
+    feed = stream_table(spark, data_dir, "points", files_per_batch)
+    return PredictionStream(feed, inputs.valid_models(spark, data_dir), output_dir).catch_up()
 
 
 def stream_confusion_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Monitor deployed classifiers by their confusion counts and F1 per day."""
     output_dir = output_dir or new_folder(spark, "stream_confusion_daily")
-    return DailyConfusionStream(stream_table(spark, data_dir, "score_log"), output_dir).catch_up()
+    score_log = stream_table(spark, data_dir, "score_log", files_per_batch)
+    return DailyConfusionStream(score_log, output_dir).catch_up()
 
 
 def stream_zip_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Pair wide vectors with the labels given to them within a day."""
     output_dir = output_dir or new_folder(spark, "stream_zip_labels")
-    vectors = inputs.usable_wide(stream_table(spark, data_dir, "wide_vectors"))
-    decisions = stream_table(spark, data_dir, "wide_labels")
+    vectors = inputs.usable_wide(stream_table(spark, data_dir, "wide_vectors", files_per_batch))
+    decisions = stream_table(spark, data_dir, "wide_labels", files_per_batch)
     past_decisions = read_table(spark, data_dir, "wide_labels")
     return LabelPairingStream(vectors, decisions, past_decisions, output_dir).catch_up()
 
 
 def stream_scaler_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the mean and deviation of each position of the wide vectors current."""
     output_dir = output_dir or new_folder(spark, "stream_scaler_stats")
-    vectors = inputs.usable_wide(stream_table(spark, data_dir, "wide_vectors"))
+    vectors = inputs.usable_wide(stream_table(spark, data_dir, "wide_vectors", files_per_batch))
     return ScalerStatisticsStream(vectors, output_dir).catch_up()
 
 
 def stream_svm_daily_step(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Learn one SVM per dataset online, with one step for each day on which points arrive."""
     output_dir = output_dir or new_folder(spark, "stream_svm_daily_step")
-    feed, models = stream_table(spark, data_dir, "points"), inputs.untrained_models(spark, data_dir)
-    learnt = DailyStepStream(feed, models, output_dir).catch_up()
+    feed = stream_table(spark, data_dir, "points", files_per_batch)
+    backlog, models = read_table(spark, data_dir, "points"), inputs.untrained_models(spark, data_dir)
+    learnt = DailyStepStream(feed, backlog, models, output_dir).catch_up()
     weights = learnt.select("*", F.posexplode("weights").alias("pos", "weight"))
     return weights.select("dataset_id", "pos", "n_steps", "weight")

@@ -1,131 +1,115 @@
-"""Parquet output that a stopped or repeated job cannot leave half written or doubled."""
+"""Ordinary Parquet tables that a stopped or repeated job cannot leave half written or doubled."""
 
 from __future__ import annotations
 
 import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hingeline.errors import OtherRunError
 from hingeline.operators.ordering import newest_per_key
-
-Batch = int | str | None
-
-_COMMIT_FOLDER = re.compile(r"(\d{8})-(full|part)-(.*)-[0-9a-f]{8}")
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
-
-class _Commit(NamedTuple):
-    number: int
-    is_full: bool
-    label: str
-    folder: str
+from hingeline.sources.tables import small_table
+from hingeline.workspace import cached
 
 
 class StoredTable:
-    """A table kept as numbered Parquet folders, one per write.
+    """A Parquet folder that any reader can open, written beside it first and then renamed.
 
-    A folder counts once Spark has marked it ``_SUCCESS``, so readers never see part of a write.
-    A write may name its ``batch``; writing the same batch again then does nothing. No file is
-    ever overwritten or removed. Only one job may write to a table at a time.
+    The work happens in ``<path>.versions``. What an earlier run left at ``path`` is kept there
+    when it is replaced, since only what this object wrote itself is ever deleted. A table is
+    either replaced and upserted, or appended to, and only one job may write to it at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self._next = f"{self.path}.versions/next"
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._schema: StructType | None = None
-
-    def replace(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "full", batch)
-
-    def append(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, "part", batch)
+        self._is_own = False
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They may be derived from it."""
+        self._finish_replacing()
+        self._write(rows, self._next)
+        replaced = self._finish_replacing()
+        if replaced and self._is_own:
+            self._files.delete(self._to_path(replaced), True)
+        self._is_own = True
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+        """Keep the row with the greatest ``version`` for each key. A replay writes nothing."""
+        rows = rows.withColumn("_is_stored", F.lit(False))
+        if exists := self.exists():
+            rows = rows.unionByName(self.read().withColumn("_is_stored", F.lit(True)))
+        with cached(newest_per_key(rows, key, [*version, "_is_stored"])) as winners:
+            if not exists or not winners.where(~F.col("_is_stored")).isEmpty():
+                self.replace(winners.drop("_is_stored"))
+
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Add ``rows`` as the partition ``batch``, unless the table has that already."""
+        if not self.has_batch(batch):
+            self._files.mkdirs(self._to_path(self.path))
+            self._write(rows, self._partition(batch))
 
     def read(self) -> DataFrame:
-        """The table as of its last complete write."""
-        folders = [commit.folder for commit in self._current()]
-        if not folders:
+        """The table as of its last complete write, without the ``batch`` of appended rows."""
+        if not self.exists():
             raise FileNotFoundError(f"no complete table at {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return (reader.schema(self._schema) if self._schema else reader).parquet(literal(self.path))
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        self._finish_replacing()
+        return self._has(self.path) and self._files.listStatusIterator(self._to_path(self.path)).hasNext()
 
     def has_batch(self, batch: int | str) -> bool:
-        return any(commit.label == _label(batch) for commit in self._commits())
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need, for a retention policy to act on."""
-        current = self._current()
-        return [commit.folder for commit in self._commits() if commit < current[0]]
-
-    def _write(self, rows: DataFrame, kind: str, batch: Batch) -> None:
-        commits, label = self._commits(), _label(batch)
-        if label and any(commit.label == label for commit in commits):
-            return
-        number = commits[-1].number + 1 if commits else 1
-        folder = f"{self.path}/{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        rows.write.option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
+        return self._has(self._partition(batch))
+
+    def _partition(self, batch: int | str) -> str:
+        return f"{self.path}/batch={quote(str(batch), safe='')}"
+
+    def _write(self, rows: DataFrame, target: str) -> None:
+        unfinished = self._new_version("unfinished")
+        rows.write.parquet(unfinished)
+        self._rename(unfinished, target)
         self._schema = rows.schema
 
-    def _current(self) -> list[_Commit]:
-        """The last full write and everything appended since."""
-        commits = self._commits()
-        start = max((place for place, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
-
-    def _commits(self) -> list[_Commit]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        commits = []
-        for marker in file_system.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
-            if match := _COMMIT_FOLDER.fullmatch(name):
-                number, kind, label = match.groups()
-                commits.append(_Commit(int(number), kind == "full", label, f"{self.path}/{name}"))
-        return sorted(commits)
-
-
-class KeyedTable(StoredTable):
-    """A stored table with one row per ``key``: the one with the greatest ``version`` columns.
-
-    An upsert writes only its own rows, and reading picks the winners. Once ``max_parts`` writes
-    have piled up, the next upsert folds them into one.
-    """
+    def _finish_replacing(self) -> str | None:
+        """Put a complete next version in place, also after a stop; returns where the old one went."""
+        replaced = None
+        if self._has(self._next):
+            if self._has(self.path):
+                self._rename(self.path, replaced := self._new_version("replaced"))
+            self._rename(self._next, self.path)
+        return replaced
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        version: Sequence[str],
-        max_parts: int = 16,
-    ):
-        super().__init__(spark, path)
-        self.key = key
-        self.version = version
-        self.max_parts = max_parts
-
-    def upsert(self, rows: DataFrame, batch: Batch = None) -> None:
-        """Insert new keys and update those for which ``rows`` holds a greater version."""
-        if len(self._current()) < self.max_parts:
-            self.append(self._winners(rows), batch)
-        else:
-            self.replace(self._winners(super().read().unionByName(rows)), batch)
+    def _new_version(self, state: str) -> str:
+        return f"{self.path}.versions/{state}-{uuid.uuid4().hex}"
+
+    def _has(self, path: str) -> bool:
+        return self._files.exists(self._to_path(path))
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._files.rename(self._to_path(source), self._to_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
-    def read(self) -> DataFrame:
-        return self._winners(super().read())
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self.key, self.version)
+def claim_folder(spark: SparkSession, folder: str, **settings) -> None:
+    """Record what a resumable job runs on, and refuse a folder that was begun with anything else."""
+    record, wanted = StoredTable(spark, f"{folder}/settings"), repr(settings)
+    if not record.exists():
+        record.replace(small_table(spark, "settings string", [wanted]))
+    elif (found := record.read().first().settings) != wanted:
+        raise OtherRunError(f"{folder} holds a run with other input or settings: {found}")
 
 
-def _label(batch: Batch) -> str:
-    return "" if batch is None else quote(str(batch), safe="")
+def literal(path: str) -> str:
+    """The pattern that matches just this path, as Spark's readers take patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -51,10 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read one input table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read one input table as a stream that picks up files as they are added, oldest first.
+
+    A batch takes at most ``files_per_batch`` of them, by default one for each core.
+    """
+    limit = files_per_batch or spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", limit)
     # A file stream takes a folder or a pattern; this pattern matches a single file as well.
     return reader.parquet(f"{data_dir}/{name}.{{parquet}}")
 

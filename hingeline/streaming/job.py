@@ -25,8 +25,8 @@ STATE_SETTINGS = {
 class StreamingJob(ABC):
     """A stream whose batches are written to stored tables under ``folder``.
 
-    After a failure Spark delivers the last batch again under the same number. Stored tables
-    ignore a batch that they already hold, which makes the output exactly-once.
+    After a failure Spark delivers the last batch again under the same number. Storing it a
+    second time changes nothing, which makes the output exactly-once.
     """
 
     output_mode = "append"

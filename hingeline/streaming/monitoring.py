@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hingeline.operators.evaluation import classified, confusion_counts
 from hingeline.operators.profiling import position_statistics
 from hingeline.operators.repeats import drop_repeats
-from hingeline.sources.stored_table import KeyedTable, StoredTable
+from hingeline.sources.stored_table import StoredTable
 from hingeline.streaming.job import StreamingJob
 
 
@@ -16,24 +16,25 @@ class DailyConfusionStream(StreamingJob):
     """Keeps ``(run_id, scored_on, tp, fp, fn, tn, f1)`` current over a stream of logged scores.
 
     There is no watermark: a late entry corrects its own day, and a late repeat is still ignored.
-    A batch writes only the days that it changed.
+    A batch holds only the days that it changed, and ``updated_in`` is its number.
     """
 
     output_mode = "update"
+    key = ("run_id", "scored_on")
 
     def __init__(self, score_log: DataFrame, folder: str):
-        key = ["run_id", "scored_on"]
         counted = classified(score_log).where(F.col("label").isin(0, 1))
         dated = counted.withColumn("scored_on", F.to_date("scored_at")).drop("score", "scored_at")
         entries = drop_repeats(dated, "entry_id")
-        super().__init__(confusion_counts(entries, key), folder)
-        self.metrics = KeyedTable(self.spark, f"{folder}/daily_metrics", key, ["batch"])
+        super().__init__(confusion_counts(entries, self.key), folder)
+        self.metrics = StoredTable(self.spark, f"{folder}/daily_metrics")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.metrics.upsert(batch.withColumn("batch", F.lit(number).cast("long")), number)
+        numbered = batch.withColumn("updated_in", F.lit(number).cast("long"))
+        self.metrics.upsert(numbered, self.key, ["updated_in"])
 
     def result(self) -> DataFrame:
-        return self.metrics.read().drop("batch")
+        return self.metrics.read().drop("updated_in")
 
 
 class ScalerStatisticsStream(StreamingJob):
@@ -46,7 +47,7 @@ class ScalerStatisticsStream(StreamingJob):
         self.statistics = StoredTable(self.spark, f"{folder}/statistics")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.statistics.replace(batch, number)
+        self.statistics.replace(batch)
 
     def result(self) -> DataFrame:
         return self.statistics.read()

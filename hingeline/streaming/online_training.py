@@ -2,59 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.ordering import newest_per_key
 from hingeline.sources.inputs import labelled, usable_feed
-from hingeline.sources.stored_table import KeyedTable, StoredTable
+from hingeline.sources.stored_table import StoredTable
 from hingeline.streaming.job import StreamingJob
 from hingeline.training.per_group import fit_per_group
 
+_BEFORE_ALL_DAYS = -(2**31)
+
 
 class DailyStepStream(StreamingJob):
     """Keeps ``(dataset_id, n_steps, weights)`` current over a feed that comes in arrival order.
 
-    Points wait in a stored table until a later day begins; their day is then complete, and its
-    step is taken and stored. A point that turns up after its day's step joins the open day, so
-    none is lost. ``models`` holds each dataset's settings and starting weights.
+    Points wait in ``arrivals`` until their day is complete; its step is then taken and stored. A
+    day is complete once a later one has begun and all of its rows in the ``backlog``, the feed as
+    it stands at the start, have been read. So the files of a backlog may come in any order. A
+    point that turns up after its day's step goes to ``quarantine``.
+
+    Copies of a point share its day and are dropped within that, so the stream holds no state.
+    ``models`` has each dataset's settings and starting weights.
     """
 
-    def __init__(self, feed: DataFrame, models: DataFrame, folder: str):
-        day = F.unix_date(F.to_date("arrived_at")).alias("day")
-        points = usable_feed(labelled(feed).select("id", "dataset_id", "label", "features", day))
-        super().__init__(points, folder)
+    def __init__(self, feed: DataFrame, backlog: DataFrame, models: DataFrame, folder: str):
+        super().__init__(_dated(feed), folder)
+        self.expected = _rows_per_day(_dated(backlog))
         self.models = models.withColumns({"max_iteration": F.lit(1), "n_steps": F.lit(0)})
-        self.waiting = StoredTable(self.spark, f"{folder}/waiting_points")
-        self.weights = KeyedTable(self.spark, f"{folder}/weights", ["dataset_id"], ["n_steps"])
+        self.arrivals = StoredTable(self.spark, f"{folder}/arrivals")
+        self.quarantine = StoredTable(self.spark, f"{folder}/quarantine")
+        self.weights = StoredTable(self.spark, f"{folder}/weights")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        closing = f"{number}-closed"
-        if self.waiting.has_batch(closing):
-            return
-        self.waiting.append(batch.withColumn("day", F.greatest("day", self._open_day())), number)
-        points, open_day = self.waiting.read(), self._open_day()
-        complete = points.where(F.col("day") < open_day)
-        if not complete.isEmpty():
-            self.weights.upsert(self._step_through(complete), number)
-            self.waiting.replace(points.where(F.col("day") == open_day), closing)
+        day, first_open = F.col("day"), self._first_open_day()
+        self.quarantine.append(batch.where(day < first_open), number)
+        self.arrivals.append(batch.where(day >= first_open), number)
+
+        waiting = self.arrivals.read().where(day >= first_open)
+        seen = _rows_per_day(waiting)
+        unread = (d for d, rows in self.expected.items() if d >= first_open and seen.get(d, 0) < rows)
+        still_open = min([max(seen, default=first_open), *unread])
+        if any(each < still_open for each in seen):
+            stepped = self._step_through(waiting.where(day < still_open))
+            dated = stepped.withColumn("first_open_day", F.lit(still_open))
+            self.weights.upsert(dated, ["dataset_id"], ["n_steps"])
 
     def result(self) -> DataFrame:
         """The stored weights, moved on by a provisional step for the day that is still open."""
-        open_points = self.waiting.read().where(F.col("day") == self._open_day())
-        provisional = self._step_through(open_points)
+        waiting = self.arrivals.read().where(F.col("day") >= self._first_open_day())
+        provisional = self._step_through(waiting)
         if not self.weights.exists():
             return provisional
-        both = provisional.unionByName(self.weights.read())
+        both = provisional.unionByName(self.weights.read().drop("first_open_day"))
         return newest_per_key(both, ["dataset_id"], ["n_steps"])
 
-    def _open_day(self) -> Column:
-        day = self.waiting.read().agg(F.max("day")).first()[0] if self.waiting.exists() else None
-        return F.lit(day).cast("int")
+    def _first_open_day(self) -> int:
+        """It is stored with the weights, so a replayed batch cannot take a step twice."""
+        if not self.weights.exists():
+            return _BEFORE_ALL_DAYS
+        latest = F.coalesce(F.max("first_open_day"), F.lit(_BEFORE_ALL_DAYS))
+        return self.weights.read().agg(latest).first()[0]
 
     def _step_through(self, points: DataFrame) -> DataFrame:
         models = self._current_models()
-        fitted = fit_per_group(points, models, "dataset_id", period=F.col("day"))
+        fitted = fit_per_group(usable_feed(points), models, "dataset_id", period=F.col("day"))
         return fitted.join(models.select("dataset_id", "n_steps"), "dataset_id").select(
             "dataset_id", (F.col("n_steps") + F.col("steps")).alias("n_steps"), "weights"
         )
@@ -67,3 +79,12 @@ class DailyStepStream(StreamingJob):
         return self.models.join(stored, "dataset_id", "left").withColumns(
             {name: F.coalesce(f"stored.{name}", name) for name in learnt}
         )
+
+
+def _dated(feed: DataFrame) -> DataFrame:
+    day = F.unix_date(F.to_date("arrived_at")).alias("day")
+    return labelled(feed).select("id", "dataset_id", "label", "features", day)
+
+
+def _rows_per_day(points: DataFrame) -> dict[int, int]:
+    return dict(points.groupBy("day").count().collect())

@@ -35,7 +35,7 @@ def descend_with_saves(
             path = np.array(trace.path[1:])
             step, position = np.indices(path.shape).reshape(2, -1)
             columns = first + 1 + step, position, path.ravel()
-            progress.append(small_table(progress.spark, PROGRESS_SCHEMA, *columns))
+            progress.append(small_table(progress.spark, PROGRESS_SCHEMA, *columns), first)
             starts = [trace.weights]
 
 

@@ -3,52 +3,66 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hingeline import workspace
-from hingeline.sources.stored_table import KeyedTable, StoredTable
+from hingeline.errors import OtherRunError
+from hingeline.plans import ingestion
+from hingeline.sources.stored_table import StoredTable, claim_folder
 from tests.support import rows_of, table_of
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path))
+    return StoredTable(spark, f"{tmp_path}/run[1]/table")
 
 
-def test_appends_add_up_until_a_replacement(spark, table):
-    table.append(spark.range(1))
-    table.append(spark.range(1, 2))
-    earlier_reader = table.read()
+def plain_ids(table) -> list[int]:
+    return sorted(pq.read_table(table.path)["id"].to_pylist())
+
+
+def test_a_replacement_deletes_its_own_version_and_keeps_an_earlier_runs(spark, table):
+    StoredTable(spark, table.path).replace(spark.range(1))
     table.replace(spark.range(5, 6))
-    table.append(spark.range(6, 7))
+    table.replace(table.read().union(spark.range(6, 7)))
+    assert plain_ids(table) == [5, 6]
     assert rows_of(StoredTable(spark, table.path).read()) == [(5,), (6,)]
-    assert rows_of(earlier_reader) == [(0,), (1,)]
-    assert len(table.superseded_folders()) == 2
+    [kept] = Path(f"{table.path}.versions").iterdir()
+    assert pq.read_table(kept)["id"].to_pylist() == [0]
 
 
 @pytest.mark.parametrize("batch", [0, "day 1/2-b"])
 def test_a_named_batch_is_stored_once(spark, table, batch):
     table.append(spark.range(1), batch)
     StoredTable(spark, table.path).append(spark.range(1), batch)
-    assert rows_of(table.read()) == [(0,)]
+    table.append(spark.range(1, 2), 7)
+    assert rows_of(StoredTable(spark, table.path).read()) == [(0,), (1,)]
+    assert plain_ids(table) == [0, 1]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, table):
     table.replace(spark.range(1))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "made to fail").isNull())
     with pytest.raises(Exception, match="made to fail"):
-        table.replace(failing, "second")
-    assert rows_of(table.read()) == [(0,)]
-    table.replace(spark.range(2), "second")
-    assert rows_of(table.read()) == [(0,), (1,)]
+        table.replace(failing)
+    assert plain_ids(table) == [0]
+    table.replace(spark.range(2))
+    assert plain_ids(table) == [0, 1]
+
 
+def test_a_stop_between_two_renames_is_mended_on_the_next_use(spark, table):
+    class StopsBeforeTheLastRename(StoredTable):
+        def _rename(self, source, target):
+            if target == self.path:
+                raise OSError("made to fail")
+            super()._rename(source, target)
 
-def test_other_files_in_the_folder_are_left_alone(spark, table, tmp_path):
-    spark.range(9).write.parquet(f"{tmp_path}/unrelated")
     table.replace(spark.range(1))
-    assert rows_of(table.read()) == [(0,)]
-    assert spark.read.parquet(f"{tmp_path}/unrelated").count() == 9
+    with pytest.raises(OSError, match="made to fail"):
+        StopsBeforeTheLastRename(spark, table.path).replace(spark.range(2))
+    assert rows_of(StoredTable(spark, table.path).read()) == [(0,), (1,)]
 
 
 def test_reading_a_table_that_was_never_written(table):
@@ -57,13 +71,43 @@ def test_reading_a_table_that_was_never_written(table):
         table.read()
 
 
-def test_upserts_keep_the_greatest_version_in_any_order_and_are_folded(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], max_parts=2)
+def test_upserts_keep_the_greatest_version_and_a_replay_writes_nothing(spark, table):
+    def upsert(rows):
+        table.upsert(table_of(spark, "id int, version int, value string", rows), ["id"], ["version"])
+        return sorted(Path(table.path).iterdir())
+
     batches = [[(1, 5, "new"), (1, 4, "old")], [(2, 1, "set")], [(1, 3, "late"), (2, 2, None)]]
-    for batch in batches + batches[:2]:
-        table.upsert(table_of(spark, "key int, version int, value string", batch))
+    *_, files = map(upsert, batches)
+    assert all(upsert(batch) == files for batch in batches)
     assert rows_of(table.read()) == [(1, 5, "new"), (2, 2, None)]
-    assert len(table.superseded_folders()) == 4
+    assert plain_ids(table) == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "output", "key"),
+    [(ingestion.validate_points, "clean", "id"), (ingestion.merge_labels, "current_labels", "vector_id")],
+)
+def test_after_two_runs_any_reader_finds_each_key_once(spark, small_dir, tmp_path, job, output, key):
+    for _ in range(2):
+        job(spark, small_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/{output}")
+    assert 0 < stored.count() == stored.select(key).distinct().count()
+    assert len(pq.read_table(tmp_path / output)) == stored.count()
+
+
+def test_a_folder_belongs_to_the_settings_that_began_it(spark, tmp_path):
+    for _ in range(2):
+        claim_folder(spark, str(tmp_path), rate=0.5)
+    with pytest.raises(OtherRunError, match="0.5"):
+        claim_folder(spark, str(tmp_path), rate=0.25)
+
+
+def test_scratch_tables_go_with_their_block_even_if_it_fails(spark):
+    with pytest.raises(KeyError), workspace.scratch_tables(spark) as store:
+        [file] = store(spark.range(3).coalesce(1)).inputFiles()
+        assert (stored := Path(file.removeprefix("file://"))).exists()
+        raise KeyError
+    assert not stored.parents[1].exists() and stored.parents[2].exists()
 
 
 def session_stub(master, setting):

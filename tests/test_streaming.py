@@ -4,7 +4,7 @@ import pytest
 
 from hingeline.plans import streams
 from hingeline.sources.inputs import usable_wide
-from hingeline.sources.stored_table import KeyedTable
+from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import stream_table
 from hingeline.streaming.job import StreamingJob
 from hingeline.streaming.monitoring import DailyConfusionStream, ScalerStatisticsStream
@@ -59,10 +59,10 @@ def test_no_row_is_lost_or_doubled(spark, tmp_path, monkeypatch, job):
     assert not spark.streams.active
 
 
-def test_weights_are_stored_as_days_complete_and_a_straggler_joins_the_open_day(spark, tmp_path):
+def test_weights_are_stored_as_days_complete_and_a_straggler_is_quarantined(spark, tmp_path):
     write_rows(tmp_path / "datasets.parquet", "datasets", [(1, "one", "linear", 0.25, 0.0, 9, "")])
     output_dir = f"{tmp_path}/output"
-    stored = KeyedTable(spark, f"{output_dir}/weights", ["dataset_id"], ["n_steps"])
+    stored = StoredTable(spark, f"{output_dir}/weights")
 
     def arrive(point_id, day, features):
         point = (point_id, 1, 1, features, None, START + 24 * day * HOUR)
@@ -73,8 +73,29 @@ def test_weights_are_stored_as_days_complete_and_a_straggler_joins_the_open_day(
     assert arrive(0, day=0, features=[1.0, 0.0]) == [0.25, 0, 0.25]
     assert not stored.exists()
     assert arrive(1, day=1, features=[0.0, 1.0]) == [0.25, 0.25, 0.5]
-    assert arrive(2, day=0, features=[0.0, 3.0]) == [0.25, 0.5, 0.5]
-    assert rows_of(stored.read()) == [(1, 1, [0.25, 0, 0.25])]
+    assert arrive(2, day=0, features=[0.0, 3.0]) == [0.25, 0.25, 0.5]
+    assert rows_of(stored.read().drop("first_open_day")) == [(1, 1, [0.25, 0, 0.25])]
+    assert rows_of(spark.read.parquet(f"{output_dir}/quarantine").select("id")) == [(2,)]
+
+
+@pytest.mark.parametrize("job", [streams.stream_predict, streams.stream_svm_daily_step])
+def test_a_backlog_in_any_order_is_resumed_after_its_last_stored_batch(spark, tmp_path, monkeypatch, job):
+    for instalment in range(INSTALMENTS):
+        deliver(tmp_path, instalment, in_arrival_order=False)
+    numbers, on_batch = [], StreamingJob._on_batch
+
+    def fail_once_midway(stream, batch, number):
+        numbers.append(number)
+        if numbers == [0, 1]:
+            raise OSError("made to fail")
+        on_batch(stream, batch, number)
+
+    monkeypatch.setattr(StreamingJob, "_on_batch", fail_once_midway)
+    with pytest.raises(Exception, match="made to fail"):
+        job(spark, str(tmp_path), f"{tmp_path}/output", files_per_batch=1)
+    result = job(spark, str(tmp_path), f"{tmp_path}/output", files_per_batch=1)
+    assert numbers == [0, 1, 1, 2]
+    assert_same_rows(result, run_sql(tmp_path, sql_of(job)))
 
 
 def test_a_running_stream_publishes_after_every_file(spark, tmp_path):
@@ -85,7 +106,7 @@ def test_a_running_stream_publishes_after_every_file(spark, tmp_path):
     query = job.start(processingTime="100 milliseconds")
     query.processAllAvailable()
     query.stop()
-    assert len(job.statistics.superseded_folders()) == INSTALMENTS - 1
+    assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == INSTALMENTS
     assert_same_rows(job.result(), run_sql(tmp_path, sql_of(streams.stream_scaler_stats)))
 
 
