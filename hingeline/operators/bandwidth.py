@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,35 +15,40 @@ from hingeline.operators.partitioning import with_shards
 from hingeline.operators.small_groups import reduce_groups
 
 ROWS_PER_SHARD = 100_000
-# By Hoeffding's bound, the median of this many random pairs misses the 47th to 53rd percentile
-# of all pairs with a probability below 1e-15.
-PAIRS_PER_SHARD = 20_000
+# With this many pairs the median's rank deviates by about 0.35%, and 3% is over eight times that.
+MIN_PAIRS = 20_000
+
+# A ring's distances are summed up by these evenly spaced ones, of which the middle is their median.
+_QUANTILES = (np.arange(101) + 0.5) / 101
 
 
 def median_distances(points: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(key, n, median_distance)`` for each key with at least two points.
 
-    The median is exact for up to 200 points, and estimated from random pairs beyond. A large
-    group is cut into random shards, each of which estimates the same median.
+    The points stand in a ring, in the order of a hash, and each is paired with as many of the next
+    ones as give ``MIN_PAIRS``. So every point is in equally many pairs, and in a small group those
+    are all pairs. A large group is dealt into several rings, whose quantiles are pooled.
     """
 
-    def shard_median(shard: pa.Table) -> dict:
-        features = to_matrix(shard["features"])[np.argsort(shard["id"].to_numpy())]
-        n = len(features)
-        if n * (n - 1) // 2 <= PAIRS_PER_SHARD:
-            first, second = np.triu_indices(n, 1)
-        else:
-            random = np.random.default_rng(seed)
-            first = random.integers(n, size=PAIRS_PER_SHARD)
-            second = (first + random.integers(1, n, size=PAIRS_PER_SHARD)) % n
+    def ring_quantiles(ring: pa.Table) -> dict:
+        n, features = len(ring), to_matrix(ring["features"])[np.argsort(ring["draw"].to_numpy())]
+        if n == 1:
+            return {"n": n, "quantiles": [None]}
+        ahead = np.arange(1, min(math.ceil(MIN_PAIRS / n), n - 1) + 1)
+        partners = np.add.outer(ahead, np.arange(n)) % n
         with np.errstate(over="ignore"):
-            squared = np.sort(sum(np.square(axis[first] - axis[second]) for axis in features.T))
-        return {"n": n, "median": np.sqrt(squared[len(squared) // 2]) if n > 1 else None}
+            squared = np.sort(sum(np.square(axis[partners] - axis) for axis in features.T), None)
+        return {"n": n, "quantiles": np.sqrt(squared[(_QUANTILES * len(squared)).astype(int)])}
 
-    sharded = with_shards(points.select(key, "id", "features"), [key], ROWS_PER_SHARD)
+    drawn = points.select(key, "id", "features", F.xxhash64(F.lit(seed), "id").alias("draw"))
+    rings = with_shards(drawn, [key], ROWS_PER_SHARD)
     return (
-        reduce_groups(sharded, [key, "shard"], shard_median, "n bigint, median double")
+        reduce_groups(rings, [key, "shard"], ring_quantiles, "n bigint, quantiles array<double>")
+        .select(key, "n", F.posexplode("quantiles").alias("place", "distance"))
         .groupBy(key)
-        .agg(F.sum("n").alias("n"), F.percentile_approx("median", 0.5).alias("median_distance"))
+        .agg(
+            F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("n"),
+            F.percentile_approx("distance", 0.5).alias("median_distance"),
+        )
         .where(F.col("n") > 1)
     )
