@@ -69,8 +69,9 @@ class Gaussian(Kernel):
     def __call__(self, left: Column, right: Column) -> Column:
         return self.of_squared_distance(squared_distance(left, right, self.width))
 
-    def against(self, landmarks: np.ndarray) -> MatrixFunction:
-        return chain([_exponents_against(landmarks, self.gamma), _exp_in_place])
+    def against(self, landmarks: np.ndarray, product: Callable = row_products) -> MatrixFunction:
+        """``np.matmul`` is a faster ``product``, whose last digit may depend on the block."""
+        return chain([_exponents_against(landmarks, self.gamma, product), _exp_in_place])
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ class Laplacian(Kernel):
         return values
 
 
-def _exponents_against(landmarks: np.ndarray, gamma: float) -> MatrixFunction:
+def _exponents_against(landmarks: np.ndarray, gamma: float, product: Callable) -> MatrixFunction:
     """``-gamma d²`` to each landmark, as one matrix product wherever that keeps enough digits."""
     origin = landmarks[0] if len(landmarks) else 0.0
 
@@ -123,7 +124,7 @@ def _exponents_against(landmarks: np.ndarray, gamma: float) -> MatrixFunction:
     # Shaving off the rounding error makes equal vectors come out as exactly 1.
     z_squared *= 1 - 2 * (len(z) + 2) * np.finfo(float).eps
     factors = np.vstack([2 * z, -np.ones(len(landmarks)), -z_squared])
-    return lambda block: row_products(np.vstack([*rescaled(block), np.ones(len(block))]).T, factors)
+    return lambda block: product(np.vstack([*rescaled(block), np.ones(len(block))]).T, factors)
 
 
 def _exp_in_place(exponents: np.ndarray) -> np.ndarray:

@@ -52,6 +52,13 @@ def with_ones(matrix: np.ndarray) -> np.ndarray:
     return np.concatenate([matrix.T, np.ones((1, len(matrix)))]).T
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit integers: the last step of the SplitMix64 generator."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def chain(functions: Sequence[MatrixFunction]) -> MatrixFunction:
     """The functions applied one after the other."""
     return lambda matrix: reduce(lambda so_far, function: function(so_far), functions, matrix)

@@ -15,6 +15,7 @@ from hingeline.models.linear_svm import (
     OneVsRestSvm,
 )
 from hingeline.models.persistence import load_model, save_model
+from hingeline.models.polynomial_gram import PolynomialGramModel, PolynomialGramSvm
 from hingeline.models.svc import GaussianSvc, GaussianSvcModel
 
 __all__ = [
@@ -32,6 +33,8 @@ __all__ = [
     "NystroemModel",
     "OneVsRestModel",
     "OneVsRestSvm",
+    "PolynomialGramModel",
+    "PolynomialGramSvm",
     "RandomFourier",
     "Scaler",
     "ScalerModel",

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from hingeline.errors import NoTrainingRowsError
 from hingeline.functions.kernels import Gaussian
 from hingeline.functions.randomness import DEFAULT_SEED
-from hingeline.matrices import MatrixFunction, row_products, to_matrix
+from hingeline.matrices import MatrixFunction, row_products
 from hingeline.models.stage import FeatureStage, Stage
-from hingeline.operators.splitting import draw_landmarks
 from hingeline.operators.vector_maps import map_features
+from hingeline.training.blocks import RowBlocks, row_blocks
+from hingeline.training.landmarks import cluster_centres, residuals, spanning_points, whitening_of
 
-# A candidate adds nothing once the landmarks reproduce its own kernel value this closely.
-_SPANNED = 1e-9
-# Landmarks that miss the candidates by more than this on average do not span them.
-_POORLY_SPANNED = 1e-2
-_SMALLEST_EIGENVALUE_SHARE = 1e-13
-_CLUSTERING_STEPS = 10
+log = logging.getLogger(__name__)
+
+LandmarkChoice = Literal["pivots", "centres"]
 
 
 @dataclass(eq=False)
 class NystroemModel(FeatureStage):
-    """Maps a point to its kernel values with the landmarks, times ``whitening``."""
+    """Maps a point to its kernel values with the landmarks, times ``whitening``.
+
+    A point's residual is by how much its features fall short of its kernel value with itself, 1.
+    The error for two points is at most the geometric mean of theirs.
+    """
 
     kernel: Gaussian
     landmarks: np.ndarray
     whitening: np.ndarray
+    mean_residual: float
 
     @property
     def width(self) -> int:
@@ -48,30 +52,27 @@ class NystroemModel(FeatureStage):
 class Nystroem(Estimator, Stage):
     """Fits a low-rank kernel map (Williams and Seeger, 2001) of at most ``max_features`` values.
 
-    Landmarks are chosen among a uniform draw of ``sample_size`` points. In few dimensions, picking
-    the worst-represented candidate again and again soon reproduces the kernel almost exactly. In
-    many, it would spend all landmarks on outliers, and cluster centres serve better (Zhang, Tsang
-    and Kwok, 2008).
+    Every point has a say in the ``landmarks``. In few dimensions, ``"pivots"`` soon reproduce the
+    kernel almost exactly. In many, no few points can, and cluster ``"centres"`` serve better.
     """
 
     kernel: Gaussian
     max_features: int = 64
-    sample_size: int = 2048
+    landmarks: LandmarkChoice = "pivots"
     seed: int = DEFAULT_SEED
 
-    def _fit(self, points: DataFrame) -> NystroemModel:
-        drawn = draw_landmarks(points, self.sample_size, self.seed).select("features").toArrow()
-        if not len(drawn):
-            raise NoTrainingRowsError()
-        candidates = to_matrix(drawn["features"])
-        landmarks, residuals = _spanning_points(candidates, self.kernel, self.max_features)
-        if residuals.mean() > _POORLY_SPANNED:
-            landmarks = _cluster_centres(candidates, self.kernel, self.max_features)
+    def fit_blocks(self, blocks: RowBlocks) -> NystroemModel:
+        """Fit on packed rows that have an ``id``."""
+        choose = {"pivots": spanning_points, "centres": cluster_centres}[self.landmarks]
+        landmarks = choose(blocks, self.kernel, self.max_features, self.seed)
+        kernel_rows, whitening = self.kernel.against(landmarks), whitening_of(self.kernel, landmarks)
+        left = blocks.sum(lambda block: residuals(kernel_rows(block["features"]) @ whitening).sum())
+        log.info("%d landmarks leave a mean residual of %.2g", len(landmarks), left / blocks.rows)
+        return NystroemModel(self.kernel, landmarks, whitening, float(left / blocks.rows))
 
-        values, vectors = np.linalg.eigh(self.kernel.matrix(landmarks, landmarks))
-        kept = values > _SMALLEST_EIGENVALUE_SHARE * values.max()
-        whitening = np.ascontiguousarray(vectors[:, kept] / np.sqrt(values[kept]))
-        return NystroemModel(self.kernel, landmarks, whitening)
+    def _fit(self, points: DataFrame) -> NystroemModel:
+        with row_blocks(points.select("id", "features"), self.max_features) as blocks:
+            return self.fit_blocks(blocks)
 
 
 @dataclass(eq=False)
@@ -104,26 +105,3 @@ class RandomFourier(FeatureStage):
 
     def _transform(self, points: DataFrame) -> DataFrame:
         return map_features(points, self.basis(), self.width)
-
-
-def _spanning_points(
-    points: np.ndarray, kernel: Gaussian, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pivots of a partial Cholesky factorisation, and how far they miss each point."""
-    factor, residuals, pivots = np.zeros((limit, len(points))), np.ones(len(points)), []
-    while len(pivots) < limit and residuals.max() > _SPANNED:
-        pivot = residuals.argmax()
-        unexplained = kernel.matrix(points[[pivot]], points)[0] - factor[:, pivot] @ factor
-        factor[len(pivots)] = unexplained / np.sqrt(residuals[pivot])
-        residuals -= factor[len(pivots)] ** 2
-        pivots.append(pivot)
-    return points[pivots], residuals
-
-
-def _cluster_centres(points: np.ndarray, kernel: Gaussian, count: int) -> np.ndarray:
-    centres = points[:count].copy()
-    for _ in range(_CLUSTERING_STEPS):
-        nearest = kernel.matrix(points, centres).argmax(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = points[nearest == cluster].mean(axis=0)
-    return centres

@@ -8,19 +8,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hingeline.errors import NoTrainingRowsError
 from hingeline.functions.kernels import Gaussian
 from hingeline.matrices import to_lists
-from hingeline.models.features import KernelRows
-from hingeline.models.stage import Stage, examples
+from hingeline.models.features import MAX_LANDMARKS, KernelRows
+from hingeline.models.stage import Stage, examples, landmark_examples
 from hingeline.operators.evaluation import with_prediction
-from hingeline.operators.kernel_sums import kernel_sums
+from hingeline.operators.kernel_sums import MAX_BROADCAST_VALUES, kernel_sums
 from hingeline.sources.tables import small_table
 from hingeline.training.blocks import row_blocks
 from hingeline.training.descent import Descent, Problem, descend
-from hingeline.training.raster_descent import descend_on_raster
+from hingeline.training.gram_descent import descend_in_tiles
+from hingeline.training.raster_descent import MAX_CELLS, cell_of, descend_on_raster
 
 
 @dataclass(eq=False)
@@ -49,8 +53,9 @@ class LandmarkSvm(Estimator, Stage):
 
     def _fit(self, points: DataFrame) -> KernelSvmModel:
         columns = KernelRows.of(self.landmarks, self.kernel)
+        basis = self.kernel.against(columns.landmarks, np.matmul)
         with row_blocks(examples(points), columns.width) as blocks:
-            [trace] = descend(blocks, [Problem(self.descent, columns.basis())])
+            [trace] = descend(blocks, [Problem(self.descent, basis)])
         weighted = small_table(
             points.sparkSession,
             "landmark_id bigint, features array<double>, weight double",
@@ -63,10 +68,14 @@ class LandmarkSvm(Estimator, Stage):
 
 @dataclass(eq=False)
 class FullGramSvm(Estimator, Stage):
-    """Makes every point in the plane a landmark, the unlabelled ones too, at any table size.
+    """Makes every point a landmark, the unlabelled ones too, at any table size and width.
 
     Both the rows and the columns of the Gram matrix grow with the table. So ``rate`` is the rate
     for ``nominal_points`` points, and shrinks with the square of the actual number.
+
+    The Gram matrix is never stored. In the plane it is factored over a grid, in linear time, if
+    the area is small enough to broadcast. Otherwise each step computes its entries anew: against
+    broadcast landmarks where they fit, and in shuffled tiles beyond. All three give the same model.
     """
 
     kernel: Gaussian
@@ -76,9 +85,21 @@ class FullGramSvm(Estimator, Stage):
     nominal_points: int = 2000
 
     def _fit(self, points: DataFrame) -> KernelSvmModel:
-        fit = descend_on_raster(points, self.kernel.sigma, self._descent_for)
-        return KernelSvmModel(self.kernel, fit.landmarks, fit.costs)
-
-    def _descent_for(self, size: int) -> Descent:
+        rows = landmark_examples(points)
+        size, n, width, cells = rows.agg(
+            F.count("*"),
+            F.count_if(F.col("y") != 0),
+            F.max(F.array_size("features")),
+            F.count_distinct(*cell_of(self.kernel.sigma)),
+        ).first()
+        if not n:
+            raise NoTrainingRowsError()
         rate = self.rate * (self.nominal_points / size) ** 2
-        return Descent(rate, self.penalty, self.iterations, nominal_rows=None)
+        descent = Descent(rate, self.penalty, self.iterations, nominal_rows=None)
+
+        if width == 2 and cells <= MAX_CELLS:
+            return KernelSvmModel(*descend_on_raster(rows, self.kernel.sigma, descent, n))
+        if size <= MAX_LANDMARKS and size * width <= MAX_BROADCAST_VALUES:
+            landmarks = points.withColumnRenamed("id", "landmark_id")
+            return LandmarkSvm(self.kernel, landmarks, descent).fit(points)
+        return KernelSvmModel(self.kernel, *descend_in_tiles(rows, self.kernel, descent, n))

@@ -76,7 +76,7 @@ class ConvergedSvm(Estimator, Stage):
         basis = linear_basis(features)
         with row_blocks(examples(points), _width(features) + len(STEP_LENGTHS)) as blocks:
             penalties = np.full(blocks.width_under(basis), self.penalty)
-            weights = minimise_hinge(blocks, basis, penalties, self.max_iterations)
+            weights, _ = minimise_hinge(blocks, basis, penalties, self.max_iterations)
         return LinearSvmModel(weights.tolist(), features)
 
 

@@ -42,6 +42,11 @@ def examples(points: DataFrame) -> DataFrame:
     return points.where(label.isNotNull()).select(y.alias("y"), "features")
 
 
+def landmark_examples(points: DataFrame) -> DataFrame:
+    """``(id, y, features)`` of all points; ``y`` is 0 for an unlabelled one, a mere landmark."""
+    return points.select("id", F.zeroifnull(signed(F.col("label"))).cast("byte").alias("y"), "features")
+
+
 def weight_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:
     """``(pos, weight)``, from position 0."""
     return small_table(spark, "pos int, weight double", range(len(weights)), weights)

@@ -7,28 +7,55 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
-from hingeline.matrices import chain, row_products, with_ones
-from hingeline.models.approximations import Nystroem
-from hingeline.models.stage import Stage, examples
+from hingeline.functions.margins import margin, signed
+from hingeline.matrices import row_products, with_ones
+from hingeline.models.approximations import LandmarkChoice, Nystroem
+from hingeline.models.stage import Stage, landmark_examples
 from hingeline.operators.evaluation import with_prediction
 from hingeline.operators.vector_maps import with_score
 from hingeline.training.blocks import row_blocks
 from hingeline.training.newton import STEP_LENGTHS, minimise_hinge
 
+# The duality gap within which the support vectors score like the model, to about 0.005.
+SUPPORT_VECTOR_GAP = 1e-5
+# A row whose dual weight is a smaller share of C than this lies beyond the margin.
+_NEGLIGIBLE_SHARE = 1e-5
+
 
 @dataclass(eq=False)
 class GaussianSvcModel(Model, Stage):
-    """Scores ``intercept`` plus each support vector's coefficient times its kernel value."""
+    """Scores ``intercept`` plus each landmark's coefficient times its kernel value.
+
+    These few landmarks stand in for the support vectors, which are a share of all training rows.
+    ``mean_residual`` is how far they fall short of reproducing the kernel, from 0 to 1.
+    """
 
     kernel: Gaussian
-    support_vectors: np.ndarray
+    landmarks: np.ndarray
     coefficients: np.ndarray
     intercept: float
+    mean_residual: float
+    c: float
+    smoothing: float
+
+    def support_vectors(self, training_points: DataFrame) -> DataFrame:
+        """The training points on or inside the margin, with their signed dual ``coefficient``.
+
+        That is C times the slope of the point's loss: at most C in size, and C inside the margin.
+        It is the classical solution if the fit reached ``SUPPORT_VECTOR_GAP`` with little residual.
+        """
+        label = F.col("label")
+        shortfall = 1 - margin(label, F.col("score"))
+        slope = (1 + shortfall / F.hypot(shortfall, F.lit(self.smoothing))) / 2
+        supporting = self.transform(training_points).where(slope > _NEGLIGIBLE_SHARE)
+        coefficient = (self.c * signed(label) * slope).alias("coefficient")
+        return supporting.select(*training_points.columns, coefficient)
 
     def _transform(self, points: DataFrame) -> DataFrame:
-        kernel_rows = self.kernel.against(self.support_vectors)
+        kernel_rows = self.kernel.against(self.landmarks)
         coefficients, intercept = self.coefficients, self.intercept
 
         def scores(block: np.ndarray) -> np.ndarray:
@@ -41,22 +68,38 @@ class GaussianSvcModel(Model, Stage):
 class GaussianSvc(Estimator, Stage):
     """Minimises ``|f|² / 2 + c * (sum of hinge losses)`` with a free intercept.
 
-    An exact solver keeps a fixed share of all rows as support vectors, which no large table can
-    afford. Here the decision function is confined to the span of at most ``max_support_vectors``
-    landmarks. Within that span the problem is linear, and every row takes part in solving it.
+    An exact solver scores with a fixed share of all rows, which no large table can afford. Here
+    the decision function is confined to the span of at most ``rank`` landmarks, chosen from all
+    rows as ``Nystroem`` does. Within that span the problem is linear, and every row takes part in
+    solving it: to within 1% of the minimum, or to the duality ``gap`` if one is given.
     """
 
     gamma: float
     c: float = 1.0
     max_iterations: int = 50
-    max_support_vectors: int = 128
+    rank: int = 128
+    landmarks: LandmarkChoice = "pivots"
+    gap: float | None = None
 
     def _fit(self, points: DataFrame) -> GaussianSvcModel:
-        kernel = Gaussian.from_gamma(self.gamma)
-        low_rank = Nystroem(kernel, self.max_support_vectors).fit(points)
-        basis = chain([low_rank.basis(), with_ones])
-        with row_blocks(examples(points), low_rank.width + len(STEP_LENGTHS)) as blocks:
-            penalties = np.append(np.full(low_rank.width, 1 / (self.c * blocks.rows)), 0.0)
-            weights = minimise_hinge(blocks, basis, penalties, self.max_iterations)
-        coefficients = low_rank.whitening @ weights[:-1]
-        return GaussianSvcModel(kernel, low_rank.landmarks, coefficients, float(weights[-1]))
+        kernel, rows = Gaussian.from_gamma(self.gamma), landmark_examples(points).where("y != 0")
+        with row_blocks(rows, self.rank + len(STEP_LENGTHS)) as blocks:
+            low_rank = Nystroem(kernel, self.rank, self.landmarks).fit_blocks(blocks)
+            kernel_rows, whitening = kernel.against(low_rank.landmarks, np.matmul), low_rank.whitening
+            penalty = 1 / (self.c * blocks.rows)
+            weights, smoothing = minimise_hinge(
+                blocks,
+                lambda block: with_ones(kernel_rows(block) @ whitening),
+                np.append(np.full(low_rank.width, penalty), 0.0),
+                self.max_iterations,
+                self.gap and self.gap * penalty,
+            )
+        return GaussianSvcModel(
+            kernel,
+            low_rank.landmarks,
+            coefficients=whitening @ weights[:-1],
+            intercept=float(weights[-1]),
+            mean_residual=low_rank.mean_residual,
+            c=self.c,
+            smoothing=smoothing,
+        )

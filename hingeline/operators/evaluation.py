@@ -72,15 +72,9 @@ def best_thresholds(scored: DataFrame, key: str) -> DataFrame:
     Every distinct score is tried, predicting 1 from it upwards; the lowest wins a tie. Keys
     without a positive row have no F1 to improve and give no row.
     """
-    label = F.col("label")
-    steps = (
-        _two_class_scores(scored)
-        .groupBy(key, "score")
-        .agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
-    )
     tp, fp = F.col("running_positives"), F.col("running_negatives")
     candidates = (
-        running(steps, key, [F.desc("score")], ["positives", "negatives"])
+        _counts_from_the_top(scored, key)
         .where(F.col("total_positives") > 0)
         .select(
             key,
@@ -95,11 +89,32 @@ def best_thresholds(scored: DataFrame, key: str) -> DataFrame:
     return first_per_key(with_f1(candidates), [key], best_first, 1).drop("place")
 
 
+def ranking_quality(scored: DataFrame, key: str) -> DataFrame:
+    """``(key, n_positive, n_negative, roc_auc, average_precision)``, exactly and without pairs.
+
+    The area is the share of pairs of a positive and a negative in which the positive scores higher,
+    ties counting half; it needs both classes. The precision is taken at each positive's own score.
+    """
+    positives, negatives = F.col("positives"), F.col("negatives")
+    tp, fp = F.col("running_positives"), F.col("running_negatives")
+    wins, precisions = F.sum(negatives * (tp - positives / 2)), F.sum(positives * (tp / (tp + fp)))
+    return (
+        _counts_from_the_top(scored, key)
+        .groupBy(key)
+        .agg(
+            F.sum(positives).alias("n_positive"),
+            F.sum(negatives).alias("n_negative"),
+            F.try_divide(F.try_divide(wins, F.sum(positives)), F.sum(negatives)).alias("roc_auc"),
+            F.try_divide(precisions, F.sum(positives)).alias("average_precision"),
+        )
+    )
+
+
 def class_quantiles(scored: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     """``(key, label, n, *quantiles)``: approximate score quantiles of each class."""
     values = F.percentile_approx("score", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
-        _two_class_scores(scored)
+        two_class_scores(scored)
         .groupBy(key, "label")
         .agg(F.count("*").alias("n"), values.alias("values"))
         .withColumns({name: F.get("values", place) for place, name in enumerate(quantiles)})
@@ -107,5 +122,17 @@ def class_quantiles(scored: DataFrame, key: str, quantiles: Mapping[str, float])
     )
 
 
-def _two_class_scores(scored: DataFrame) -> DataFrame:
+def two_class_scores(scored: DataFrame) -> DataFrame:
+    """The rows with a finite score and a label of 0 or 1."""
     return scored.where(is_finite("score") & F.col("label").isin(0, 1))
+
+
+def _counts_from_the_top(scored: DataFrame, key: str) -> DataFrame:
+    """Each key's distinct scores, with the classes' counts at, down to and regardless of the score."""
+    label = F.col("label")
+    steps = (
+        two_class_scores(scored)
+        .groupBy(key, "score")
+        .agg(F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives"))
+    )
+    return running(steps, key, [F.desc("score")], ["positives", "negatives"])

@@ -15,6 +15,9 @@ MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 1_000_000
 # Only the largest keys need splitting: each of the others holds under 1/10,000 of the rows.
 MAX_SALTED_KEYS = 10_000
+# The range of the most rows that one group may bring to a task for an iterative fit. Below it, the
+# whole fit takes less time than one pass over the cluster; above it, the rows take over 64 MB.
+MIN_ROWS_IN_TASK, MAX_ROWS_IN_TASK = 50_000, 1_000_000
 
 
 def task_count(rows: DataFrame) -> int:
@@ -118,6 +121,12 @@ def split_by_group_size(
     return sized.where(is_small).drop("group_rows"), sized.where(~is_small).drop("group_rows")
 
 
+def split_off_hot_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``split_by_group_size``, for groups above half a task's even share of the rows."""
+    share = rows.count() // (2 * task_count(rows))
+    return split_by_group_size(rows, [key], min(max(share, MIN_ROWS_IN_TASK), MAX_ROWS_IN_TASK))
+
+
 def with_shards(rows: DataFrame, keys: Sequence[str], rows_per_shard: int) -> DataFrame:
     """Add ``shard``, which cuts each group by ``id`` into random parts of bounded size."""
     sized = with_large_group_sizes(rows, keys, rows_per_shard)

@@ -24,13 +24,13 @@ from hingeline.operators.partitioning import spread_by
 PATCH_NODES = 128
 
 _AXES = ("node_x", "node_y")
-_GRID_EXTENT = 1e300
+GRID_EXTENT = 1e300
 
 
 def grid_position(spacing: float) -> list[Column]:
     """A point's two coordinates in units of the grid spacing."""
     return [
-        F.least(F.greatest(x / spacing, F.lit(-_GRID_EXTENT)), F.lit(_GRID_EXTENT))
+        F.least(F.greatest(x / spacing, F.lit(-GRID_EXTENT)), F.lit(GRID_EXTENT))
         for x in coordinates("features", range(2))
     ]
 

@@ -32,11 +32,11 @@ def map_features(points: DataFrame, compute: MatrixFunction, width: int) -> Data
     return points.mapInArrow(map_batches, StructType(fields))
 
 
-def with_score(points: DataFrame, compute: MatrixFunction) -> DataFrame:
-    """Add ``score``, the one value that ``compute`` gives for each matrix row."""
+def with_score(points: DataFrame, compute: MatrixFunction, name: str = "score") -> DataFrame:
+    """Add the one value that ``compute`` gives for each matrix row."""
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
         return pa.array(compute(to_matrix(features)))
 
-    return points.withColumn("score", score("features"))
+    return points.withColumn(name, score("features"))

@@ -27,3 +27,5 @@ SMALL_SET_GRAM = Descent(0.02, 0.00001, nominal_rows=None)
 
 # Standardised features all train well with one rate on the mean gradient.
 STANDARDISED = Descent(0.1, PENALTY)
+# Standardised Gram rows that are scaled to a mean squared length of 1 bear a far higher one.
+UNIT_GRAM_ROWS = Descent(2.0, PENALTY)

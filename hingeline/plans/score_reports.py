@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.vectors import is_finite
 from hingeline.operators import evaluation
 from hingeline.sources import inputs
 from hingeline.sources.tables import read_table
+from hingeline.training.calibration import fit_curves, with_probability
 
 
 def confusion_counts_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,18 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_thresholds(inputs.score_entries(spark, data_dir), "run_id")
 
 
+def score_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare runs without a threshold: the area under the ROC curve and the average precision."""
+    return evaluation.ranking_quality(inputs.score_entries(spark, data_dir), "run_id")
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every finite score into a probability of class 1, by a curve fitted to its run."""
+    entries = inputs.score_entries(spark, data_dir).where(is_finite("score"))
+    calibrated = with_probability(entries, fit_curves(entries, "run_id"), "run_id")
+    return calibrated.select("entry_id", "run_id", "slope", "intercept", "probability")
+
+
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each run separates the classes: their 5th, 50th and 95th score percentiles."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -31,3 +31,15 @@ BEST_F1_THRESHOLD = f"""
                  from_top AS (PARTITION BY run_id ORDER BY score DESC))
     WHERE tp + fn > 0
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold) = 1"""
+
+SCORE_AUC = f"""
+    SELECT run_id, count(*) FILTER (label = 1) AS n_positive,
+           count(*) FILTER (label = 0) AS n_negative,
+           avg(at_least - tied / 2) FILTER (label = 0) / nullif(n_positive, 0) AS roc_auc,
+           avg(at_least / ranked) FILTER (label = 1) AS average_precision
+    FROM (SELECT run_id, label, count(*) OVER from_top AS ranked,
+                 count(*) FILTER (label = 1) OVER from_top AS at_least,
+                 count(*) FILTER (label = 1) OVER (PARTITION BY run_id, score + 0) AS tied
+          FROM {sql.LOGGED_PREDICTIONS} WHERE isfinite(score) AND label IN (0, 1)
+          WINDOW from_top AS (PARTITION BY run_id ORDER BY score DESC))
+    GROUP BY run_id"""

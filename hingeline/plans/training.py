@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.ml import Estimator, Model, Pipeline
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline import models
+from hingeline.functions.kernels import Gaussian
 from hingeline.functions.margins import signed
-from hingeline.matrices import to_lists
 from hingeline.models.linear_svm import linear_basis
 from hingeline.models.stage import cost_table, examples, weight_table
+from hingeline.models.svc import SUPPORT_VECTOR_GAP
+from hingeline.operators.evaluation import confusion_counts
 from hingeline.operators.splitting import is_training, split
 from hingeline.plans import presets
 from hingeline.sources import inputs
-from hingeline.sources.stored_table import StoredTable
-from hingeline.sources.tables import small_table
+from hingeline.sources.stored_table import StoredTable, claim_folder
 from hingeline.training.descent import Problem
 from hingeline.training.gram_descent import fit_gram_per_group
 from hingeline.training.per_group import fit_per_group
@@ -50,12 +51,13 @@ def svm_fit_resume(
     """Fit the circles' radial SVM in two sittings, and return its weights after every step.
 
     The first sitting ends after ``stop_after`` steps. The second knows only the table and what
-    the first saved in ``progress``.
+    the first saved in ``progress``. A folder that was begun on another ``data_dir`` is refused.
     """
     output_dir = output_dir or new_folder(spark, "svm_fit_resume")
     rows = examples(inputs.training_points(spark, data_dir, "circles"))
     basis = linear_basis([models.FeatureMap("radial")])
     progress, descent = StoredTable(spark, f"{output_dir}/progress"), presets.CIRCLES_RADIAL
+    claim_folder(spark, output_dir, data_dir=data_dir, descent=descent)
     for iterations in (min(stop_after, descent.iterations), descent.iterations):
         descend_with_saves(rows, Problem(replace(descent, iterations=iterations), basis), progress)
     return progress.read()
@@ -127,21 +129,58 @@ def rbf_svm_per_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("id", "set_id", (F.col("y") != 0).alias("is_train"), "weight", "score")
 
 
+def rbf_svm_full_gram_wide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A Gaussian-kernel SVM with every labelled wide vector a landmark, applied to unseen ones.
+
+    The scaler, landmarks and weights are saved as ``model``, and the scores come from that folder
+    alone. They are stored as ``predictions``, beside ``costs`` and the hold-out ``metrics``.
+    """
+    output_dir = output_dir or new_folder(spark, "rbf_svm_full_gram_wide")
+    svm = models.FullGramSvm(Gaussian.from_gamma(presets.SVC_GAMMA), rate=0.00025, penalty=0.000001)
+    predictions = StoredTable(spark, f"{output_dir}/predictions")
+    with cached(inputs.wide_points(spark, data_dir, keep_unlabelled=True)) as points:
+        landmarks = _without_test_labels(inputs.labelled(points))
+        scaler = models.Scaler().fit(inputs.labelled(landmarks))
+        fitted = svm.fit(scaler.transform(landmarks))
+        models.save_model(spark, PipelineModel([scaler, fitted]), f"{output_dir}/model")
+        scored = models.load_model(spark, f"{output_dir}/model").transform(_unseen(points))
+        predictions.replace(scored.select(F.col("id").alias("vector_id"), "label", "score", "prediction"))
+    two_classes = predictions.read().withColumn("label", (F.col("label") >= 1).cast("int"))
+    _store_reports(fitted.costs, two_classes, output_dir)
+    return predictions.read()
+
+
+def poly_svm_full_gram(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A polynomial-kernel SVM on the circles with every point a landmark: its weight and score.
+
+    It is saved as ``model``, beside ``costs`` and the hold-out ``metrics``.
+    """
+    output_dir = output_dir or new_folder(spark, "poly_svm_full_gram")
+    points = inputs.labelled(inputs.plane_points(spark, data_dir, "circles"))
+    svm = models.PolynomialGramSvm(presets.POLYNOMIAL.degree, presets.UNIT_GRAM_ROWS)
+    model = _fit_and_save(svm, _without_test_labels(points), output_dir)
+    _store_reports(model.costs, model.transform(_unseen(points)), output_dir)
+    return model.with_weights(model.transform(points)).select(
+        "id", is_training().alias("is_train"), "weight", F.lit(model.bias).alias("bias"), "score"
+    )
+
+
 def svc_rbf_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The moons' support vector classifier, saved as ``model``: one row per support vector.
+    """The moons' support vectors: the training rows on or inside the margin, with coefficients.
 
-    Support vectors are in standardised coordinates. The intercept, gamma and the scaler's
-    statistics are repeated on every row, so the table alone is enough to score a point.
+    They are in standardised coordinates. The intercept, gamma and the scaler's statistics are
+    repeated on every row, so the table alone is enough to score a point. ``model`` is the same
+    classifier on a few landmarks, which scores far faster.
     """
     points = inputs.training_points(spark, data_dir, "moons")
-    pipeline = Pipeline(stages=[models.Scaler(), models.GaussianSvc(presets.SVC_GAMMA)])
-    scaler, svc = _fit_and_save(pipeline, points, output_dir).stages
-    support_vectors = small_table(
-        spark,
-        "pos int, support_vector array<double>, coefficient double",
-        range(len(svc.coefficients)),
-        to_lists(svc.support_vectors),
-        svc.coefficients,
+    svc = models.GaussianSvc(presets.SVC_GAMMA, max_iterations=100, gap=SUPPORT_VECTOR_GAP)
+    scaler, svc = _fit_and_save(Pipeline(stages=[models.Scaler(), svc]), points, output_dir).stages
+    support_vectors = svc.support_vectors(scaler.transform(points)).select(
+        "id", F.col("features").alias("support_vector"), "coefficient"
     )
     constants = {
         "intercept": svc.intercept,
@@ -157,7 +196,7 @@ def svc_rbf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.col("label")
     points = inputs.wide_points(spark, data_dir, keep_unlabelled=True)
     points = points.withColumn("label", (label >= 1).cast("int"))
-    stages = [models.Scaler(), models.GaussianSvc(presets.SVC_GAMMA)]
+    stages = [models.Scaler(), models.GaussianSvc(presets.SVC_GAMMA, landmarks="centres")]
     with cached(inputs.labelled(points).where(is_training())) as train:
         scored = Pipeline(stages=stages).fit(train).transform(_unseen(points))
     return scored.select(F.col("id").alias("vector_id"), "label", "score", "prediction")
@@ -170,5 +209,15 @@ def _fit_and_save(estimator: Estimator, points: DataFrame, output_dir: str | Non
     return model
 
 
+def _store_reports(costs: list[float], held_out: DataFrame, output_dir: str) -> None:
+    spark = held_out.sparkSession
+    StoredTable(spark, f"{output_dir}/costs").replace(cost_table(spark, costs))
+    StoredTable(spark, f"{output_dir}/metrics").replace(confusion_counts(held_out))
+
+
+def _without_test_labels(points: DataFrame) -> DataFrame:
+    return points.withColumn("label", F.when(is_training(), F.col("label")))
+
+
 def _unseen(points: DataFrame) -> DataFrame:
     return points.where(F.col("label").isNull() | ~is_training())

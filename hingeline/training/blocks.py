@@ -1,58 +1,59 @@
 """Training rows packed for many passes.
 
 An iterative fit reads the same rows dozens of times and keeps only a model-sized sum of each
-pass. The rows are therefore converted once, to blocks of NumPy arrays in a cached DataFrame. A
-pass is then one stage without a shuffle or newly generated code, in which every block is a few
-matrix products. The blocks are checkpointed too: that keeps the plan of a pass tiny, and a lost
-executor's blocks are read back instead of being derived again.
+pass. The rows are therefore converted once, to cached blocks of NumPy arrays, and a pass is
+Spark's tree reduction over them: it has no query to plan and no code to generate, and every block
+is a few matrix products. A lost executor's blocks are derived again from the input.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hingeline.errors import NoTrainingRowsError
 from hingeline.matrices import VALUES_PER_BLOCK, MatrixFunction, to_matrix
-from hingeline.workspace import cached, checkpoint
 
 Block = dict[str, np.ndarray]
+Summary = TypeVar("Summary")
 
-# Below this much arithmetic, starting another task costs more than it saves.
+BYTES_PER_TASK = 2**27
+# Fewer bytes are split further for idle cores, but below this much arithmetic that does not pay.
 MIN_VALUES_PER_TASK = 1_000_000
-# About this many partial sums are added up in one place.
-FAN_IN = 256
-
-_MIN_MERGED_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class RowBlocks:
     """Cached blocks, each holding a matrix of ``features`` and a vector per other column."""
 
-    frame: DataFrame
-    partitions: int
+    blocks: RDD[Block]
     rows: int
     width: int
 
     def width_under(self, basis: MatrixFunction) -> int:
         return basis(np.zeros((1, self.width))).size
 
-    def sum(self, of_block: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """Add up ``of_block`` over all blocks, as a tree when there are many partitions."""
-        partials, count = _sum_per_partition(self.frame, of_block), self.partitions
-        while count > FAN_IN:
-            count = math.ceil(count / FAN_IN)
-            partials = _sum_per_partition(partials.repartition(count), np.asarray)
-        return sum(pickle.loads(row.packed) for row in partials.collect())
+    def sum(self, of_block: Callable[[Block], Summary]) -> Summary:
+        return self.reduce(of_block, operator.add)
+
+    def reduce(
+        self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
+    ) -> Summary:
+        return self.blocks.map(of_block).treeReduce(merge, self._tree_depth())
+
+    def _tree_depth(self) -> int:
+        """As many levels as leave about 256 partial results to merge in one place."""
+        return max(1, math.ceil(math.log(self.blocks.getNumPartitions(), 256)))
 
 
 @contextmanager
@@ -69,38 +70,41 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
             for start in range(0, len(batch), block_rows):
                 yield _pack(batch.slice(start, block_rows))
 
-    packed = checkpoint(rows.mapInArrow(pack, "packed binary, rows bigint, width bigint"))
-    census = packed.withColumn("partition", F.spark_partition_id()).agg(
-        F.sum("rows"), F.min("width"), F.max("width"), F.max("partition") + 1
-    )
-    size, width, greatest_width, partitions = census.first()
-    if not size:
-        raise NoTrainingRowsError()
-    if width != greatest_width:
-        raise ValueError("feature vectors must be present and equally long")
-
-    # A pass is one wave of tasks. Merging many partitions evens them out; a few need a shuffle.
-    worthwhile = math.ceil(size * max(values_per_row, width, 1) / MIN_VALUES_PER_TASK)
-    tasks = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
-    if partitions > _MIN_MERGED_PARTITIONS * (tasks - 1):
-        balanced = packed.select("packed").coalesce(tasks)
-    else:
-        balanced = checkpoint(packed.select("packed").repartition(tasks))
-    with cached(balanced):
-        yield RowBlocks(balanced, tasks, size, width)
+    with ExitStack() as caches:
+
+        def cache(blocks: RDD[Block]) -> RDD[Block]:
+            caches.callback(blocks.unpersist)
+            return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+        blocks = cache(rows.mapInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(*row)))
+        filled = blocks.mapPartitions(_census).collect()
+        if not filled:
+            raise NoTrainingRowsError()
+        sizes, byte_counts, widths = zip(*filled)
+        width, *other_widths = set.union(*widths)
+        if other_widths:
+            raise ValueError("feature vectors must be present and equally long")
+
+        worthwhile = math.ceil(sum(sizes) * max(values_per_row, width) / MIN_VALUES_PER_TASK)
+        by_bytes = math.ceil(sum(byte_counts) / BYTES_PER_TASK)
+        tasks = max(by_bytes, min(worthwhile, blocks.context.defaultParallelism), 1)
+        if tasks > len(filled):
+            dealt = blocks.mapPartitionsWithIndex(lambda first, own: enumerate(own, first))
+            blocks = cache(dealt.partitionBy(tasks, int).values())
+        yield RowBlocks(blocks.coalesce(tasks), sum(sizes), width)
 
 
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     block = {name: batch[name].to_numpy() for name in batch.column_names if name != "features"}
     block["features"] = np.asfortranarray(to_matrix(batch["features"]))
-    rows, width = block["features"].shape
-    return pa.record_batch({"packed": [pickle.dumps(block)], "rows": [rows], "width": [width]})
-
+    return pa.record_batch({"packed": [pickle.dumps(block)]})
 
-def _sum_per_partition(frame: DataFrame, value_of: Callable) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (cell.as_buffer() for batch in batches for cell in batch["packed"])
-        total = sum(value_of(pickle.loads(cell)) for cell in cells)
-        yield pa.record_batch({"packed": [pickle.dumps(total)]})
 
-    return frame.mapInArrow(add_up, frame.schema)
+def _census(blocks: Iterator[Block]) -> list[tuple[int, int, set[int]]]:
+    """The rows, bytes and vector widths of a partition, unless it is empty."""
+    rows, size, widths = 0, 0, set()
+    for block in blocks:
+        rows += len(block["features"])
+        size += sum(column.nbytes for column in block.values())
+        widths.add(block["features"].shape[1])
+    return [(rows, size, widths)] if rows else []

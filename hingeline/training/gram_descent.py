@@ -7,6 +7,8 @@ large dataset in the plane, ``raster_descent`` is linear.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from hingeline.operators.kernel_sums import tiled_sums
 from hingeline.operators.partitioning import lookup_join, split_by_group_size, spread_by
 from hingeline.operators.tiles import Tiles, with_square_blocks
 from hingeline.training.descent import Descent
-from hingeline.workspace import write_and_reread
+from hingeline.workspace import Store, scratch_tables, write_and_reread
 
 # The Gram matrix of this many points is 128 MB.
 MAX_POINTS_IN_TASK = 4096
@@ -36,7 +38,25 @@ def fit_gram_per_group(
     fitted = _fit_in_tasks(small, key, kernel, descent)
     if large is None:
         return fitted
-    return fitted.unionByName(_fit_across_tasks(large, key, kernel, descent))
+    with scratch_tables(points.sparkSession) as store:
+        *_, last = _steps_in_tiles(large, key, kernel, descent, store)
+        return fitted.unionByName(write_and_reread(last.select(*fitted.columns)))
+
+
+def descend_in_tiles(
+    points: DataFrame, kernel: Gaussian, descent: Descent, n: int
+) -> tuple[DataFrame, list[float]]:
+    """One model for all ``(id, y, features)`` rows, of which ``n`` train, at any size and width.
+
+    Returns the ``(features, weight)`` landmarks and the cost before each step.
+    """
+    shortfall = F.greatest(F.abs("y") - F.col("y") * F.col("score"), F.lit(0.0))
+    totals = F.sqrt(F.sum(F.col("weight") ** 2)), F.sum(shortfall)
+    together = points.withColumn("all", F.lit(0))
+    with scratch_tables(points.sparkSession) as store:
+        *earlier, last = _steps_in_tiles(together, "all", kernel, descent, store)
+        costs = [descent.cost(*state.agg(*totals).first(), n) for state in earlier]
+        return write_and_reread(last.select("features", "weight")), costs
 
 
 def _fit_in_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descent) -> DataFrame:
@@ -52,18 +72,23 @@ def _fit_in_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descen
     return spread_by(points, [key]).groupBy(key).applyInArrow(fit_group, schema)
 
 
-def _fit_across_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descent) -> DataFrame:
+def _steps_in_tiles(
+    points: DataFrame, key: str, kernel: Gaussian, descent: Descent, store: Store
+) -> Iterator[DataFrame]:
+    """The points with their ``weight`` and ``score``, at the start and after each step."""
+
     def gram_times(state: DataFrame, vector: Column) -> DataFrame:
         """Add ``sum``, each point's element of the Gram matrix times ``vector``."""
         tiles = Tiles.of(state, state.withColumn("weight", vector.cast("double")), [key])
-        return write_and_reread(state.drop("sum").join(tiled_sums(tiles, kernel), "id"))
+        return store(state.drop("sum").join(tiled_sums(tiles, kernel), "id"))
 
     y, n, weight, product = (F.col(name) for name in ("y", "n", "weight", "sum"))
     sizes = points.groupBy(key).agg(F.count_if(y != 0).alias("n"))
     start = lookup_join(with_square_blocks(points, [key], MAX_POINTS_IN_TASK // 2), sizes, [key])
-    scored = write_and_reread(start.withColumns({"weight": F.lit(0.0), "sum": F.lit(0.0)}))
+    scored = store(start.withColumns({"weight": F.lit(0.0), "sum": F.lit(0.0)}))
+    yield scored.withColumnRenamed("sum", "score")
     for _ in range(descent.iterations):
         pulled = gram_times(scored, F.when(y * product < 1, y).otherwise(0))
         stepped = F.when(n > 0, descent.step(weight, product, n)).otherwise(weight)
         scored = gram_times(pulled.withColumn("weight", stepped), weight)
-    return scored.select("id", key, "y", "weight", product.alias("score"))
+        yield scored.withColumnRenamed("sum", "score")

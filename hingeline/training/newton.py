@@ -36,12 +36,17 @@ class _Derivatives(NamedTuple):
 
 
 def minimise_hinge(
-    blocks: RowBlocks, basis: MatrixFunction, penalties: np.ndarray, max_iterations: int
-) -> np.ndarray:
-    """Weights that minimise ``penalties · w² / 2`` plus the mean hinge loss.
+    blocks: RowBlocks,
+    basis: MatrixFunction,
+    penalties: np.ndarray,
+    max_iterations: int,
+    max_gap: float | None = None,
+) -> tuple[np.ndarray, float]:
+    """Weights that minimise ``penalties · w² / 2`` plus the mean hinge loss, and the last ``s``.
 
     The blocks hold ``y`` and ``features``, which ``basis`` turns into one input per weight. A
-    weight with penalty 0, such as a free intercept, is not penalised.
+    weight with penalty 0, such as a free intercept, is not penalised. ``max_gap`` takes the place
+    of the usual tolerance.
     """
     weights, smoothing = np.zeros(len(penalties)), _FIRST_SMOOTHING
     penalised = penalties > 0
@@ -54,9 +59,9 @@ def minimise_hinge(
         # The loss's slopes are a dual solution, so this gap bounds the distance to the optimum.
         gap = loss.smoothing_error + (gradient[penalised] ** 2 / penalties[penalised]).sum() / 2
         objective = loss.hinge + penalties @ weights**2 / 2
-        tolerance = np.clip(RELATIVE_TOLERANCE * objective, *TOLERANCE_RANGE)
+        tolerance = max_gap or np.clip(RELATIVE_TOLERANCE * objective, *TOLERANCE_RANGE)
         if max(gap, expected_gain) < tolerance:
-            return weights
+            return weights, smoothing
 
         trials = weights + np.outer(STEP_LENGTHS, direction)
         objectives = _smooth_losses(blocks, basis, trials, smoothing) + trials**2 @ penalties / 2
@@ -64,7 +69,7 @@ def minimise_hinge(
         if loss.smoothing_error > max(expected_gain, tolerance / 2):
             smoothing /= _SHARPENING
     log.warning("stopped at the limit of %d iterations, not yet proven optimal", max_iterations)
-    return weights
+    return weights, smoothing
 
 
 def _derivatives(

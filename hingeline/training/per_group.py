@@ -1,7 +1,7 @@
 """One linear SVM per group, for many groups of very uneven size.
 
-A group that fits in a task is shuffled there once and takes all its steps in memory. The groups
-that do not fit stay spread over the cluster and step together, sharing one pass per step.
+A group within a task's share of the rows is shuffled there once and takes all its steps in memory.
+Larger groups stay spread over the cluster and step together, sharing one pass per step.
 """
 
 from __future__ import annotations
@@ -20,16 +20,14 @@ from pyspark.sql import functions as F
 from hingeline.functions.feature_maps import MAX_WEIGHTS, map_terms
 from hingeline.functions.margins import signed
 from hingeline.functions.vectors import coordinates
-from hingeline.operators.partitioning import lookup_join, shard_of, split_by_group_size
+from hingeline.operators.partitioning import lookup_join, shard_of, split_off_hot_groups
 from hingeline.operators.small_groups import reduce_groups
 from hingeline.sources.tables import small_table
 from hingeline.training.blocks import Block, row_blocks
 from hingeline.training.descent import Descent
-from hingeline.workspace import cached, checkpoint
+from hingeline.workspace import checkpoint
 
-# A million points under the widest feature map are 64 MB.
-MAX_ROWS_IN_TASK = 1_000_000
-# Larger groups train in waves of about this many, so that a pass's weights and sums stay small.
+# Large groups train in waves of about this many, so that a pass's weights and sums stay small.
 GROUPS_PER_WAVE = 4096
 
 _SETTINGS = ("feature_map", "weights", "learning_rate", "svm_lambda", "max_iteration")
@@ -49,8 +47,9 @@ def fit_per_group(
     a, b = coordinates("features", range(2))
     period = F.lit(0) if period is None else period
     columns = {"period": period, "y": signed(F.col("label")), "a": a, "b": b}
-    rows, models = points.withColumns(columns).select(key, *columns), models.select(key, *_SETTINGS)
-    small, large = split_by_group_size(rows, [key], MAX_ROWS_IN_TASK)
+    models = models.select(key, *_SETTINGS)
+    rows = checkpoint(points.withColumns(columns).select(key, *columns))
+    small, large = split_off_hot_groups(rows, key)
     waves = [] if large is None else _fit_across_tasks(large, models, key)
     return reduce(DataFrame.unionByName, waves, _fit_in_tasks(small, models, key))
 
@@ -80,12 +79,11 @@ def _fit_group(rows: pa.Table) -> dict | None:
 
 
 def _fit_across_tasks(rows: DataFrame, models: DataFrame, key: str) -> list[DataFrame]:
-    with cached(rows):
-        extents = F.count("*").alias("n"), F.collect_set("period").alias("periods")
-        groups = checkpoint(models.join(rows.groupBy(key).agg(*extents), key))
-        waves = math.ceil(groups.count() / GROUPS_PER_WAVE)
-        members = (groups.where(shard_of(key, F.lit(waves)) == n).collect() for n in range(waves))
-        return [_fit_wave(rows, wave, key) for wave in members if wave]
+    extents = F.count("*").alias("n"), F.collect_set("period").alias("periods")
+    groups = checkpoint(models.join(rows.groupBy(key).agg(*extents), key))
+    waves = math.ceil(groups.count() / GROUPS_PER_WAVE)
+    members = (groups.where(shard_of(key, F.lit(waves)) == n).collect() for n in range(waves))
+    return [checkpoint(_fit_wave(rows, wave, key)) for wave in members if wave]
 
 
 def _fit_wave(rows: DataFrame, groups: Sequence[Row], key: str) -> DataFrame:
@@ -98,7 +96,7 @@ def _fit_wave(rows: DataFrame, groups: Sequence[Row], key: str) -> DataFrame:
     descents = [_descent(group) for group in groups]
     weights, steps = [np.array(group.weights) for group in groups], [0] * len(groups)
     periods = sorted({period for group in groups for period in group.periods})
-    with row_blocks(examples) as blocks:
+    with row_blocks(examples, 4 * MAX_WEIGHTS) as blocks:
         for period, done in product(periods, range(max(each.iterations for each in descents))):
             running = {
                 number: (group.feature_map, weights[number])

@@ -43,6 +43,13 @@ def large_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A copy of the sample tables with nulls and repeats, where the samples come with one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else pytest.skip("the samples have no odd copy")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -75,11 +82,10 @@ def tiny_limits(monkeypatch, settings):
     monkeypatch.setattr(kernel_sums, "MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr(kernel_sums, "LARGE_TILE_SIDE", 16)
     monkeypatch.setattr(bandwidth, "ROWS_PER_SHARD", 2000)
-    monkeypatch.setattr(per_group, "MAX_ROWS_IN_TASK", 15)
+    monkeypatch.setattr(partitioning, "MAX_ROWS_IN_TASK", 15)
     monkeypatch.setattr(per_group, "GROUPS_PER_WAVE", 2)
     monkeypatch.setattr(pairing, "LABELS_PER_SALT", 10)
     monkeypatch.setattr(blocks, "MIN_VALUES_PER_TASK", 1)
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from hingeline.errors import NoTrainingRowsError
+from hingeline.errors import NoTrainingRowsError, OtherRunError
 from hingeline.experiment import Experiment
 from hingeline.models import load_model
+from hingeline.operators.evaluation import confusion_counts
+from hingeline.operators.splitting import split
 from hingeline.plans import experiments, experiments_sql
 from hingeline.sources import generators, inputs
 from hingeline.sources.stored_table import StoredTable
@@ -13,6 +15,16 @@ from tests.awkward_tables import write_rows
 from tests.support import arrays_of, gaussian_matrix, plain_descent, run_sql, trains
 
 
+@pytest.mark.parametrize("scale", [1, 0.05])
+def test_two_crowds_closer_than_the_grid_are_told_apart(spark, tmp_path, scale):
+    rings = [(row.id, row.label, row.features) for row in generators.circles(spark, 3000).collect()]
+    moved = [(n, label, [0.885 - 0.02 * label, 0.0] if n % 20 < 2 else x) for n, label, x in rings]
+    rows = [(n, label, [scale * a, scale * b]) for n, label, (a, b) in moved]
+    write_rows(tmp_path / "circles.parquet", "circles", rows)
+    job = experiments.circles_rbf
+    assert_matches_the_full_gram_matrix(spark, str(tmp_path), tmp_path, job, "circles", 0.00015, 1e-6)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "medium_dir"])
 @pytest.mark.parametrize(
     ("job", "table", "rate", "penalty"),
@@ -26,6 +38,10 @@ def test_the_raster_matches_training_on_the_full_gram_matrix(
     spark, request, tmp_path, tables, job, table, rate, penalty
 ):
     data_dir = request.getfixturevalue(tables)
+    assert_matches_the_full_gram_matrix(spark, data_dir, tmp_path, job, table, rate, penalty)
+
+
+def assert_matches_the_full_gram_matrix(spark, data_dir, tmp_path, job, table, rate, penalty):
     points = inputs.labelled(inputs.plane_points(spark, data_dir, table))
     ids, labels, features = arrays_of(points, "id", "label", "features")
     is_train = np.array(list(map(trains, ids)))
@@ -39,11 +55,11 @@ def test_the_raster_matches_training_on_the_full_gram_matrix(
 
     report = job(spark, data_dir, str(tmp_path)).first()
     assert report.n_train == is_train.sum()
-    assert (report.tp + report.fn, report.fp + report.tn) == (tp + fn, fp + tn)
-    assert (report.tp, report.fp) == pytest.approx((tp, fp), abs=2 + 0.005 * len(truth))
-    [history] = arrays_of(StoredTable(spark, f"{tmp_path}/costs").read(), "cost")
-    assert history[0] == 1
-    np.testing.assert_allclose(np.median(history), np.median(costs), rtol=0.15)
+    assert (report.tp, report.fp, report.fn, report.tn) == (tp, fp, fn, tn)
+    [history] = arrays_of(spark.read.parquet(f"{tmp_path}/costs"), "cost")
+    np.testing.assert_allclose(history, costs, rtol=1e-4)
+    [scores] = arrays_of(load_model(spark, f"{tmp_path}/model").transform(points), "score")
+    np.testing.assert_allclose(scores, gram @ weights, atol=1e-5 * abs(scores).max())
 
 
 @pytest.mark.parametrize(
@@ -56,10 +72,14 @@ def test_the_raster_matches_training_on_the_full_gram_matrix(
         experiments.circles_svc_100,
     ],
 )
-def test_the_classifier_separates_each_dataset(spark, medium_dir, job):
-    report = job(spark, medium_dir).first()
+def test_the_classifier_separates_each_dataset(spark, medium_dir, tmp_path, job):
+    report = job(spark, medium_dir, str(tmp_path)).first()
     assert report.n_train >= 4000
     assert report.f1 >= 0.93
+    _, test = split(inputs.plane_points(spark, medium_dir, experiments.EXPERIMENTS[job.__name__].table))
+    saved = load_model(spark, f"{tmp_path}/model")
+    assert confusion_counts(saved.transform(test)).first().f1 == report.f1
+    assert saved.stages[-1].mean_residual < 1e-6
 
 
 def test_odd_rows_are_counted_and_do_not_spoil_the_classifier(spark, tmp_path):
@@ -84,7 +104,7 @@ def test_a_table_with_nothing_to_train_on(spark, tmp_path):
         experiments.blobs_linear(spark, str(tmp_path))
 
 
-def test_the_suite_carries_on_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_suite_carries_on_after_a_stop(spark, awkward_dir, small_dir, tmp_path, monkeypatch):
     started, failing, run = [], {"moons_rbf", "circles_svc_100"}, Experiment.run
 
     def watched_run(experiment, *arguments):
@@ -96,6 +116,8 @@ def test_the_suite_carries_on_after_a_stop(spark, awkward_dir, tmp_path, monkeyp
     monkeypatch.setattr(Experiment, "run", watched_run)
     with pytest.raises(OSError, match="made to fail"):
         experiments.experiment_suite(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(OtherRunError):
+        experiments.experiment_suite(spark, small_dir, str(tmp_path))
     started.clear()
     failing.clear()
     results = experiments.experiment_suite(spark, awkward_dir, str(tmp_path)).collect()

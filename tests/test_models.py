@@ -132,7 +132,63 @@ def test_the_support_vector_table_is_the_whole_model(spark, request, tables, tmp
     scaled = (arrays_of(points, "features")[0] - shared.means) / shared.deviations
     by_hand = gaussian_matrix(scaled, vectors, (2 * shared.gamma) ** -0.5) @ coefficients
     [scores] = arrays_of(models.load_model(spark, f"{tmp_path}/model").transform(points), "score")
-    np.testing.assert_allclose(by_hand + shared.intercept, scores, atol=1e-6)
+    np.testing.assert_allclose(by_hand + shared.intercept, scores, atol=0.01)
+    assert abs(coefficients).max() <= 1 and abs(coefficients.sum()) < 0.01
+
+
+def solve_dual(gram, y, c):
+    """The exact signed coefficients and intercept, by optimising the worst pair again and again."""
+    signed, low, high = np.zeros(len(y)), np.minimum(c * y, 0), np.maximum(c * y, 0)
+    while True:
+        wish = y - gram @ signed
+        up = np.where(signed < high, wish, -np.inf).argmax()
+        down = np.where(signed > low, wish, np.inf).argmin()
+        if wish[up] - wish[down] < 1e-6:
+            return signed, wish[up]
+        step = (wish[up] - wish[down]) / max(2 - 2 * gram[up, down], 1e-12)
+        step = min(step, high[up] - signed[up], signed[down] - low[down])
+        signed[[up, down]] += step, -step
+
+
+def test_the_support_vectors_are_those_of_the_exact_dual_solution(spark, small_dir):
+    points = inputs.training_points(spark, small_dir, "moons")
+    ids, labels, raw = arrays_of(points, "id", "label", "features")
+    gram = gaussian_matrix(raw / raw.std(axis=0), raw / raw.std(axis=0), 5**0.5)
+    expected, intercept = solve_dual(gram, np.where(labels < 1, -1.0, 1.0), 1.0)
+    table = training.svc_rbf_fit(spark, small_dir)
+    found = dict(table.select("id", "coefficient").collect())
+    assert set(found) == set(ids[expected != 0])
+    assert [found.get(each, 0) for each in ids] == pytest.approx(expected, abs=0.02)
+    assert table.first().intercept == pytest.approx(intercept, abs=0.01)
+
+
+def test_a_distant_cluster_of_one_row_in_ten_thousand_gets_a_landmark(spark):
+    moved = F.transform("features", lambda x: x + F.when(F.col("id") % 10_000 == 7, 50).otherwise(0))
+    points = generators.moons(spark, 100_000).withColumn("features", moved)
+    model = models.Nystroem(Gaussian.from_gamma(0.1)).fit(points)
+    assert (model.landmarks > 40).any() and model.mean_residual < 1e-7
+    again = models.Nystroem(Gaussian.from_gamma(0.1)).fit(points.repartition(7))
+    assert again.mean_residual < 1e-7
+
+
+def test_more_strays_than_landmarks_do_not_starve_the_bulk(spark):
+    scale = F.when(F.col("id") % 200 == 7, 1000).otherwise(1)
+    points = generators.moons(spark, 40_000)
+    points = points.withColumn("features", F.transform("features", lambda x: x * scale))
+    assert models.Nystroem(Gaussian.from_gamma(0.1)).fit(points).mean_residual < 1 / 200
+
+
+@pytest.mark.parametrize("job", [training.svm_fit_wide, training.poly_svm_fit])
+def test_the_saved_model_has_the_returned_weights(spark, small_dir, tmp_path, job):
+    weights = [weight for _, weight in rows_of(job(spark, small_dir, str(tmp_path)))]
+    [saved] = models.load_model(spark, f"{tmp_path}/model").stages
+    assert saved.weights == weights and saved.features[-1].width == len(weights) - 1
+
+
+def test_the_saved_scaler_gives_the_returned_rows(spark, small_dir, tmp_path):
+    [returned] = arrays_of(features.standard_scale(spark, small_dir, str(tmp_path)), "features")
+    saved = models.load_model(spark, f"{tmp_path}/model")
+    assert (arrays_of(saved.transform(inputs.wide_vectors(spark, small_dir)), "features") == returned).all()
 
 
 def test_the_classifier_solves_the_classical_problem(spark):

@@ -10,18 +10,19 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from hingeline import models
-from hingeline.errors import NoTrainingRowsError
+from hingeline.errors import NoTrainingRowsError, OtherRunError
 from hingeline.functions.kernels import Gaussian
 from hingeline.matrices import with_ones
 from hingeline.models.linear_svm import linear_basis
 from hingeline.models.stage import examples
 from hingeline.plans import stored_models, stored_models_sql, training
-from hingeline.sources import inputs
+from hingeline.sources import generators, inputs
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import POINTS, points_from_arrays
-from hingeline.training import gram_descent
+from hingeline.training import gram_descent, raster_descent
 from hingeline.training.blocks import RowBlocks, row_blocks
 from hingeline.training.descent import Descent, Problem, descend
+from hingeline.training.per_group import fit_per_group
 from hingeline.training.resumable import descend_with_saves
 from hingeline.training.trials import Split, run_trials
 from tests.support import (
@@ -53,14 +54,24 @@ def test_three_steps_by_hand_on_any_partitioning(four_points, partitions):
 
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("partitions", [1, 9])
-def test_partial_sums_are_added_as_a_tree(four_points, partitions):
+def test_the_sums_of_several_tasks_add_up(four_points, partitions):
     model = models.LinearSvm(BY_HAND).fit(four_points.repartition(partitions))
     assert model.weights == PATH_BY_HAND[-1]
 
 
-def test_a_fit_survives_the_loss_of_its_cache(spark, four_points):
+def test_tasks_grow_with_the_input_beyond_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("hingeline.training.blocks.BYTES_PER_TASK", 17_000)
+    for size in (2000, 12_000):
+        with row_blocks(examples(generators.moons(spark, size))) as blocks:
+            assert blocks.blocks.getNumPartitions() == size // 1000
+            assert blocks.sum(lambda block: len(block["y"])) == size
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_a_fit_survives_the_loss_of_its_cache(four_points):
     with row_blocks(examples(four_points)) as blocks:
-        spark.catalog.clearCache()
+        for cache in blocks.blocks.context._jsc.getPersistentRDDs().values():
+            cache.unpersist(True)
         [trace] = descend(blocks, [Problem(BY_HAND, with_ones)])
     assert trace.weights.tolist() == PATH_BY_HAND[-1]
 
@@ -139,22 +150,108 @@ def test_flawed_vectors_are_refused(spark, flawed, partitions):
         models.LinearSvm(BY_HAND).fit(points.repartitionByRange(partitions, "id"))
 
 
-def test_the_raster_refuses_points_outside_the_plane(spark):
-    with pytest.raises(ValueError, match="exactly two"):
-        models.FullGramSvm(Gaussian(0.1), 0.1, 0.1).fit(points_from_arrays(spark, [[1, 2, 3]], [1]))
+def gram_cases():
+    random = np.random.default_rng(2)
+    cloud = random.normal(0, 0.4, (300, 2))
+    strays = [[40.0, -3.0], [-1e9, 1e9], [1e200, -1e300], [1.7e308, 0]]
+    return {
+        "on_a_grid": (np.vstack([cloud, cloud[:20], strays]), {}, 50),
+        "too_wide_an_area": (cloud, {"MAX_CELLS": 1}, 5),
+        "five_features": (random.normal(0, 0.1, (200, 5)), {}, 5),
+        "too_many_to_broadcast": (random.normal(0, 0.1, (60, 3)), {"MAX_LANDMARKS": 10}, 2),
+    }
+
+
+@pytest.mark.parametrize("case", gram_cases())
+def test_every_way_to_the_full_gram_model_gives_the_same_one(spark, monkeypatch, case):
+    features, limits, iterations = gram_cases()[case]
+    monkeypatch.setattr(gram_descent, "MAX_POINTS_IN_TASK", 32)
+    for name, value in limits.items():
+        monkeypatch.setattr(models.kernel_svm, name, value)
+    y = np.sign(features[:, 0]) * (np.arange(len(features)) % 7 > 0)
+    points = points_from_arrays(spark, features, [int(sign > 0) if sign else None for sign in y])
+    svm = models.FullGramSvm(Gaussian(0.1), 0.01, 0.001, iterations, nominal_points=len(features))
+    model = svm.fit(points)
+
+    gram = gaussian_matrix(features, features, 0.1)
+    weights, costs = plain_descent(gram, y, 0.01, 0.001, iterations)
+    np.testing.assert_allclose(model.costs, costs, rtol=1e-6)
+    [scores], near = arrays_of(model.transform(points), "score"), abs(features).max(axis=1) < 1e10
+    np.testing.assert_allclose(scores[near], (gram @ weights)[near], atol=1e-5)
+
+
+def test_the_grid_reproduces_the_kernel_wherever_the_points_lie():
+    points, field = np.random.default_rng(0).uniform(-0.5, 0.5, (2000, 2)), {}
+    [(cell, _, *factors)] = raster_descent._cells(points[:1], 0.05)
+    raster_descent._spread(field, cell, *factors, np.ones(1))
+    runs = raster_descent._cells(points, 0.05)
+    values = np.concatenate([raster_descent._read(field, cell, *rest) for cell, _, *rest in runs])
+    assert abs(values - gaussian_matrix(points[:1], points, 0.1)).max() < raster_descent.KERNEL_ERROR
+
+
+@pytest.fixture
+def task_sizes(monkeypatch):
+    """The rows in each task of the first training pass."""
+    sizes, reduce = [], RowBlocks.reduce
+
+    def watched(self, *functions):
+        if not sizes:
+            lengths = self.blocks.map(lambda block: len(block["features"]))
+            sizes.extend(map(sum, lengths.glom().collect()))
+        return reduce(self, *functions)
+
+    monkeypatch.setattr(RowBlocks, "reduce", watched)
+    return sizes
+
+
+def test_no_task_holds_most_of_a_dense_dataset(spark, task_sizes):
+    crowded = F.transform("features", lambda x: x / 100 + 0.3)
+    points = generators.circles(spark, 50_000).withColumn("features", crowded)
+    models.FullGramSvm(Gaussian(0.1), 0.00015, 0.000001, iterations=1).fit(points)
+    assert sum(task_sizes) == 50_000 and max(task_sizes) < 20_000
+
+
+def test_a_tenth_of_a_large_feed_spans_tasks_and_the_feed_is_read_once(spark, settings, task_sizes):
+    settings("spark.sql.shuffle.partitions", 8)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    key = F.when(F.col("id") < 70_000, 0).otherwise(F.col("id") % 100 + 1).alias("key")
+    features = F.array(F.sin("id"), F.cos("id")).alias("features")
+    points = spark.range(700_000).select(key, (F.sin("id") > 0.3).cast("int").alias("label"), features)
+    schema = "key long, feature_map string, weights array<double>, learning_rate double,"
+    settings_by_key = [(n, "linear", [0.0] * 3, 2.0, 0.01, 3) for n in range(101)]
+    starts = table_of(spark, f"{schema} svm_lambda double, max_iteration int", settings_by_key)
+    fitted = fit_per_group(points.mapInArrow(counted, points.schema), starts, "key").collect()
+
+    x = np.arange(70_000)
+    terms = with_ones(np.column_stack([np.sin(x), np.cos(x)]))
+    expected, _ = plain_descent(terms, np.sign(np.sin(x) - 0.3), 2.0 / 70_000, 0.01, 3)
+    assert len(fitted) == 101 and min(fitted).weights == pytest.approx(expected, abs=1e-9)
+    assert len(task_sizes) > 1 and reads.value == 700_000
+
+
+def test_resuming_on_other_tables_is_refused(spark, small_dir, awkward_dir, tmp_path):
+    training.svm_fit_resume(spark, small_dir, str(tmp_path))
+    with pytest.raises(OtherRunError):
+        training.svm_fit_resume(spark, awkward_dir, str(tmp_path))
 
 
 def test_a_fit_that_fails_while_saving_resumes_from_the_save_before(spark, four_points, tmp_path):
     class FailsAtSecondSave(StoredTable):
-        def append(self, rows):
+        def append(self, rows, batch):
             if self.exists():
                 raise OSError("made to fail")
-            super().append(rows)
+            super().append(rows, batch)
 
     rows, problem = examples(four_points), Problem(BY_HAND, with_ones)
     with pytest.raises(OSError):
-        descend_with_saves(rows, problem, FailsAtSecondSave(spark, str(tmp_path)), save_every=1)
-    progress = StoredTable(spark, str(tmp_path))
+        descend_with_saves(rows, problem, FailsAtSecondSave(spark, f"{tmp_path}/saves"), save_every=1)
+    progress = StoredTable(spark, f"{tmp_path}/saves")
     for _ in range(2):
         descend_with_saves(rows, problem, progress)
         assert [weight for *_, weight in rows_of(progress.read())] == sum(PATH_BY_HAND, [])
