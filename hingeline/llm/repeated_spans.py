@@ -248,4 +248,6 @@ def _gaps(data: bytes, spans: list[dict]) -> Iterator[bytes]:
 
 
 def _text_outside(data: bytes | None, spans: list[dict] | None) -> str | None:
-    return spans and "".join(gap.decode(errors="ignore") for gap in _gaps(data, spans))
+    if data is None:
+        return None
+    return "".join(gap.decode(errors="ignore") for gap in _gaps(data, spans))

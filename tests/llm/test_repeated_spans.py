@@ -110,11 +110,12 @@ def test_crowded_anchors_and_tiny_batches_change_nothing(spark, monkeypatch, tin
 def test_removal_leaves_valid_text_and_every_row(spark):
     passage = prose(1, 40)
     rows = [(1, f"é{passage}é"), (2, f"start ©{passage}è end"), (3, passage), (4, None), (5, "")]
+    rows.append((6, f"{prose(2, 20)}|{passage[:90]}|{prose(3, 20)}"))
     docs = with_clashing_columns(texts_table(spark, rows), "spans")
     cleaned = remove_repeated_spans(docs)
     assert cleaned.columns == docs.columns
     left = {row.doc_id: (row.text, row.spans) for row in cleaned.collect()}
-    texts = {1: rows[0][1], 2: "start  end", 3: "", 4: None, 5: ""}
+    texts = {1: rows[0][1], 2: "start  end", 3: "", 4: None, 5: "", 6: rows[-1][1]}
     assert left == {doc_id: (text, "spans") for doc_id, text in texts.items()}
 
 
