@@ -11,9 +11,10 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from hingeline.llm.batches import bounds_of, numbered, ranges, sorted_distinct
+from hingeline.matrices import scrambled
 
-# The constants of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# Two large odd multipliers, from the SplitMix64 generator.
+_GOLDEN, _ROUND_STEP = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 # A sketch value is its round in the high bits, above this many bits of hash.
 _HASH_BITS = 48
 _EMPTY = 2**64 - 1
@@ -63,7 +64,7 @@ def similarity_sketch(elements: np.ndarray, size: int) -> np.ndarray:
 
 def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     """One hash for each band of consecutive bins."""
-    placed = _mix(sketch + np.arange(len(sketch), dtype=np.uint64) * _GOLDEN)
+    placed = scrambled(sketch + np.arange(len(sketch), dtype=np.uint64) * _GOLDEN)
     return placed.reshape(bands, -1).sum(axis=1).view(np.int64)
 
 
@@ -101,11 +102,5 @@ def overlaps(texts: Sequence[bytes], size: int) -> np.ndarray:
 
 def _round_values(elements: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rounds = rounds[:, None]
-    hashes = _mix(elements + (rounds + 1) * _MIX_1)
+    hashes = scrambled(elements + (rounds + 1) * _ROUND_STEP)
     return hashes, rounds << _HASH_BITS | hashes >> (64 - _HASH_BITS)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> 30) * _MIX_1
-    values = (values ^ values >> 27) * _MIX_2
-    return values ^ values >> 31
