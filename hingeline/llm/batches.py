@@ -28,7 +28,7 @@ def row_function(function: Callable, returns: str) -> Callable[..., Column]:
 def texts_function(
     function: Callable[[pa.Array], pa.Array], returns: str, portion_bytes: int = 2**18
 ) -> Callable[[Column], Column]:
-    """A column function that gives ``function`` whole binary texts, about so many bytes at a time."""
+    """A column function that gives ``function`` whole binary texts, a portion at a time."""
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -91,7 +91,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """``(first, stop)`` of consecutive stretches that total at most ``size``, or of a longer one."""
+    """``(first, stop)`` of consecutive stretches of at most ``size`` in all, or of a longer one."""
     first = 0
     while first < len(bounds) - 1:
         stop = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)

@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 def _move_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Point every edge past its smaller end, to that end's smallest neighbour."""
-    above = join_aggregate(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
+    beyond = _lowest(edges).withColumnRenamed("node", "root")
+    above = join_aggregate(edges, beyond, ["root"], "left")
     return above.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

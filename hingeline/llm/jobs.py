@@ -57,7 +57,7 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names: three base phrases verbatim, and any others fuzzily."""
+    """The licences that each document names: three base phrases verbatim, and all fuzzily."""
 
     def labels(notices: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(f"{notices}.label")), ",")

@@ -2,7 +2,7 @@
 
 1. Every text is sketched once. Texts with the same shingle set become one *node*.
 2. Nodes that agree in a band of the sketch share a bucket. The buckets with the same smallest node
-   form a *neighbourhood*, so a text travels once for all the bands in which it meets the same peers.
+   form a *neighbourhood*, so a text travels once for all bands in which it meets the same peers.
 3. A task compares the full shingle sets of a neighbourhood and emits a spanning forest, not pairs.
 4. A neighbourhood too large for a task is first compared in random parts that each hold its most
    central node, which joins a flood of near copies in linear time. Nodes that are still apart,
@@ -59,7 +59,8 @@ class Similarity:
     miss: float = 1e-9
 
     def __post_init__(self):
-        if min(self.words, self.band_size) < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss < 1:
+        are_shares = 0 < self.threshold <= 1 and 0 < self.miss < 1
+        if min(self.words, self.band_size) < 1 or not are_shares:
             raise ValueError(f"sizes must be positive and shares between 0 and 1 in {self}")
         if self.bands * self.band_size > MAX_SKETCH_SIZE:
             raise ValueError("so low a threshold needs a smaller band_size")
@@ -128,7 +129,7 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rooted = _with_roots(nodes.select("node", "digest", *KEY), roots)
         firsts = rooted.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
         leaders = join_aggregate(rooted, firsts, ["root"]).select("digest", "leader")
-        led = sketches.select(*KEY, "n_shingles", "digest").distinct().join(leaders, "digest", "left")
+        led = sketches.drop("bands").distinct().join(leaders, "digest", "left")
         leader = F.coalesce("leader", F.struct(*KEY)).alias("leader")
         return write_and_reread(led.select(*KEY, "n_shingles", leader))
 
@@ -205,7 +206,7 @@ def _able_to_link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
     This rules out, in linear time, texts that crowd a bucket only by sharing boilerplate.
     """
-    hashes = row_function(lambda text: similarity.shingle_hashes(text).view(np.int64), "array<long>")
+    hashes = row_function(lambda text: similarity.shingle_hashes(text).view("i8"), "array<long>")
     entries = nodes.join(texts, "node").select(
         *nodes.columns, F.explode(hashes("text")).alias("shingle")
     )

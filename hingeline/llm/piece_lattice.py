@@ -38,7 +38,7 @@ class Vocabulary:
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("the model normalizes text, so decoding could not restore it")
         if not model.trainer_spec.byte_fallback:
-            raise ValueError("the model has no byte pieces, so some characters could not be spelled")
+            raise ValueError("the model has no byte pieces, so it cannot spell every character")
         self.adds_space = rules.add_dummy_prefix
 
         spellings, ordinary = [b""] * len(model.pieces), []
@@ -107,7 +107,7 @@ class Lattice:
     """The lattices of non-empty words, with their forward Viterbi scores.
 
     Node ``i`` lies after ``i`` bytes of the words in a row, and node 0 is the start of them all.
-    An edge's *loss* is how far the best path through it falls short of the forward score at its end.
+    An edge's *loss* is by how much its best path falls short of the forward score at its end.
     """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
@@ -167,7 +167,8 @@ class Lattice:
                 word, node = word - 1, ends[word - 1]
             for edge in range(self._edges.item(node - 1), self._edges.item(node)):
                 longer, start = (word, self._ids.item(edge), rest), self._starts.item(edge)
-                heapq.heappush(heap, (loss + self._losses.item(edge), next(newest), word, start, longer))
+                total = loss + self._losses.item(edge)
+                heapq.heappush(heap, (total, next(newest), word, start, longer))
 
 
 def _forward_scores(

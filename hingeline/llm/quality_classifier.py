@@ -1,6 +1,6 @@
 """A quality classifier learned from trusted texts and unlabelled ones, without any bad example.
 
-If a share ``prior`` of the unlabelled texts is good, the risk on the bad ones is the risk of calling
+If a share ``prior`` of the unlabelled texts is good, the risk on the bad ones is that of calling
 all unlabelled texts bad, less ``prior`` times that of calling the trusted ones bad. A model that
 overfits drives this difference below zero, so it is clipped there (Kiryo and others,
 "Positive-unlabeled learning with non-negative risk estimator", 2017):
@@ -124,7 +124,7 @@ class _Loss(NamedTuple):
 
 
 def _estimate_prior(positives: np.ndarray, corpus: RowBlocks) -> float:
-    """A cautious estimate of the share of good texts, by the best-bin rule of Garg and others, 2021.
+    """A cautious estimate of the share of good texts, by the best bin (Garg and others, 2021).
 
     Half of the trusted texts are told from the corpus. Above any score, the corpus has at least the
     prior times the share that the other half has there, and the tightest such bound is taken.
@@ -147,7 +147,7 @@ def _estimate_prior(positives: np.ndarray, corpus: RowBlocks) -> float:
 def _minimise_risk(
     positives: np.ndarray, corpus: RowBlocks, prior: float, subtracted: float
 ) -> np.ndarray:
-    """Minimise the non-negative risk; with nothing ``subtracted``, the corpus just counts as bad."""
+    """Minimise the non-negative risk; with nothing ``subtracted``, the corpus counts as bad."""
     width, penalty = positives.shape[1], _PENALTY / len(positives) ** 0.5
 
     def risks(weights: np.ndarray) -> tuple[_Loss, _Loss]:

@@ -147,7 +147,8 @@ def _broken_rules(cutoffs: Column) -> Column:
 
 
 def _first_passed_rung() -> Column:
-    failed = F.filter(F.lit(list(LADDER)), lambda factor: F.size(_broken_rules(_loosened(factor))) > 0)
+    ladder = F.lit(list(LADDER))
+    failed = F.filter(ladder, lambda factor: F.size(_broken_rules(_loosened(factor))) > 0)
     return F.size(failed)
 
 

@@ -165,7 +165,8 @@ def _pieces(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    wanted = runs.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop", "anchor")).alias("runs"))
+    run = F.struct("start", "stop", "anchor")
+    wanted = runs.groupBy(*KEY).agg(F.collect_set(run).alias("runs"))
     schema = "id long, version long, start int, anchor long, piece binary"
     return texts.dropDuplicates(KEY).join(wanted, KEY).mapInArrow(cut, schema)
 

@@ -1,7 +1,7 @@
 """A uniformly random shuffle into shards of exactly equal size.
 
 The rows lie in *senders* and go to *receivers*, each receiver being a range of one shard's slots.
-How many rows each sender owes each receiver is drawn from the multivariate hypergeometric law, which
+How many rows a sender owes each receiver is drawn from the multivariate hypergeometric law, which
 is the law of those counts under a uniform permutation (Gustedt, "Efficient sampling of random
 permutations", 2008). Senders permute their rows and deal them out by these counts, and receivers
 permute what they get.
@@ -109,7 +109,7 @@ def _permute(rows: DataFrame, holder: str, draw: Column) -> DataFrame:
 def _address(
     sender: Column, place: Column, supply: np.ndarray, demand: np.ndarray, seed: int
 ) -> Column:
-    """The receiver of the row at ``place`` in its sender's queue, and that receiver's first slot."""
+    """The receiver of the row at ``place`` in its sender's queue, with its first slot."""
     first_slots = (demand.cumsum(axis=1) - demand).ravel()
 
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -159,7 +159,8 @@ def _words(texts: pa.Array) -> tuple[_Parts, np.ndarray]:
 
 def _lines(texts: pa.Array) -> _Parts:
     lists = pc.split_pattern(_as_strings(texts), "\n")
-    return _Parts.of(lists, pc.binary_length(pc.ascii_trim_whitespace(lists.flatten())).to_numpy() > 0)
+    trimmed = pc.ascii_trim_whitespace(lists.flatten())
+    return _Parts.of(lists, pc.binary_length(trimmed).to_numpy() > 0)
 
 
 def _as_strings(texts: pa.Array) -> pa.Array:

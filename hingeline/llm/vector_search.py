@@ -1,11 +1,11 @@
 """Approximate search for the largest inner products, over learned partitions.
 
-A router, learned on a bounded sample, files every vector under one partition and sends each query to
+A router, learned on a bounded sample, files each vector under one partition and sends each query to
 its most probable ones. There the vectors are scored exactly. How many partitions to probe is not
 guessed: it is measured, on a sample of the queries, against a search of all rows.
 
 A partition and the queries sent to it meet in tiles of bounded size, so a crowd of equal vectors or
-of like queries spreads over as many tasks as it needs, and only each tile's leaders are shuffled on.
+of like queries spreads over as many tasks as it needs. Only each tile's leaders are shuffled on.
 """
 
 import math
@@ -40,7 +40,7 @@ _FOUND = "query_id long, vec_id long, score double, partition int"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A router, and the table ``(vec_id, embedding, partition)`` of every vector that takes part."""
+    """A router, and the table ``(vec_id, embedding, partition)`` of all vectors that take part."""
 
     router: Router
     vectors: DataFrame
@@ -69,11 +69,13 @@ class VectorIndex:
         asking = routed.select(
             "*", every_shard(shards).alias("shard"), shard_of("vec_id", blocks).alias("block")
         )
-        both = indexed.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
+        both = indexed.withColumn("asks", F.lit(False))
+        both = both.union(asking.withColumn("asks", F.lit(True)))
         keys = ["partition", "shard", "block"]
         found = map_whole_groups(both, keys, partial(_search_tiles, neighbours), _FOUND)
         ranked = first_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], neighbours)
-        return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score", "partition")
+        rank = F.col("place").alias("rank")
+        return ranked.select("query_id", rank, "vec_id", "score", "partition")
 
     def recall_by_probes(self, queries: DataFrame, neighbours: int = NEIGHBOURS) -> np.ndarray:
         """The recall with 1, 2, ... probes, from ``CALIBRATION_QUERIES`` searches of all rows."""

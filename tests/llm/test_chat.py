@@ -41,7 +41,7 @@ def assert_matches_plain_rendering(found, rows, per_segment: int = 512) -> None:
 
 
 def test_each_of_three_speakers_is_the_assistant_once(spark):
-    said = [("system", "Be brief."), ("ada", "Tea?"), ("bo", "Yes 😀"), ("cy", "No."), ("bo", "Two!")]
+    said = zip(["system", "ada", "bo", "cy", "bo"], ["Be brief.", "Tea?", "Yes 😀", "No.", "Two!"])
     turns = table_of(spark, TURNS, ((1, turn, *line) for turn, line in enumerate(said)))
     found = rotate_perspectives(turns.withColumnRenamed("role", "author"), "author").collect()
     views = {row.perspective: row for row in found}

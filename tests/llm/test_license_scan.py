@@ -47,7 +47,7 @@ def distance(a: str, b: str) -> int:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"  -_é\n2", "CC", "by", "cc-BY-nc", "under the ", "MIT license"])))
+@given(st.lists(st.sampled_from([*" -_é\n2", "CC", "by", "cc-BY-nc", "under the ", "MIT license"])))
 def test_every_exact_place_is_found(parts):
     text = "".join(parts)
     n_words, found = SCANNER.scan(text.encode())
@@ -108,8 +108,10 @@ def test_the_job_reports_the_base_phrases(spark, medium_dir):
         places = places_of(doc.text, BASE_LABELS)
         starts = [start for start, _ in places] or [None]
         labels = ",".join(sorted({BASE_LABELS[phrase] for _, phrase in places}))
-        expected.append((doc.doc_id, len(words_of(doc.text)), len(places), starts[0], starts[-1], labels))
+        n_words = len(words_of(doc.text))
+        expected.append((doc.doc_id, n_words, len(places), starts[0], starts[-1], labels))
     found = jobs.license_notices(spark, medium_dir).collect()
     assert sorted(row[:6] for row in found) == sorted(expected)
-    assert all(row.base_labels in row.labels and (row.score > 0) == bool(row.labels) for row in found)
+    for row in found:
+        assert row.base_labels in row.labels and (row.score > 0) == bool(row.labels)
     assert {"gpl-3", "all-rights-reserved"} <= {row.labels for row in found}

@@ -37,7 +37,8 @@ def assert_follows_the_targets(found) -> None:
         squares[row.source] += row.size**2
     targets = shared_out(sizes)
     for row in found:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         rate = row.target / max(row.source_size, 1)
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 3
     assert all(abs(taken[s] - targets[s]) <= 2 * squares[s] ** 0.5 for s in sizes)

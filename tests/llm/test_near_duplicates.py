@@ -48,7 +48,7 @@ def groups_of_all_pairs(rows, size: int, percent: int) -> dict[tuple, tuple]:
 
 
 def assert_matches_all_pairs(found, rows, size: int, percent: int) -> None:
-    results = {(row.doc_id, row.text): (row.n_shingles, row.component_id, row.kept) for row in found}
+    results = {row[:2]: (row.n_shingles, row.component_id, row.kept) for row in found}
     assert len(found) == len(rows)
     assert results == groups_of_all_pairs(rows, size, percent)
 
@@ -59,7 +59,8 @@ def test_the_sketch_equals_running_every_round(size):
     hashes, values = shingles._round_values(elements, np.arange(2 * bins, dtype=np.uint64))
     expected = [2**64] * bins
     for (number, element), value in np.ndenumerate(values):
-        place = int(hashes[number, element]) % 2**32 * bins >> 32 if number < bins else number - bins
+        hashed = int(hashes[number, element]) % 2**32 * bins >> 32
+        place = hashed if number < bins else number - bins
         expected[place] = min(expected[place], int(value))
     assert similarity_sketch(elements, bins).tolist() == expected
 
@@ -88,7 +89,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200)), (300, 300)]
     with scratch_tables(spark) as store:
-        found = connected_components(table_of(spark, "node long, root long", links), store).collect()
+        table = table_of(spark, "node long, root long", links)
+        found = connected_components(table, store).collect()
     assert sorted(found) == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 200)]
 
 
@@ -109,7 +111,7 @@ def test_odd_rows_chains_and_ties_at_the_threshold(spark):
     found = group_near_duplicates(docs, Similarity(3, 0.85)).collect()
     assert_matches_all_pairs(found, rows, 3, 85)
     assert_clashing_columns_survive(found)
-    assert {row.doc_id: row.component_id for row in found}.items() >= {20: 13, 31: 30, 41: 41}.items()
+    assert {(row.doc_id, row.component_id) for row in found} >= {(20, 13), (31, 30), (41, 41)}
 
 
 def test_no_link_is_lost_when_neighbourhoods_span_tasks(spark, monkeypatch, tiny_limits):
@@ -128,7 +130,7 @@ def test_no_link_is_lost_when_neighbourhoods_span_tasks(spark, monkeypatch, tiny
 
 def test_dropping_leaves_one_row_of_each_group(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (2, edited(text, 1, 1)), (9, text), (7, other), (7, other), (3, ""), (4, None)]
+    rows = [(5, text), (2, edited(text, 1, 1)), (9, text), *[(7, other)] * 2, (3, ""), (4, None)]
     docs = with_clashing_columns(texts_table(spark, rows), "kept")
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns

@@ -49,12 +49,13 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, vocabulary, model):
         cuts = [cut for cut in range(1, len(rest) + 1) if rest[:cut] in ids]
         return [[ids[rest[:cut]], *tail] for cut in cuts for tail in every_path(rest[cut:])] or [[]]
 
-    texts = ["a", "in", "the the the", "unbelievable", "to be, or no", "a  b   c", "été 2024", "aaaaaaaa"]
+    texts = "a|in|the the the|unbelievable|to be, or no|a  b   c|été 2024|aaaaaaaa".split("|")
     for text, found in zip(texts, ranked(spark, texts, vocabulary, 12)):
         paths = every_path(f" {text}".replace(" ", "▁"))
         best = sorted((vocabulary.scores[path].sum() for path in paths), reverse=True)
         assert [score for score, _ in found] == best[:12]
-        assert all(path in paths and vocabulary.scores[path].sum() == score for score, path in found)
+        for score, path in found:
+            assert path in paths and vocabulary.scores[path].sum() == score
         assert len({tuple(path) for _, path in found}) == len(found)
 
 
@@ -103,7 +104,8 @@ def test_an_empty_table_and_a_lossy_model(spark, vocabulary, model, tmp_path):
 
 def test_the_job_encodes_every_text_in_one_python_pass(spark, small_dir, model):
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
-    texts = dict(read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    docs = read_corpus_table(spark, small_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     encoded = jobs.piece_segmentations(spark, small_dir)
     assert {row.doc_id: library.decode(row.ids) for row in encoded.collect()} == texts
     plan = physical_plan(encoded)

@@ -55,7 +55,8 @@ def test_it_finds_the_prior_and_the_junk_without_a_bad_example(spark, model):
 @pytest.mark.parametrize("prior", [0.6, 0.75, 0.95])
 def test_no_nearby_weights_have_a_lower_non_negative_risk(trusted, unlabelled, prior):
     weights = np.array(fit_quality(trusted, unlabelled, prior).weights)
-    good, mixed = (quality_classifier._basis(*arrays_of(p, "features")) for p in (trusted, unlabelled))
+    good = quality_classifier._basis(*arrays_of(trusted, "features"))
+    mixed = quality_classifier._basis(*arrays_of(unlabelled, "features"))
     penalty = quality_classifier._PENALTY / len(good) ** 0.5
 
     def risk(w: np.ndarray) -> float:
@@ -63,7 +64,8 @@ def test_no_nearby_weights_have_a_lower_non_negative_risk(trusted, unlabelled, p
         return prior * as_good + max(0, all_bad - prior * as_bad) + penalty * w @ w / 2
 
     nudges = np.random.default_rng(0).normal(0, 0.02, (100, len(weights)))
-    assert risk(weights) < min(map(risk, [*(weights + nudges), 0.9 * weights, 1.1 * weights])) + 3e-4
+    nearby = [*(weights + nudges), 0.9 * weights, 1.1 * weights]
+    assert risk(weights) < min(map(risk, nearby)) + 3e-4
 
 
 def test_a_profile_does_not_depend_on_the_texts_around_it():
@@ -102,5 +104,5 @@ def test_the_job_is_accurate_on_the_held_out_fold(spark, medium_dir):
 def test_held_out_labels_have_no_say(spark, small_dir):
     docs, labels = (read_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    flipped = labels.withColumn("quality", F.when(held_out, 1 - labels.quality).otherwise(labels.quality))
+    flipped = labels.withColumn("quality", F.abs(labels.quality - held_out.cast("int")))
     assert jobs.quality_model(docs, flipped) == jobs.quality_model(docs, labels)

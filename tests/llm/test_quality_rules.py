@@ -33,7 +33,8 @@ def plain_counts(text: str | None) -> dict[str, int]:
     words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    covered = {start + step for start in starts for step in range(8)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -51,7 +52,9 @@ def assert_measured(row, text: str | None) -> None:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"aAé#\n \t\x0b\x1c\xa0", "a b ", "c d e f\n"])), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from([*"aAé#\n \t\x0b\x1c\xa0", "a b ", "c d e\n"])), min_size=1)
+)
 def test_counts_are_exact(parts):
     texts = ["".join(each) * 3 for each in parts]
     found = text_statistics._counts(pa.array(texts).cast(pa.binary())).to_pylist()
@@ -90,7 +93,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_own_labels_support(spark):
     cutoffs = calibrate(measured, table_of(spark, LABELS, labels))
 
     certified = {row.stratum: row for row in cutoffs.collect()}
-    assert {name for name, row in certified.items() if row.leniency < math.inf} == {"plain", "code", None}
+    assert {name for name, row in certified.items() if row.leniency == math.inf} == {"rare"}
+    assert len(certified) == 4
     assert all(row.risk_bound <= 0.05 for row in certified.values())
     assert certified["plain"].risk_bound == upper_bound(0, certified["plain"].n_good, 0.05 / 4)
     rejected = {row.doc_id for row in apply_cutoffs(measured, cutoffs).collect() if not row.kept}
@@ -111,8 +115,8 @@ def test_odd_rows_and_an_empty_table(spark, rows):
 
 def test_the_job_rejects_junk_beyond_the_base_rule_and_little_else(spark, medium_dir):
     docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    found = jobs.rule_verdicts(spark, medium_dir).join(docs, "doc_id").join(labels, "doc_id", "left")
-    found = found.collect()
+    found = jobs.rule_verdicts(spark, medium_dir).join(docs, "doc_id")
+    found = found.join(labels, "doc_id", "left").collect()
     for row in found:
         assert_measured(row, row.text)
     verdicts = Counter((row.quality, row.kept) for row in found if not row.base_failed)

@@ -36,7 +36,8 @@ def recall(found, truth) -> float:
 
 def clustered(size: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    points = random.normal(size=(30, 16))[np.arange(size) % 30] + 0.3 * random.normal(size=(size, 16))
+    centres = random.normal(size=(30, 16))
+    points = centres[np.arange(size) % 30] + 0.3 * random.normal(size=(size, 16))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -65,12 +66,14 @@ def test_odd_rows_and_a_crowd_of_equal_vectors_over_many_tiles(spark, monkeypatc
     vectors = {n: (random.normal(size=3) * (1 + n % 4)).tolist() for n in range(80)}
     vectors |= {n: [3.1, 2.7, 0.3] for n in range(80, 130)}
     unusable = [None, [], [0.0] * 3, [1.0, None, 1.0], [math.nan, 1.0, 1.0], [-math.inf, 1.0, 1.0]]
-    rows = [*vectors.items(), *enumerate(unusable, 200), (None, [9.0] * 3), (0, vectors[0]), (-10, [5.0])]
+    rows = [*vectors.items(), *enumerate(unusable, 200)]
+    rows += [(None, [9.0] * 3), (0, vectors[0]), (-10, [5.0])]
     vectors[-10] = [5.0, 0.0, 0.0]
     table = with_clashing_columns(table_of(spark, VECTORS, rows), "partition", "score")
     index = build_index(table)
     found = index.search(table.where("vec_id % 10 = 0 OR vec_id > 199"), 7, index.router.partitions)
-    assert rows_of(found.drop("partition")) == ranked_by_brute_force(vectors, range(-10, 130, 10), 7)
+    truth = ranked_by_brute_force(vectors, range(-10, 130, 10), 7)
+    assert rows_of(found.drop("partition")) == truth
 
 
 @pytest.mark.parametrize("size", [0, 4])
