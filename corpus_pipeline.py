@@ -1,6 +1,6 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables.
 All but the last return the columns they were given. Odd rows are treated as the operators' own
 docstrings say, and an empty table goes through as an empty one.
 """

@@ -65,7 +65,8 @@ class Nystroem(Estimator, Stage):
         """Fit on packed rows that have an ``id``."""
         choose = {"pivots": spanning_points, "centres": cluster_centres}[self.landmarks]
         landmarks = choose(blocks, self.kernel, self.max_features, self.seed)
-        kernel_rows, whitening = self.kernel.against(landmarks), whitening_of(self.kernel, landmarks)
+        kernel_rows = self.kernel.against(landmarks, np.matmul)
+        whitening = whitening_of(self.kernel, landmarks)
         left = blocks.sum(lambda block: residuals(kernel_rows(block["features"]) @ whitening).sum())
         log.info("%d landmarks leave a mean residual of %.2g", len(landmarks), left / blocks.rows)
         return NystroemModel(self.kernel, landmarks, whitening, float(left / blocks.rows))

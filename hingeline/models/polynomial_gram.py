@@ -96,7 +96,9 @@ class PolynomialGramSvm(Estimator, Stage):
             [trace] = descend(blocks, [Problem(self.descent, basis)])
         weights, bias = trace.weights[:-1], float(trace.weights[-1])
         mixture, slopes = weights / stretches @ axes, weights * stretches @ axes
-        return PolynomialGramModel(degree, blocks.rows, means, spread, mixture, slopes, bias, trace.costs)
+        return PolynomialGramModel(
+            degree, blocks.rows, means, spread, mixture, slopes, bias, trace.costs
+        )
 
 
 def _factors(degree: int, width: int) -> list[tuple[int, ...]]:
@@ -123,6 +125,6 @@ def _columns(
 
 
 def _triangular_factor(blocks: RowBlocks, rows_of) -> np.ndarray:
-    """``R`` of the QR factorisation of all blocks' rows, which keeps twice the digits of ``A'A``."""
+    """``R`` of the QR factorisation of all blocks' rows; it keeps twice the digits of ``A'A``."""
     factor = partial(np.linalg.qr, mode="r")
-    return blocks.reduce(lambda block: factor(rows_of(block)), lambda *both: factor(np.vstack(both)))
+    return blocks.reduce(lambda block: factor(rows_of(block)), lambda *two: factor(np.vstack(two)))

@@ -44,7 +44,8 @@ def examples(points: DataFrame) -> DataFrame:
 
 def landmark_examples(points: DataFrame) -> DataFrame:
     """``(id, y, features)`` of all points; ``y`` is 0 for an unlabelled one, a mere landmark."""
-    return points.select("id", F.zeroifnull(signed(F.col("label"))).cast("byte").alias("y"), "features")
+    y = F.zeroifnull(signed(F.col("label"))).cast("byte")
+    return points.select("id", y.alias("y"), "features")
 
 
 def weight_table(spark: SparkSession, weights: Sequence[float]) -> DataFrame:

@@ -85,7 +85,8 @@ class GaussianSvc(Estimator, Stage):
         kernel, rows = Gaussian.from_gamma(self.gamma), landmark_examples(points).where("y != 0")
         with row_blocks(rows, self.rank + len(STEP_LENGTHS)) as blocks:
             low_rank = Nystroem(kernel, self.rank, self.landmarks).fit_blocks(blocks)
-            kernel_rows, whitening = kernel.against(low_rank.landmarks, np.matmul), low_rank.whitening
+            kernel_rows = kernel.against(low_rank.landmarks, np.matmul)
+            whitening = low_rank.whitening
             penalty = 1 / (self.c * blocks.rows)
             weights, smoothing = minimise_hinge(
                 blocks,

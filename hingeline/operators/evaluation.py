@@ -128,7 +128,7 @@ def two_class_scores(scored: DataFrame) -> DataFrame:
 
 
 def _counts_from_the_top(scored: DataFrame, key: str) -> DataFrame:
-    """Each key's distinct scores, with the classes' counts at, down to and regardless of the score."""
+    """Each key's distinct scores, with the classes' counts at the score, down to it and in all."""
     label = F.col("label")
     steps = (
         two_class_scores(scored)

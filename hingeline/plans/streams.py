@@ -1,6 +1,6 @@
 """Run the streaming jobs over everything that their tables hold, and return what they stored.
 
-A backlog is worked off ``files_per_batch`` at a time, by default one file per core. Called again with
+A backlog is worked off ``files_per_batch`` at a time, by default one per core. Called again with
 the same ``output_dir``, a job carries on after its last stored batch.
 """
 
@@ -77,7 +77,8 @@ def stream_svm_daily_step(
     """Learn one SVM per dataset online, with one step for each day on which points arrive."""
     output_dir = output_dir or new_folder(spark, "stream_svm_daily_step")
     feed = stream_table(spark, data_dir, "points", files_per_batch)
-    backlog, models = read_table(spark, data_dir, "points"), inputs.untrained_models(spark, data_dir)
+    backlog = read_table(spark, data_dir, "points")
+    models = inputs.untrained_models(spark, data_dir)
     learnt = DailyStepStream(feed, backlog, models, output_dir).catch_up()
     weights = learnt.select("*", F.posexplode("weights").alias("pos", "weight"))
     return weights.select("dataset_id", "pos", "n_steps", "weight")

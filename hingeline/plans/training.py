@@ -146,7 +146,8 @@ def rbf_svm_full_gram_wide(
         fitted = svm.fit(scaler.transform(landmarks))
         models.save_model(spark, PipelineModel([scaler, fitted]), f"{output_dir}/model")
         scored = models.load_model(spark, f"{output_dir}/model").transform(_unseen(points))
-        predictions.replace(scored.select(F.col("id").alias("vector_id"), "label", "score", "prediction"))
+        scored = scored.select(F.col("id").alias("vector_id"), "label", "score", "prediction")
+        predictions.replace(scored)
     two_classes = predictions.read().withColumn("label", (F.col("label") >= 1).cast("int"))
     _store_reports(fitted.costs, two_classes, output_dir)
     return predictions.read()

@@ -67,7 +67,8 @@ class StoredTable:
 
     def exists(self) -> bool:
         self._finish_replacing()
-        return self._has(self.path) and self._files.listStatusIterator(self._to_path(self.path)).hasNext()
+        folder = self._to_path(self.path)
+        return self._files.exists(folder) and self._files.listStatusIterator(folder).hasNext()
 
     def has_batch(self, batch: int | str) -> bool:
         return self._has(self._partition(batch))
@@ -82,7 +83,7 @@ class StoredTable:
         self._schema = rows.schema
 
     def _finish_replacing(self) -> str | None:
-        """Put a complete next version in place, also after a stop; returns where the old one went."""
+        """Put a complete next version in place, also after a stop; say where the old one went."""
         replaced = None
         if self._has(self._next):
             if self._has(self.path):
@@ -102,7 +103,7 @@ class StoredTable:
 
 
 def claim_folder(spark: SparkSession, folder: str, **settings) -> None:
-    """Record what a resumable job runs on, and refuse a folder that was begun with anything else."""
+    """Record what a resumable job runs on, and refuse a folder begun with anything else."""
     record, wanted = StoredTable(spark, f"{folder}/settings"), repr(settings)
     if not record.exists():
         record.replace(small_table(spark, "settings string", [wanted]))

@@ -41,7 +41,8 @@ class DailyStepStream(StreamingJob):
 
         waiting = self.arrivals.read().where(day >= first_open)
         seen = _rows_per_day(waiting)
-        unread = (d for d, rows in self.expected.items() if d >= first_open and seen.get(d, 0) < rows)
+        short = (each for each, rows in self.expected.items() if seen.get(each, 0) < rows)
+        unread = (each for each in short if each >= first_open)
         still_open = min([max(seen, default=first_open), *unread])
         if any(each < still_open for each in seen):
             stepped = self._step_through(waiting.where(day < still_open))

@@ -76,7 +76,8 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
             caches.callback(blocks.unpersist)
             return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
-        blocks = cache(rows.mapInArrow(pack, "packed binary").rdd.map(lambda row: pickle.loads(*row)))
+        packed = rows.mapInArrow(pack, "packed binary")
+        blocks = cache(packed.rdd.map(lambda row: pickle.loads(row.packed)))
         filled = blocks.mapPartitions(_census).collect()
         if not filled:
             raise NoTrainingRowsError()

@@ -65,7 +65,8 @@ def _fit_across_tasks(rows: DataFrame, key: str) -> DataFrame:
     keys, *extent = zip(*extents.collect())
     numbers = small_table(spark, f"{key_schema}, number int", keys, range(len(keys)))
     numbered = lookup_join(rows, numbers, [key])
-    with row_blocks(numbered.select("number", "label", F.array("score").alias("features")), 32) as blocks:
+    examples = numbered.select("number", "label", F.array("score").alias("features"))
+    with row_blocks(examples, values_per_row=32) as blocks:
         curves = _minimise(*np.array(extent, float), blocks.sum)
     return small_table(spark, f"{key_schema}, {_CURVE}", keys, *curves)
 
@@ -99,7 +100,8 @@ def _sums(
 ) -> np.ndarray:
     """Per group: the loss, its two first derivatives and its three second ones."""
     group = block["number"]
-    x, target = (block["features"][:, 0] - origins[group]) / scales[group], targets[group, block["label"]]
+    x = (block["features"][:, 0] - origins[group]) / scales[group]
+    target = targets[group, block["label"]]
     logit = curves[0, group] * x + curves[1, group]
     as_positive, as_negative = np.logaddexp(0, -logit), np.logaddexp(0, logit)
     loss = target * as_positive + (1 - target) * as_negative

@@ -62,7 +62,7 @@ def write_and_reread(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """A ``write_and_reread`` whose tables, in a new folder, are removed after the ``with`` block."""
+    """A ``write_and_reread`` into a new folder, which is removed after the ``with`` block."""
     folder = new_folder(spark, "scratch")
     try:
         yield lambda rows: _table_at(f"{folder}/{uuid.uuid4().hex}", rows)

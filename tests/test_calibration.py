@@ -33,7 +33,8 @@ def least_loss(scores, targets):
     def best_logits(slope):
         return slope * x + root(lambda shift: (probability(slope * x + shift) - targets).sum(), 40)
 
-    return loss(best_logits(root(lambda a: (probability(best_logits(a)) - targets) @ x, 35)), targets)
+    best_slope = root(lambda slope: (probability(best_logits(slope)) - targets) @ x, 35)
+    return loss(best_logits(best_slope), targets)
 
 
 def assert_calibrated(spark, data_dir):
@@ -52,7 +53,8 @@ def assert_calibrated(spark, data_dir):
         assert (np.isfinite([slopes, intercepts])[:, runs == run] == fitted.any()).all()
         if fitted.any():
             positives, negatives = (labels[fitted] == 1).sum(), (labels[fitted] == 0).sum()
-            targets = np.where(labels[fitted], (positives + 1) / (positives + 2), 1 / (negatives + 2))
+            high, low = (positives + 1) / (positives + 2), 1 / (negatives + 2)
+            targets = np.where(labels[fitted], high, low)
             if len(set(scores[fitted])) == 1:
                 assert not slopes[fitted].any()
                 assert probabilities[fitted] == pytest.approx(targets.mean(), abs=1e-6)
@@ -83,5 +85,6 @@ def test_huge_equal_and_separable_scores(spark, tmp_path, monkeypatch, rows_in_t
         [(None, 1.0), (7, 2.0), (1, np.inf)],
     ]
     entries = [(run, *entry, START) for run, entries in enumerate(runs) for entry in entries]
-    write_rows(tmp_path / "score_log.parquet", "score_log", [(n, *e) for n, e in enumerate(entries)])
+    rows = [(number, *entry) for number, entry in enumerate(entries)]
+    write_rows(tmp_path / "score_log.parquet", "score_log", rows)
     assert_calibrated(spark, str(tmp_path))

@@ -22,7 +22,7 @@ def test_two_crowds_closer_than_the_grid_are_told_apart(spark, tmp_path, scale):
     rows = [(n, label, [scale * a, scale * b]) for n, label, (a, b) in moved]
     write_rows(tmp_path / "circles.parquet", "circles", rows)
     job = experiments.circles_rbf
-    assert_matches_the_full_gram_matrix(spark, str(tmp_path), tmp_path, job, "circles", 0.00015, 1e-6)
+    assert_matches_the_full_gram_matrix(spark, tmp_path, tmp_path, job, "circles", 0.00015, 1e-6)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "medium_dir"])
@@ -76,7 +76,8 @@ def test_the_classifier_separates_each_dataset(spark, medium_dir, tmp_path, job)
     report = job(spark, medium_dir, str(tmp_path)).first()
     assert report.n_train >= 4000
     assert report.f1 >= 0.93
-    _, test = split(inputs.plane_points(spark, medium_dir, experiments.EXPERIMENTS[job.__name__].table))
+    table = experiments.EXPERIMENTS[job.__name__].table
+    _, test = split(inputs.plane_points(spark, medium_dir, table))
     saved = load_model(spark, f"{tmp_path}/model")
     assert confusion_counts(saved.transform(test)).first().f1 == report.f1
     assert saved.stages[-1].mean_residual < 1e-6

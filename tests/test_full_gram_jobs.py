@@ -29,7 +29,8 @@ def polynomial_rows(features, is_train, degree):
 
 def assert_reports(spark, folder, costs, labels, scores):
     np.testing.assert_allclose(arrays_of(spark.read.parquet(f"{folder}/costs"), "cost")[0], costs)
-    counts = [((labels == label) & ((scores > 0) == guess)).sum() for guess in (1, 0) for label in (1, 0)]
+    outcomes = [(labels == label) & ((scores > 0) == guess) for guess in (1, 0) for label in (1, 0)]
+    counts = [outcome.sum() for outcome in outcomes]
     assert list(spark.read.parquet(f"{folder}/metrics").first()[:4]) == counts
 
 
@@ -80,7 +81,8 @@ def test_the_wide_gaussian_job(spark, request, tmp_path, tables):
     is_train = is_landmark & np.array(list(map(trains, ids)))
     scaled = standardised(features, is_train)
     rows, y = gaussian_matrix(scaled, scaled[is_landmark], 5**0.5), np.where(labels < 1, -1, 1)
-    weights, costs = plain_descent(rows, y * is_train, 0.00025 * (2000 / is_landmark.sum()) ** 2, 1e-6)
+    rate = 0.00025 * (2000 / is_landmark.sum()) ** 2
+    weights, costs = plain_descent(rows, y * is_train, rate, 1e-6)
     scores, unseen = (rows @ weights)[~is_train], labels[~is_train]
 
     result = training.rbf_svm_full_gram_wide(spark, data_dir, str(tmp_path))

@@ -163,7 +163,8 @@ def test_the_support_vectors_are_those_of_the_exact_dual_solution(spark, small_d
 
 
 def test_a_distant_cluster_of_one_row_in_ten_thousand_gets_a_landmark(spark):
-    moved = F.transform("features", lambda x: x + F.when(F.col("id") % 10_000 == 7, 50).otherwise(0))
+    shift = F.when(F.col("id") % 10_000 == 7, 50).otherwise(0)
+    moved = F.transform("features", lambda x: x + shift)
     points = generators.moons(spark, 100_000).withColumn("features", moved)
     model = models.Nystroem(Gaussian.from_gamma(0.1)).fit(points)
     assert (model.landmarks > 40).any() and model.mean_residual < 1e-7
@@ -188,7 +189,8 @@ def test_the_saved_model_has_the_returned_weights(spark, small_dir, tmp_path, jo
 def test_the_saved_scaler_gives_the_returned_rows(spark, small_dir, tmp_path):
     [returned] = arrays_of(features.standard_scale(spark, small_dir, str(tmp_path)), "features")
     saved = models.load_model(spark, f"{tmp_path}/model")
-    assert (arrays_of(saved.transform(inputs.wide_vectors(spark, small_dir)), "features") == returned).all()
+    [scaled] = arrays_of(saved.transform(inputs.wide_vectors(spark, small_dir)), "features")
+    assert (scaled == returned).all()
 
 
 def test_the_classifier_solves_the_classical_problem(spark):

@@ -73,7 +73,8 @@ def test_reading_a_table_that_was_never_written(table):
 
 def test_upserts_keep_the_greatest_version_and_a_replay_writes_nothing(spark, table):
     def upsert(rows):
-        table.upsert(table_of(spark, "id int, version int, value string", rows), ["id"], ["version"])
+        changes = table_of(spark, "id int, version int, value string", rows)
+        table.upsert(changes, ["id"], ["version"])
         return sorted(Path(table.path).iterdir())
 
     batches = [[(1, 5, "new"), (1, 4, "old")], [(2, 1, "set")], [(1, 3, "late"), (2, 2, None)]]
@@ -85,9 +86,12 @@ def test_upserts_keep_the_greatest_version_and_a_replay_writes_nothing(spark, ta
 
 @pytest.mark.parametrize(
     ("job", "output", "key"),
-    [(ingestion.validate_points, "clean", "id"), (ingestion.merge_labels, "current_labels", "vector_id")],
+    [
+        (ingestion.validate_points, "clean", "id"),
+        (ingestion.merge_labels, "current_labels", "vector_id"),
+    ],
 )
-def test_after_two_runs_any_reader_finds_each_key_once(spark, small_dir, tmp_path, job, output, key):
+def test_after_two_runs_any_reader_sees_each_key_once(spark, small_dir, tmp_path, job, output, key):
     for _ in range(2):
         job(spark, small_dir, str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/{output}")

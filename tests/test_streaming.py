@@ -79,7 +79,7 @@ def test_weights_are_stored_as_days_complete_and_a_straggler_is_quarantined(spar
 
 
 @pytest.mark.parametrize("job", [streams.stream_predict, streams.stream_svm_daily_step])
-def test_a_backlog_in_any_order_is_resumed_after_its_last_stored_batch(spark, tmp_path, monkeypatch, job):
+def test_an_unordered_backlog_is_resumed_after_its_last_batch(spark, tmp_path, monkeypatch, job):
     for instalment in range(INSTALMENTS):
         deliver(tmp_path, instalment, in_arrival_order=False)
     numbers, on_batch = [], StreamingJob._on_batch

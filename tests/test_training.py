@@ -186,7 +186,8 @@ def test_the_grid_reproduces_the_kernel_wherever_the_points_lie():
     raster_descent._spread(field, cell, *factors, np.ones(1))
     runs = raster_descent._cells(points, 0.05)
     values = np.concatenate([raster_descent._read(field, cell, *rest) for cell, _, *rest in runs])
-    assert abs(values - gaussian_matrix(points[:1], points, 0.1)).max() < raster_descent.KERNEL_ERROR
+    errors = abs(values - gaussian_matrix(points[:1], points, 0.1))
+    assert errors.max() < raster_descent.KERNEL_ERROR
 
 
 @pytest.fixture
@@ -222,7 +223,8 @@ def test_a_tenth_of_a_large_feed_spans_tasks_and_the_feed_is_read_once(spark, se
 
     key = F.when(F.col("id") < 70_000, 0).otherwise(F.col("id") % 100 + 1).alias("key")
     features = F.array(F.sin("id"), F.cos("id")).alias("features")
-    points = spark.range(700_000).select(key, (F.sin("id") > 0.3).cast("int").alias("label"), features)
+    label = (F.sin("id") > 0.3).cast("int").alias("label")
+    points = spark.range(700_000).select(key, label, features)
     schema = "key long, feature_map string, weights array<double>, learning_rate double,"
     settings_by_key = [(n, "linear", [0.0] * 3, 2.0, 0.01, 3) for n in range(101)]
     starts = table_of(spark, f"{schema} svm_lambda double, max_iteration int", settings_by_key)
@@ -250,7 +252,7 @@ def test_a_fit_that_fails_while_saving_resumes_from_the_save_before(spark, four_
 
     rows, problem = examples(four_points), Problem(BY_HAND, with_ones)
     with pytest.raises(OSError):
-        descend_with_saves(rows, problem, FailsAtSecondSave(spark, f"{tmp_path}/saves"), save_every=1)
+        descend_with_saves(rows, problem, FailsAtSecondSave(spark, f"{tmp_path}/saves"), 1)
     progress = StoredTable(spark, f"{tmp_path}/saves")
     for _ in range(2):
         descend_with_saves(rows, problem, progress)
