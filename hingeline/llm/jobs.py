@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.llm.chat import rotate_perspectives
+from hingeline.llm.chat_tokens import load_chat_encoding, tokenize_examples
 from hingeline.llm.documents import text_bytes
 from hingeline.llm.license_scan import scan_licenses
 from hingeline.llm.mixing import cycling_weights, plan_mix
@@ -103,10 +104,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a uniform shuffle into 24 shards with equally many rows."""
-    return shuffle_into_shards(_texts(spark, data_dir), SHARDS).select(
+    records = _texts(spark, data_dir).select(
         "doc_id",
         (F.length(text_bytes()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
+    )
+    return shuffle_into_shards(records, SHARDS, identity=records.columns).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -122,8 +128,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation rendered once per participant, with the spans to train on."""
-    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+    """Each conversation rendered once per participant, with the spans and tokens to train on."""
+    examples = rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+    return tokenize_examples(examples, load_chat_encoding())
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:

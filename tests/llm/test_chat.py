@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import compress
 
 from hingeline.llm import jobs
 from hingeline.llm.chat import rotate_perspectives
+from hingeline.llm.chat_tokens import load_chat_encoding, tokenize_examples
 from hingeline.llm.tables import read_corpus_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import physical_plan, table_of
@@ -40,6 +42,15 @@ def assert_matches_plain_rendering(found, rows, per_segment: int = 512) -> None:
     assert {row[:3]: (row.text, list(map(tuple, row.mask))) for row in found} == expected
 
 
+def assert_tokens_follow_the_mask(found) -> None:
+    encoding = load_chat_encoding()
+    for row in found:
+        trained = "".join(row.text[start:stop] for start, stop in row.mask)
+        assert encoding.decode(row.ids) == row.text and len(row.loss_mask) == len(row.ids)
+        assert encoding.decode(list(compress(row.ids, row.loss_mask))) == trained
+        assert row.ids.count(encoding.encode_single_token("<|im_end|>")) == len(row.messages)
+
+
 def test_each_of_three_speakers_is_the_assistant_once(spark):
     said = zip(["system", "ada", "bo", "cy", "bo"], ["Be brief.", "Tea?", "Yes 😀", "No.", "Two!"])
     turns = table_of(spark, TURNS, ((1, turn, *line) for turn, line in enumerate(said)))
@@ -70,8 +81,13 @@ def test_odd_rows(spark):
         (3, 0, "user", prose(1, 30_000)),
     ]
     turns = with_clashing_columns(table_of(spark, TURNS, rows), "line", "perspective", "segment")
-    assert_matches_plain_rendering(rotate_perspectives(turns).collect(), rows)
-    assert rotate_perspectives(table_of(spark, TURNS, [])).collect() == []
+    found, nothing = (
+        tokenize_examples(rotate_perspectives(table), load_chat_encoding()).collect()
+        for table in (turns, table_of(spark, TURNS, []))
+    )
+    assert_matches_plain_rendering(found, rows)
+    assert_tokens_follow_the_mask(found)
+    assert nothing == []
 
 
 def test_a_long_dialogue_is_cut_into_segments_without_losing_a_turn(spark, tiny_limits):
@@ -81,8 +97,9 @@ def test_a_long_dialogue_is_cut_into_segments_without_losing_a_turn(spark, tiny_
     assert_matches_plain_rendering(found, rows, 8)
 
 
-def test_the_job_renders_every_conversation_without_python(spark, small_dir):
+def test_the_job_renders_every_conversation_and_masks_its_tokens(spark, small_dir):
     views = jobs.chat_perspectives(spark, small_dir)
-    assert "Python" not in physical_plan(views)
-    turns = read_corpus_table(spark, small_dir, "conversations").collect()
-    assert_matches_plain_rendering(views.collect(), turns)
+    assert physical_plan(views).count("Exchange") == 1
+    found, turns = views.collect(), read_corpus_table(spark, small_dir, "conversations").collect()
+    assert_matches_plain_rendering(found, turns)
+    assert_tokens_follow_the_mask(found)
