@@ -53,13 +53,13 @@ def shuffle_into_shards(
     for sender, count in wrapped.groupBy("sender").count().collect():
         supply[sender] = count
 
-    queued = _permute(wrapped, "sender", F.col("draw"))
+    queued = _permute(wrapped, "sender", senders)
     sent = queued.select(
         "row",
         F.xxhash64(F.lit(f"{seed}:receive"), "sender", "place").alias("draw"),
         _address(F.col("sender"), F.col("place"), supply, demand, seed).alias("address"),
     )
-    received = _permute(sent.select("row", "draw", "address.*"), "receiver", F.col("draw"))
+    received = _permute(sent.select("row", "draw", "address.*"), "receiver", demand.size)
     return unwrap(
         received,
         F.floor(F.col("receiver") / per_shard).cast("int").alias("shard"),
@@ -67,6 +67,11 @@ def shuffle_into_shards(
     )
 
 
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Write shuffled rows to a new folder, as Parquet files of consecutive slots of one shard."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def matrix_row(sender: int, supply: np.ndarray, demand: np.ndarray, seed: int) -> np.ndarray:
     """How many rows one sender gives each receiver.
 
@@ -100,10 +105,12 @@ def hypergeometric(stock: np.ndarray, wanted: int, random: np.random.Generator)
     return taken + hypergeometric(stock - taken, -excess, random)
 
 
-def _permute(rows: DataFrame, holder: str, draw: Column) -> DataFrame:
-    """Bring each holder's rows together, and number them from 0 in ``place`` by their draws."""
-    place = F.row_number().over(Window.partitionBy(holder).orderBy(draw)) - 1
-    return rows.repartitionById(task_count(rows), holder).withColumn("place", place)
+def _permute(rows: DataFrame, holder: str, holders: int) -> DataFrame:
+    """Give each task a range of holders, whose rows get a ``place`` from 0 by their ``draw``."""
+    tasks = task_count(rows)
+    ranged = rows.withColumn("task", F.floor(F.col(holder) / holders * tasks).cast("int"))
+    place = F.row_number().over(Window.partitionBy("task", holder).orderBy("draw")) - 1
+    return ranged.repartitionById(tasks, "task").withColumn("place", place)
 
 
 def _address(

@@ -8,10 +8,11 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from hingeline.llm import jobs
-from hingeline.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
+from hingeline.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards, write_shards
 from hingeline.llm.tables import read_corpus_table
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     texts_table,
     with_clashing_columns,
 )
-from tests.support import arrays_of
+from tests.support import arrays_of, physical_plan
 
 
 def assert_fills_every_slot(found, shards: int) -> None:
@@ -68,6 +69,16 @@ def test_odd_rows_few_rows_and_none(spark, rows):
     assert_clashing_columns_survive(found)
 
 
+def test_two_shuffles_give_files_of_consecutive_slots(spark, tmp_path):
+    sharded = shuffle_into_shards(spark.range(1000), 3, ["id"])
+    assert physical_plan(sharded).count("Exchange") == 2
+    write_shards(sharded, f"{tmp_path}/shards")
+    for shard, size in enumerate([334, 333, 333]):
+        files = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
+        runs = sorted(pq.read_table(file)["slot"].to_pylist() for file in files)
+        assert sum(runs, []) == list(range(size))
+
+
 def test_the_job_describes_every_document(spark, small_dir):
     texts = read_corpus_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for n, text in texts]
