@@ -132,7 +132,8 @@ def _runs_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    runs = texts.mapInArrow(list_runs, f"{_RUN}, anchor long, salt int")
+    # Sorted, the batches of a retried task are the same, and so are its salts.
+    runs = texts.sortWithinPartitions(*KEY).mapInArrow(list_runs, f"{_RUN}, anchor long, salt int")
     met = runs.withColumn("met", F.count("*").over(Window.partitionBy("anchor", "salt")))
     return met.where((F.col("salt") > 0) | (F.col("met") > 1)).drop("salt", "met")
 
