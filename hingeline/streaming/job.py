@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hingeline.workspace import cached
+from hingeline.workspace import cached, default_settings
 
 # Rows may come however late, so state is never evicted and belongs on disk, not on the heap.
 # A session's own value for any of these settings takes precedence.
@@ -47,7 +45,7 @@ class StreamingJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background with a trigger such as ``processingTime="1 minute"``."""
         writer = self.changes.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
@@ -61,16 +59,3 @@ class StreamingJob(ABC):
         with cached(batch):
             batch.count()
             self.store(batch, number)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings while a query starts and copies them, then leave the session as it was."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -18,7 +20,7 @@ Store = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -26,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hingeline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -72,19 +75,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a ``with`` block, the settings that the session leaves unset."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def _table_at(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     # Nothing reads the shuffles behind a written table again, so their disk is freed at once.
-    with session_setting(spark, _RELEASE_SHUFFLES, "true"):
+    with default_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
