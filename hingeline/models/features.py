@@ -16,12 +16,10 @@ from hingeline.functions.kernels import Kernel
 from hingeline.functions.vectors import coordinates
 from hingeline.matrices import MatrixFunction, to_matrix
 from hingeline.models.stage import FeatureStage, Stage
+from hingeline.operators.gram import MAX_LANDMARKS
 from hingeline.operators.profiling import position_statistics
 from hingeline.operators.vector_maps import map_features
 
-# A kernel row has one value per landmark, so this also bounds a row, at half a megabyte.
-MAX_LANDMARKS = 65_536
-
 
 @dataclass(eq=False)
 class FeatureMap(FeatureStage):

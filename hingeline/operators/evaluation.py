@@ -11,6 +11,8 @@ from hingeline.functions.margins import predicted_class
 from hingeline.functions.metrics import OUTCOMES, f1, is_outcome, outcome_counts
 from hingeline.functions.vectors import is_finite
 from hingeline.operators.ordering import first_per_key, running
+from hingeline.operators.tiles import tile_square
+from hingeline.workspace import checkpoint
 
 # Quantiles are within 1/1,000 of a group's size of their true rank.
 QUANTILE_ACCURACY = 1000
@@ -39,22 +41,12 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, label, prediction, n)`` over the classes seen on either side, zeros included."""
-    cell = F.struct("label", "prediction")
-    seen = (
-        predictions.dropna(subset=["label", "prediction"])
-        .groupBy(*keys, "label", "prediction")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(cell, "count"))).alias("counts"),
-            F.array_union(F.collect_set("label"), F.collect_set("prediction")).alias("classes"),
-        )
-    )
-    return (
-        seen.withColumn("label", F.explode("classes"))
-        .withColumn("prediction", F.explode("classes"))
-        .select(*keys, "label", "prediction", F.zeroifnull(F.col("counts")[cell]).alias("n"))
-    )
+    cell = [*keys, "label", "prediction"]
+    seen = checkpoint(predictions.dropna(subset=cell[-2:]).groupBy(*cell).count())
+    either = F.explode(F.array("label", "prediction")).alias("id")
+    grid = tile_square(seen.select(*keys, either).distinct(), keys).entries()
+    grid = grid.withColumnsRenamed({"i": "label", "j": "prediction"})
+    return grid.join(seen, cell, "left").select(*cell, F.zeroifnull("count").alias("n"))
 
 
 def keep_outcomes(predictions: DataFrame, outcomes: Sequence[str]) -> DataFrame:

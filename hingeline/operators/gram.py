@@ -16,6 +16,9 @@ from hingeline.matrices import to_matrix
 from hingeline.operators.partitioning import spread_by, with_shards
 from hingeline.operators.tiles import TILE_SIDE, Tiles, tile, tile_square
 
+# A kernel row has one value per landmark, so this bounds a row at half a megabyte.
+MAX_LANDMARKS = 65_536
+
 
 def kernel_matrices(
     rows: DataFrame,
@@ -38,7 +41,8 @@ def gram_matrix(points: DataFrame, kernel: ColumnKernel, keys: Sequence[str] = (
 def gram_triangle(points: DataFrame, kernel: Kernel) -> DataFrame:
     """``(i, j, k)`` with ``i <= j``: one Gram matrix over a whole table.
 
-    Each tile is a matrix product, which for wide vectors beats evaluating entry by entry.
+    Each tile is a matrix product, which for wide vectors beats evaluating entry by entry. The
+    tiles are large, so that each vector is shuffled to few of them.
     """
 
     def upper_entries(rows: pa.Table, columns: pa.Table) -> pa.Table:
@@ -52,7 +56,7 @@ def gram_triangle(points: DataFrame, kernel: Kernel) -> DataFrame:
         lower, higher = np.minimum.outer(i, j)[wanted], np.maximum.outer(i, j)[wanted]
         return pa.table({"i": lower, "j": higher, "k": k})
 
-    tiles = tile_square(points.select("id", "features")).upper()
+    tiles = tile_square(points.select("id", "features"), side=4 * TILE_SIDE).upper()
     return tiles.apply(upper_entries, "i bigint, j bigint, k double")
 
 
@@ -60,10 +64,12 @@ def gram_rows(points: DataFrame, kernel: ColumnKernel, key: str) -> DataFrame:
     """Replace ``features`` by the point's row of its group's Gram matrix, columns in id order.
 
     A group's list of landmarks is as long as each one of its output rows, so it fits wherever
-    they do. A large group is cut into bands of rows, each of which gets a copy of the list.
+    they do. A large group is cut into bands of rows, each of which gets a copy of the list. A
+    group of more than ``MAX_LANDMARKS`` is an error; ``gram_matrix`` takes any size.
     """
     band = [key, "shard"]
-    rows = with_shards(points, [key], TILE_SIDE)
+    fits = F.assert_true(F.col("shard") < MAX_LANDMARKS // TILE_SIDE, "a group has too many points")
+    rows = with_shards(points, [key], TILE_SIDE).where(fits.isNull())
     in_id_order = F.sort_array(F.collect_list(F.struct("id", "features")))["features"]
     landmarks = (
         rows.groupBy(key)
@@ -87,8 +93,7 @@ def alignments(
     on_diagonal = F.col("i") == F.col("j")
     entries = (
         tile_square(points.withColumn("y", signed(F.col("label"))), [key])
-        .entries()
-        .where(F.col("i") <= F.col("j"))
+        .triangle()
         .select(
             key,
             F.when(on_diagonal, 1).otherwise(2).alias("copies"),

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.kernels import Gaussian
+from hingeline.operators.partitioning import join_aggregate
 from hingeline.operators.tiles import tile_square
+from hingeline.workspace import checkpoint
 
 # Wider cells mean fewer copies (one point in eight, per position) but more points per cell.
 CELL_RADII = 8
@@ -38,13 +40,17 @@ def significant_entries(points: DataFrame, kernel: Gaussian, floor: float) -> Da
             (2 * F.col("crossed") + F.col("step")).alias("crossed"),
         )
 
+    shared = copies.groupBy("cell").count().where(F.col("count") > 1)
+    accompanied = checkpoint(join_aggregate(copies, shared, ["cell"], "semi"))
+
     # Two points that both crossed a border also meet before it, and are counted there.
     first_meeting = F.col("crossed_i").bitwiseAND(F.col("crossed_j")) == 0
+    k = kernel(F.col("features_i"), F.col("features_j"))
     return (
-        tile_square(copies, ["cell"])
-        .entries()
-        .where((F.col("i") < F.col("j")) & first_meeting)
-        .select("i", "j", kernel(F.col("features_i"), F.col("features_j")).alias("k"))
+        tile_square(accompanied, ["cell"])
+        .triangle()
+        .where((F.col("i") != F.col("j")) & first_meeting)
+        .select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j"), k.alias("k"))
         .where(F.col("k") >= floor)
     )
 

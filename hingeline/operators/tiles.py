@@ -55,6 +55,12 @@ class Tiles:
         """One row per matrix entry, for kernels that are column expressions."""
         return self.rows.hint("merge").join(self.columns, self.tile).drop(*_BLOCKS)
 
+    def triangle(self) -> DataFrame:
+        """The entries of a symmetric matrix with each pair once, either way round."""
+        upper = self.upper()
+        once = (F.col("_block_i") < F.col("_block_j")) | (F.col("i") <= F.col("j"))
+        return upper.rows.hint("merge").join(upper.columns, self.tile).where(once).drop(*_BLOCKS)
+
     def apply(self, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``compute(rows, columns)`` once per tile; either side may be empty."""
         both = self.rows.groupBy(*self.tile).cogroup(self.columns.groupBy(*self.tile))
@@ -68,9 +74,9 @@ def tile(
     return Tiles.of(*_with_block_counts([rows, columns], keys, side), keys)
 
 
-def tile_square(points: DataFrame, keys: Sequence[str] = ()) -> Tiles:
+def tile_square(points: DataFrame, keys: Sequence[str] = (), side: int | None = None) -> Tiles:
     """Tile the matrix of some points against themselves."""
-    counted = with_square_blocks(points, keys)
+    counted = with_square_blocks(points, keys, side)
     return Tiles.of(counted, counted, keys)
 
 

@@ -161,3 +161,10 @@ def test_any_function_of_two_vectors_can_be_the_kernel(spark, awkward_dir):
     kernels = {"width": lambda x, z: F.size(F.concat(x, z))}
     entries = kernel_matrices.pairwise_kernel(spark, awkward_dir, kernels)
     assert rows_of(entries.select("width").distinct()) == [(4,)]
+
+
+def test_a_group_too_large_for_a_kernel_row_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(gram, "MAX_LANDMARKS", 512)
+    points = points_from_arrays(spark, np.ones((600, 2))).withColumn("key", F.lit(1))
+    with pytest.raises(Exception, match="too many points"):
+        gram.gram_rows(points, Polynomial(2), "key").collect()
