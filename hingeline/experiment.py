@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.param import Params
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hingeline.errors import NoTrainingRowsError
@@ -21,10 +21,15 @@ from hingeline.models.stage import cost_table
 from hingeline.operators.evaluation import confusion_counts
 from hingeline.operators.splitting import is_training
 from hingeline.sources.stored_table import StoredTable
-from hingeline.workspace import checkpoint
+from hingeline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = (
+    "n_train bigint, n_rejected bigint, tp bigint, fp bigint, fn bigint, tn bigint,"
+    " f1 double, last_cost double"
+)
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -46,15 +51,14 @@ class Experiment:
         """
         label, trains = F.col("label"), is_training()
         usable = is_vector("features", self.width) & label.isNotNull()
-        n_train, n_rejected = rows.agg(F.count_if(usable & trains), F.count_if(~usable)).first()
-        if not n_train:
-            raise NoTrainingRowsError(f"table {self.table!r} ({n_rejected} rows rejected)")
-        log.info("%s: training on %d rows, %d rejected", self.name, n_train, n_rejected)
-
         points = rows.where(usable)
         shown = points.withColumn("label", F.when(trains, label))
         pipeline = Pipeline(stages=list(self.stages))
-        model = pipeline.fit(shown if self.transductive else points.where(trains))
+        try:
+            model = pipeline.fit(shown if self.transductive else points.where(trains))
+        except NoTrainingRowsError:
+            rejected = rows.where(~usable).count()
+            raise NoTrainingRowsError(f"table {self.table!r} ({rejected} rows rejected)") from None
 
         spark = rows.sparkSession
         save_model(spark, model, f"{output_dir}/model")
@@ -62,12 +66,14 @@ class Experiment:
         if costs:
             StoredTable(spark, f"{output_dir}/costs").replace(cost_table(spark, costs))
 
-        return confusion_counts(model.transform(points.where(~trains))).select(
-            F.lit(n_train).cast("long").alias("n_train"),
-            F.lit(n_rejected).cast("long").alias("n_rejected"),
-            "*",
-            F.lit(costs[-1] if costs else None).cast("double").alias("last_cost"),
+        sizes = Observation()
+        counted = rows.observe(
+            sizes, F.count_if(usable & trains).alias("train"), F.count_if(~usable).alias("rejected")
         )
+        outcomes = confusion_counts(model.transform(counted.where(usable & ~trains))).first()
+        report = sizes.get["train"], sizes.get["rejected"], *outcomes, costs[-1] if costs else None
+        log.info("%s: trained on %d rows, %d rejected", self.name, *report[:2])
+        return small_table(spark, REPORT_SCHEMA, *([value] for value in report))
 
 
 def run_suite(
@@ -88,7 +94,7 @@ def run_suite(
     @inheritable_thread_target(results.spark)
     def run(experiment: Experiment) -> None:
         report = experiment.run(rows_of(experiment.table), f"{output_dir}/{experiment.name}")
-        row = checkpoint(report.select(F.lit(experiment.name).alias("experiment"), "*"))
+        row = report.select(F.lit(experiment.name).alias("experiment"), "*")
         with one_writer:
             results.append(row, batch=experiment.name)
 
