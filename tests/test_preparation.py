@@ -7,7 +7,7 @@ from hingeline.operators.labelling import count_unpaired
 from hingeline.operators.preparation import to_points
 from hingeline.operators.splitting import draw_landmarks, split
 from hingeline.plans import ingestion, ingestion_sql
-from hingeline.sources import generators
+from hingeline.sources import generators, inputs
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql, table_of
@@ -57,6 +57,14 @@ def test_unpaired_rows_are_counted_on_both_sides(spark):
     assert rows_of(count_unpaired(spark.range(0, 5), spark.range(3, 6))) == [(2, 3, 1)]
 
 
+def test_the_pairing_job_stores_its_report(spark, awkward_dir, tmp_path):
+    paired = ingestion.zip_labels(spark, awkward_dir, str(tmp_path)).count()
+    vectors = inputs.wide_vectors(spark, awkward_dir)
+    labels = inputs.wide_labels(spark, awkward_dir)
+    report = rows_of(spark.read.parquet(f"{tmp_path}/unpaired"))
+    assert report == [(paired, vectors.count() - paired, labels.count() - paired)]
+
+
 def test_loaded_and_quarantined_rows_are_the_whole_input(spark, awkward_dir, tmp_path):
     loaded = ingestion.load_points(spark, awkward_dir, str(tmp_path))
     quarantine = StoredTable(spark, f"{tmp_path}/quarantine").read()
