@@ -5,8 +5,8 @@
    form a *neighbourhood*, so a text travels once for all bands in which it meets the same peers.
 3. A task compares the full shingle sets of a neighbourhood and emits a spanning forest, not pairs.
 4. A neighbourhood too large for a task is first compared in random parts that each hold its most
-   central node, which joins a flood of near copies in linear time. Nodes that are still apart,
-   and share enough shingles with other components to reach them, are then compared in tiles.
+   central node, which joins a flood of near copies in linear time. Where its nodes are still apart,
+   they are regrouped by their rarest shingles, which loses no link, and compared in tiles.
 
 No bucket is capped, so every candidate is either verified, ruled out by a bound, or already joined.
 """
@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -187,8 +187,7 @@ def _join_across_parts(
     members = store(_undecided(_with_roots(crowded.select("head", "node", "n_shingles"), roots)))
     if members.isEmpty():
         return roots
-    able = _able_to_link(members.select("node", "root", "n_shingles").distinct(), texts, similarity)
-    members = store(_undecided(store(members.join(able, "node", "semi"))))
+    members = store(_regrouped(members.drop("head").distinct(), texts, similarity, store))
     if members.isEmpty():
         return roots
     links = _verify(_crossing_tiles(members), texts, similarity)
@@ -201,22 +200,30 @@ def _undecided(members: DataFrame) -> DataFrame:
     return join_aggregate(members, mixed.where("mixed"), ["head"], "semi")
 
 
-def _able_to_link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with enough shingles that also occur in another component of these nodes.
+def _regrouped(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Far smaller neighbourhoods in which any two linked nodes of different components still meet.
 
-    This rules out, in linear time, texts that crowd a bucket only by sharing boilerplate.
+    Shingles are ordered from rare to frequent. All that two sets share lies at or after the first
+    shingle they share, so each is listed only under those that leave enough (Xiao and others,
+    "Efficient similarity joins for near duplicate detection", 2008). Boilerplate, and the original
+    under a crowd of edits, come too late in that order to bring anybody together.
     """
     hashes = row_function(lambda text: similarity.shingle_hashes(text).view("i8"), "array<long>")
-    entries = nodes.join(texts, "node").select(
-        *nodes.columns, F.explode(hashes("text")).alias("shingle")
-    )
-    shared = entries.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    counts = (
-        join_aggregate(entries, shared.where("is_shared"), ["shingle"], "semi")
-        .groupBy("node", "n_shingles")
-        .count()
+    entries = nodes.join(texts, "node").withColumn("head", F.explode(hashes("text")))
+    entries = store(entries.drop("text"))
+    size, rest, frequency = F.col("n_shingles"), F.col("rest"), F.col("count")
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy(frequency, "head")) - 1
+    listed = store(
+        join_aggregate(entries, entries.groupBy("head").count(), ["head"])
+        .withColumn("rest", size - rarer)
+        .where((frequency > 1) & similarity.reached(rest, size))
     )
-    return counts.where(similarity.reached(F.col("count"), F.col("n_shingles")))
+    peers = listed.groupBy("head").agg(F.min(size).alias("smallest"), F.min("node").alias("first"))
+    can_link = similarity.reached(rest, size + F.col("smallest") - rest)
+    able = _undecided(join_aggregate(listed, peers, ["head"]).where(can_link))
+    return able.select(F.col("first").alias("head"), *nodes.columns).distinct()
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:

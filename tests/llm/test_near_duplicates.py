@@ -128,6 +128,21 @@ def test_no_link_is_lost_when_neighbourhoods_span_tasks(spark, monkeypatch, tiny
     assert_matches_all_pairs(group_near_duplicates(texts_table(spark, rows)).collect(), rows, 5, 80)
 
 
+def test_a_crowd_just_short_of_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODES_PER_PART", 20)
+    sent, verify = [], near_duplicates._verify
+
+    def counting(tiles, *rest):
+        sent.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    boilerplate = prose(1, 100)
+    rows = [(n, f"{boilerplate} {prose(10 + n, 20)}") for n in range(600)]
+    assert drop_near_duplicates(texts_table(spark, rows)).count() == len(rows)
+    assert sum(sent[1:]) < 2 * len(rows)
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (2, edited(text, 1, 1)), (9, text), *[(7, other)] * 2, (3, ""), (4, None)]
