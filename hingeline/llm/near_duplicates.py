@@ -184,7 +184,8 @@ def _join_across_parts(
     crowded: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """The components after the links between different parts of a neighbourhood are added."""
-    members = store(_undecided(_with_roots(crowded.select("head", "node", "n_shingles"), roots)))
+    members = _with_roots(crowded.select("head", "node", "n_shingles"), roots)
+    members = store(_undecided(members, "head"))
     if members.isEmpty():
         return roots
     members = store(_regrouped(members.drop("head").distinct(), texts, similarity, store))
@@ -194,10 +195,10 @@ def _join_across_parts(
     return connected_components(roots.unionByName(links), store)
 
 
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of the neighbourhoods that hold more than one component."""
-    mixed = members.groupBy("head").agg((F.min("root") < F.max("root")).alias("mixed"))
-    return join_aggregate(members, mixed.where("mixed"), ["head"], "semi")
+def _undecided(members: DataFrame, group: str) -> DataFrame:
+    """The members of the groups that hold more than one component."""
+    mixed = members.groupBy(group).agg((F.min("root") < F.max("root")).alias("mixed"))
+    return join_aggregate(members, mixed.where("mixed"), [group], "semi")
 
 
 def _regrouped(
@@ -211,19 +212,19 @@ def _regrouped(
     under a crowd of edits, come too late in that order to bring anybody together.
     """
     hashes = row_function(lambda text: similarity.shingle_hashes(text).view("i8"), "array<long>")
-    entries = nodes.join(texts, "node").withColumn("head", F.explode(hashes("text")))
+    entries = nodes.join(texts, "node").withColumn("shingle", F.explode(hashes("text")))
     entries = store(entries.drop("text"))
     size, rest, frequency = F.col("n_shingles"), F.col("rest"), F.col("count")
-    rarer = F.row_number().over(Window.partitionBy("node").orderBy(frequency, "head")) - 1
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy(frequency, "shingle")) - 1
     listed = store(
-        join_aggregate(entries, entries.groupBy("head").count(), ["head"])
+        join_aggregate(entries, entries.groupBy("shingle").count(), ["shingle"])
         .withColumn("rest", size - rarer)
         .where((frequency > 1) & similarity.reached(rest, size))
     )
-    peers = listed.groupBy("head").agg(F.min(size).alias("smallest"), F.min("node").alias("first"))
-    can_link = similarity.reached(rest, size + F.col("smallest") - rest)
-    able = _undecided(join_aggregate(listed, peers, ["head"]).where(can_link))
-    return able.select(F.col("first").alias("head"), *nodes.columns).distinct()
+    peers = listed.groupBy("shingle").agg(F.min(size).alias("least"), F.min("node").alias("head"))
+    can_link = similarity.reached(rest, size + F.col("least") - rest)
+    able = _undecided(join_aggregate(listed, peers, ["shingle"]).where(can_link), "shingle")
+    return able.select("head", *nodes.columns).distinct()
 
 
 def _crossing_tiles(members: DataFrame) -> DataFrame:
