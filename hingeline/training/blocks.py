@@ -8,6 +8,7 @@ is a few matrix products. A lost executor's blocks are derived again from the in
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 import pickle
@@ -49,7 +50,11 @@ class RowBlocks:
     def reduce(
         self, of_block: Callable[[Block], Summary], merge: Callable[[Summary, Summary], Summary]
     ) -> Summary:
-        return self.blocks.map(of_block).treeReduce(merge, self._tree_depth())
+        def summaries(blocks: Iterator[Block]) -> Iterator[Summary]:
+            _freeze_imports()
+            return map(of_block, blocks)
+
+        return self.blocks.mapPartitions(summaries).treeReduce(merge, self._tree_depth())
 
     def _tree_depth(self) -> int:
         """As many levels as leave about 256 partial results to merge in one place."""
@@ -95,6 +100,12 @@ def row_blocks(rows: DataFrame, values_per_row: int = 8) -> Iterator[RowBlocks]:
         yield RowBlocks(blocks.coalesce(tasks), sum(sizes), width)
 
 
+def _freeze_imports() -> None:
+    """Spare a worker from searching its modules for garbage after each task, half a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     block = {name: batch[name].to_numpy() for name in batch.column_names if name != "features"}
     block["features"] = np.asfortranarray(to_matrix(batch["features"]))
