@@ -93,7 +93,7 @@ def _plan(
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(text()))
     rows = wrap(
         docs,
-        group_key("source").alias("key"),
+        group_key(F.col("source").cast("string")).alias("key"),
         _word_count(text()).alias("size"),
         uniform(identity, "mix", seed).alias("draw"),
     )
