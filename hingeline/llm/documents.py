@@ -49,10 +49,12 @@ def add_fields(rows: DataFrame, results: Column) -> DataFrame:
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of a table with one row per ``KEY``; they are null where it has none."""
-    name = spare_name(docs)
-    same = [key == F.col(name)[field] for key, field in zip(document_key(), KEY)]
-    joined = docs.join(results.select(F.struct("*").alias(name)), same, "left")
-    return _unpack(joined.withColumn(name, F.col(name).dropFields(*KEY)), name)
+    name, key = spare_name(docs), spare_name(docs, "key")
+    fields = F.struct(*results.drop(*KEY).columns)
+    # With the key as a column of its own, a text that nothing else needs is not shuffled.
+    keyed = docs.withColumn(key, F.struct(*document_key()))
+    joined = keyed.join(results.select(F.struct(*KEY).alias(key), fields.alias(name)), key, "left")
+    return _unpack(joined.drop(key), name)
 
 
 def wrap(rows: DataFrame, *columns: Column) -> DataFrame:
