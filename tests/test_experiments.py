@@ -25,6 +25,16 @@ def test_two_crowds_closer_than_the_grid_are_told_apart(spark, tmp_path, scale):
     assert_matches_the_full_gram_matrix(spark, tmp_path, tmp_path, job, "circles", 0.00015, 1e-6)
 
 
+def test_far_strays_take_the_class_of_the_nearest_crowd(spark, tmp_path):
+    moons = [(row.id, row.label, row.features) for row in generators.moons(spark, 1500).collect()]
+    ids = [n for n in range(2000, 2200) if not trains(n)]
+    places = [(0, [0.0, 1.5 + n / 8]) if n % 2 else (1, [1.0, -1 - n / 8]) for n in range(10)]
+    strays = [(point_id, *place) for point_id, place in zip(ids, places)]
+    write_rows(tmp_path / "moons.parquet", "moons", moons + strays)
+    job = experiments.moons_rbf
+    assert_matches_the_full_gram_matrix(spark, tmp_path, tmp_path, job, "moons", 0.00025, 1e-6)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "medium_dir"])
 @pytest.mark.parametrize(
     ("job", "table", "rate", "penalty"),

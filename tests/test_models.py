@@ -106,7 +106,7 @@ def test_random_features_reproduce_the_kernel_in_any_batching(spark, request, ta
 
 
 @pytest.mark.parametrize(
-    ("tables", "floor"), [("awkward_dir", 0), ("medium_dir", 0.82), ("large_dir", 0.9)]
+    ("tables", "floor"), [("awkward_dir", 0.82), ("medium_dir", 0.82), ("large_dir", 0.9)]
 )
 def test_the_classifier_on_wide_vectors(spark, request, tables, floor):
     data_dir = request.getfixturevalue(tables)

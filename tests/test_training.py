@@ -181,12 +181,14 @@ def test_every_way_to_the_full_gram_model_gives_the_same_one(spark, monkeypatch,
 
 
 def test_the_grid_reproduces_the_kernel_wherever_the_points_lie():
-    points, field = np.random.default_rng(0).uniform(-0.5, 0.5, (2000, 2)), {}
-    [(cell, _, *factors)] = raster_descent._cells(points[:1], 0.05)
-    raster_descent._spread(field, cell, *factors, np.ones(1))
-    runs = raster_descent._cells(points, 0.05)
-    values = np.concatenate([raster_descent._read(field, cell, *rest) for cell, _, *rest in runs])
-    errors = abs(values - gaussian_matrix(points[:1], points, 0.1))
+    points = np.random.default_rng(0).uniform(0, 0.8, (1000, 2))
+    [(_, _, *axes)] = raster_descent._cells(points, 0.05, raster_descent._narrow_gaussians)
+    along_x, along_y = (factors @ factors.T for factors in axes)
+    to_next_cell = axes[0][:, 16:] @ axes[0][:, :16].T
+    errors = abs(
+        np.hstack([along_x * along_y, to_next_cell * along_y])
+        - gaussian_matrix(points, np.vstack([points, points + [0.8, 0]]), 0.1)
+    )
     assert errors.max() < raster_descent.KERNEL_ERROR
 
 
