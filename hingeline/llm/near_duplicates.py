@@ -191,7 +191,7 @@ def _join_across_parts(
     members = store(_regrouped(members.drop("head").distinct(), texts, similarity, store))
     if members.isEmpty():
         return roots
-    links = _verify(_crossing_tiles(members), texts, similarity)
+    links = _verify(_crossing_tiles(members, store), texts, similarity)
     return connected_components(roots.unionByName(links), store)
 
 
@@ -223,15 +223,15 @@ def _regrouped(
     )
     peers = listed.groupBy("shingle").agg(F.min(size).alias("least"), F.min("node").alias("head"))
     can_link = similarity.reached(rest, size + F.col("least") - rest)
-    able = _undecided(join_aggregate(listed, peers, ["shingle"]).where(can_link), "shingle")
-    return able.select("head", *nodes.columns).distinct()
+    able = store(join_aggregate(listed, peers, ["shingle"]).where(can_link))
+    return _undecided(able, "shingle").select("head", *nodes.columns).distinct()
 
 
-def _crossing_tiles(members: DataFrame) -> DataFrame:
+def _crossing_tiles(members: DataFrame, store: Store) -> DataFrame:
     """Tiles in which each node outside a neighbourhood's largest component meets all members."""
     sizes = members.groupBy("head", "root").count()
     largest = sizes.groupBy("head").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    members = join_aggregate(members, largest, ["head"])
+    members = store(join_aggregate(members, largest, ["head"]))
     outside = F.col("root") != F.col("largest")
     parts = members.groupBy("head").agg(
         _parts_for(outside).alias("outer"), _parts_for(~outside).alias("inner")
