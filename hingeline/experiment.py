@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass
 from threading import Lock
 
@@ -22,6 +23,7 @@ from hingeline.operators.evaluation import confusion_counts
 from hingeline.operators.splitting import is_training
 from hingeline.sources.stored_table import StoredTable
 from hingeline.sources.tables import small_table
+from hingeline.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +46,18 @@ class Experiment:
     transductive: bool = False
     width: int = 2
 
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """The raw rows with ``is_usable`` and ``is_train``."""
+        usable = is_vector("features", self.width) & F.col("label").isNotNull()
+        return rows.withColumns({"is_usable": usable, "is_train": is_training()})
+
     def run(self, rows: DataFrame, output_dir: str) -> DataFrame:
         """One row, ``(n_train, n_rejected, tp, fp, fn, tn, f1, last_cost)``, from raw ``rows``.
 
         The fitted pipeline is saved as ``model`` and, for a descent, its history as ``costs``.
         """
-        label, trains = F.col("label"), is_training()
-        usable = is_vector("features", self.width) & label.isNotNull()
+        rows = self.marked(rows)
+        label, usable, trains = F.col("label"), F.col("is_usable"), F.col("is_train")
         points = rows.where(usable)
         shown = points.withColumn("label", F.when(trains, label))
         pipeline = Pipeline(stages=list(self.stages))
@@ -87,19 +94,23 @@ def run_suite(
 
     An experiment counts as finished once its row is stored, which is its last act. Several run at
     a time, since one alone leaves the cluster idle between its passes. A failure is raised after
-    the others have had their turn.
+    the others have had their turn. Each table is read, checked and split once for all of them.
     """
     one_writer = Lock()
 
     @inheritable_thread_target(results.spark)
     def run(experiment: Experiment) -> None:
-        report = experiment.run(rows_of(experiment.table), f"{output_dir}/{experiment.name}")
+        report = experiment.run(tables[experiment.table], f"{output_dir}/{experiment.name}")
         row = report.select(F.lit(experiment.name).alias("experiment"), "*")
         with one_writer:
             results.append(row, batch=experiment.name)
 
     unfinished = [each for each in experiments if not results.has_batch(each.name)]
     log.info("%d of %d experiments to run", len(unfinished), len(experiments))
-    with ThreadPoolExecutor(concurrency) as pool:
+    readers = {each.table: each for each in unfinished}
+    tables = {table: rows_of(table) for table in readers}
+    with ExitStack() as caches, ThreadPoolExecutor(concurrency) as pool:
+        for table, experiment in readers.items():
+            caches.enter_context(cached(experiment.marked(tables[table])))
         for outcome in [pool.submit(run, experiment) for experiment in unfinished]:
             outcome.result()

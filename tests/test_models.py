@@ -186,6 +186,12 @@ def test_the_saved_model_has_the_returned_weights(spark, small_dir, tmp_path, jo
     assert saved.weights == weights and saved.features[-1].width == len(weights) - 1
 
 
+def test_the_saved_kernel_model_has_the_returned_weights(spark, small_dir, tmp_path):
+    returned = rows_of(training.rbf_svm_fit(spark, small_dir, str(tmp_path)))
+    [saved] = models.load_model(spark, f"{tmp_path}/model").stages
+    assert rows_of(saved.landmarks.select("landmark_id", "weight")) == returned
+
+
 def test_the_saved_scaler_gives_the_returned_rows(spark, small_dir, tmp_path):
     [returned] = arrays_of(features.standard_scale(spark, small_dir, str(tmp_path)), "features")
     saved = models.load_model(spark, f"{tmp_path}/model")
