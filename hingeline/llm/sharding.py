@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.randomness import DEFAULT_SEED
-from hingeline.llm.batches import bounds_of, starts_run
+from hingeline.llm.batches import starts_run
 from hingeline.llm.documents import unwrap, wrap
+from hingeline.operators.ordering import rank_within
 from hingeline.operators.partitioning import task_count
+from hingeline.workspace import write_and_reread
+
+# A sender with this many times the average number of rows holds a flood of repeated ones.
+_FLOODED = 4
 
 
 def shuffle_into_shards(
@@ -33,9 +38,9 @@ def shuffle_into_shards(
 
     The order depends only on ``seed`` and on the rows' ``identity`` columns, not on how the input
     is partitioned, and ``rows`` must be the same each time it is computed. Nulls and texts of any
-    length are values like any other. Repeated rows each get a place, and which of them gets which
-    is open. With fewer rows than shards the last shards stay empty. Columns named ``shard`` or
-    ``slot`` are replaced.
+    length are values like any other. Repeated rows, however many, are scattered like different
+    ones, and which of them gets which place is open. With fewer rows than shards the last shards
+    stay empty. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -52,6 +57,7 @@ def shuffle_into_shards(
     supply = np.zeros(senders, np.int64)
     for sender, count in wrapped.groupBy("sender").count().collect():
         supply[sender] = count
+    wrapped, supply = _deal_out_floods(wrapped, supply)
 
     queued = _permute(wrapped, "sender", senders)
     sent = queued.select(
@@ -105,6 +111,22 @@ def hypergeometric(stock: np.ndarray, wanted: int, random: np.random.Generator)
     return taken + hypergeometric(stock - taken, -excess, random)
 
 
+def _deal_out_floods(rows: DataFrame, supply: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """The rows and the supply once the flooded senders' rows are dealt to all senders in turn."""
+    senders = len(supply)
+    flooded = supply > _FLOODED * supply.mean()
+    if not flooded.any():
+        return rows, supply
+    in_flood = F.col("sender").isin(np.flatnonzero(flooded).tolist())
+    # No hash tells repeated rows apart. A stored serial number does, and survives a retried task.
+    flood = rows.where(in_flood).withColumn("serial", F.monotonically_increasing_id())
+    flood = write_and_reread(flood.withColumn("sender", F.lit(0)))
+    turn = ((F.col("place") - 1) % senders).cast("int")
+    dealt = rank_within(flood, "sender", ["draw", "serial"]).withColumn("sender", turn)
+    evened = np.where(flooded, 0, supply) + _even_parts(supply[flooded].sum(), senders)
+    return rows.where(~in_flood).unionByName(dealt.select(*rows.columns)), evened
+
+
 def _permute(rows: DataFrame, holder: str, holders: int) -> DataFrame:
     """Give each task a range of holders, whose rows get a ``place`` from 0 by their ``draw``."""
     tasks = task_count(rows)
@@ -116,11 +138,18 @@ def _permute(rows: DataFrame, holder: str, holders: int) -> DataFrame:
 def _address(
     sender: Column, place: Column, supply: np.ndarray, demand: np.ndarray, seed: int
 ) -> Column:
-    """The receiver of the row at ``place`` in its sender's queue, with its first slot."""
+    """The receiver of the row at ``place`` in its sender's queue, with its first slot.
+
+    Repeated rows queue side by side, so the sender shuffles the addresses that it hands out.
+    """
     first_slots = (demand.cumsum(axis=1) - demand).ravel()
 
+    def addresses_of(sender: int) -> np.ndarray:
+        owed = np.repeat(np.arange(demand.size), matrix_row(sender, supply, demand.ravel(), seed))
+        return np.random.default_rng([seed % 2**64, sender, sender + 1]).permutation(owed)
+
     def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, quotas = None, None
+        current, addresses = None, None
         for batch in batches:
             senders, places = (column.to_numpy() for column in batch)
             receivers = np.empty(len(places), np.int32)
@@ -128,8 +157,8 @@ def _address(
             for first, stop in zip(bounds, bounds[1:]):
                 if senders[first] != current:
                     current = senders[first]
-                    quotas = bounds_of(matrix_row(current, supply, demand.ravel(), seed))
-                receivers[first:stop] = np.searchsorted(quotas, places[first:stop], "right") - 1
+                    addresses = addresses_of(int(current))
+                receivers[first:stop] = addresses[places[first:stop]]
             fields = [receivers, first_slots[receivers]]
             yield pa.StructArray.from_arrays(fields, ["receiver", "first_slot"])
 

@@ -10,8 +10,9 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hingeline.llm import jobs
+from hingeline.llm import jobs, sharding
 from hingeline.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards, write_shards
 from hingeline.llm.tables import read_corpus_table
 from tests.llm.corpus import (
@@ -60,6 +61,28 @@ def test_the_order_is_uniform_and_depends_on_the_seed_alone(spark):
         assert 260 < ((cells - 50) ** 2 / 50).sum() < 470
 
 
+def test_copies_of_a_row_share_a_shard_only_by_chance(spark):
+    twice = spark.range(10_000).select((F.col("id") % 5000).alias("id"))
+    shards = shuffle_into_shards(twice, 10, ["id"]).select("id", "shard").distinct()
+    assert 400 < 10_000 - shards.count() < 600
+
+
+def test_a_flood_of_one_row_is_spread_over_the_senders_and_the_shards(spark, monkeypatch):
+    def places(rows) -> list:
+        return sorted(shuffle_into_shards(rows, 6, ["id"]).collect())
+
+    def recording(rows, holder: str, holders: int):
+        fullest.append(rows.groupBy(holder).count().agg(F.max("count")).first()[0])
+        return permute(rows, holder, holders)
+
+    rows = spark.range(3600).select(F.least("id", F.lit(2400)).alias("id"))
+    found, fullest, permute = places(rows), [], sharding._permute
+    assert_fills_every_slot(found, 6)
+    assert all(150 < n < 250 for n in Counter(r.shard for r in found if r.id == 2400).values())
+    monkeypatch.setattr(sharding, "_permute", recording)
+    assert places(rows.repartition(5)) == found and max(fullest) < 120
+
+
 @pytest.mark.parametrize("rows", [odd_texts() + [(1, "same")] * 90, odd_texts()[:3], []], ids=len)
 def test_odd_rows_few_rows_and_none(spark, rows):
     docs = with_clashing_columns(texts_table(spark, rows), "shard", "sender")
