@@ -103,16 +103,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a uniform shuffle into 24 shards with equally many rows."""
-    records = _texts(spark, data_dir).select(
+    """Each document's place in a uniform shuffle into 24 shards with equally many rows.
+
+    Sizes and checksums are those of the texts as they arrive in their shards.
+    """
+    return shuffle_into_shards(_texts(spark, data_dir), SHARDS).select(
         "doc_id",
         (F.length(text_bytes()).cast("long") + RECORD_HEADER_BYTES).alias("size"),
         F.crc32(text_bytes()).alias("text_crc32"),
-    )
-    return shuffle_into_shards(records, SHARDS, identity=records.columns).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
