@@ -1,6 +1,7 @@
 """Apply a table of linear models to the points of their datasets.
 
 A model row has ``model_id``, ``dataset_id``, ``feature_map`` and ``weights``, the bias last.
+``origin`` is the stored table of the points, in which ``lookup_join`` may look for large datasets.
 """
 
 from __future__ import annotations
@@ -20,9 +21,14 @@ from hingeline.operators.ordering import first_per_key, rank_within
 from hingeline.operators.partitioning import lookup_join
 
 
-def score_points(points: DataFrame, models: DataFrame, keep_unscored: bool = False) -> DataFrame:
+def score_points(
+    points: DataFrame,
+    models: DataFrame,
+    keep_unscored: bool = False,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Each point with each model of its dataset, its ``score`` and its ``prediction``."""
-    scored = _scored(points, models, "left" if keep_unscored else "inner")
+    scored = _scored(points, models, origin, "left" if keep_unscored else "inner")
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
@@ -35,25 +41,31 @@ def score_points_as_of(points: DataFrame, models: DataFrame, time: str) -> DataF
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
-def margin_violations(points: DataFrame, models: DataFrame) -> DataFrame:
+def margin_violations(
+    points: DataFrame, models: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """``(id, dataset_id, margin, loss, place)`` of points with a margin below 1, worst first."""
-    margins = score_points(points, models).select("id", "dataset_id", _margin().alias("margin"))
+    margins = _scored(points, models, origin).select("id", "dataset_id", _margin().alias("margin"))
     ranked = rank_within(margins.where(F.col("margin") < 1), "dataset_id", ["margin", "id"])
     loss = hinge(F.col("margin")).alias("loss")
     return ranked.select("id", "dataset_id", "margin", loss, "place")
 
 
-def gradients(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
+def gradients(
+    points: DataFrame, models: DataFrame, penalty: float, origin: DataFrame | None = None
+) -> DataFrame:
     """``(model_id, n, gradient)``: the summed subgradient at each model that has points."""
     shrinkage = vectors.scale("weights", F.col("n") * penalty)
     gradient = vectors.subtract(shrinkage, from_slots(F.col("feature_map"), "pull"))
-    sums = _hinge_sums(points, models).join(models, "model_id")
+    sums = _hinge_sums(points, models, origin).join(models, "model_id")
     return sums.select("model_id", "n", gradient.alias("gradient"))
 
 
-def costs(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
+def costs(
+    points: DataFrame, models: DataFrame, penalty: float, origin: DataFrame | None = None
+) -> DataFrame:
     """``(model_id, dataset_id, n, n_inside, cost)``: ``penalty * |w|`` plus the mean hinge loss."""
-    return models.join(_hinge_sums(points, models), "model_id", "left").select(
+    return models.join(_hinge_sums(points, models, origin), "model_id", "left").select(
         "model_id",
         "dataset_id",
         F.zeroifnull("n").alias("n"),
@@ -62,7 +74,9 @@ def costs(points: DataFrame, models: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str]) -> DataFrame:
+def compare_last_two(
+    points: DataFrame, models: DataFrame, version: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
     """How each dataset's newest model differs from the one before: changed predictions and F1."""
     places = {"old": 2, "new": 1}
     last_two = first_per_key(models, ["dataset_id"], [F.desc(name) for name in version], 2)
@@ -80,7 +94,7 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
 
     model_ids = [F.col(f"{side}.model_id").alias(f"{side}_model_id") for side in places]
     return (
-        lookup_join(_with_axes(points), pairs, ["dataset_id"])
+        lookup_join(_with_axes(points), pairs, ["dataset_id"], origin=origin)
         .select("dataset_id", "label", *model_ids, *map(prediction, places))
         .groupBy("dataset_id", "old_model_id", "new_model_id")
         .agg(
@@ -91,13 +105,13 @@ def compare_last_two(points: DataFrame, models: DataFrame, version: Sequence[str
     )
 
 
-def _hinge_sums(points: DataFrame, models: DataFrame) -> DataFrame:
+def _hinge_sums(points: DataFrame, models: DataFrame, origin: DataFrame | None) -> DataFrame:
     """``(model_id, n, n_inside, hinge, pull)`` of each model over its dataset's labelled points.
 
     ``pull`` adds up, slot by slot, the signed terms of the points inside the margin. Everything is
     pre-aggregated before the shuffle.
     """
-    margins = _scored(points, models).withColumn("margin", _margin())
+    margins = _scored(points, models, origin).withColumn("margin", _margin())
     rows = margins.withColumn("pulling", F.when(F.col("margin") < 1, signed(F.col("label"))))
     pulls = (F.sum(F.col("pulling") * term) for term in all_terms(F.col("_a"), F.col("_b")))
     return rows.groupBy("model_id").agg(
@@ -108,9 +122,11 @@ def _hinge_sums(points: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def _scored(points: DataFrame, models: DataFrame, how: str = "inner") -> DataFrame:
+def _scored(
+    points: DataFrame, models: DataFrame, origin: DataFrame | None, how: str = "inner"
+) -> DataFrame:
     lookup = models.select("dataset_id", "model_id", _slot_weights())
-    return _with_score(lookup_join(_with_axes(points), lookup, ["dataset_id"], how))
+    return _with_score(lookup_join(_with_axes(points), lookup, ["dataset_id"], how, origin))
 
 
 def _slot_weights() -> Column:

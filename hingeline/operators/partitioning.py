@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hingeline.workspace import checkpoint
 
-# Lookup rows are narrow (a key and at most a few short models), so this is tens of megabytes.
-MAX_BROADCAST_ROWS = 200_000
+# A broadcast table has at most this many rows, and this many bytes when written out as text.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 200_000, 2**26
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 1_000_000
 # Only the largest keys need splitting: each of the others holds under 1/10,000 of the rows.
@@ -68,16 +68,24 @@ def join_aggregate(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of many, possibly skewed, rows to a table of narrow rows.
+    """Inner or left join of many, possibly skewed, rows to a table with few rows per key.
 
-    The lookup table is counted, and broadcast if it is small. Otherwise both sides are shuffled,
-    with the hot keys salted.
+    The lookup table is measured, and broadcast if it is small. Otherwise both sides are shuffled,
+    with the hot keys salted. Given the stored table that ``rows`` come from as ``origin``, finding
+    those keys reads only its key columns, and ``rows`` are computed once.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    count, size = lookup.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    if count <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, checkpoint(hot_keys(rows, keys)), how)
+    hot = hot_keys(rows if origin is None else origin, keys)
+    return salted_join(rows, lookup, keys, checkpoint(hot), how)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> DataFrame:

@@ -60,6 +60,11 @@ def usable_feed(feed: DataFrame) -> DataFrame:
     return once.withColumn("features", F.array("a", "b")).drop("a", "b")
 
 
+def labelled_feed(feed: DataFrame) -> DataFrame:
+    """Each point of the ``points`` feed that is usable and has a label, once."""
+    return usable_feed(labelled(feed))
+
+
 def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable points of all datasets in the feed, labelled or not."""
     return usable_feed(read_table(spark, data_dir, "points"))
@@ -67,7 +72,7 @@ def feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_feed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable points of the feed that have a label."""
-    return usable_feed(labelled(read_table(spark, data_dir, "points")))
+    return labelled_feed(read_table(spark, data_dir, "points"))
 
 
 def untrained_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hingeline.operators import as_of, ordering, partitioning
 from hingeline.operators.small_groups import reduce_groups
 from hingeline.operators.tiles import tile
+from hingeline.plans import stored_models
 from tests.support import physical_plan, rows_of, table_of
 
 
@@ -38,6 +39,29 @@ def test_a_large_lookup_is_joined_with_the_hot_key_spread_out(spark, rows, how):
     assert largest_task_share(joined) < 0.45
 
 
+def test_a_few_rows_are_not_broadcast_if_they_are_wide(spark, rows, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 10_000)
+    for width, is_shuffled in (10, False), (1000, True):
+        lookup = spark.range(40).select(F.col("id").alias("key"), F.repeat(F.lit("x"), width))
+        joined = partitioning.lookup_join(rows, lookup.toDF("key", "notes"), ["key"])
+        assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
+
+
+@pytest.mark.usefixtures("tiny_limits")
+def test_finding_hot_datasets_reads_only_the_key_of_the_feed(spark, small_dir, monkeypatch):
+    def recording(hot):
+        searches.append(physical_plan(hot))
+        return hot
+
+    searches = []
+    monkeypatch.setattr(partitioning, "checkpoint", recording)
+    stored_models.svm_predict(spark, small_dir)
+    stored_models.hinge_gradient(spark, small_dir)
+    assert len(searches) == 2
+    assert all(plan.count("Exchange") == 1 and "features" not in plan for plan in searches)
+
+
 def test_leaders_are_cut_before_the_shuffle(rows):
     leaders = ordering.first_per_key(rows, ["key"], ["value", "id"], 3)
     _, before_shuffle = physical_plan(leaders).split("Exchange")
