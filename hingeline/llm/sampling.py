@@ -13,7 +13,7 @@ _OVERSAMPLING = 2
 def bounded_sample(rows: DataFrame, limit: int, salt: str) -> pa.Table:
     """At most ``limit`` distinct rows, chosen and ordered by a hash of all their values."""
     draw = F.pmod(F.xxhash64(F.lit(salt), *rows.columns), F.lit(_DRAWS))
-    distinct = rows.distinct()
-    # Thinning first keeps each of many partitions from sending a whole sample of its own.
-    share = min(1.0, (_OVERSAMPLING * limit + 100) / max(distinct.count(), 1))
-    return distinct.where(draw < share * _DRAWS).orderBy(draw).limit(limit).toArrow()
+    # Only about twice the sample is shuffled, a margin far beyond the error of this estimate.
+    distinct = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    share = min(1.0, (_OVERSAMPLING * limit + 100) / max(distinct, 1))
+    return rows.where(draw < share * _DRAWS).distinct().orderBy(draw).limit(limit).toArrow()

@@ -55,7 +55,7 @@ class VectorIndex:
         id. By default, ``probes`` is what ``probes_for_recall`` measures. A query probes further
         if it must to see ``neighbours`` vectors, so it gets fewer only if the index has no more.
         """
-        queries = _usable(queries)
+        queries = _one_per_id(_usable(queries))
         probes = probes or self.probes_for_recall(queries, neighbours)
         sizes = _partition_sizes(self.vectors, self.router)
         routes = _routes(self.router, probes, sizes, neighbours + 1)
@@ -79,7 +79,7 @@ class VectorIndex:
 
     def recall_by_probes(self, queries: DataFrame, neighbours: int = NEIGHBOURS) -> np.ndarray:
         """The recall with 1, 2, ... probes, from ``CALIBRATION_QUERIES`` searches of all rows."""
-        sample = bounded_sample(_usable(queries), CALIBRATION_QUERIES, "calibration")
+        sample = bounded_sample(_one_per_id(_usable(queries)), CALIBRATION_QUERIES, "calibration")
         asked = queries.sparkSession.createDataFrame(sample)
         truth = self.search(asked, neighbours, self.router.partitions).toArrow()
         if not len(truth):
@@ -120,15 +120,18 @@ def build_index(
     def file_under(embeddings: pa.Array) -> pa.Array:
         return pa.array(router.ranking(_padded(embeddings, width))[:, 0])
 
-    filed = usable.withColumn("partition", F.arrow_udf(file_under, "int")("embedding"))
+    filed = _one_per_id(usable).withColumn("partition", F.arrow_udf(file_under, "int")("embedding"))
     return VectorIndex(router, write_and_reread(filed))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     takes_part = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding").where(takes_part)
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(takes_part)
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _partition_sizes(rows: DataFrame, router: Router) -> np.ndarray:
