@@ -2,7 +2,8 @@
 
 A group whose Gram matrix fits in a task trains there. A larger one never stores its matrix: each
 product with it is computed tile by tile across the cluster. That is exact and quadratic; for one
-large dataset in the plane, ``raster_descent`` is linear.
+large dataset, ``screened_descent`` takes far fewer products, and in the plane ``raster_descent`` is
+linear.
 """
 
 from __future__ import annotations
@@ -43,22 +44,6 @@ def fit_gram_per_group(
         return fitted.unionByName(write_and_reread(last.select(*fitted.columns)))
 
 
-def descend_in_tiles(
-    points: DataFrame, kernel: Gaussian, descent: Descent, n: int
-) -> tuple[DataFrame, list[float]]:
-    """One model for all ``(id, y, features)`` rows, of which ``n`` train, at any size and width.
-
-    Returns the ``(features, weight)`` landmarks and the cost before each step.
-    """
-    shortfall = F.greatest(F.abs("y") - F.col("y") * F.col("score"), F.lit(0.0))
-    totals = F.sqrt(F.sum(F.col("weight") ** 2)), F.sum(shortfall)
-    together = points.withColumn("all", F.lit(0))
-    with scratch_tables(points.sparkSession) as store:
-        *earlier, last = _steps_in_tiles(together, "all", kernel, descent, store)
-        costs = [descent.cost(*state.agg(*totals).first(), n) for state in earlier]
-        return write_and_reread(last.select("features", "weight")), costs
-
-
 def _fit_in_tasks(points: DataFrame, key: str, kernel: Gaussian, descent: Descent) -> DataFrame:
     def fit_group(rows: pa.Table) -> pa.Table:
         features, y = to_matrix(rows["features"]), rows["y"].to_numpy().astype(float)
