@@ -121,6 +121,20 @@ def test_a_flood_of_copies_does_not_reach_the_stream_state(spark, tmp_path):
     assert job.result().first().tp == 10
 
 
+def state_partitions_of(spark, job, data_dir, output_dir):
+    """Run the job, check its rows and count the partitions of each stateful operator."""
+    before = spark.conf.getAll
+    assert_same_rows(job(spark, data_dir, str(output_dir)), run_sql(data_dir, sql_of(job)))
+    assert spark.conf.getAll == before
+    operators = (output_dir / "progress" / "state").iterdir()
+    return [len(list(operator.glob("[0-9]*"))) for operator in operators]
+
+
+def test_pairing_state_is_not_split_as_finely_as_a_table(spark, awkward_dir, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", 24)
+    assert state_partitions_of(spark, streams.stream_zip_labels, awkward_dir, tmp_path) == [8, 8]
+
+
 def test_days_do_not_depend_on_the_session_time_zone(spark, awkward_dir, settings):
     settings("spark.sql.session.timeZone", "Asia/Tokyo")
     job = streams.stream_confusion_daily
