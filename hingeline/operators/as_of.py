@@ -6,25 +6,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.operators.ordering import MAX, running
-from hingeline.operators.partitioning import lookup_join
+from hingeline.operators.partitioning import lookup_join, shuffled_lookup_join
 
 # Trying each of a key's versions on each of its rows is cheapest while they are this few.
 MAX_VERSIONS_TO_TRY = 128
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, broadcast: bool = True
+) -> DataFrame:
     """Add ``version``: the key's greatest one that starts at or before ``time``, else null.
 
     ``versions`` has the key and a struct column ``version`` whose first field is its start time;
-    the following fields break ties. ``time`` must not be null.
+    the following fields break ties. ``time`` must not be null. With ``broadcast``, a small table
+    of versions is sent to the rows instead of being shuffled with them.
     """
     start = F.col("version")[versions.schema["version"].dataType.names[0]]
     longest_history = versions.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    join = _join_intervals if longest_history <= MAX_VERSIONS_TO_TRY else _merge_timelines
-    return join(rows, versions.withColumn("_start", start), key, time)
+    versions = versions.withColumn("_start", start)
+    if longest_history <= MAX_VERSIONS_TO_TRY:
+        return _join_intervals(rows, versions, key, time, broadcast)
+    return _merge_timelines(rows, versions, key, time)
 
 
-def _join_intervals(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def _join_intervals(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, broadcast: bool
+) -> DataFrame:
     """Give each version an interval, the first one open to the past, and keep the one that fits."""
     history = Window.partitionBy(key).orderBy("version")
     intervals = versions.withColumns(
@@ -32,8 +39,9 @@ def _join_intervals(rows: DataFrame, versions: DataFrame, key: str, time: str) -
     )
     has_started = F.col("_start") <= F.col(time)
     misses = (~has_started & ~F.col("_is_first")) | (F.col("_end") <= F.col(time))
+    join = lookup_join if broadcast else shuffled_lookup_join
     return (
-        lookup_join(rows, intervals, [key], "left")
+        join(rows, intervals, [key], "left")
         .where(~misses.eqNullSafe(True))
         .select(*rows.columns, F.when(has_started, F.col("version")).alias("version"))
     )

@@ -32,11 +32,13 @@ def score_points(
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 
 
-def score_points_as_of(points: DataFrame, models: DataFrame, time: str) -> DataFrame:
+def score_points_as_of(
+    points: DataFrame, models: DataFrame, time: str, broadcast: bool = True
+) -> DataFrame:
     """Score each point with the newest model published by its ``time``; nulls if there is none."""
     version = F.struct("published_at", "model_id", _slot_weights()).alias("version")
     versions = models.select("dataset_id", version)
-    joined = as_of_join(_with_axes(points), versions, "dataset_id", time)
+    joined = as_of_join(_with_axes(points), versions, "dataset_id", time, broadcast)
     scored = _with_score(joined.select("*", "version.*"))
     return with_prediction(scored.select(*points.columns, "model_id", "score"))
 

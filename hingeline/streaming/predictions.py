@@ -21,7 +21,8 @@ class PredictionStream(StreamingJob):
         self.predictions = StoredTable(self.spark, f"{folder}/predictions")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        scored = score_points_as_of(batch, self.models, "time")
+        # A broadcast would collect all the models again for every batch.
+        scored = score_points_as_of(batch, self.models, "time", broadcast=False)
         self.predictions.append(scored.select("id", "model_id", "score", "prediction"), number)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from hingeline.sources.tables import stream_table
 from hingeline.streaming.job import StreamingJob
 from hingeline.streaming.monitoring import DailyConfusionStream, ScalerStatisticsStream
 from tests.awkward_tables import HOUR, START, awkward_rows, write_rows
-from tests.support import assert_same_rows, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, sql_of
 
 INSTALMENTS = 3
 
@@ -135,6 +135,19 @@ def test_pairing_state_is_not_split_as_finely_as_a_table(spark, awkward_dir, tmp
     assert state_partitions_of(spark, streams.stream_zip_labels, awkward_dir, tmp_path) == [8, 8]
 
 
+def test_models_are_not_collected_for_each_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    plans, append = [], StoredTable.append
+
+    def watched(table, rows, number):
+        plans.append(physical_plan(rows))
+        append(table, rows, number)
+
+    monkeypatch.setattr(StoredTable, "append", watched)
+    job = streams.stream_predict
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, sql_of(job)))
+    assert plans and all("SortMergeJoin [dataset_id" in plan for plan in plans)
+
+
 def test_days_do_not_depend_on_the_session_time_zone(spark, awkward_dir, settings):
     settings("spark.sql.session.timeZone", "Asia/Tokyo")
     job = streams.stream_confusion_daily
