@@ -135,6 +135,14 @@ def test_pairing_state_is_not_split_as_finely_as_a_table(spark, awkward_dir, tmp
     assert state_partitions_of(spark, streams.stream_zip_labels, awkward_dir, tmp_path) == [8, 8]
 
 
+def test_daily_counts_keep_few_partitions_across_restarts(spark, tmp_path, settings):
+    job = streams.stream_confusion_daily
+    for instalment, partitions in enumerate([24, 3]):
+        settings("spark.sql.shuffle.partitions", partitions)
+        deliver(tmp_path, instalment, in_arrival_order=False)
+        assert state_partitions_of(spark, job, str(tmp_path), tmp_path / "output") == [8, 8]
+
+
 def test_models_are_not_collected_for_each_batch(spark, awkward_dir, tmp_path, monkeypatch):
     plans, append = [], StoredTable.append
 
