@@ -13,6 +13,7 @@ from hingeline.operators.sparse_gram import significant_entries
 from hingeline.plans import exploration, kernel_matrices
 from hingeline.sources import inputs
 from hingeline.sources.tables import points_from_arrays
+from tests.awkward_tables import write_rows
 from tests.support import all_squared_distances, arrays_of, gaussian_matrix, rows_of
 
 
@@ -157,6 +158,21 @@ def test_a_gram_matrix_over_a_whole_table(spark):
     assert entries == [36, 9, 4, 9, 9, 25, 1, 1, 4, 1, 9, 9, 9, 1, 9, 25]
 
 
+def test_a_stored_gram_matrix_is_whole_and_smaller_than_its_doubles(spark, tmp_path):
+    random = np.random.default_rng(5)
+    ids = np.sort(random.choice(10**12, 2100, replace=False))
+    vectors = random.normal(0, 1 / 8, (len(ids), 64)).astype(np.float32).astype(float)
+    embeddings = [(int(ids[n]), vectors[n].tolist(), 0) for n in random.permutation(len(ids))]
+    write_rows(tmp_path / "embeddings.parquet", "embeddings", embeddings)
+
+    stored = kernel_matrices.gram_rbf_whole_table(spark, str(tmp_path), str(tmp_path))
+    i, j, k = stored.toArrow().sort_by([("i", "ascending"), ("j", "ascending")]).columns
+    rows, columns = np.triu_indices(len(ids))
+    assert np.array_equal(i, ids[rows]) and np.array_equal(j, ids[columns])
+    np.testing.assert_allclose(k, gaussian_matrix(vectors, vectors, 1)[rows, columns], rtol=1e-12)
+    assert sum(file.stat().st_size for file in (tmp_path / "gram").iterdir()) < 8 * len(k)
+
+
 def test_any_function_of_two_vectors_can_be_the_kernel(spark, awkward_dir):
     kernels = {"width": lambda x, z: F.size(F.concat(x, z))}
     entries = kernel_matrices.pairwise_kernel(spark, awkward_dir, kernels)
