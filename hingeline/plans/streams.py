@@ -1,7 +1,8 @@
 """Run the streaming jobs over everything that their tables hold, and return what they stored.
 
-A backlog is worked off ``files_per_batch`` at a time, by default one per core. Called again with
-the same ``output_dir``, a job carries on after its last stored batch.
+A backlog is worked off ``files_per_batch`` at a time, by default one per core or a quarter of the
+table's files, whichever is more. Called again with the same ``output_dir``, a job carries on after
+its last stored batch.
 """
 
 from __future__ import annotations

@@ -143,6 +143,22 @@ def test_daily_counts_keep_few_partitions_across_restarts(spark, tmp_path, setti
         assert state_partitions_of(spark, job, str(tmp_path), tmp_path / "output") == [8, 8]
 
 
+def test_a_long_backlog_is_counted_whole_in_few_batches(spark, tmp_path):
+    for file in range(25):
+        entries = [(n, n % 3, n % 2, n - 9.5, START + 5 * n * HOUR) for n in (file, file // 2)]
+        write_rows(tmp_path / "score_log.parquet" / f"{file}.parquet", "score_log", entries)
+    job = streams.stream_confusion_daily
+    result = job(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(result, run_sql(tmp_path, sql_of(job)))
+    assert len(list((tmp_path / "output" / "progress" / "commits").glob("[0-9]*"))) == 4
+
+
+def test_a_stream_may_be_opened_before_its_table_exists(spark, tmp_path):
+    job = DailyConfusionStream(stream_table(spark, str(tmp_path), "score_log"), f"{tmp_path}/out")
+    write_rows(tmp_path / "score_log.parquet", "score_log", [(1, 1, 1, 0.5, START)])
+    assert job.catch_up().first().tp == 1
+
+
 def test_models_are_not_collected_for_each_batch(spark, awkward_dir, tmp_path, monkeypatch):
     plans, append = [], StoredTable.append
 
